@@ -1,0 +1,32 @@
+"""The folder that all executors share, for checkpoints and for outputs given no other place."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_DIR_SETTING = "spark.checkpoint.dir"
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="leadoff-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_run_dir(spark: SparkSession) -> str:
+    """A fresh path in the shared folder, for a job that was given no output folder."""
+    return f"{shared_dir(spark)}/leadoff-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder, where losing an executor cannot alter them."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
