@@ -6,12 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadoff.features.pitches import first_inning
-from leadoff.functions.events import FEED_CODES, EventCodes, run_label, runs_scored, score_gain
+from leadoff.functions.events import (
+    BATTING_COUNTS,
+    FEED_CODES,
+    EventCodes,
+    run_label,
+    runs_scored,
+    score_gain,
+)
 from leadoff.functions.halves import BOT, HALF_KEY, TOP, batting_side, in_half, is_home_team
 from leadoff.operators.columns import named, with_affixes
 from leadoff.operators.selection import top_rows
 
 HALF_PREFIXES = {TOP: "top_", BOT: "bot_"}
+_CONTEXT = ("game_date", "pitcher", "home_team", "away_team")
+
+
+def half_labels(pitches: DataFrame) -> DataFrame:
+    """One row per first-inning half: its runs by both measures and `label`, 1 if any scored."""
+    return first_inning(pitches).groupBy(*HALF_KEY).agg(
+        runs_scored().alias("runs_scored"),
+        score_gain().alias("runs_1st"),
+        run_label(runs_scored()).alias("label"),
+    )
 
 
 def half_lines(
@@ -20,23 +37,25 @@ def half_lines(
     """One row per first-inning half with its context, its batting line and its `label`.
 
     Context comes from the half's first pitch, so a pitching change does not replace the starter.
-    Callers select what they need, and Spark then skips the other aggregates and their columns.
+    Picking it takes a sort, so pitches are first totalled per stretch of unchanged context.
     """
-    context = {name: F.col(name) for name in ("game_date", "pitcher", "home_team", "away_team")}
-    context["team"] = batting_side("away_team", "home_team")
-    lines = first_inning(pitches).groupBy(*HALF_KEY, *also_by).agg(
-        *[_at_first_pitch(value).alias(name) for name, value in context.items()],
-        runs_scored().alias("runs_scored"),
-        score_gain().alias("runs_1st"),
+    key = [*HALF_KEY, *also_by]
+    stretches = first_inning(pitches).groupBy(*key, *_CONTEXT).agg(
+        F.min("pitch_seq").alias("pitch_seq"),
+        F.sum("runs").alias("runs"),
+        F.min("post_bat_score").alias("low_score"),
+        F.max("post_bat_score").alias("high_score"),
         *named(codes.counts()),
     )
+    lines = stretches.groupBy(*key).agg(
+        *[_at_first_pitch(F.col(name)).alias(name) for name in _CONTEXT],
+        _at_first_pitch(batting_side("away_team", "home_team")).alias("team"),
+        score_gain("low_score", "high_score").alias("runs_1st"),
+        *[F.sum(count).alias(count) for count in BATTING_COUNTS],
+        run_label(runs_scored()).alias("label"),
+    )
     return lines.withColumns(
-        {
-            "inning": F.lit(1),
-            "season": F.year("game_date"),
-            "is_home_team": is_home_team(),
-            "label": run_label(F.col("runs_scored")),
-        }
+        {"inning": F.lit(1), "season": F.year("game_date"), "is_home_team": is_home_team()}
     )
 
 

@@ -16,8 +16,18 @@ def first_inning(pitches: DataFrame) -> DataFrame:
 
 
 def latest_versions(pitches: DataFrame) -> DataFrame:
-    """One row per pitch: the version that landed last."""
-    return newest(pitches, PITCH_KEY, "landed_at")
+    """One row per pitch: the version that landed last.
+
+    Few pitches have a second version. One bit per pitch finds the runs of 64 that hold any, and
+    only those are shuffled and ranked; the others pass straight through.
+    """
+    run = ["game_pk", "_run"]
+    tagged = pitches.withColumn("_run", F.shiftright("pitch_seq", 6))
+    has_repeats = F.expr("count(1) > bit_count(bit_or(shiftleft(1L, pitch_seq & 63)))")
+    runs = tagged.groupBy(*run).agg(has_repeats.alias("has_repeats"))
+    contested = broadcast_if_small(runs.where("has_repeats").select(*run))
+    winners = newest(lookup(tagged, contested, run, "left_semi"), PITCH_KEY, "landed_at")
+    return lookup(tagged, contested, run, "left_anti").unionByName(winners).drop("_run")
 
 
 def with_event_flags(pitches: DataFrame, codes: EventCodes = FEED_CODES) -> DataFrame:

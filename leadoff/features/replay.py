@@ -37,16 +37,17 @@ def game_editions(pitches: DataFrame) -> DataFrame:
     """
     landed = pitches.withColumn("_known_on", first_morning_after("landed_at"))
     mornings = landed.groupBy("game_pk").agg(F.collect_set("_known_on").alias("_mornings"))
-    revised = broadcast_if_small(mornings.where(F.array_size("_mornings") > 1))
-
-    from_then_on = F.filter("_mornings", lambda day: day >= F.col("_known_on"))
-    later = F.filter("_mornings", lambda day: day > F.col(VALID_FROM))
-    return (
-        lookup(landed, revised, ["game_pk"])
-        .withColumn(VALID_FROM, F.explode(F.coalesce(from_then_on, F.array("_known_on"))))
-        .withColumn(VALID_TO, F.array_min(later))
-        .drop("_known_on", "_mornings")
+    days = F.sort_array("_mornings")
+    editions = F.transform(days, lambda day, place: _validity(day, F.get(days, place + 1)))
+    from_then_on = F.filter(editions, lambda edition: edition[VALID_FROM] >= F.col("_known_on"))
+    revised = (
+        mornings.where(F.array_size("_mornings") > 1)
+        .withColumn("_known_on", F.explode("_mornings"))
+        .select("game_pk", "_known_on", from_then_on.alias("_editions"))
     )
+    sole_edition = F.array(_validity(F.col("_known_on"), F.lit(None).cast("date")))
+    found = lookup(landed, broadcast_if_small(revised), ["game_pk", "_known_on"])
+    return found.select(*pitches.columns, F.inline(F.coalesce("_editions", sole_edition)))
 
 
 def with_replayed_features(
@@ -98,3 +99,7 @@ def outcome_editions(snapshots: DataFrame) -> DataFrame:
         {"answer": F.max("answer").over(mornings), VALID_TO: F.lead(VALID_FROM).over(mornings)}
     )
     return known.select("game_id", *_VALIDITY, "answer.away_runs", "answer.home_runs")
+
+
+def _validity(start: Column, end: Column) -> Column:
+    return F.struct(start.alias(VALID_FROM), end.alias(VALID_TO))

@@ -1,5 +1,6 @@
 """Boosted trees with logistic loss, for a fixed number of rounds or one chosen by held-out loss."""
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from leadoff.models.inputs import ModelInputs
 from leadoff.models.trees import OUTPUT_COLUMNS, TreeModel
 from leadoff.operators.splits import SEED, TEST, deal_folds, split_in_order
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RoundSearch:
@@ -36,8 +39,9 @@ def search_rounds(
 ) -> RoundSearch:
     """Follow the loss until `patience` rounds in a row bring no lower one.
 
-    MLlib cannot add trees to a fitted model, so a try that proves too short is repeated at twice
-    the length. The seed makes it start with the same trees: `first_try` only affects the cost.
+    MLlib cannot add trees to a fitted model, so a try that proves too short is repeated with room
+    for the best round to double. The seed makes it start with the same trees, so the lengths
+    tried affect only the cost.
     """
     rounds = min(first_try, max_rounds)
     while True:
@@ -49,7 +53,7 @@ def search_rounds(
                 return RoundSearch(losses[: place + 1])
         if rounds == max_rounds:
             return RoundSearch(losses)
-        rounds = min(2 * rounds, max_rounds)
+        rounds = min(2 * (best + 1) + patience, max_rounds)
 
 
 @dataclass(frozen=True)
@@ -103,8 +107,10 @@ class Boosting:
             return [fmean(losses) for losses in zip(*concurrently(matrix.sparkSession, tasks))]
 
         # More rows and a lower rate both put the lowest loss later.
-        likely_best = math.ceil(0.07 * n_rows**0.4 / self.rate)
-        return search_rounds(mean_curve, likely_best + self.patience, self.rounds, self.patience)
+        first_try = math.ceil(0.025 * math.sqrt(n_rows) / self.rate) + self.patience
+        search = search_rounds(mean_curve, first_try, self.rounds, self.patience)
+        log.info("%d rows: lowest held-out loss after round %d", n_rows, search.best_round)
+        return search
 
     def _grow(self, matrix: DataFrame, rounds: int) -> GBTClassificationModel:
         estimator = GBTClassifier(

@@ -4,7 +4,7 @@ import math
 import threading
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Protocol, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
@@ -23,6 +23,15 @@ MAX_ROWS_PER_TASK = 500_000
 _fit_slots = threading.BoundedSemaphore(CONCURRENT_FITS)
 
 
+class Scorer(Protocol):
+    def score(self, rows: DataFrame, output: str = "p_run") -> DataFrame:
+        """Add the probability of label 1 as the column `output`."""
+
+
+# Takes labelled rows, the inputs to learn from, and the columns that identify a row.
+Learner = Callable[[DataFrame, ModelInputs, Sequence[str]], Scorer]
+
+
 def training_matrix(
     rows: DataFrame, inputs: ModelInputs, key: Sequence[str], n_rows: int, keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from leadoff.sources.workspace import materialize
 SLICE = "_slice"
 _PLACE = "_place"
 _PIECE = "_piece"
+_CARRY = "_carry"
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _PLACE_MASK = 2**33 - 1
 
@@ -56,17 +57,17 @@ def running_totals(
     group = Window.partitionBy(*by).orderBy(SLICE)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts]
     carried = pieces.select(
         F.struct(*by, SLICE).alias(_PIECE),
-        *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}") for name in amounts],
+        F.struct(*before).alias(_CARRY),
         *[F.sum(name).over(whole).alias(f"{name}_total") for name in amounts],
     )
     so_far = Window.partitionBy(_PIECE).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, 0)
     totals = {
-        name: F.col(f"_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()
+        name: F.col(_CARRY)[name] + F.sum(amount).over(so_far) for name, amount in amounts.items()
     }
-    joined = sliced.join(carried, _PIECE).withColumns(totals)
-    return joined.drop(_PIECE, _PLACE, *[f"_{name}" for name in amounts])
+    return sliced.join(carried, _PIECE).withColumns(totals).drop(_PIECE, _PLACE, _CARRY)
 
 
 def number_within(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadoff.features.halves import half_lines
+from leadoff.features.halves import half_labels, half_lines
 from leadoff.features.identities import provider_ids, with_provider_id
 from leadoff.features.pitchers import mean_counts, pitcher_lines
 from leadoff.features.seasons import SEASON_KEY
@@ -105,7 +105,7 @@ def starters_without_season_stats(spark: SparkSession, data_dir: str) -> DataFra
 
 def label_linescore_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each half's runs, summed and as the rise of the score, against the linescore."""
-    halves = half_lines(read_table(spark, data_dir, PITCHES))
+    halves = half_labels(read_table(spark, data_dir, PITCHES))
     linescores = read_linescores(spark, data_dir).withColumnRenamed("game_id", "game_pk")
     summed, ranged = F.col("runs_scored"), F.col("runs_1st")
     official = batting_side("away_runs", "home_runs")

@@ -7,19 +7,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadoff.features.replay import outcome_editions, with_answered_rates, with_replayed_features
-from leadoff.features.schedule import LISTING_KEY, LISTING_ORDER, first_inning_dates, matchups
+from leadoff.features.schedule import LISTING_KEY, first_inning_dates, matchups
 from leadoff.features.slate import identified_halves
 from leadoff.functions.events import run_label
 from leadoff.functions.halves import batting_side
 from leadoff.functions.probability import is_graded
-from leadoff.models.boosting import Boosting
-from leadoff.models.fitting import concurrently
+from leadoff.models.fitting import Learner, concurrently
+from leadoff.models.inputs import ModelInputs
+from leadoff.models.logistic import fit_logistic
 from leadoff.operators.asof import VALID_FROM, VALID_TO
 from leadoff.operators.columns import union_batches
 from leadoff.operators.metrics import evaluate
 from leadoff.operators.splits import class_sizes
 from leadoff.plans.defaults import HISTORY_END
-from leadoff.plans.experiments import ZERO_FILLED
 from leadoff.plans.readers import read_provider_rates
 from leadoff.sources.csv_files import write_csv
 from leadoff.sources.responses import linescore_snapshots, pitcher_season_snapshots
@@ -45,7 +45,7 @@ def walk_forward_backtest(
     end: dt.date = HISTORY_END,
     retrain_months: int = 6,
     min_class_rows: int = 10,
-    boosting: Boosting = Boosting(),
+    learner: Learner = fit_logistic,
 ) -> DataFrame:
     """Forecast every slate through `end` from what was known that morning, and grade it.
 
@@ -68,8 +68,8 @@ def walk_forward_backtest(
         slates = halves.where(F.col("trained_on") == start)
         if min(sizes.values()) < min_class_rows:
             return _unscored(slates)
-        order = [*LISTING_ORDER, "inning_topbot"]
-        model, _ = boosting.fit_early_stopped(lessons, ZERO_FILLED, order)
+        inputs = ModelInputs.of(PREDICTORS).mean_filled(lessons)
+        model = learner(lessons, inputs, [*LISTING_KEY, "inning_topbot"])
         return model.score(slates.withColumn("n_train", F.lit(sum(sizes.values()))))
 
     starts = [row.trained_on for row in halves.select("trained_on").distinct().collect()]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leadoff.features.batters import batter_form, batter_lines
-from leadoff.features.halves import half_lines
+from leadoff.features.halves import half_labels, half_lines
 from leadoff.features.identities import with_provider_id
 from leadoff.features.pitchers import (
     OUTING_KEY,
@@ -43,7 +43,7 @@ def half_inning_labels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Label each first-inning half by whether a run scored, and save the labels as CSV."""
-    halves = half_lines(read_table(spark, data_dir, PITCHES))
+    halves = half_labels(read_table(spark, data_dir, PITCHES))
     labels = halves.select("game_pk", half_inning_name().alias("half_inning"), "label")
     return save_csv(labels, f"{output_dir or new_run_dir(spark)}/half_inning_labels")
 

@@ -103,15 +103,13 @@ def _refresh(table: MergedTable, pitches: DataFrame, until: dt.datetime) -> None
 
 
 def _contributions(pitches: DataFrame) -> DataFrame:
-    """Each pitch as if it were a whole half, so that pitches and halves fold the same way."""
-    flags = FEED_CODES.flags()
-    return pitches.select(
-        *HALF_KEY,
-        batting_side("away_team", "home_team").alias("team"),
-        "game_date",
-        F.col("pitch_seq").alias("first_pitch"),
-        (flags["is_hit"] + flags["is_bb"]).alias("own_on_base"),
-        flags["is_pa"].alias("own_pa"),
+    """Pitches totalled into parts of halves, which fold with each other and with stored halves."""
+    counts = FEED_CODES.counts()
+    team = batting_side("away_team", "home_team").alias("team")
+    return pitches.groupBy(*HALF_KEY, team, "game_date").agg(
+        F.min("pitch_seq").alias("first_pitch"),
+        (counts["hits"] + counts["walks"]).alias("own_on_base"),
+        counts["pa"].alias("own_pa"),
     )
 
 

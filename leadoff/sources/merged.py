@@ -89,7 +89,8 @@ class MergedTable:
 
     def _replace(self, keys: DataFrame, rows: DataFrame, progress: dict) -> None:
         def combine(stored: DataFrame) -> DataFrame:
-            return stored.join(keys, keys.columns, "left_anti").unionByName(rows)
+            merged = stored.join(keys, keys.columns, "left_anti").unionByName(rows)
+            return merged.select("*", self._partition).hint("rebalance", _PART)
 
         self.merge(keys, rows, combine, **progress)
 
@@ -103,8 +104,8 @@ class MergedTable:
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{self._version + 1:08d}-{uuid4().hex}"
-        spread = rows.select(*self._columns, self._partition).hint("rebalance", _PART)
-        spread.write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
+        placed = rows.select(*self._columns, self._partition)
+        placed.write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
         return {
             name.partition("=")[2]: f"{folder}/{name}"
             for name in files.list_names(self._spark, f"{self._path}/{folder}")

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +64,12 @@ def small_table(
 
 def _check_parquet(spark: SparkSession, path: str, table: Table) -> None:
     """Spark reads a declared column that the files lack as null, so look at what they hold."""
-    found = {name.lower(): kind for name, kind in spark.read.parquet(path).dtypes}
+    try:
+        stored = spark.read.parquet(path)
+    except Py4JJavaError:
+        # The one file that Spark samples is damaged. Jobs that need it still fail on reading it.
+        stored = spark.read.options(mergeSchema=True, ignoreCorruptFiles=True).parquet(path)
+    found = {name.lower(): kind for name, kind in stored.dtypes}
     table.check_names(found)
     table.check_types(found)
 

@@ -10,11 +10,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from leadoff.plain_sql import statement
-from leadoff.sources.schemas import Table
+from leadoff.sources.schemas import PITCHES, Table
 
+NAN = math.nan
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -57,6 +58,10 @@ def arrow_table(table: Table, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), layout)
 
 
+def pitches(spark: SparkSession, *rows: Mapping) -> DataFrame:
+    return spark.createDataFrame(arrow_table(PITCHES, rows))
+
+
 def land(folder: Path, table: Table, rows: Iterable[Mapping] | pa.Table) -> str:
     """Add one file of rows to a table in `folder`, and return the folder as a `data_dir`."""
     target = folder / f"{table.name}.parquet"
@@ -121,6 +126,3 @@ def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in fields])
-
-
-NAN = math.nan
