@@ -188,15 +188,14 @@ def test_a_replayed_day_has_the_features_that_training_gave_it(spark, small):
     pitches = read_table(spark, small, PITCHES)
     halves, outings = half_lines(pitches), pitcher_lines(pitches)
     table = training_table.training_table_point_in_time(spark, small)
-    busiest = table.select(F.mode("game_date", deterministic=True)).first()[0]
     # Training also sees a team's or a pitcher's earlier game of the same day; a morning cannot.
     busy_teams = halves.groupBy("team", "game_date").count().where("count > 1")
     busy_pitchers = outings.groupBy("pitcher", F.col("game_date_start").alias("game_date")).count()
-    expected = (
-        table.where(F.col("game_date") == busiest)
-        .join(busy_teams, ["team", "game_date"], "left_anti")
-        .join(busy_pitchers.where("count > 1"), ["pitcher", "game_date"], "left_anti")
+    comparable = table.join(busy_teams, ["team", "game_date"], "left_anti").join(
+        busy_pitchers.where("count > 1"), ["pitcher", "game_date"], "left_anti"
     )
+    busiest = comparable.select(F.mode("game_date", deterministic=True)).first()[0]
+    expected = comparable.where(F.col("game_date") == busiest)
     slate = expected.drop(*MEASURES).withColumn("team_abbr", F.col("team"))
     served = with_tracked_features(slate, busiest, outings, halves, read_provider_rates(spark, small))
     assert expected.count() > 5
