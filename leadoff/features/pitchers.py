@@ -1,6 +1,6 @@
 """Pitchers' lines per game and their form over recent games."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +44,10 @@ def mean_counts(prefix: str = "", suffix: str = "") -> dict[str, Column]:
     return {f"{prefix}{count}{suffix}": F.avg(count) for count in PITCHER_COUNTS}
 
 
+def xera_mean() -> dict[str, Column]:
+    return {"xera_rolling": F.avg("xera_season")}
+
+
 def with_rolling_form(lines: DataFrame, games: int = 3) -> DataFrame:
     """Add each count's mean over the last `games` outings, this one included."""
     means = {last(games): mean_counts(suffix=f"_rolling{games}")}
@@ -51,13 +55,20 @@ def with_rolling_form(lines: DataFrame, games: int = 3) -> DataFrame:
 
 
 def with_lagged_form(
-    lines: DataFrame, games: int = RECENT_OUTINGS, short_games: int = 3
+    lines: DataFrame,
+    games: int = RECENT_OUTINGS,
+    short_games: int = 3,
+    also: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add the form going into each outing: long and short means, and two mean per-game ratios."""
+    """Add the form going into each outing: long and short means, and two mean per-game ratios.
+
+    `also` names further aggregates to take over the long frame in the same pass.
+    """
     means = {previous(n): mean_counts(suffix=f"_rolling{n}") for n in (games, short_games)}
     ratios = {
         "k_pct": F.avg(F.try_divide("strikeouts", "batters_faced")),
         "bb_pct": F.avg(F.try_divide("walks", "batters_faced")),
+        **(also or {}),
     }
     means[previous(games)] |= ratios
     return moved_last(rolling(lines, ["pitcher"], OUTING_ORDER, means), ratios)
@@ -65,8 +76,7 @@ def with_lagged_form(
 
 def with_lagged_xera(lines: DataFrame, games: int = RECENT_OUTINGS) -> DataFrame:
     """Add `xera_rolling`, the mean `xera_season` of the previous outings."""
-    means = {previous(games): {"xera_rolling": F.avg("xera_season")}}
-    return rolling(lines, ["pitcher"], OUTING_ORDER, means)
+    return rolling(lines, ["pitcher"], OUTING_ORDER, {previous(games): xera_mean()})
 
 
 def form_before_outing(lines: DataFrame, games: int = RECENT_OUTINGS) -> DataFrame:

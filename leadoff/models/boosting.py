@@ -7,13 +7,13 @@ from dataclasses import dataclass
 from functools import partial
 from statistics import fmean
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadoff.models.fitting import concurrently, fit, training_matrix
 from leadoff.models.inputs import ModelInputs
-from leadoff.models.trees import OUTPUT_COLUMNS, TreeModel
+from leadoff.models.trees import BoostedEstimator, TreeModel
 from leadoff.operators.splits import SEED, TEST, deal_folds, split_in_order
 
 log = logging.getLogger(__name__)
@@ -61,6 +61,8 @@ class Boosting:
     """Boosting settings. `rounds` is the number fitted by `fit` and the limit of a search.
 
     MLlib does not shrink its first tree, so leaves need enough rows to be trusted in full.
+    `min_root_gain` is the drop in squared residuals, summed over all rows, that a tree's first
+    split must bring. It keeps a long fit that nothing stops early from chasing noise.
     """
 
     rounds: int = 500
@@ -69,12 +71,14 @@ class Boosting:
     row_share: float = 0.8
     feature_share: float = 0.8
     min_leaf_rows: int = 20
+    min_root_gain: float = 0.0
     patience: int = 20
     seed: int = SEED
 
     def fit(self, rows: DataFrame, inputs: ModelInputs, key: Sequence[str]) -> TreeModel:
-        matrix = training_matrix(rows, inputs, key, rows.count())
-        return TreeModel(inputs, self._grow(matrix, self.rounds))
+        n_rows = rows.count()
+        matrix = training_matrix(rows, inputs, key, n_rows)
+        return TreeModel(inputs, self._grow(matrix, n_rows, self.rounds))
 
     def fit_cross_validated(
         self, rows: DataFrame, inputs: ModelInputs, key: Sequence[str], n_folds: int
@@ -84,7 +88,7 @@ class Boosting:
         matrix = training_matrix(dealt.rows, inputs, key, dealt.size, keep=["fold"])
         folds = [F.col("fold") == fold for fold in range(n_folds)]
         search = self._search(matrix, dealt.size, folds)
-        return TreeModel(inputs, self._grow(matrix, search.best_round)), search
+        return TreeModel(inputs, self._grow(matrix, dealt.size, search.best_round)), search
 
     def fit_early_stopped(
         self, rows: DataFrame, inputs: ModelInputs, order: Sequence[str]
@@ -94,11 +98,11 @@ class Boosting:
         n_rows = divided.count()
         matrix = training_matrix(divided, inputs, order, n_rows, keep=["split"])
         search = self._search(matrix, n_rows, [F.col("split") == TEST])
-        return TreeModel(inputs, self._grow(matrix, search.best_round)), search
+        return TreeModel(inputs, self._grow(matrix, n_rows, search.best_round)), search
 
     def _search(self, matrix: DataFrame, n_rows: int, held_out: Sequence[Column]) -> RoundSearch:
         def curve(is_held_out: Column, rounds: int) -> list[float]:
-            ensemble = self._grow(matrix.where(~is_held_out), rounds)
+            ensemble = self._grow(matrix.where(~is_held_out), n_rows, rounds)
             # MLlib reports twice the log loss.
             return [loss / 2 for loss in ensemble.evaluateEachIteration(matrix.where(is_held_out))]
 
@@ -107,22 +111,20 @@ class Boosting:
             return [fmean(losses) for losses in zip(*concurrently(matrix.sparkSession, tasks))]
 
         # More rows and a lower rate both put the lowest loss later.
-        first_try = math.ceil(0.025 * math.sqrt(n_rows) / self.rate) + self.patience
+        first_try = math.ceil((1.2 + 0.02 * math.sqrt(n_rows)) / self.rate) + self.patience
         search = search_rounds(mean_curve, first_try, self.rounds, self.patience)
         log.info("%d rows: lowest held-out loss after round %d", n_rows, search.best_round)
         return search
 
-    def _grow(self, matrix: DataFrame, rounds: int) -> GBTClassificationModel:
-        estimator = GBTClassifier(
+    def _grow(self, matrix: DataFrame, n_rows: int, rounds: int) -> GBTClassificationModel:
+        estimator = BoostedEstimator(
             maxIter=rounds,
             stepSize=self.rate,
             maxDepth=self.depth,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             minInstancesPerNode=self.min_leaf_rows,
+            minInfoGain=self.min_root_gain / n_rows,
             seed=self.seed,
-            predictionCol=OUTPUT_COLUMNS["predictionCol"],
         )
-        estimator.setProbabilityCol(OUTPUT_COLUMNS["probabilityCol"])
-        estimator.setRawPredictionCol(OUTPUT_COLUMNS["rawPredictionCol"])
         return fit(estimator, matrix)

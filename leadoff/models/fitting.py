@@ -11,7 +11,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 
 from leadoff.models.inputs import FEATURES, ModelInputs
-from leadoff.sources.workspace import materialize
+from leadoff.workspace import materialize
 
 T = TypeVar("T")
 

@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
+    GBTClassifier,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
@@ -17,13 +18,27 @@ from leadoff.models.inputs import Feature, ModelInputs
 from leadoff.operators.splits import SEED
 from leadoff.sources import files
 
-# Working columns of MLlib's models, named so that they cannot collide with a table's own.
-OUTPUT_COLUMNS = {
-    "probabilityCol": "_probability",
-    "rawPredictionCol": "_margin",
-    "predictionCol": "_class",
-}
-_KINDS = {kind.__name__: kind for kind in (GBTClassificationModel, RandomForestClassificationModel)}
+_KINDS = {"boosted": GBTClassificationModel, "forest": RandomForestClassificationModel}
+
+
+# After each fit PySpark evaluates a model's cached properties, and `trees` builds a Python twin of
+# every tree with some seventy calls into the JVM. As a plain property it waits until it is used.
+class _BoostedEnsemble(GBTClassificationModel):
+    trees = property(GBTClassificationModel.trees.func)
+
+
+class _ForestEnsemble(RandomForestClassificationModel):
+    trees = property(RandomForestClassificationModel.trees.func)
+
+
+class BoostedEstimator(GBTClassifier):
+    def _create_model(self, java_model) -> GBTClassificationModel:
+        return _BoostedEnsemble(java_model)
+
+
+class ForestEstimator(RandomForestClassifier):
+    def _create_model(self, java_model) -> RandomForestClassificationModel:
+        return _ForestEnsemble(java_model)
 
 
 @dataclass(frozen=True)
@@ -38,7 +53,7 @@ class TreeModel:
     def score(self, rows: DataFrame, output: str = "p_run") -> DataFrame:
         """Add the probability of label 1."""
         scored = self.ensemble.transform(self.inputs.vectorize(rows))
-        return scored.select(*rows.columns, vector_to_array("_probability")[1].alias(output))
+        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(output))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the improvement that the splits bring."""
@@ -48,7 +63,8 @@ class TreeModel:
         """Replace the model at `path`. Its description comes last and marks it as complete."""
         files.write_text(spark, f"{path}/model.json", "")
         self.ensemble.write().overwrite().save(f"{path}/trees")
-        description = {"kind": type(self.ensemble).__name__, **asdict(self.inputs)}
+        (kind,) = (name for name, base in _KINDS.items() if isinstance(self.ensemble, base))
+        description = {"kind": kind, **asdict(self.inputs)}
         files.write_text(spark, f"{path}/model.json", json.dumps(description, indent=2))
 
     @classmethod
@@ -71,12 +87,11 @@ class Forest:
     seed: int = SEED
 
     def fit(self, rows: DataFrame, inputs: ModelInputs, key: Sequence[str]) -> TreeModel:
-        estimator = RandomForestClassifier(
+        estimator = ForestEstimator(
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt",
             seed=self.seed,
-            **OUTPUT_COLUMNS,
         )
         return TreeModel(inputs, fit(estimator, training_matrix(rows, inputs, key, rows.count())))

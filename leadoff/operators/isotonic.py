@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from leadoff.operators.joins import lookup
 from leadoff.operators.metrics import score_counts
 from leadoff.operators.ordering import SLICE, running_totals
-from leadoff.sources.workspace import materialize
+from leadoff.workspace import materialize
 
 
 def isotonic_map(scored: DataFrame, by: Sequence[str]) -> DataFrame:

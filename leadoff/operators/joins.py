@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadoff.sources.workspace import materialize
+from leadoff.workspace import materialize
 
 BROADCAST_ROWS = 1_000_000
 _KEY = "_lookup_key"

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadoff.sources.workspace import materialize
+from leadoff.workspace import materialize
 
 SLICE = "_slice"
 _PLACE = "_place"

@@ -13,19 +13,18 @@ QUANTILE_ACCURACY = 1_000
 
 def null_profile(rows: DataFrame) -> DataFrame:
     """Per column, how many values are null or NaN, ranked from the worst."""
-    counts = {
-        name: f"count(1) - count({present_sql(name) if kind in ('double', 'float') else f'`{name}`'})"
+    values = {
+        name: present_sql(name) if kind in ("double", "float") else f"`{name}`"
         for name, kind in rows.dtypes
     }
     entries = [
-        f"-({missing}) AS sort_key, '{name}' AS column_name, {missing} AS n_missing"
-        for name, missing in counts.items()
+        f"count({value}) AS n_present, '{name}' AS column_name" for name, value in values.items()
     ]
-    return _ranked_entries(rows, entries, "missing_rank").select(
+    return _ranked_entries(rows, entries, "missing_rank").selectExpr(
         "column_name",
         "n_rows",
-        "n_missing",
-        F.try_divide("n_missing", "n_rows").alias("missing_share"),
+        "n_rows - n_present AS n_missing",
+        "try_divide(n_rows - n_present, n_rows) AS missing_share",
         "missing_rank",
     )
 

@@ -2,7 +2,7 @@
 
 They are written for reading rather than for scale, and the tests hold each job to its statement.
 A statement lies in the `sql` folder beside its job and reads the input tables under their names.
-Its first line may be `-- uses: a, b`, naming shared parts that are put before it as a WITH clause.
+Its first line may be `-- uses: a, b`, naming shared parts or other statements that it builds on.
 """
 
 from importlib.resources import files
@@ -19,20 +19,19 @@ def statement_names() -> list[str]:
 
 def statement(name: str) -> str:
     """The complete statement for the job of that name."""
-    for folder in _FOLDERS:
-        if (source := files(__package__) / folder / f"{name}.sql").is_file():
-            text, parts = source.read_text(), {}
-            _gather_parts(text, parts)
-            clause = ",\n".join(f"{part} AS (\n{body})" for part, body in parts.items())
-            return f"WITH {clause}\nSELECT * FROM (\n{text})" if parts else text
-    raise KeyError(f"no SQL statement for {name}")
-
-
-def _gather_parts(text: str, parts: dict[str, str]) -> None:
-    """Add the parts that `text` uses, each after the parts that it uses in turn."""
-    first_line = text.partition("\n")[0]
-    if first_line.startswith(_USES):
-        for part in first_line.removeprefix(_USES).replace(",", " ").split():
-            body = (files(__package__) / _PARTS / f"{part}.sql").read_text()
-            _gather_parts(body, parts)
-            parts.setdefault(part, body)
+    clauses: dict[str, str] = {}
+    _gather(name, clauses)
+    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in clauses.items())
+    return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+def _gather(name: str, clauses: dict[str, str]) -> None:
+    """Add the named text after everything that it uses."""
+    sources = [files(__package__) / folder / f"{name}.sql" for folder in (*_FOLDERS, _PARTS)]
+    text = next((source.read_text() for source in sources if source.is_file()), None)
+    if text is None:
+        raise KeyError(f"no SQL statement for {name}")
+    if text.startswith(_USES):
+        for used in text.partition("\n")[0].removeprefix(_USES).split(","):
+            _gather(used.strip(), clauses)
+    clauses.setdefault(name, text)

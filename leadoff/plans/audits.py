@@ -64,7 +64,9 @@ def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per season how many halves survive each lookup on the way to the training table."""
     halves = half_lines(read_table(spark, data_dir, PITCHES))
-    starters = halves.groupBy(*SEASON_KEY).agg(F.count("*").alias("n"), F.sum("label").alias("runs"))
+    starters = halves.groupBy(*SEASON_KEY).agg(
+        F.count("*").alias("n"), F.sum("label").alias("runs")
+    )
     provided = read_table(spark, data_dir, PITCHER_SEASONS).groupBy("idfg", "season").agg(
         F.bool_or(all_present(("era", "whip"))).alias("has_key_rates"),
         F.bool_or(all_present(PROVIDER_RATES)).alias("has_all_rates"),
@@ -81,7 +83,7 @@ def training_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("n").alias("n_halves"),
         F.sum("runs").alias("n_run"),
         (F.sum("runs") / F.sum("n")).alias("run_share"),
-        *[F.sum(F.when(test, F.col("n")).otherwise(0)).alias(name) for name, test in passed.items()],
+        *[F.sum(F.when(met, F.col("n")).otherwise(0)).alias(name) for name, met in passed.items()],
     )
 
 

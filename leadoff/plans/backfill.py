@@ -16,7 +16,7 @@ from leadoff.plans.defaults import HISTORY_END, HISTORY_START
 from leadoff.sources import files
 from leadoff.sources.schemas import PITCHES
 from leadoff.sources.tables import read_table, small_table
-from leadoff.sources.workspace import new_run_dir
+from leadoff.workspace import new_run_dir
 
 log = logging.getLogger(__name__)
 

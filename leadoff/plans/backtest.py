@@ -33,7 +33,7 @@ from leadoff.sources.schemas import (
     TEAMS,
 )
 from leadoff.sources.tables import read_table
-from leadoff.sources.workspace import materialize, new_run_dir
+from leadoff.workspace import materialize, new_run_dir
 
 _HALF = (*LISTING_KEY, "inning_topbot", "team_abbr", "pitcher")
 

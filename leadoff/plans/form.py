@@ -28,7 +28,7 @@ from leadoff.plans.readers import read_provider_rates
 from leadoff.sources.csv_files import save_csv
 from leadoff.sources.schemas import PITCHER_COUNTS, PITCHES, PLAYERS, TEAM_RATES
 from leadoff.sources.tables import read_table
-from leadoff.sources.workspace import new_run_dir
+from leadoff.workspace import new_run_dir
 
 
 def pitch_event_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def team_first_inning_offense(
 
 
 def team_lagged_offense(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each team had been hitting in the first inning before each game, and if it scored."""
+    """Show each team's first-inning hitting going into each game, and whether it then scored."""
     halves = half_lines(read_table(spark, data_dir, PITCHES))
     lines = halves.select(*HALF_KEY, "team", "game_date", *OFFENSE_COUNTS, "label")
     return moved_last(with_lagged_offense(lines).drop(*OFFENSE_COUNTS), ["label"])

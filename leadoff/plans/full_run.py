@@ -19,7 +19,7 @@ from leadoff.plans.training_table import TRAINING_INPUTS, staged_join, staged_li
 from leadoff.sources.schemas import GAME_SCHEDULE, TEAMS
 from leadoff.sources.stages import Stages
 from leadoff.sources.tables import read_table
-from leadoff.sources.workspace import new_run_dir
+from leadoff.workspace import new_run_dir
 
 _INPUTS = (*TRAINING_INPUTS, GAME_SCHEDULE, TEAMS)
 

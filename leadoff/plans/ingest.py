@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from leadoff.features.pitches import failed_checks, latest_versions
 from leadoff.operators.columns import nan_to_null, union_tagged
+from leadoff.operators.joins import lookup
 from leadoff.operators.profile import worst_gaps
 from leadoff.plans.defaults import DELIVERY_CUTS, HISTORY_END, HISTORY_START
 from leadoff.sources.csv_files import read_csv, save_csv, write_csv
 from leadoff.sources.merged import MergedTable, by_month
 from leadoff.sources.schemas import PITCHER_SEASONS, PITCHES
 from leadoff.sources.tables import read_table
-from leadoff.sources.workspace import materialize, new_run_dir
+from leadoff.workspace import materialize, new_run_dir
 
 
 def pitcher_season_load(
@@ -90,14 +91,14 @@ def pitch_corrections_upsert(
 
 
 def merge_pitches(table: MergedTable, batch: DataFrame, **progress) -> DataFrame:
-    """Store the latest version of every pitch in `table` or `batch`; return the batch's games."""
-    games = materialize(batch.select("game_pk", "game_date").distinct())
+    """Merge `batch` into `table`, and return all current pitches of the games in the batch."""
+    dates = materialize(batch.select("game_pk", "game_date").distinct())
+    games = dates.select("game_pk")
 
     def combine(stored: DataFrame) -> DataFrame:
         return latest_versions(stored.unionByName(batch))
 
-    table.merge(games.select("game_pk"), games, combine, **progress)
-    return games.select("game_pk")
+    return lookup(table.merge(games, dates, combine, **progress), games, ["game_pk"], "left_semi")
 
 
 def landed_between(since: dt.datetime | None, until: dt.datetime | None) -> Column:

@@ -20,7 +20,7 @@ from leadoff.operators.splits import (
 )
 from leadoff.plans.readers import SAMPLE_KEY, SAMPLE_ORDER, read_samples
 from leadoff.sources.schemas import MEASURES, PREDICTORS, SERVING_FEATURES
-from leadoff.sources.workspace import new_run_dir
+from leadoff.workspace import new_run_dir
 
 
 def aligned_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

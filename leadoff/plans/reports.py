@@ -23,7 +23,7 @@ from leadoff.operators.selection import newest, top_rows
 from leadoff.plans.outputs import write_daily_game_reports
 from leadoff.sources.schemas import FORECAST_LOG
 from leadoff.sources.tables import read_table
-from leadoff.sources.workspace import materialize, new_run_dir
+from leadoff.workspace import materialize, new_run_dir
 
 
 def forecast_decisions(

@@ -30,7 +30,7 @@ from leadoff.plans.readers import read_linescores
 from leadoff.sources.responses import parse_game_logs
 from leadoff.sources.schemas import GAME_SCHEDULE, ID_OVERRIDES, PLAYERS, STAT_RESPONSES, TEAMS
 from leadoff.sources.tables import read_table
-from leadoff.sources.workspace import materialize
+from leadoff.workspace import materialize
 
 _NAMES_IN_MESSAGE = 50
 

@@ -6,6 +6,8 @@ SELECT
   row_number() OVER (ORDER BY n_present, column_name)::INT AS missing_rank
 FROM (
   SELECT count(*) AS n_rows, count(COLUMNS(*))
-  FROM (SELECT * REPLACE (if(isnan(release_speed), NULL, release_speed) AS release_speed) FROM pitches)
+  FROM (
+    SELECT * REPLACE (if(isnan(release_speed), NULL, release_speed) AS release_speed) FROM pitches
+  )
 )
 UNPIVOT (n_present FOR column_name IN (COLUMNS(* EXCLUDE (n_rows))))

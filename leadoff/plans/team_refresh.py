@@ -1,7 +1,8 @@
 """Keeping stored team form current without reading old pitches again.
 
 Beside its form, each stored half keeps its own totals and the place of its first pitch. New
-pitches are folded into those, and form is recomputed only for the teams that they touch.
+pitches are folded into those, and form is recomputed only for the teams that they touch, from the
+earliest touched date on.
 """
 
 import datetime as dt
@@ -13,14 +14,16 @@ from leadoff.features.pitches import first_inning
 from leadoff.features.teams import HALF_ORDER, RECENT_HALVES
 from leadoff.functions.events import FEED_CODES
 from leadoff.functions.halves import HALF_KEY, batting_side
-from leadoff.operators.joins import lookup
+from leadoff.operators.columns import union_tagged
+from leadoff.operators.joins import broadcast_if_small, lookup
 from leadoff.operators.rolling import previous, rolling
+from leadoff.operators.selection import last_rows
 from leadoff.plans.defaults import DELIVERY_CUTS
 from leadoff.plans.ingest import landed_between
 from leadoff.sources.merged import MergedTable, by_month
 from leadoff.sources.schemas import PITCHES
 from leadoff.sources.tables import read_table
-from leadoff.sources.workspace import materialize, new_run_dir
+from leadoff.workspace import materialize, new_run_dir
 
 _OWN = {
     "game_pk": "bigint",
@@ -80,26 +83,36 @@ def _first_load(table: MergedTable, pitches: DataFrame, until: dt.datetime) -> N
 
 
 def _refresh(table: MergedTable, pitches: DataFrame, until: dt.datetime) -> None:
-    key, refresh = list(HALF_KEY), table.progress["refresh"] + 1
     stored = table.read()
-    arrived = materialize(_fold(_contributions(pitches)))
-    before = stored.select(*_OWN).join(arrived, key, "left_semi")
-    # A late first pitch can move a half to another team, and then both teams' form changes.
-    teams = before.select("team").union(arrived.select("team")).distinct()
-    history = materialize(lookup(stored, teams, ["team"], "left_semi"))
-    current = _with_form(_fold(history.select(*_OWN).unionByName(arrived)))
+    arrived = materialize(_contributions(pitches))
+    before = stored.select(*_OWN).join(arrived, list(HALF_KEY), "left_semi")
+    # A late first pitch can move a half to another team or date; both places are then affected.
+    touched = before.unionByName(_fold(before.unionByName(arrived)))
+    since = touched.groupBy("team").agg(F.min("game_date").alias("since"))
+    history = lookup(stored, broadcast_if_small(since), ["team"], "inner")
 
+    affected = history.where("game_date >= since")
+    lead_in = last_rows(history.where("game_date < since"), ["team"], HALF_ORDER, RECENT_HALVES)
+    halves = _fold(affected.select(*_OWN).unionByName(arrived))
+    rolled = _with_form(union_tagged({True: halves, False: lead_in.select(*_OWN)}, "is_affected"))
+
+    refresh = table.progress["refresh"] + 1
+    changes = _changes(affected, rolled.where("is_affected"), refresh)
+    table.upsert(changes, HALF_KEY, complete_before=until.isoformat(), refresh=refresh)
+
+
+def _changes(stored: DataFrame, current: DataFrame, refresh: int) -> DataFrame:
+    """The current rows that differ from the stored ones. Own totals alone make no 'update'."""
     shown, everything = F.struct("team", "game_date", *_FORM), F.struct(*_OWN, *_FORM)
-    old = history.select(*key, shown.alias("was_shown"), everything.alias("was"), *_CHANGE)
+    old = stored.select(*HALF_KEY, shown.alias("was_shown"), everything.alias("was"), *_CHANGE)
     kind = F.when(F.isnull("was"), "inserted").when(shown != F.col("was_shown"), "updated")
-    changes = current.join(old, key, "left").where(~everything.eqNullSafe(F.col("was")))
-    stamped = changes.withColumns(
+    changes = current.join(old, list(HALF_KEY), "left").where(~everything.eqNullSafe(F.col("was")))
+    return changes.withColumns(
         {
             "changed_in": F.when(kind.isNotNull(), refresh).otherwise(F.col("changed_in")),
             "change_kind": F.coalesce(kind, "change_kind"),
         }
     )
-    table.upsert(stamped, key, complete_before=until.isoformat(), refresh=refresh)
 
 
 def _contributions(pitches: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """CSV with a header, in a dialect that returns any text exactly as it was written."""
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,7 +43,7 @@ def save_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` and return the saved copy, so that using them again does not recompute them."""
     write_csv(rows, path)
     # A null marker that no field equals keeps a quoted empty text apart from a missing value.
-    reader = rows.sparkSession.read.options(**_READ_OPTIONS, lineSep="\n", nullValue="￿")
+    reader = rows.sparkSession.read.options(**_READ_OPTIONS, lineSep="\n", nullValue=uuid4().hex)
     return reader.schema(rows.schema).csv(path)
 
 
@@ -55,8 +56,10 @@ def read_csv(
     quoted text as they are.
     """
     reader = spark.read.options(**_READ_OPTIONS)
+    if line_end:
+        reader = reader.option("lineSep", line_end)
     if table is None:
-        return reader.csv(path, inferSchema=True, lineSep=line_end)
-    header = reader.csv(path, lineSep=line_end).columns
+        return reader.csv(path, inferSchema=True)
+    header = reader.csv(path).columns
     table.check_names(header)
     return reader.csv(path, ddl({name: table.columns.get(name, "string") for name in header}))

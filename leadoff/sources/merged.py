@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadoff.sources import files
 from leadoff.sources.schemas import ddl
 from leadoff.sources.tables import small_table
-from leadoff.sources.workspace import materialize
+from leadoff.workspace import materialize
 
 _PART = "part"
 
@@ -61,12 +61,13 @@ class MergedTable:
         rows: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         **progress,
-    ) -> None:
-        """Rewrite the partitions that hold any of `keys` or that `rows` belong in.
+    ) -> DataFrame:
+        """Rewrite the partitions that hold any of `keys` or that `rows` belong in; return them.
 
         `combine` is given the stored rows of those partitions and returns their new content.
         """
-        holders = self.read().join(keys, keys.columns, "left_semi").select(self._partition)
+        places = self.read().select(*keys.columns, self._partition).distinct()
+        holders = places.join(keys, keys.columns, "left_semi").select(_PART)
         partitions = holders.union(rows.select(self._partition)).distinct()
         touched = {row[_PART] for row in partitions.collect()}
         folders = {part: folder for part, folder in self._folders.items() if part not in touched}
@@ -75,6 +76,7 @@ class MergedTable:
         manifest = json.dumps({"folders": folders, "progress": progress}, sort_keys=True)
         files.publish_text(self._spark, self._manifest_path(self._version + 1), manifest)
         self._version, self._folders, self.progress = self._version + 1, folders, progress
+        return self._read(touched)
 
     def live_folders(self) -> list[str]:
         """The folders that hold the current rows. Others under `data` may be expired."""

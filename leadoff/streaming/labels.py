@@ -10,8 +10,8 @@ from leadoff.plans.ingest import merge_pitches
 from leadoff.sources.merged import MergedTable, by_month
 from leadoff.sources.schemas import PITCHES
 from leadoff.sources.tables import stream_table
-from leadoff.sources.workspace import new_run_dir
 from leadoff.streaming.runner import FILES_PER_BATCH, run_stream
+from leadoff.workspace import materialize, new_run_dir
 
 _VERSION_COLUMNS = {
     name: PITCHES.columns[name]
@@ -46,9 +46,9 @@ def stream_half_inning_labels(
     labels = MergedTable(spark, f"{folder}/labels", _LABEL_COLUMNS, by_month("game_date"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        games = merge_pitches(versions, batch, batch_id=batch_id)
-        current = first_inning(versions.read()).join(games, "game_pk", "left_semi")
-        labels.replace(games, _label_halves(current), batch_id=batch_id)
+        current = merge_pitches(versions, batch, batch_id=batch_id)
+        games = materialize(current.select("game_pk").distinct())
+        labels.replace(games, _label_halves(first_inning(current)), batch_id=batch_id)
 
     pitches = stream_table(spark, data_dir, PITCHES, files_per_batch).select(*_VERSION_COLUMNS)
     run_stream(pitches, f"{folder}/checkpoint", apply, follow)

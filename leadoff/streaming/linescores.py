@@ -7,8 +7,8 @@ from leadoff.sources.merged import MergedTable, by_month
 from leadoff.sources.responses import linescore_snapshots
 from leadoff.sources.schemas import LINESCORE_RESPONSES
 from leadoff.sources.tables import stream_table
-from leadoff.sources.workspace import new_run_dir
 from leadoff.streaming.runner import FILES_PER_BATCH, run_stream
+from leadoff.workspace import new_run_dir
 
 _COLUMNS = {
     **dict.fromkeys(["game_id", "response_id", "n_responses", "away_runs", "home_runs"], "bigint"),

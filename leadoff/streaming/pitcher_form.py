@@ -13,12 +13,13 @@ from leadoff.features.pitchers import (
 from leadoff.features.seasons import SEASON_KEY
 from leadoff.functions.events import score_gain
 from leadoff.operators.columns import named
+from leadoff.operators.joins import lookup
 from leadoff.operators.selection import summarize_last
 from leadoff.sources.merged import MergedTable, by_month
 from leadoff.sources.schemas import PITCHER_COUNTS, PITCHES
 from leadoff.sources.tables import stream_table
-from leadoff.sources.workspace import materialize, new_run_dir
 from leadoff.streaming.runner import FILES_PER_BATCH, run_stream
+from leadoff.workspace import materialize, new_run_dir
 
 # An outing's state is split by ranges of batter ids, which bounds the set that one entry holds.
 _BATTERS_PER_ENTRY = 16_384
@@ -59,7 +60,7 @@ def stream_pitcher_recent_form(
     def apply(changed: DataFrame, batch_id: int) -> None:
         changed = parts.upsert(changed, _PART_KEY, batch_id=batch_id)
         pitchers = materialize(changed.select("pitcher").distinct())
-        history = parts.read().join(pitchers, "pitcher", "left_semi")
+        history = lookup(parts.read(), pitchers, ["pitcher"], "left_semi")
         form.replace(pitchers, _recent_form(history), batch_id=batch_id)
 
     pitches = stream_table(spark, data_dir, PITCHES, files_per_batch)

@@ -7,8 +7,8 @@ from leadoff.functions.probability import is_graded, outcome_probability, predic
 from leadoff.sources.merged import MergedTable
 from leadoff.sources.schemas import FORECAST_LOG
 from leadoff.sources.tables import stream_table
-from leadoff.sources.workspace import new_run_dir
 from leadoff.streaming.runner import FILES_PER_BATCH, run_stream
+from leadoff.workspace import new_run_dir
 
 _KEY = ("model_name", "game_date")
 _COLUMNS = {

@@ -12,13 +12,7 @@ from leadoff.features.training import OUTCOME_COLUMNS, TRUSTED_COLUMNS, usable_r
 from leadoff.functions.events import EVENT_FLAGS, FEED_CODES, EventCodes
 from leadoff.functions.halves import half_of
 from leadoff.plans.schedule import UnknownTeamError, asof_team_runs, team_name_resolution
-from leadoff.sources.schemas import (
-    GAME_SCHEDULE,
-    ID_OVERRIDES,
-    LINESCORE_RESPONSES,
-    PLAYERS,
-    TEAMS,
-)
+from leadoff.sources.schemas import GAME_SCHEDULE, ID_OVERRIDES, LINESCORE_RESPONSES, PLAYERS, TEAMS
 from leadoff.sources.tables import small_table
 from tests.support import assert_same_rows, day, land, pitch, pitches, values
 
@@ -70,15 +64,16 @@ def test_a_suspended_outing_is_one_line_dated_by_its_start(spark):
         pitch(game_date=resumed, pitch_seq=3, pitcher=None),
         pitch(game_date=resumed, pitch_seq=4, pitcher=11, batter=None),
     )
-    lines = values(pitcher_lines(rows), "pitcher", "game_date_start", "batters_faced", "runs_allowed")
-    assert lines == [(10, begun, 1, 0), (11, resumed, 0, 0)]
+    columns = ("pitcher", "game_date_start", "batters_faced", "runs_allowed")
+    assert values(pitcher_lines(rows), *columns) == [(10, begun, 1, 0), (11, resumed, 0, 0)]
     dates = values(with_outing_date(rows), "pitch_seq", "game_date_start")
     assert dates == [(1, begun), (2, begun), (3, None), (4, resumed)]
 
 
 def test_strikeout_share_is_a_mean_of_ratios(spark):
     games = [(1, 1, 2), (2, 1, 10), (3, 0, 0), (4, 9, 9)]
-    lines = small_table(spark, games, {"game_pk": "int", "strikeouts": "int", "batters_faced": "int"})
+    columns = dict.fromkeys(["game_pk", "strikeouts", "batters_faced"], "int")
+    lines = small_table(spark, games, columns)
     rest = [f"0 AS {name}" for name in ("pitcher", "game_date_start", "hits_allowed", "walks")]
     form = with_lagged_form(lines.selectExpr("*", *rest, "0 AS runs_allowed"))
     assert values(form, "game_pk", "k_pct") == [(1, None), (2, 0.5), (3, 0.3), (4, 0.3)]
@@ -131,7 +126,8 @@ def test_outcome_columns_never_reach_training(spark):
 
 def test_pitcher_names_resolve_by_last_word_ignoring_case_and_spacing(spark):
     # All names here are made up for the test.
-    register = [(2, 0, "ana lu", "Ñez"), (1, 0, "Ana Lu", "ñez"), (3, 0, "", "solo"), (4, 0, None, "x")]
+    register = [(2, 0, "ana lu", "Ñez"), (1, 0, "Ana Lu", "ñez")]
+    register += [(3, 0, "", "solo"), (4, 0, None, "solo")]
     expected = {
         "Ana Lu Ñez": (1, 2),
         " ANA\tLU  ÑEZ ": (1, 2),
@@ -148,13 +144,15 @@ def test_pitcher_names_resolve_by_last_word_ignoring_case_and_spacing(spark):
 
 def test_the_hand_kept_list_is_matched_by_stripped_lower_case_name(spark):
     overrides = small_table(spark, [("bo ek", 8), ("bo ek", 5), ("Cy Ek", 6)], ID_OVERRIDES.columns)
-    names = small_table(spark, zip(["\tBo Ek ", "Bo  Ek", "Cy Ek", None]), {"pitcher_name": "string"})
+    listed = ["\tBo Ek ", "Bo  Ek", "Cy Ek", None]
+    names = small_table(spark, zip(listed), {"pitcher_name": "string"})
     assert with_listed_pitcher_id(names, overrides).collect() == [("\tBo Ek ", "bo ek", 5)]
 
 
 def test_a_stricter_rule_for_team_names_beats_a_smaller_id(spark):
     teams = [(1, " owls", "OW", None), (2, "Owls", "OWL", None), (3, "OWL", "X", None)]
-    names = small_table(spark, zip(["Owls", "OWL", "OW", "OWLS\t", "Larks"]), {"team_name": "string"})
+    listed = ["Owls", "OWL", "OW", "OWLS\t", "Larks"]
+    names = small_table(spark, zip(listed), {"team_name": "string"})
     resolved = resolve_team_names(names, small_table(spark, teams, TEAMS.columns))
     assert values(resolved, "team_name", "matched_by", "team_id") == [
         ("Larks", "unknown", None),
@@ -176,7 +174,8 @@ def test_a_missing_linescore_shrinks_the_sample_and_a_self_match_counts_once(spa
     game = {"status": "Final", "home_id": 7, "away_id": 7}
     schedule = [{"game_id": n, "game_date": day(f"2025-05-{n:02d}"), **game} for n in range(1, 13)]
     payload = '{"innings": [{"home": {"runs": %d}, "away": {"runs": 99}}]}'
-    answers = [{"response_id": n, "game_id": n, "payload": payload % n} for n in (*range(1, 11), 12)]
+    answers = [{"response_id": n, "game_id": n, "payload": payload % n} for n in range(1, 13)]
+    del answers[10]
     land(tmp_path, GAME_SCHEDULE, schedule)
     runs = asof_team_runs(spark, land(tmp_path, LINESCORE_RESPONSES, answers))
     first, *_, last = values(runs, "game_date", "n_games", "n_linescores", "runs_rolling10_team")

@@ -34,10 +34,13 @@ def rough(small, tmp_path_factory) -> str:
     chance = random.Random(7)
     for table, nullable, repeats in ROUGHENED:
         rows = stored(small, table).to_pylist()
-        for name in nullable.split():
-            gaps = [None, NAN] if table.columns[name] == "double" else [None]
-            for row in chance.sample(rows, len(rows) // 30):
-                row[name] = chance.choice(gaps)
+        for row in rows:
+            # Seeded by the row itself, so that copies stay exact copies.
+            damage = random.Random(repr(row))
+            for name in nullable.split():
+                if damage.random() < 1 / 30:
+                    as_nan = table.columns[name] == "double" and damage.random() < 0.5
+                    row[name] = NAN if as_nan else None
         if repeats:
             rows += chance.sample(rows, len(rows) // 20)
         chance.shuffle(rows)

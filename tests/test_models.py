@@ -58,7 +58,8 @@ def test_inputs_handle_constant_empty_and_absent_columns(spark):
 
 
 def test_the_encoder_falls_back_on_the_mean_over_rows(spark):
-    halves = small_table(spark, [(1, 1), (1, 0), (2, 1), (None, 1)], {"pitcher": "long", "label": "int"})
+    rows = [(1, 1), (1, 0), (2, 1), (None, 1)]
+    halves = small_table(spark, rows, {"pitcher": "long", "label": "int"})
     asked = small_table(spark, zip([None, 1, 2, 3]), {"pitcher": "long"})
     encoded = PitcherEncoder.fit(halves).apply(asked)
     assert values(encoded, "pitcher", "pitcher_te") == [(None, 0.75), (1, 0.5), (2, 1), (3, 0.75)]
@@ -196,7 +197,8 @@ def test_importances_are_shares_and_a_constant_has_none(spark, small):
 def test_both_whole_inning_forecasts_beat_chance(spark, small, tmp_path):
     games = experiments.whole_inning_vs_independent(spark, small, str(tmp_path), BRIEF).toPandas()
     assert games.game_pk.is_unique
-    np.testing.assert_allclose(1 - games.p_independent, (1 - games.p_run_top) * (1 - games.p_run_bot))
+    neither = (1 - games.p_run_top) * (1 - games.p_run_bot)
+    np.testing.assert_allclose(games.p_independent, 1 - neither)
     report = {row["model_name"]: row for row in csv_rows(tmp_path / "reports" / "total_metrics")}
     for name in ("independent", "whole"):
         area = pairwise_auc(games.label, games[f"p_{name}"])
@@ -214,7 +216,9 @@ def test_round_selection_saves_its_curve_and_a_model_of_the_best_length(spark, s
 def test_test_labels_never_influence_early_stopping(spark, small, samples, tmp_path):
     cut = len(samples) * 4 // 5
     flipped = with_labels(small, tmp_path, lambda y: np.append(y[:cut], 1 - y[cut:]))
-    scores, again = (training.early_stopped_model(spark, d, boosting=BRIEF) for d in (small, flipped))
+    scores, again = (
+        training.early_stopped_model(spark, source, boosting=BRIEF) for source in (small, flipped)
+    )
     assert_same_rows(scores.drop("label"), again.drop("label"))
     assert pairwise_auc(*zip(*values(scores, "label", "p_run"))) > 0.6
 
@@ -228,6 +232,7 @@ def test_a_label_affects_only_later_folds(spark, tiny, tmp_path):
         for data_dir in (tiny, flipped)
     )
     assert values(scores.groupBy("fold").count(), "fold", "count") == [(n, block) for n in range(5)]
-    before, after = (np.array(values(s, "fold", "sample_id", "p_logistic", "p_boosted")) for s in (scores, again))
+    columns = ("fold", "sample_id", "p_logistic", "p_boosted")
+    before, after = (np.array(values(rows, *columns)) for rows in (scores, again))
     np.testing.assert_allclose(before[:-block], after[:-block], rtol=0, atol=1e-4)
     assert np.abs(before[-block:] - after[-block:]).max() > 0.01

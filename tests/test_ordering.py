@@ -18,6 +18,7 @@ from tests.support import day, values
 
 SERIES = {"key": "string", "step": "bigint", "x": "bigint"}
 EVENTS = {"key": "string", "on": "date", "id": "bigint"}
+VERSIONS = {**EVENTS, "x": "int", "valid_from": "date", "valid_to": "date"}
 FIRST_DAY = day("2024-04-01")
 
 
@@ -47,7 +48,8 @@ def test_an_empty_table_is_numbered_and_rolled(spark):
 def test_running_totals_carry_over_slices_and_keep_a_null_group(spark):
     chance = random.Random(1)
     rows = [(hot_key(chance), step, chance.randint(-5, 9)) for step in range(800)]
-    totals = running_totals(small_table(spark, rows, SERIES), ["key"], ["step"], {"sum": F.col("x")})
+    series = small_table(spark, rows, SERIES)
+    totals = running_totals(series, ["key"], ["step"], {"sum": F.col("x")})
     expected = []
     for key in {row[0] for row in rows}:
         _, steps, amounts = zip(*[row for row in rows if row[0] == key])
@@ -73,7 +75,8 @@ def test_one_series_never_reaches_into_another(spark, roll):
 )
 def test_blocks_of_any_size_give_the_frames_of_a_plain_window(spark, keys, n, block_rows):
     rows = small_table(spark, [(key, step, step) for step, key in enumerate(keys)], SERIES)
-    frames = {previous(n): {"lagged": F.collect_list("x")}, last(n): {"recent": F.collect_list("x")}}
+    seen = F.collect_list("x")
+    frames = {previous(n): {"lagged": seen}, last(n): {"recent": seen}}
     rolled = rolling(rows.repartition(3), ["key"], ["step"], frames, block_rows)
     expected = []
     for step, key in enumerate(keys):
@@ -126,7 +129,7 @@ def test_late_revised_and_withdrawn_events_count_only_while_they_were_known(spar
     days = [(key, after(offset)) for key in ("hot", "b", "c") for offset in range(45)]
     summary = summarize_as_known(
         small_table(spark, days, {"key": "string", "on": "date"}),
-        small_table(spark, versions, {**EVENTS, "x": "int", "valid_from": "date", "valid_to": "date"}),
+        small_table(spark, versions, VERSIONS),
         ["key"],
         ["on", "id"],
         3,

@@ -20,7 +20,7 @@ from leadoff.plans.backtest import walk_forward_backtest
 from leadoff.plans.defaults import SLATE_DATE
 from leadoff.plans.form import team_first_inning_offense
 from leadoff.plans.full_run import raw_to_report_run
-from leadoff.plans.readers import read_provider_rates
+from leadoff.plans.readers import read_provider_rates, read_samples
 from leadoff.plans.reports import daily_forecast_report
 from leadoff.sources import schemas
 from leadoff.sources.responses import PITCHER_SEASON_FIELDS
@@ -157,6 +157,8 @@ def test_the_training_table_reports_its_joins_and_reuses_its_stages(spark, tiny,
     *joins, _, _, build = csv_rows(tmp_path / "reports" / "join_counts")
     (n_halves,) = {int(step["n_rows_after"]) for step in joins}
     assert int(build["n_lacking"]) == n_halves - table.num_rows > 0
+    samples = read_samples(spark, str(tmp_path / "training_table.csv"))
+    assert_same_rows(samples.dropDuplicates(["sample_id"]).select(*table.column_names), table)
     saved = set((tmp_path / "stages").rglob("*.parquet"))
     assert_same_rows(training_table.training_table_build(spark, tiny, str(tmp_path)), table)
     assert set((tmp_path / "stages").rglob("*.parquet")) == saved
@@ -197,7 +199,8 @@ def test_a_replayed_day_has_the_features_that_training_gave_it(spark, small):
     busiest = comparable.select(F.mode("game_date", deterministic=True)).first()[0]
     expected = comparable.where(F.col("game_date") == busiest)
     slate = expected.drop(*MEASURES).withColumn("team_abbr", F.col("team"))
-    served = with_tracked_features(slate, busiest, outings, halves, read_provider_rates(spark, small))
+    rates = read_provider_rates(spark, small)
+    served = with_tracked_features(slate, busiest, outings, halves, rates)
     assert expected.count() > 5
     assert_same_rows(served.select(*expected.columns), expected)
 

@@ -15,7 +15,7 @@ from leadoff.sources.csv_files import read_csv, save_csv
 from leadoff.sources.schemas import GAME_SCHEDULE, PITCHES, TEAMS, SchemaError
 from leadoff.sources.stages import Stages
 from leadoff.sources.tables import read_table, small_table
-from leadoff.sources.workspace import new_run_dir, shared_dir
+from leadoff.workspace import new_run_dir, shared_dir
 from tests.support import (
     NAN,
     arrow_table,

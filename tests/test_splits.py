@@ -40,7 +40,8 @@ def test_test_rows_are_shared_by_largest_remainder(sizes, quotas):
 
 def test_the_draw_ignores_storage_order_but_follows_the_seed(labelled):
     def drawn(rows, **options):
-        return [i for (i,) in values(held_out_rows(split_stratified(rows, ["id"], **options)), "id")]
+        tested = held_out_rows(split_stratified(rows, ["id"], **options))
+        return [i for (i,) in values(tested, "id")]
 
     first = drawn(labelled)
     assert len(first) == 201

@@ -39,9 +39,10 @@ def test_a_stop_just_after_a_merge_loses_and_doubles_nothing(
     merge = MergedTable.merge
 
     def merge_and_stop(self, *arguments, batch_id):
-        merge(self, *arguments, batch_id=batch_id)
+        rewritten = merge(self, *arguments, batch_id=batch_id)
         if batch_id == 1:
             raise InterruptedError("stopped before the stream recorded the batch")
+        return rewritten
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(MergedTable, "merge", merge_and_stop)
