@@ -59,17 +59,21 @@ def team_sides(games: DataFrame) -> DataFrame:
     return games.withColumn("team_id", F.explode(F.array_distinct(F.array("home_id", "away_id"))))
 
 
-def finished_games(schedule: DataFrame, linescores: DataFrame) -> DataFrame:
-    """Each team's final listings with its own `runs_1st`, null without a usable linescore."""
+def final_sides(schedule: DataFrame) -> DataFrame:
+    """One row per final listing and `team_id` that played in it."""
     finals = schedule.where(F.col("status") == "Final").select(*LISTING_KEY, "home_id", "away_id")
-    sides = team_sides(listings(finals).join(linescores, "game_id", "left"))
+    return team_sides(listings(finals))
+
+
+def with_own_runs(sides: DataFrame, linescores: DataFrame) -> DataFrame:
+    """Each side's listing and its own `runs_1st`, null without a usable linescore."""
     at_home = F.when(F.col("team_id") == F.col("home_id"), F.col("home_runs"))
     runs = at_home.otherwise(F.col("away_runs")).alias("runs_1st")
-    return sides.select("team_id", *LISTING_KEY, runs)
+    return sides.join(linescores, "game_id", "left").select("team_id", *LISTING_KEY, runs)
 
 
 def recent_runs() -> dict[str, Column]:
-    """Aggregates over some `finished_games`. A missing linescore shrinks the sample."""
+    """Aggregates over rows of `with_own_runs`. A missing linescore shrinks the sample."""
     return {
         "n_games": F.count("game_id"),
         "n_linescores": F.count("runs_1st"),

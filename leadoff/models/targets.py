@@ -12,6 +12,8 @@ from leadoff.models.inputs import ModelInputs
 from leadoff.sources.schemas import PREDICTORS, SERVING_FEATURES
 
 GAME_ORDER = ("game_date", "game_pk")
+# The inputs of the models that do without the pitcher encoder.
+ZERO_FILLED = ModelInputs.of(PREDICTORS, fill=0.0)
 
 
 @dataclass(frozen=True)

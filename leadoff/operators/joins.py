@@ -14,6 +14,8 @@ _KEY = "_lookup_key"
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of `table`, which has one row per key. A null key matches nothing.
 
+    With `how` as 'left_semi' or 'left_anti', only filter `rows`; keys may then repeat.
+
     Adaptive execution broadcasts `table` when its measured size allows and otherwise splits the
     partitions of hot keys, but it only splits a join whose two sides come straight from their
     own shuffles. Joining on a packed copy of the key ensures that: an aggregate before or after

@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 # Months share a scan of the feed while all goes well; a stop loses at most one such batch.
 MONTHS_PER_BATCH = 12
+# Spark's error class for an input file that is missing, damaged or malformed.
+_READ_FAILURE = "FAILED_READ_FILE"
 
 
 class Month(NamedTuple):
@@ -102,10 +104,12 @@ class _MonthlyStore:
 
 
 def _load(store: _MonthlyStore, pitches: DataFrame, months: Sequence[Month]) -> list[Month]:
-    """Write `months` together, or one by one if that fails; return those that fail alone."""
+    """Write `months` together, or one by one if that fails; return those that are unreadable."""
     try:
         store.write(pitches, months)
-    except (Py4JJavaError, PySparkException):
+    except (Py4JJavaError, PySparkException) as error:
+        if _READ_FAILURE not in str(error):
+            raise
         if len(months) > 1:
             return [failed for month in months for failed in _load(store, pitches, [month])]
         log.exception("could not load %s to %s; going on without it", *months[0])

@@ -1,10 +1,22 @@
-"""The period that jobs cover when they are given no dates. No job reads the clock."""
+"""The dates and model settings that jobs use when they are given none. No job reads the clock."""
 
 import datetime as dt
 
+from leadoff.models.boosting import Boosting
+
 HISTORY_START = dt.date(2023, 1, 1)
 HISTORY_END = dt.date(2025, 5, 31)
 SLATE_DATE = dt.date(2025, 6, 1)
 
 # Landing times that divide the pitch feed into delivery batches.
 DELIVERY_CUTS = (dt.datetime(2024, 7, 1, tzinfo=dt.UTC), dt.datetime(2025, 5, 1, tzinfo=dt.UTC))
+
+# From the simplest model to the most complex, which is also who wins a tie.
+MODEL_NAMES = ("logistic", "forest", "boosted")
+
+# Fits whose length is chosen by held-out loss.
+TUNED_BOOSTING = Boosting(rounds=500, rate=0.05)
+EARLY_STOPPING = Boosting(rounds=500, rate=0.03)
+# Fits of a fixed length.
+LONG_BOOSTING = Boosting(rounds=300, min_root_gain=20.0)
+SHORT_BOOSTING = Boosting(rounds=20)

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from leadoff.functions.probability import confidence_tier, predicted_class
 from leadoff.operators import metrics
 from leadoff.operators.isotonic import isotonic_map
+from leadoff.plans.defaults import MODEL_NAMES
 from leadoff.plans.outputs import PREDICTION_COLUMNS, as_predictions, write_predictions
 from leadoff.plans.readers import read_graded_forecasts
 from leadoff.workspace import new_run_dir
 
-# From the simplest model to the most complex, which is also who wins a tie.
-MODEL_NAMES = ("logistic", "forest", "boosted")
 _MODEL = ["model_name"]
 
 

@@ -13,7 +13,7 @@ from leadoff.functions.halves import HALF_KEY
 from leadoff.models.boosting import Boosting
 from leadoff.models.encoding import PitcherEncoder
 from leadoff.models.forecaster import ENCODER_FOLDER, Forecaster
-from leadoff.plans.defaults import HISTORY_END, HISTORY_START, SLATE_DATE
+from leadoff.plans.defaults import HISTORY_END, HISTORY_START, SLATE_DATE, TUNED_BOOSTING
 from leadoff.plans.outputs import write_game_report
 from leadoff.plans.training_table import TRAINING_INPUTS, staged_join, staged_lines
 from leadoff.sources.schemas import GAME_SCHEDULE, TEAMS
@@ -31,7 +31,7 @@ def raw_to_report_run(
     start: dt.date = HISTORY_START,
     end: dt.date = HISTORY_END,
     day: dt.date = SLATE_DATE,
-    boosting: Boosting = Boosting(),
+    boosting: Boosting = TUNED_BOOSTING,
 ) -> DataFrame:
     """Train on the pitches from `start` through `end`, and write the ranked report for `day`.
 

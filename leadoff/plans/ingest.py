@@ -4,19 +4,18 @@ import datetime as dt
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadoff.features.pitches import failed_checks, latest_versions
+from leadoff.features.pitches import failed_checks, landed_between, merge_pitches
 from leadoff.operators.columns import nan_to_null, union_tagged
-from leadoff.operators.joins import lookup
 from leadoff.operators.profile import worst_gaps
 from leadoff.plans.defaults import DELIVERY_CUTS, HISTORY_END, HISTORY_START
 from leadoff.sources.csv_files import read_csv, save_csv, write_csv
 from leadoff.sources.merged import MergedTable, by_month
 from leadoff.sources.schemas import PITCHER_SEASONS, PITCHES
 from leadoff.sources.tables import read_table
-from leadoff.workspace import materialize, new_run_dir
+from leadoff.workspace import new_run_dir
 
 
 def pitcher_season_load(
@@ -88,20 +87,3 @@ def pitch_corrections_upsert(
         batch = pitches.where(landed_between(since, until))
         merge_pitches(table, batch, complete_before=reached and reached.isoformat())
     return table.read()
-
-
-def merge_pitches(table: MergedTable, batch: DataFrame, **progress) -> DataFrame:
-    """Merge `batch` into `table`, and return all current pitches of the games in the batch."""
-    dates = materialize(batch.select("game_pk", "game_date").distinct())
-    games = dates.select("game_pk")
-
-    def combine(stored: DataFrame) -> DataFrame:
-        return latest_versions(stored.unionByName(batch))
-
-    return lookup(table.merge(games, dates, combine, **progress), games, ["game_pk"], "left_semi")
-
-
-def landed_between(since: dt.datetime | None, until: dt.datetime | None) -> Column:
-    """Whether a row landed at or after `since` and before `until`; None leaves that end open."""
-    landed = F.col("landed_at")
-    return (landed >= since if since else F.lit(True)) & (landed < until if until else F.lit(True))

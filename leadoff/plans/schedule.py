@@ -15,12 +15,13 @@ from leadoff.features.pitchers import GAME_LOG_ORDER, RECENT_OUTINGS, mean_count
 from leadoff.features.schedule import (
     LISTING_KEY,
     LISTING_ORDER,
-    finished_games,
+    final_sides,
     listed_halves,
     listings,
     matchups,
     recent_runs,
     team_sides,
+    with_own_runs,
 )
 from leadoff.features.seasons import SEASON_KEY
 from leadoff.features.teams import RECENT_HALVES
@@ -87,7 +88,7 @@ def asof_pitcher_form(spark: SparkSession, data_dir: str, games: int = RECENT_OU
 def asof_team_runs(spark: SparkSession, data_dir: str, games: int = RECENT_HALVES) -> DataFrame:
     """Give each team's mean first-inning runs in its last finished games before each date."""
     schedule = read_table(spark, data_dir, GAME_SCHEDULE)
-    history = finished_games(schedule, read_linescores(spark, data_dir))
+    history = with_own_runs(final_sides(schedule), read_linescores(spark, data_dir))
     runs = summarize_before(
         team_sides(schedule), history, ["team_id"], LISTING_ORDER, games, recent_runs()
     )

@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadoff.features.pitches import first_inning
+from leadoff.features.pitches import first_inning, landed_between
 from leadoff.features.teams import HALF_ORDER, RECENT_HALVES
 from leadoff.functions.events import FEED_CODES
 from leadoff.functions.halves import HALF_KEY, batting_side
@@ -19,7 +19,6 @@ from leadoff.operators.joins import broadcast_if_small, lookup
 from leadoff.operators.rolling import previous, rolling
 from leadoff.operators.selection import last_rows
 from leadoff.plans.defaults import DELIVERY_CUTS
-from leadoff.plans.ingest import landed_between
 from leadoff.sources.merged import MergedTable, by_month
 from leadoff.sources.schemas import PITCHES
 from leadoff.sources.tables import read_table

@@ -58,17 +58,18 @@ class MergedTable:
     def merge(
         self,
         keys: DataFrame,
-        rows: DataFrame,
+        incoming: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         **progress,
     ) -> DataFrame:
-        """Rewrite the partitions that hold any of `keys` or that `rows` belong in; return them.
+        """Rewrite the partitions that hold any of `keys` or that `incoming` rows belong in.
 
-        `combine` is given the stored rows of those partitions and returns their new content.
+        `combine` is given the stored rows of those partitions and returns their new content, which
+        is also what this method returns. `incoming` needs only the columns of the partitioning.
         """
         places = self.read().select(*keys.columns, self._partition).distinct()
         holders = places.join(keys, keys.columns, "left_semi").select(_PART)
-        partitions = holders.union(rows.select(self._partition)).distinct()
+        partitions = holders.union(incoming.select(self._partition)).distinct()
         touched = {row[_PART] for row in partitions.collect()}
         folders = {part: folder for part, folder in self._folders.items() if part not in touched}
         if touched:

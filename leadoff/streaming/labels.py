@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadoff.features.pitches import PITCH_KEY, first_inning
+from leadoff.features.pitches import PITCH_KEY, first_inning, merge_pitches
 from leadoff.functions.events import run_label, runs_scored
 from leadoff.functions.halves import half_inning_name
-from leadoff.plans.ingest import merge_pitches
 from leadoff.sources.merged import MergedTable, by_month
 from leadoff.sources.schemas import PITCHES
 from leadoff.sources.tables import stream_table

@@ -5,14 +5,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from leadoff.features.pitches import latest_versions
+from leadoff.features.pitches import latest_versions, merge_pitches
 from leadoff.plans.backfill import month_ranges, pitch_backfill
-from leadoff.plans.ingest import (
-    merge_pitches,
-    pitch_corrections_upsert,
-    pitch_validation,
-    pitcher_season_load,
-)
+from leadoff.plans.ingest import pitch_corrections_upsert, pitch_validation, pitcher_season_load
 from leadoff.plans.team_refresh import incremental_team_form_refresh
 from leadoff.sources.merged import MergedTable, by_month
 from leadoff.sources.schemas import PITCHES
