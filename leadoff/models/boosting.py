@@ -111,7 +111,7 @@ class Boosting:
             return [fmean(losses) for losses in zip(*concurrently(matrix.sparkSession, tasks))]
 
         # More rows and a lower rate both put the lowest loss later.
-        first_try = math.ceil((1.2 + 0.02 * math.sqrt(n_rows)) / self.rate) + self.patience
+        first_try = math.ceil(0.085 * n_rows**0.4 / self.rate) + self.patience
         search = search_rounds(mean_curve, first_try, self.rounds, self.patience)
         log.info("%d rows: lowest held-out loss after round %d", n_rows, search.best_round)
         return search

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadoff.operators.ordering import number_rows
 
-BLOCK_ROWS = 10_000
+BLOCK_ROWS = 1_000
 _POSITION = "_position"
 _BLOCK = "_block"
 
