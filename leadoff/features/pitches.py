@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadoff.functions.events import FEED_CODES, EventCodes
 from leadoff.functions.halves import batting_side, half_inning_name, in_first_inning, in_known_half
-from leadoff.operators.joins import broadcast_if_small, lookup
+from leadoff.operators.joins import BROADCAST_ROWS, broadcast_if_small, lookup
 from leadoff.operators.selection import newest
 from leadoff.sources.merged import MergedTable
 from leadoff.workspace import materialize
@@ -19,19 +19,21 @@ def first_inning(pitches: DataFrame) -> DataFrame:
     return pitches.where(in_first_inning())
 
 
-def latest_versions(pitches: DataFrame) -> DataFrame:
+def latest_versions(pitches: DataFrame, max_broadcast: int = BROADCAST_ROWS) -> DataFrame:
     """One row per pitch: the version that landed last.
 
-    Few pitches have a second version. One bit per pitch finds the runs of 64 that hold any, and
-    only those are shuffled and ranked; the others pass straight through.
+    Few pitches have a second version. One bit per pitch finds the runs of 64 that hold any. While
+    those can be broadcast, only they are shuffled and ranked, and the others pass straight through.
     """
     run = ["game_pk", "_run"]
     tagged = pitches.withColumn("_run", F.shiftright("pitch_seq", 6))
     has_repeats = F.expr("count(1) > bit_count(bit_or(shiftleft(1L, pitch_seq & 63)))")
     runs = tagged.groupBy(*run).agg(has_repeats.alias("has_repeats"))
-    contested = broadcast_if_small(runs.where("has_repeats").select(*run))
-    winners = newest(lookup(tagged, contested, run, "left_semi"), PITCH_KEY, "landed_at")
-    return lookup(tagged, contested, run, "left_anti").unionByName(winners).drop("_run")
+    contested = materialize(runs.where("has_repeats").select(*run))
+    if contested.count() > max_broadcast:
+        return newest(pitches, PITCH_KEY, "landed_at")
+    winners = newest(tagged.join(F.broadcast(contested), run, "left_semi"), PITCH_KEY, "landed_at")
+    return tagged.join(F.broadcast(contested), run, "left_anti").unionByName(winners).drop("_run")
 
 
 def merge_pitches(table: MergedTable, batch: DataFrame, **progress) -> DataFrame:

@@ -34,7 +34,7 @@ class MergedTable:
         self._spark = spark
         self._path = path
         self._columns = columns
-        self._partition = partition.cast("string").alias(_PART)
+        self._partition = F.coalesce(partition, F.lit(0)).alias(_PART)
         names = files.list_names(spark, f"{path}/_manifests")
         self._version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
         manifest = json.loads(files.read_text(spark, self._manifest_path(self._version)) or "{}")
@@ -70,7 +70,7 @@ class MergedTable:
         places = self.read().select(*keys.columns, self._partition).distinct()
         holders = places.join(keys, keys.columns, "left_semi").select(_PART)
         partitions = holders.union(incoming.select(self._partition)).distinct()
-        touched = {row[_PART] for row in partitions.collect()}
+        touched = {str(row[_PART]) for row in partitions.collect()}
         folders = {part: folder for part, folder in self._folders.items() if part not in touched}
         if touched:
             folders |= self._write(combine(self._read(touched)))

@@ -97,10 +97,12 @@ def test_loading_seasons_again_adds_no_rows_and_reports_gaps_worst_first(spark,
     assert gaps == sorted(filter(None, (c.null_count for c in first.columns)), reverse=True)
 
 
-def test_latest_versions_tell_apart_pitches_that_share_a_bit(spark):
+@pytest.mark.parametrize("max_broadcast", [0, 10])
+def test_latest_versions_tell_apart_pitches_that_share_a_bit(spark, max_broadcast):
     distinct = [pitch(pitch_seq=place) for place in (-64, -1, 0, 63, 64, 128)]
     corrected = pitch(pitch_seq=63, runs=None, landed_at=LATE)
-    current = latest_versions(pitches(spark, *distinct, distinct[1], corrected, corrected))
+    landed = pitches(spark, *distinct, distinct[1], corrected, corrected)
+    current = latest_versions(landed, max_broadcast)
     expected = [row for row in distinct if row["pitch_seq"] != 63]
     assert_same_rows(current, arrow_table(PITCHES, [*expected, corrected]))
 
