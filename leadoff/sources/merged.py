@@ -36,7 +36,8 @@ class MergedTable:
         self._columns = columns
         self._partition = F.coalesce(partition, F.lit(0)).alias(_PART)
         names = files.list_names(spark, f"{path}/_manifests")
-        self._version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        self._version = max(versions, default=0)
         manifest = json.loads(files.read_text(spark, self._manifest_path(self._version)) or "{}")
         self._folders: dict[str, str] = manifest.get("folders", {})
         self.progress: dict = manifest.get("progress", {})

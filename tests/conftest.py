@@ -15,8 +15,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
-        # Small inputs must still span several partitions, or no boundary would ever be tested.
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -44,6 +42,13 @@ def configured(spark):
     return configure
 
 
+@pytest.fixture
+def many_partitions(configured):
+    """Keeps even a few rows spread over several partitions, so that their boundaries are tested."""
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -10,6 +10,8 @@ from leadoff.plain_sql import statement_names
 from leadoff.sources import schemas
 from tests.support import NAN, assert_matches_sql, land, stored
 
+pytestmark = pytest.mark.usefixtures("many_partitions")
+
 # Per table: the columns that may be missing, and whether whole rows may repeat.
 ROUGHENED = [
     (schemas.PITCHES, "inning inning_topbot pitcher batter events post_bat_score runs", True),

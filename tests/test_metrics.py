@@ -14,6 +14,8 @@ from leadoff.sources.schemas import FORECAST_LOG
 from leadoff.sources.tables import small_table
 from tests.support import csv_rows, land, pairwise_auc, values
 
+pytestmark = pytest.mark.usefixtures("many_partitions")
+
 SCORED = {"model_name": "string", "p_run": "double", "actual": "int"}
 MODEL = ["model_name"]
 

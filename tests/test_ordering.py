@@ -16,6 +16,8 @@ from leadoff.operators.selection import newest, summarize_last
 from leadoff.sources.tables import small_table
 from tests.support import day, values
 
+pytestmark = pytest.mark.usefixtures("many_partitions")
+
 SERIES = {"key": "string", "step": "bigint", "x": "bigint"}
 EVENTS = {"key": "string", "on": "date", "id": "bigint"}
 VERSIONS = {**EVENTS, "x": "int", "valid_from": "date", "valid_to": "date"}

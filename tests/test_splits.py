@@ -18,6 +18,8 @@ from leadoff.operators.splits import (
 from leadoff.plans.preparation import stratified_split
 from tests.support import values
 
+pytestmark = pytest.mark.usefixtures("many_partitions")
+
 
 @pytest.fixture
 def labelled(spark):
