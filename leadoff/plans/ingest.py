@@ -14,7 +14,7 @@ from leadoff.plans.defaults import DELIVERY_CUTS, HISTORY_END, HISTORY_START
 from leadoff.sources.csv_files import read_csv, save_csv, write_csv
 from leadoff.sources.merged import MergedTable, by_month
 from leadoff.sources.schemas import PITCHER_SEASONS, PITCHES
-from leadoff.sources.tables import read_table
+from leadoff.sources.tables import read_table, save_table
 from leadoff.workspace import new_run_dir
 
 
@@ -55,12 +55,8 @@ def pitch_validation(
     output_dir = output_dir or new_run_dir(spark)
     checked = read_table(spark, data_dir, PITCHES).withColumn("reasons", failed_checks())
     accepted = F.col("reasons") == ""
-    quarantine = f"{output_dir}/quarantined_pitches.parquet"
-    checked.where(~accepted).write.parquet(quarantine, mode="overwrite")
-    checked.where(accepted).drop("reasons").write.parquet(
-        f"{output_dir}/accepted_pitches.parquet", mode="overwrite"
-    )
-    quarantined = spark.read.schema(checked.schema).parquet(quarantine)
+    save_table(checked.where(accepted).drop("reasons"), f"{output_dir}/accepted_pitches.parquet")
+    quarantined = save_table(checked.where(~accepted), f"{output_dir}/quarantined_pitches.parquet")
     return quarantined.select("game_pk", "pitch_seq", "game_date", "landed_at", "reasons")
 
 

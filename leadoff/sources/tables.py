@@ -1,4 +1,4 @@
-"""Input tables, read with their declared schema from Parquet, CSV or JSON lines."""
+"""Tables in and out. Inputs are read with their declared schema from Parquet, CSV or JSON lines."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -53,6 +53,15 @@ def stream_table(
     return nan_to_null(reader.parquet(path), table.measured)
 
 
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write Parquet in place of an earlier run's, and return the saved copy.
+
+    Unlike a checkpoint, which inherits an estimate, the copy shows the planner its true size.
+    """
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[str, str]
 ) -> DataFrame:
