@@ -11,7 +11,8 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadoff.models.fitting import concurrently, fit, training_matrix
+from leadoff.concurrency import concurrently
+from leadoff.models.fitting import fit, training_matrix
 from leadoff.models.inputs import ModelInputs
 from leadoff.models.trees import BoostedEstimator, TreeModel
 from leadoff.operators.splits import SEED, TEST, deal_folds, split_in_order

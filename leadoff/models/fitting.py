@@ -1,20 +1,16 @@
-"""Running many iterative fits well: sizing their input and overlapping their jobs."""
+"""Running many iterative fits well: sizing their input and limiting how many overlap."""
 
 import math
 import threading
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import Protocol, TypeVar
+from collections.abc import Callable, Sequence
+from typing import Protocol
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from leadoff.models.inputs import FEATURES, ModelInputs
 from leadoff.workspace import materialize
 
-T = TypeVar("T")
-
 CONCURRENT_FITS = 8
 # A fit passes over its input thousands of times, so each task must be worth starting.
 MIN_ROWS_PER_TASK = 10_000
@@ -54,13 +50,3 @@ def fit(estimator: Estimator, rows: DataFrame) -> Model:
     """Fit once a slot is free. Every running fit caches its input, so their number is limited."""
     with _fit_slots:
         return estimator.fit(rows)
-
-
-def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent chains of Spark jobs side by side and return their results in order.
-
-    A fit is a long chain of short jobs, and alone it leaves the cluster idle between them.
-    """
-    tasks = [inheritable_thread_target(spark)(task) for task in tasks]
-    with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
-        return [future.result() for future in [pool.submit(task) for task in tasks]]

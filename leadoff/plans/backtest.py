@@ -6,13 +6,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadoff.concurrency import concurrently
 from leadoff.features.replay import outcome_editions, with_answered_rates, with_replayed_features
 from leadoff.features.schedule import LISTING_KEY, first_inning_dates, matchups
 from leadoff.features.slate import identified_halves
 from leadoff.functions.events import run_label
 from leadoff.functions.halves import batting_side
 from leadoff.functions.probability import is_graded
-from leadoff.models.fitting import Learner, concurrently
+from leadoff.models.fitting import Learner
 from leadoff.models.inputs import ModelInputs
 from leadoff.models.logistic import fit_logistic
 from leadoff.operators.asof import VALID_FROM, VALID_TO

@@ -56,3 +56,21 @@ def test_job_matches_its_statement(spark, rough, name):
     result = jobs()[name](spark, rough).toArrow()
     assert result.num_rows > 0
     assert_matches_sql(result, name, rough)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "pitch_backfill",
+        "pitch_corrections_upsert",
+        "incremental_team_form_refresh",
+        "training_table_point_in_time",
+        "fold_pitcher_encoding",
+        "daily_forecast_report",
+        "stream_half_inning_labels",
+    ],
+)
+def test_empty_feeds_are_no_error(spark, tmp_path, name):
+    for table, _, _ in ROUGHENED:
+        data_dir = land(tmp_path, table, [])
+    assert_matches_sql(jobs()[name](spark, data_dir), name, data_dir)
