@@ -29,7 +29,7 @@ class Target:
         return ModelInputs.of(names, fill=0.0)
 
     def fit_encoder(self, rows: DataFrame) -> PitcherEncoder:
-        """Pitchers are always judged by their own halves, never by the whole inning."""
+        """Pitchers are always encoded from their own halves, never from the whole inning."""
         paired = len(self.prefixes) > 1
         return PitcherEncoder.fit(unpair_halves(rows, ["pitcher", "label"]) if paired else rows)
 

@@ -1,4 +1,4 @@
-"""Judging the logged forecasts. Only those with a valid probability and an outcome count."""
+"""Evaluating the logged forecasts. Only those with a valid probability and an outcome count."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -48,7 +48,8 @@ def incremental_team_form_refresh(
     """Bring stored team form up to date with the pitches landed since the last run.
 
     A table that does not exist yet is first built from what landed before `first_load_before`.
-    `change_kind` tells what the latest refresh with new pitches did to each row.
+    `change_kind` tells what the latest refresh with new pitches did to each row. Deliveries must
+    become visible in the order of their `landed_at`, which is how the table knows what is new.
     """
     path = f"{output_dir or new_run_dir(spark)}/team_form"
     table = MergedTable(spark, path, _OWN | _FORM | _CHANGE, by_month("game_date"))

@@ -48,13 +48,13 @@ class MergedTable:
 
     def upsert(self, rows: DataFrame, on: Sequence[str], **progress) -> DataFrame:
         """Store `rows` in place of those that agree with them `on` the key; return them."""
-        rows = self._hold(rows)
+        rows = self._conform(rows)
         self._replace(rows.select(*on), rows, progress)
         return rows
 
     def replace(self, keys: DataFrame, rows: DataFrame, **progress) -> None:
         """Store `rows` in place of all rows that match `keys`; a key without new rows vanishes."""
-        self._replace(keys, self._hold(rows), progress)
+        self._replace(keys, self._conform(rows), progress)
 
     def merge(
         self,
@@ -68,9 +68,7 @@ class MergedTable:
         `combine` is given the stored rows of those partitions and returns their new content, which
         is also what this method returns. `incoming` needs only the columns of the partitioning.
         """
-        places = self.read().select(*keys.columns, self._partition).distinct()
-        holders = places.join(keys, keys.columns, "left_semi").select(_PART)
-        partitions = holders.union(incoming.select(self._partition)).distinct()
+        partitions = self._holders(keys).union(incoming.select(self._partition)).distinct()
         touched = {str(row[_PART]) for row in partitions.collect()}
         folders = {part: folder for part, folder in self._folders.items() if part not in touched}
         if touched:
@@ -84,7 +82,16 @@ class MergedTable:
         """The folders that hold the current rows. Others under `data` may be expired."""
         return sorted(f"{self._path}/{folder}" for folder in self._folders.values())
 
-    def _hold(self, rows: DataFrame) -> DataFrame:
+    def _holders(self, keys: DataFrame) -> DataFrame:
+        """The partitions that hold any of `keys`. Files outside their range are skipped."""
+        stored, leading = self.read(), F.col(keys.columns[0])
+        if self._folders:
+            low, high = keys.agg(F.min(leading), F.max(leading)).first()
+            stored = stored.where(leading.between(low, high))
+        places = stored.select(*keys.columns, self._partition).distinct()
+        return places.join(keys, keys.columns, "left_semi").select(_PART)
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, in the table's layout and in its session.
 
         A stream hands over its batches in a session of its own, without adaptive execution.

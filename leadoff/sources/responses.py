@@ -5,6 +5,8 @@ on an older one would serve stale figures silently. Payloads are parsed before t
 chosen, so that the shuffle carries a few numbers rather than the JSON text.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,7 +131,7 @@ def _newest_answers(responses: DataFrame, kind: str, subject: str, answer: Colum
     return newest(_answers(responses, kind, subject, answer), [subject, "season"], "response_id")
 
 
-def _struct_of(fields, kind: str) -> str:
+def _struct_of(fields: Iterable[str], kind: str) -> str:
     return f"struct<{','.join(f'{field}:{kind}' for field in fields)}>"
 
 
@@ -138,5 +140,5 @@ def _splits(split: str) -> Column:
     return F.get(parse_payload(F.col("payload"), layout)["stats"], 0)["splits"]
 
 
-def _first_stat(fields) -> Column:
+def _first_stat(fields: Iterable[str]) -> Column:
     return F.get(_splits(f"struct<stat:{_struct_of(fields, 'string')}>"), 0)["stat"]

@@ -50,8 +50,9 @@ def stream_pitcher_recent_form(
 ) -> DataFrame:
     """Keep every pitcher's means over the last five outings of each season ready for serving.
 
-    Outings accumulate in the stream's state. A late pitch can move an outing into another season,
-    so all seasons of the pitchers in a batch are worked out again from their stored outings.
+    Outings accumulate in the stream's state. The form of the pitchers in a batch is worked out
+    again from their stored outings, for the earliest season in the batch and all later ones: a
+    late pitch can move an outing to an earlier season, but never to a later one.
     """
     folder = f"{output_dir or new_run_dir(spark)}/streamed_pitcher_form"
     parts = MergedTable(spark, f"{folder}/outings", _PART_COLUMNS, by_month("game_date_start"))
@@ -59,9 +60,17 @@ def stream_pitcher_recent_form(
 
     def apply(changed: DataFrame, batch_id: int) -> None:
         changed = parts.upsert(changed, _PART_KEY, batch_id=batch_id)
+        since = changed.select(F.trunc(F.min("game_date_start"), "year")).first()[0]
+        if since is None:
+            return
         pitchers = materialize(changed.select("pitcher").distinct())
-        history = lookup(parts.read(), pitchers, ["pitcher"], "left_semi")
-        form.replace(pitchers, _recent_form(history), batch_id=batch_id)
+
+        def affected(table: MergedTable, date: str) -> DataFrame:
+            recent = table.read().where(F.col(date) >= since)
+            return lookup(recent, pitchers, ["pitcher"], "left_semi")
+
+        stale = affected(form, "last_game_date").select(*SEASON_KEY)
+        form.replace(stale, _recent_form(affected(parts, "game_date_start")), batch_id=batch_id)
 
     pitches = stream_table(spark, data_dir, PITCHES, files_per_batch)
     run_stream(_outing_parts(pitches), f"{folder}/checkpoint", apply, follow)

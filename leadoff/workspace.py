@@ -29,4 +29,5 @@ def new_run_dir(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where losing an executor cannot alter them."""
     shared_dir(rows.sparkSession)
-    return rows.checkpoint()
+    # A checkpoint keeps its source's column ids, and Spark can then fail to join the two.
+    return rows.checkpoint().toDF(*rows.columns)

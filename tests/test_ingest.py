@@ -145,6 +145,12 @@ def test_a_later_upsert_run_takes_in_new_deliveries(spark, tmp_path):
     assert_matches_sql(again, "pitch_corrections_upsert", data_dir)
 
 
+def test_merging_does_not_depend_on_the_sessions_settings(spark, configured, tiny):
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "false"}
+    with configured({**plain, "spark.sql.session.timeZone": "Asia/Tokyo"}):
+        assert_matches_sql(pitch_corrections_upsert(spark, tiny), "pitch_corrections_upsert", tiny)
+
+
 def test_team_form_refresh_follows_late_pitches_into_later_games(spark, tmp_path):
     def game(number: int, **values) -> dict:
         played = {"game_date": day(f"2024-04-{number:02d}"), "pitch_seq": 2, "events": "single"}
