@@ -1,6 +1,6 @@
 """NumPy steps that the corpus operators share."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,14 @@ def mix_bits(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def hash_fields(fields: Iterable[np.ndarray]) -> np.ndarray:
+    """One hash for each position in equally long arrays of 64-bit integers."""
+    hashes = np.uint64(0x9E3779B97F4A7C15)
+    for field in fields:
+        hashes = mix_bits(hashes + field.view(np.uint64))
+    return hashes
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where runs of the given sizes begin when laid end to end, followed by where the last ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -1,17 +1,57 @@
 """Shuffling tables of integers as compressed blocks.
 
-A Spark row for every word of a corpus would take several times the corpus's own size. Here a task
+A Spark row for every word of a corpus would take several times the corpus's own size. Here a batch
 sends each shard one row instead, which holds all its records for that shard. A table is a 2-D
 array of 64-bit integers with one array row per field.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from leadoff.llm.arrays import run_bounds
+from leadoff.llm.arrays import portions, run_bounds
 
 BLOCKS = "shard long, block binary"
+_RELAY_BYTES = 8 * 2**20
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """Brings records to their shards.
+
+    With more than `fan_out` shards, blocks would become too small to pay. Records then go to a
+    range of shards first, where they are pooled and dealt again.
+    """
+
+    shards: int
+    fan_out: int = 512
+
+    def send(self, table: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+        """The rows of BLOCKS that take each record to the shard of its hash."""
+        return _deal(table, shard_of(hashes, self.shards), self._first_span())
+
+    def by_shard(self, blocks: DataFrame) -> GroupedData:
+        """The sent rows in one group for each shard, to be read with `gather`."""
+        span = self._first_span()
+        while span > 1:
+            pools = blocks.repartition("shard", F.spark_partition_id() % span)
+            relay = partial(_relay, span=span, next_span=span // self.fan_out)
+            blocks = pools.sortWithinPartitions("shard").mapInArrow(relay, BLOCKS)
+            span //= self.fan_out
+        return blocks.groupBy("shard")
+
+    def _first_span(self) -> int:
+        span = 1
+        while span * self.fan_out < self.shards:
+            span *= self.fan_out
+        return span
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -19,26 +59,37 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
 
 
-def by_shard(shards: np.ndarray) -> list[tuple[int, np.ndarray]]:
+def places_by_shard(shards: np.ndarray) -> list[tuple[int, np.ndarray]]:
     """Each shard that occurs, with its places in ascending order."""
     order = np.argsort(shards, kind="stable")
     bounds = run_bounds(shards[order]).tolist()
     return [(int(shards[order[start]]), order[start:end]) for start, end in zip(bounds, bounds[1:])]
 
 
-def deal(table: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """One row of BLOCKS for each shard that gets any of the table's records."""
+def gather(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The records of one or more rows of BLOCKS as one table."""
+    decompressor = zstandard.ZstdDecompressor()
+    return np.hstack([_unpack(block.as_py(), decompressor) for block in rows["block"]])
+
+
+def _deal(table: np.ndarray, shards: np.ndarray, span: int) -> pa.RecordBatch:
+    """One block for each range of `span` shards. A last field tells which of several is meant."""
+    if span > 1:
+        table, shards = np.vstack([table, shards % span]), shards // span
     compressor = zstandard.ZstdCompressor(level=1)
-    groups = by_shard(shards)
+    groups = places_by_shard(shards)
     blocks = [_pack(table.take(places, axis=1), compressor) for _, places in groups]
     numbers = pa.array([shard for shard, _ in groups], pa.int64())
     return pa.record_batch({"shard": numbers, "block": pa.array(blocks, pa.binary())})
 
 
-def gather(rows: pa.Table) -> np.ndarray:
-    """The records of one or more rows of BLOCKS as one table."""
-    decompressor = zstandard.ZstdDecompressor()
-    return np.hstack([_unpack(block.as_py(), decompressor) for block in rows["block"]])
+def _relay(batches: Iterator[pa.RecordBatch], span: int, next_span: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for number, places in places_by_shard(batch["shard"].to_numpy()):
+            rows = batch.take(places)
+            for part in portions(pc.binary_length(rows["block"]).to_numpy(), _RELAY_BYTES):
+                table = gather(rows[part])
+                yield _deal(table[:-1], number * span + table[-1], next_span)
 
 
 def _pack(table: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:

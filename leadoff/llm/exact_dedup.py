@@ -36,17 +36,18 @@ class RepeatFilter:
     @classmethod
     def of(cls, digests: DataFrame, max_blocks: int) -> "RepeatFilter":
         size = min(digests.count() // _ROWS_PER_BLOCK + 1, max_blocks)
-        bits = digests.select(_block(size).alias("key"), F.explode(F.array(*_bits())).alias("bit"))
+        bit = F.explode(F.array(*_bits(_DIGEST))).alias("bit")
+        bits = digests.select(_block(_DIGEST, size).alias("key"), bit)
         set_twice = bits.groupBy("key", "bit").count().where(F.col("count") > 1)
         return cls(settle(set_twice.groupBy("key").agg(F.bit_or("bit").alias("bits"))), size)
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that are certainly unique, and those that are possibly repeated."""
+    def split(self, rows: DataFrame, digest: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose `digest` is certainly unique, and those where it is possibly repeated."""
         name = spare_name(rows, "bits")
         blocks = F.broadcast(self.blocks.withColumnRenamed("bits", name))
-        probed = attach(rows, _block(self.size), blocks)
+        probed = attach(rows, _block(digest, self.size), blocks)
         block = F.coalesce(name, F.lit(0))
-        unique = F.array_contains(F.array(*[block.bitwiseAND(bit) for bit in _bits()]), 0)
+        unique = F.array_contains(F.array(*[block.bitwiseAND(bit) for bit in _bits(digest)]), 0)
         return probed.where(unique).drop(name), probed.where(~unique).drop(name)
 
 
@@ -57,7 +58,7 @@ def find_exact_duplicates(docs: DataFrame, max_blocks: int = MAX_FILTER_BLOCKS)
     rows of a group that have its largest id are marked as kept.
     """
     digests = _digests(docs)
-    unique, suspects = RepeatFilter.of(digests, max_blocks).split(digests)
+    unique, suspects = RepeatFilter.of(digests, max_blocks).split(digests, _DIGEST)
     alone = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
     grouped = attach(suspects, F.col(_DIGEST), _groups(suspects))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
@@ -65,12 +66,13 @@ def find_exact_duplicates(docs: DataFrame, max_blocks: int = MAX_FILTER_BLOCKS)
 
 
 def drop_exact_duplicates(docs: DataFrame, max_blocks: int = MAX_FILTER_BLOCKS) -> DataFrame:
-    """Keep exactly one row of each text, one with the largest id, and add its text_sha256."""
+    """Keep exactly one row of each text, one with the largest id, unchanged."""
     repeats = RepeatFilter.of(_digests(docs), max_blocks)
-    unique, suspects = repeats.split(docs.withColumn(_DIGEST, _digest()))
+    name = spare_name(docs, "digest")
+    unique, suspects = repeats.split(docs.withColumn(name, _digest()), name)
     # A struct orders a null id first, where `max_by` alone would skip its row.
     largest = F.max_by(F.struct("*"), F.struct("doc_id")).alias("row")
-    return unique.union(suspects.groupBy(_DIGEST).agg(largest).select("row.*"))
+    return unique.union(suspects.groupBy(name).agg(largest).select("row.*")).drop(name)
 
 
 def _digest() -> Column:
@@ -88,11 +90,11 @@ def _groups(suspects: DataFrame) -> DataFrame:
     return lookup_table(groups, width=11)
 
 
-def _block(size: int) -> Column:
-    return F.pmod(F.xxhash64(_DIGEST), F.lit(size))
+def _block(digest: str, size: int) -> Column:
+    return F.pmod(F.xxhash64(digest), F.lit(size))
 
 
-def _bits() -> list[Column]:
-    places = [F.pmod(F.xxhash64(_DIGEST, F.lit(n)), F.lit(64)) for n in range(_BITS_PER_ROW)]
+def _bits(digest: str) -> list[Column]:
+    places = [F.pmod(F.xxhash64(digest, F.lit(n)), F.lit(64)) for n in range(_BITS_PER_ROW)]
     one = F.lit(1).cast("long")
     return [F.call_function("shiftleft", one, place.cast("int")) for place in places]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leadoff.workspace import materialize
 
 BROADCAST_VALUES = 2_000_000
+_LEAST_ROW_BYTES = 256
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -71,8 +72,8 @@ def settle(rows: DataFrame) -> DataFrame:
 
 def shard_count(docs: DataFrame, shard_bytes: int) -> int:
     """How many shards it takes for each to stand for at most `shard_bytes` of text."""
-    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0]
-    return math.ceil((total or 1) / shard_bytes)
+    size = F.greatest(F.octet_length("text"), F.lit(_LEAST_ROW_BYTES))
+    return math.ceil((docs.agg(F.sum(size)).first()[0] or 1) / shard_bytes)
 
 
 def share_package(spark: SparkSession) -> None:

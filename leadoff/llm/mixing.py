@@ -59,19 +59,19 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mix itself: each row once for every `epoch`, from 0, that takes words from it.
+    """The mix itself: each row once for every epoch that takes words from it.
 
     In a source's last epoch, the text at which the budget runs out is cut after that word.
     """
-    name = spare_name(docs, "share")
+    name, epoch = spare_name(docs, "share"), spare_name(docs, "epoch")
     taken = _plan(docs, mix).where(F.col("taken") > 0)
     shares = taken.select("key", F.struct("size", "taken").alias(name))
     size, words = F.col(name)["size"], F.col(name)["taken"]
     epochs = F.sequence(F.lit(0), F.ceil(words / size).cast("int") - 1)
-    copies = fetch(docs, document_key("source"), shares).withColumn("epoch", F.explode(epochs))
-    left = words - F.col("epoch") * size
+    copies = fetch(docs, document_key("source"), shares).withColumn(epoch, F.explode(epochs))
+    left = words - F.col(epoch) * size
     text = F.when(left >= size, F.col("text")).otherwise(first_words(F.col("text"), left))
-    return copies.withColumn("text", text).drop(name)
+    return copies.withColumn("text", text).drop(name, epoch)
 
 
 def _plan(docs: DataFrame, mix: Mix) -> DataFrame:

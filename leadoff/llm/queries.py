@@ -10,12 +10,34 @@ from pyspark.sql import functions as F
 
 from leadoff.llm.columns import single_spaced
 from leadoff.llm.exact_dedup import find_exact_duplicates
+from leadoff.llm.kneser_ney import KneserNey
+from leadoff.llm.language import LanguageIdentifier
 from leadoff.llm.line_dedup import drop_repeated_lines
 from leadoff.llm.mixing import Mix, cyclic_weights, plan_mix
+from leadoff.llm.packing import pack_documents, tokenizer_file
 from leadoff.llm.quality import QualityModel
+from leadoff.llm.simhash import find_near_duplicates
 from leadoff.llm.substring_dedup import remove_repeated_passages
+from leadoff.llm.vector_search import quantized, top_inner_products
 
 TRAINING_MIX = Mix(cyclic_weights([5, 2, 1]), volume=1.5, max_epochs=2)
+SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
+TOKENIZER, END_ID, SEQUENCE_LENGTH = "word_bpe_49k.json", 1, 2048
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five largest inner products of every embedding whose id is a multiple of 50."""
+    vector = quantized(F.col("embedding"), 256).alias("vector")
+    vectors = _read(spark, data_dir, "embeddings").select("vec_id", vector)
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify every document's language, holding a third of them out of training."""
+    docs = _read(spark, data_dir, "documents")
+    labelled = LanguageIdentifier.fit(docs.where(~_held_out(3, 1))).identify(docs)
+    n_spans = F.size("spans").alias("n_spans")
+    return labelled.select("doc_id", _held_out(3, 1), "lang_pred", "score", n_spans)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +61,29 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report where each piece of each document lies in the training sequences."""
+    return packed_pieces(_read(spark, data_dir, "documents")).drop("ids")
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of the training sequences, with their token ids and a checksum of those."""
+    pieces = pack_documents(docs, tokenizer_file(TOKENIZER), END_ID, SEQUENCE_LENGTH)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
+
+
+def perplexity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model, holding a seventh of them out of training."""
+    docs = _read(spark, data_dir, "documents")
+    model = KneserNey.fit(docs.where(~_held_out(7, 2)), order=3)
+    scored = model.score(docs).withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
+    figures = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    return scored.select("doc_id", _held_out(7, 2), *figures)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many words the training mix takes from each document."""
     return plan_mix(_read(spark, data_dir, "documents"), TRAINING_MIX)
@@ -52,6 +97,13 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each document's SimHash and its group of near copies."""
+    docs = _read(spark, data_dir, "documents")
+    groups = find_near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for each document which of its exact copies stays."""
     return find_exact_duplicates(_read(spark, data_dir, "documents"))

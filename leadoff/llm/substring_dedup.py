@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadoff.llm.arrays import mix_bits, ranges, run_bounds, run_sums
-from leadoff.llm.blocks import BLOCKS, deal, gather, shard_of
+from leadoff.llm.blocks import BLOCKS, Exchange, gather
 from leadoff.llm.columns import document_key
 from leadoff.llm.frames import (
     attach,
@@ -50,10 +50,10 @@ def remove_repeated_passages(
     """
     share_package(docs.sparkSession)
     keyed = docs.select(document_key().alias("key"), "text").select("key.*", "text")
-    send = partial(_send_windows, window=window, shards=shard_count(docs, shard_bytes))
+    exchange = Exchange(shard_count(docs, shard_bytes))
+    send = partial(_send_windows, window=window, exchange=exchange)
     repeated = (
-        keyed.mapInArrow(send, BLOCKS)
-        .groupBy("shard")
+        exchange.by_shard(keyed.mapInArrow(send, BLOCKS))
         .applyInArrow(_repeated_windows, "id long, content long, starts array<int>")
     )
     name = spare_name(docs, "intervals")
@@ -76,7 +76,7 @@ def window_hashes(word_hashes: np.ndarray, starts: np.ndarray, window: int) -> n
 
 
 def _send_windows(
-    batches: Iterator[pa.RecordBatch], window: int, shards: int
+    batches: Iterator[pa.RecordBatch], window: int, exchange: Exchange
 ) -> Iterator[pa.RecordBatch]:
     """Deal records of (hash, whether known to repeat, document id, document content, start)."""
     for batch in batches:
@@ -93,7 +93,7 @@ def _send_windows(
             routes = mix_bits(np.where(surplus, (ids ^ contents).view(np.uint64), hashes))
             hashes[surplus] = 0
             records = np.stack([hashes.view(np.int64), repeated, ids, contents, starts])
-            yield deal(records, shard_of(routes, shards))
+            yield exchange.send(records, routes)
 
 
 def _count(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

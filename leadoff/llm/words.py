@@ -69,11 +69,13 @@ def text_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     return portions(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
-def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+def text_function(
+    compute: Callable[..., pa.Array], returns: str, batch_bytes: int = BATCH_BYTES
+) -> Callable[..., Column]:
     """A column function that applies `compute` to bounded slices of texts and further columns."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        slices = text_slices(columns[0])
+        slices = text_slices(columns[0], batch_bytes)
         return pa.concat_arrays([compute(*[column[part] for column in columns]) for part in slices])
 
     share_package(SparkSession.active())
