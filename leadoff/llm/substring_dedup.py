@@ -2,22 +2,22 @@
 
 Every window of consecutive words gets a 64-bit Rabin-Karp hash. A batch of documents first counts
 its own windows and sends each hash on only once, so a passage that a third of all documents hold
-costs its shard one record per batch. The shards find the hashes that arrive twice, and a
-document's repeated windows are merged into maximal intervals, which are cut out of its text.
+costs its shard one record per batch. The shards find the hashes that arrive twice. Those windows
+are brought together by batch again and merged into maximal intervals, which are cut from the texts.
 
 Windows are compared by hash alone: among n windows, one is wrongly removed with a chance of about
 n / 2**64.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadoff.llm.arrays import mix_bits, ranges, run_bounds, run_sums
+from leadoff.llm.arrays import hash_fields, mix_bits, ranges, run_bounds, run_sums
 from leadoff.llm.blocks import BLOCKS, Exchange, gather
 from leadoff.llm.columns import document_key
 from leadoff.llm.frames import (
@@ -32,7 +32,11 @@ from leadoff.llm.words import Words, text_function, text_slices
 
 # Odd, so that it has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
+# A record is its kind, its batch, a word position there, and a window's hash and 0 or the two
+# halves of a document's key.
+_DOCUMENT, _SINGLE, _REPEATED = range(3)
 _INTERVALS = "array<struct<start: long, end: long>>"
+_MERGED = f"key struct<id: long, content: long>, intervals {_INTERVALS}"
 _RESULT = f"struct<text: string, n_words: long, n_removed: long, removed: {_INTERVALS}>"
 
 
@@ -49,19 +53,21 @@ def remove_repeated_passages(
     whatever its id, so repeated rows remove each other. An empty table stays empty.
     """
     share_package(docs.sparkSession)
-    keyed = docs.select(document_key().alias("key"), "text").select("key.*", "text")
     exchange = Exchange(shard_count(docs, shard_bytes))
-    send = partial(_send_windows, window=window, exchange=exchange)
-    repeated = (
-        exchange.by_shard(keyed.mapInArrow(send, BLOCKS))
-        .applyInArrow(_repeated_windows, "id long, content long, starts array<int>")
+    # Windows are known by their place in a batch, so a repeated task must form the same batches.
+    keyed = docs.select(document_key().alias("key"), "text").select("key.*", "text")
+    windows = keyed.sortWithinPartitions("id", "content").mapInArrow(
+        lambda batches: _send_windows(batches, window, exchange), BLOCKS
+    )
+    repeated = exchange.by_shard(windows).applyInArrow(
+        lambda blocks: _return_repeated(gather(blocks), exchange), BLOCKS
     )
     name = spare_name(docs, "intervals")
-    merge = F.arrow_udf(lambda starts: _merge_windows(starts, window), _INTERVALS)
     intervals = (
-        repeated.groupBy(F.struct("id", "content").alias("key"))
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
-        .select("key", merge("starts").alias(name))
+        exchange.by_shard(repeated)
+        .applyInArrow(lambda blocks: _merge_windows(gather(blocks), window), _MERGED)
+        .dropDuplicates(["key"])
+        .toDF("key", name)
     )
     marked = attach(docs, document_key(), lookup_table(intervals, width=4 * F.size(name) + 6))
     return with_fields(marked, text_function(_cut, _RESULT)("text", name)).drop(name)
@@ -78,22 +84,22 @@ def window_hashes(word_hashes: np.ndarray, starts: np.ndarray, window: int) -> n
 def _send_windows(
     batches: Iterator[pa.RecordBatch], window: int, exchange: Exchange
 ) -> Iterator[pa.RecordBatch]:
-    """Deal records of (hash, whether known to repeat, document id, document content, start)."""
-    for batch in batches:
-        for part in text_slices(batch["text"]):
-            docs = batch[part]
-            words = Words(docs["text"])
-            counts = np.maximum(words.counts - window + 1, 0)
-            starts = ranges(words.bounds[:-1], counts)
-            hashes = window_hashes(words.hashes(), starts, window)
-            repeated, surplus = _count(hashes)
-            ids, contents = (np.repeat(docs[name].to_numpy(), counts) for name in ("id", "content"))
-            starts -= np.repeat(words.bounds[:-1], counts)
-            # Surplus occurrences are settled. They go without their hash, to any shard.
-            routes = mix_bits(np.where(surplus, (ids ^ contents).view(np.uint64), hashes))
-            hashes[surplus] = 0
-            records = np.stack([hashes.view(np.int64), repeated, ids, contents, starts])
-            yield exchange.send(records, routes)
+    slices = (batch[part] for batch in batches for part in text_slices(batch["text"]))
+    for number, docs in enumerate(slices, TaskContext.get().partitionId() << 32):
+        words = Words(docs["text"])
+        firsts = words.bounds[:-1]
+        keys = [docs[name].to_numpy() for name in ("id", "content")]
+        records = np.stack(np.broadcast_arrays(_DOCUMENT, number, firsts, *keys))
+        yield exchange.send(records, hash_fields(records[1:2]))
+
+        starts = ranges(firsts, np.maximum(words.counts - window + 1, 0))
+        hashes = mix_bits(window_hashes(words.hashes(), starts, window))
+        repeated, surplus = _count(hashes)
+        # Surplus occurrences are settled. They go without their hash, to any shard.
+        kinds, values = np.where(repeated, _REPEATED, _SINGLE), hashes.view(np.int64) * ~surplus
+        records = np.stack(np.broadcast_arrays(kinds, number, starts, values, 0))
+        hashes[surplus] = hash_fields(records[1:3, surplus])
+        yield exchange.send(records, hashes)
 
 
 def _count(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,28 +114,32 @@ def _count(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated, surplus
 
 
-def _repeated_windows(blocks: pa.Table) -> pa.Table:
-    """The starts of a shard's repeated windows, by document and each once."""
-    records = gather(blocks)
-    repeated = records[2:, _count(records[0])[0] | records[1].astype(bool)]
-    ids, contents, starts = repeated[:, np.lexsort([repeated[2], repeated[0] ^ repeated[1]])]
-    once = run_bounds(ids ^ contents ^ starts)[:-1]
-    ids, contents, starts = ids[once], contents[once], starts[once]
-    bounds = run_bounds(ids ^ contents)
-    lists = pa.ListArray.from_arrays(bounds, starts.astype(np.int32))
-    return pa.table({"id": ids[bounds[:-1]], "content": contents[bounds[:-1]], "starts": lists})
-
-
-def _merge_windows(start_lists: pa.Array, window: int) -> pa.Array:
-    """Join each list's windows where they overlap or touch."""
-    owners = start_lists.value_parent_indices().to_numpy()
-    # With its list's number above it, a start is far from those of all other lists.
-    starts = np.sort(owners << 32 | start_lists.flatten().to_numpy())
-    gaps = np.flatnonzero(np.diff(starts) > window)
-    firsts, lasts = starts[np.r_[0, gaps + 1]], starts[np.r_[gaps, -1]]
-    edges = [firsts & 0xFFFFFFFF, (lasts & 0xFFFFFFFF) + window]
-    bounds = np.searchsorted(firsts >> 32, np.arange(len(start_lists) + 1))
-    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(edges, ["start", "end"]))
+def _return_repeated(records: np.ndarray, exchange: Exchange) -> pa.Table:
+    """Count one shard's windows, and send the repeated ones and the documents on by batch."""
+    kinds, _, _, values, _ = records
+    windows = np.flatnonzero(kinds != _DOCUMENT)
+    kinds[windows[_count(values[windows])[0]]] = _REPEATED
+    values[windows] = 0
+    records = records.compress(kinds != _SINGLE, axis=1)
+    return pa.table(exchange.send(records, hash_fields(records[1:2])))
+
+
+def _merge_windows(records: np.ndarray, window: int) -> pa.Table:
+    """Join the repeated windows of some whole batches where they overlap or touch, by document."""
+    kinds, batches, positions, _, _ = records
+    order = np.lexsort([2 * positions + (kinds != _DOCUMENT), batches])
+    is_window, positions = kinds[order] != _DOCUMENT, positions[order]
+    joined = is_window[1:] & is_window[:-1] & (np.diff(positions) <= window)
+    firsts = np.flatnonzero(is_window & ~np.append(False, joined))
+    lasts = np.flatnonzero(is_window & ~np.append(joined, False))
+
+    documents = np.flatnonzero(~is_window)
+    owners = documents[np.searchsorted(documents, firsts) - 1]
+    edges = [positions[firsts] - positions[owners], positions[lasts] + window - positions[owners]]
+    bounds = run_bounds(owners)
+    keys = pa.StructArray.from_arrays(records[3:, order[owners[bounds[:-1]]]], ["id", "content"])
+    intervals = pa.StructArray.from_arrays(edges, ["start", "end"])
+    return pa.table({"key": keys, "intervals": pa.ListArray.from_arrays(bounds, intervals)})
 
 
 def _cut(texts: pa.Array, interval_lists: pa.Array) -> pa.Array:
