@@ -1,7 +1,7 @@
 """Exact isotonic regression of outcomes on scores, for any number of groups at once.
 
 Pooling adjacent violators gives the same result in whatever order it is done. So each slice of
-the sorted scores is pooled on its own, and then only the slices' pools are pooled per group.
+the sorted scores is pooled on its own, then the pools of a few neighbouring slices, and so on up.
 A slice's pools have strictly rising rates, so m forecasts leave on the order of m^(2/3) of them
 at worst, and a few dozen in practice.
 """
@@ -19,19 +19,27 @@ from leadoff.operators.metrics import score_counts
 from leadoff.operators.ordering import SLICE, running_totals
 from leadoff.workspace import materialize
 
+SLICES_PER_MERGE = 32
 
-def isotonic_map(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+
+def isotonic_map(scored: DataFrame, by: Sequence[str], fan_in: int = SLICES_PER_MERGE) -> DataFrame:
     """Per group and distinct `p_run`: `point_no`, `n_rows`, `n_positive` and `calibrated`."""
     numbered = running_totals(score_counts(scored, by), by, ["p_run"], {"point_no": F.lit(1)})
     n_rows = (F.col("n_positive") + F.col("n_negative")).alias("n_rows")
     points = numbered.select(*by, SLICE, "point_no", "p_run", n_rows, "n_positive")
-    pooled = materialize(_pool(points, [*by, SLICE]).drop(SLICE, "calibrated"))
+    return _calibrate(points, by, fan_in).drop(SLICE, "pool")
+
 
-    pools = pooled.groupBy(*by, F.col("pool").alias("point_no")).agg(
+def _calibrate(points: DataFrame, by: Sequence[str], fan_in: int) -> DataFrame:
+    pooled = materialize(_pool(points, [*by, SLICE]))
+    if not pooled.agg(F.max(SLICE)).first()[0]:
+        return pooled
+    wider = F.floor(F.col(SLICE) / fan_in).alias(SLICE)
+    pools = pooled.groupBy(*by, wider, F.col("pool").alias("point_no")).agg(
         F.sum("n_rows").alias("n_rows"), F.sum("n_positive").alias("n_positive")
     )
-    rates = _pool(pools, by).select(*by, F.col("point_no").alias("pool"), "calibrated")
-    return lookup(pooled, rates, [*by, "pool"]).drop("pool")
+    rates = _calibrate(pools, by, fan_in).select(*by, F.col("point_no").alias("pool"), "calibrated")
+    return lookup(pooled.drop("calibrated"), rates, [*by, "pool"])
 
 
 def _pool(points: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -39,15 +47,14 @@ def _pool(points: DataFrame, by: Sequence[str]) -> DataFrame:
 
     def pool_group(group: pa.Table) -> pa.Table:
         group = group.sort_by("point_no")
-        stack: list[tuple[int, int, int]] = []
-        counts = zip(group["n_rows"].to_pylist(), group["n_positive"].to_pylist())
-        for start, (size, positives) in enumerate(counts):
-            while stack and stack[-1][2] * size >= positives * stack[-1][1]:
-                start, size_below, positives_below = stack.pop()
-                size, positives = size + size_below, positives + positives_below
-            stack.append((start, size, positives))
-        starts, sizes, positives = np.array(stack).T
-        owner = np.repeat(np.arange(len(stack)), np.diff(starts, append=len(group)))
+        starts = np.arange(len(group))
+        sizes, positives = group["n_rows"].to_numpy(), group["n_positive"].to_numpy()
+        # Each pass pools every run of rates that do not rise.
+        while not (rises := np.diff(positives / sizes, prepend=-1) > 0).all():
+            runs = np.flatnonzero(rises)
+            starts = starts[runs]
+            sizes, positives = np.add.reduceat(sizes, runs), np.add.reduceat(positives, runs)
+        owner = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(group)))
         with_pool = group.append_column("pool", group["point_no"].take(starts[owner]))
         return with_pool.append_column("calibrated", pa.array((positives / sizes)[owner]))
 

@@ -88,10 +88,11 @@ def assert_isotonic(points):
         np.testing.assert_allclose(group.calibrated, expected, atol=1e-12)
 
 
-def test_pools_merge_across_slices(spark):
+@pytest.mark.parametrize("fan_in", [2, 32])
+def test_pools_merge_across_slices(spark, fan_in):
     backwards = forecasts("backwards", 300, lambda p: 1 - p)
     rows = [*backwards, *forecasts("tied", 500, lambda p: round(p, 1)), ("single", 0.5, 1)]
-    assert_isotonic(isotonic_map(small_table(spark, rows, SCORED), MODEL).toPandas())
+    assert_isotonic(isotonic_map(small_table(spark, rows, SCORED), MODEL, fan_in).toPandas())
 
 
 def test_the_logs_calibration_maps_are_its_isotonic_regressions(spark, small):
