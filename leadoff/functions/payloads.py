@@ -1,18 +1,30 @@
-"""Reading values out of JSON text. Anything unreadable becomes null and never raises."""
+"""Reading values out of JSON text. Anything unreadable becomes null and never raises.
 
-from pyspark.sql import Column
+A payload is parsed once, into a variant. Declared layouts are then read from that, and a part of
+the wrong shape costs only itself.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "leadoff: end of payload"
 _DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+_NUMBER_ARRAY = r"^ARRAY<(BIGINT|DOUBLE|DECIMAL)"
+
+
+def with_parsed(rows: DataFrame, name: str, text: Column, path: str, layout: str) -> DataFrame:
+    """Add what lies at `path` in a `text` that is one complete JSON document and nothing more."""
+    # The parser stops after one value. Only after a whole document is the mark a second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
+    value = F.try_variant_get(name, f"$[0].{path}", layout)
+    return rows.withColumn(name, listed).withColumn(name, F.when(is_whole, value))
 
 
-def parse_payload(text: Column, layout: str) -> Column:
-    """The declared fields of one complete JSON document."""
-    # from_json stops at the end of the first value; nested in an object, trailing text fails too.
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit("}"))
-    return F.from_json(wrapped, f"body {layout}", _STRICT_JSON)["body"]
+def whole_number(value: Column) -> Column:
+    """A variant that is an integer. A bare cast would also accept 1.5 and the text '2'."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
 def decimal_number(text: Column) -> Column:
@@ -25,7 +37,9 @@ def iso_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
-def array_mean(values: Column) -> Column:
-    """The arithmetic mean; null if the array is empty or holds a null."""
-    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-    return F.try_divide(total, F.array_size(values))
+def array_mean(value: Column) -> Column:
+    """The mean of a variant array; null if it is empty or holds anything but numbers."""
+    numbers = value.try_cast("array<double>")
+    total = F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+    mean = F.try_divide(total, F.array_size(numbers))
+    return F.when(F.schema_of_variant(value).rlike(_NUMBER_ARRAY), mean)

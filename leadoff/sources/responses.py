@@ -10,7 +10,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadoff.functions.payloads import array_mean, decimal_number, iso_date, parse_payload
+from leadoff.functions.payloads import (
+    array_mean,
+    decimal_number,
+    iso_date,
+    whole_number,
+    with_parsed,
+)
 from leadoff.operators.selection import newest
 
 # Output columns and the fields of the services' payloads that they come from.
@@ -37,38 +43,38 @@ WEATHER_FIELDS = {
 }
 
 WEATHER_REQUEST = ("game_date", "latitude", "longitude")
-_LINESCORE = "struct<innings:array<struct<home:struct<runs:bigint>,away:struct<runs:bigint>>>>"
+_SPLITS = "stats[0].splits"
+_INNING = "struct<home:struct<runs:variant>,away:struct<runs:variant>>"
 _FIRST_ERROR_STATUS = 400
 
 
 def parse_game_logs(responses: DataFrame) -> DataFrame:
     """One row per pitcher, season and logged game, numbered as in the payload."""
-    stat = _struct_of(GAME_LOG_FIELDS.values(), "bigint")
-    splits = _splits(f"struct<date:string,stat:{stat}>")
-    answers = _newest_answers(responses, "pitcher_game_log", "pitcher", splits)
-    games = answers.select("pitcher", "season", F.posexplode("answer").alias("place", "game"))
-    return games.select(
-        "pitcher",
-        "season",
-        (F.col("place") + 1).alias("split_no"),
-        iso_date(F.col("game.date")).alias("game_date"),
-        *[F.col(f"game.stat.{field}").alias(name) for name, field in GAME_LOG_FIELDS.items()],
-    )
+
+    def typed(split: Column) -> Column:
+        counts = [whole_number(split["stat"][at]).alias(name) for name, at in GAME_LOG_FIELDS.items()]
+        return F.struct(iso_date(split["date"]).alias("game_date"), *counts)
+
+    layout = f"array<struct<date:string,stat:{_struct_of(GAME_LOG_FIELDS.values(), 'variant')}>>"
+    answers = _answers(responses, "pitcher_game_log", "pitcher", _SPLITS, layout)
+    logs = _newest_answers(answers.withColumn("answer", F.transform("answer", typed)), "pitcher")
+    games = logs.select("pitcher", "season", F.posexplode("answer").alias("place", "game"))
+    return games.select("pitcher", "season", (F.col("place") + 1).alias("split_no"), "game.*")
 
 
 def pitcher_season_snapshots(responses: DataFrame) -> DataFrame:
     """A pitcher's four season rates according to every single answer."""
-    stat = _first_stat(PITCHER_SEASON_FIELDS.values())
+    answers = _first_stats(responses, "pitcher_season", "pitcher", PITCHER_SEASON_FIELDS.values())
     rates = {
         name: decimal_number(F.col("answer")[field])
         for name, field in PITCHER_SEASON_FIELDS.items()
     }
-    return _answers(responses, "pitcher_season", "pitcher", stat).withColumns(rates).drop("answer")
+    return answers.withColumns(rates).drop("answer")
 
 
 def parse_pitcher_seasons(responses: DataFrame) -> DataFrame:
     """The four rates that the statistics service gives, one row per pitcher and season."""
-    current = newest(pitcher_season_snapshots(responses), ["pitcher", "season"], "response_id")
+    current = _newest_answers(pitcher_season_snapshots(responses), "pitcher")
     return current.drop("response_id", "fetched_at")
 
 
@@ -81,8 +87,8 @@ def parse_team_seasons(responses: DataFrame) -> DataFrame:
         count = decimal_number(F.coalesce(stat[field], F.lit("0")))
         return F.when(stat.isNotNull(), F.try_divide(count, appearances))
 
-    answers = _newest_answers(responses, "team_season", "team_id", _first_stat(TEAM_SEASON_FIELDS))
-    return answers.select(
+    answers = _first_stats(responses, "team_season", "team_id", TEAM_SEASON_FIELDS)
+    return _newest_answers(answers, "team_id").select(
         "team_id",
         "season",
         decimal_number(stat["obp"]).alias("obp_team"),
@@ -94,13 +100,12 @@ def parse_team_seasons(responses: DataFrame) -> DataFrame:
 
 def linescore_snapshots(responses: DataFrame) -> DataFrame:
     """Both sides' first-inning runs according to every single linescore answer."""
-    inning = F.get(parse_payload(F.col("payload"), _LINESCORE)["innings"], 0)
-    return responses.withColumn("inning", inning).select(
+    return with_parsed(responses, "inning", F.col("payload"), "innings[0]", _INNING).select(
         "game_id",
         "response_id",
         "fetched_at",
-        F.col("inning.away.runs").alias("away_runs"),
-        F.col("inning.home.runs").alias("home_runs"),
+        whole_number(F.col("inning.away.runs")).alias("away_runs"),
+        whole_number(F.col("inning.home.runs")).alias("home_runs"),
     )
 
 
@@ -112,9 +117,9 @@ def parse_linescores(responses: DataFrame) -> DataFrame:
 
 def parse_weather(responses: DataFrame) -> DataFrame:
     """The daily mean of each hourly series, one row per date and place."""
-    layout = f"struct<hourly:{_struct_of(WEATHER_FIELDS.values(), 'array<double>')}>"
+    layout = _struct_of(WEATHER_FIELDS.values(), "variant")
     body = F.when(F.col("http_status") < _FIRST_ERROR_STATUS, F.col("payload"))
-    means = responses.withColumn("hourly", parse_payload(body, layout)["hourly"]).select(
+    means = with_parsed(responses, "hourly", body, "hourly", layout).select(
         "response_id",
         *WEATHER_REQUEST,
         *[array_mean(F.col("hourly")[field]).alias(name) for name, field in WEATHER_FIELDS.items()],
@@ -122,23 +127,19 @@ def parse_weather(responses: DataFrame) -> DataFrame:
     return newest(means, WEATHER_REQUEST, "response_id")
 
 
-def _answers(responses: DataFrame, kind: str, subject: str, answer: Column) -> DataFrame:
+def _answers(responses: DataFrame, kind: str, subject: str, path: str, layout: str) -> DataFrame:
     asked = responses.where((F.col("kind") == kind) & F.col(subject).isNotNull())
-    return asked.select(subject, "season", "response_id", "fetched_at", answer.alias("answer"))
-
+    parsed = with_parsed(asked, "answer", F.col("payload"), path, layout)
+    return parsed.select(subject, "season", "response_id", "fetched_at", "answer")
 
-def _newest_answers(responses: DataFrame, kind: str, subject: str, answer: Column) -> DataFrame:
-    return newest(_answers(responses, kind, subject, answer), [subject, "season"], "response_id")
 
-
-def _struct_of(fields: Iterable[str], kind: str) -> str:
-    return f"struct<{','.join(f'{field}:{kind}' for field in fields)}>"
+def _first_stats(responses: DataFrame, kind: str, subject: str, fields: Iterable[str]) -> DataFrame:
+    return _answers(responses, kind, subject, f"{_SPLITS}[0].stat", _struct_of(fields, "string"))
 
 
-def _splits(split: str) -> Column:
-    layout = f"struct<stats:array<struct<splits:array<{split}>>>>"
-    return F.get(parse_payload(F.col("payload"), layout)["stats"], 0)["splits"]
+def _newest_answers(answers: DataFrame, subject: str) -> DataFrame:
+    return newest(answers, [subject, "season"], "response_id")
 
 
-def _first_stat(fields: Iterable[str]) -> Column:
-    return F.get(_splits(f"struct<stat:{_struct_of(fields, 'string')}>"), 0)["stat"]
+def _struct_of(fields: Iterable[str], kind: str) -> str:
+    return f"struct<{','.join(f'{field}:{kind}' for field in fields)}>"
