@@ -1,6 +1,8 @@
 """Work at the grain of single pitches: flags, checks and versions."""
 
 import datetime as dt
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from leadoff.functions.events import FEED_CODES, EventCodes
 from leadoff.functions.halves import batting_side, half_inning_name, in_first_inning, in_known_half
 from leadoff.operators.joins import BROADCAST_ROWS, broadcast_if_small, lookup
 from leadoff.operators.selection import newest
+from leadoff.sources.deliveries import file_stamps, from_files
 from leadoff.sources.merged import MergedTable
 from leadoff.workspace import materialize
 
@@ -38,13 +41,35 @@ def latest_versions(pitches: DataFrame, max_broadcast: int = BROADCAST_ROWS) ->
 
 def merge_pitches(table: MergedTable, batch: DataFrame, **progress) -> DataFrame:
     """Merge `batch` into `table`, and return all current pitches of the games in the batch."""
-    dates = materialize(batch.select("game_pk", "game_date").distinct())
-    games = dates.select("game_pk")
+    games = materialize(batch.select("game_pk").distinct())
 
     def combine(stored: DataFrame) -> DataFrame:
         return latest_versions(stored.unionByName(batch))
 
-    return lookup(table.merge(games, dates, combine, **progress), games, ["game_pk"], "left_semi")
+    return lookup(table.merge(games, combine, **progress), games, ["game_pk"], "left_semi")
+
+
+def merge_deliveries(
+    table: MergedTable,
+    feed: DataFrame,
+    cuts: Sequence[dt.datetime] = (),
+    scope: str = "",
+    after_batch: Callable[[], object] = lambda: None,
+) -> None:
+    """Merge the files of `feed` that the table has not recorded, whenever their rows landed.
+
+    A first load goes in batches, cut by landing time. Files are recorded with the last one, and
+    repeating a batch after a stop changes nothing. If `feed` is filtered, `scope` says how: files
+    recorded under another scope are merged again.
+    """
+    known = table.progress["files"] if table.progress.get("scope") == scope else []
+    present = file_stamps(feed)
+    if table.progress and set(present) <= set(known):
+        return
+    for since, until in pairwise([None, *([] if known else sorted(cuts)), None]):
+        batch = feed.where(~from_files(known) & landed_between(since, until))
+        merge_pitches(table, batch, scope=scope, files=known if until else present)
+        after_batch()
 
 
 def landed_between(since: dt.datetime | None, until: dt.datetime | None) -> Column:

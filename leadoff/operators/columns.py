@@ -11,6 +11,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form that Spark takes literally, whatever characters it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def double_sql(value: float | None) -> str:
     """SQL text for exactly this double."""
     return "double(null)" if value is None else f"double('{float(value)!r}')"
@@ -22,7 +27,7 @@ def present_sql(name: str) -> str:
     Expressions over long column lists are written as text: one call into the JVM parses what
     would take a dozen calls to assemble.
     """
-    return f"nanvl(double(`{name}`), null)"
+    return f"nanvl(double({quoted(name)}), null)"
 
 
 def nan_to_null(rows: DataFrame, names: Collection[str]) -> DataFrame:
@@ -30,7 +35,7 @@ def nan_to_null(rows: DataFrame, names: Collection[str]) -> DataFrame:
     if not names:
         return rows
     return rows.selectExpr(
-        *[f"{present_sql(c)} AS `{c}`" if c in names else f"`{c}`" for c in rows.columns]
+        *[f"{present_sql(c)} AS {quoted(c)}" if c in names else quoted(c) for c in rows.columns]
     )
 
 
@@ -41,6 +46,20 @@ def with_affixes(
     return rows.withColumnsRenamed({name: f"{prefix}{name}{suffix}" for name in names})
 
 
+def making_way_for(rows: DataFrame, names: Iterable[str], prefix: str) -> DataFrame:
+    """Put `prefix` before the columns that would collide with `names`, as often as it takes."""
+    wanted = {name.lower() for name in names}
+    taken = wanted | {column.lower() for column in rows.columns}
+    renamed = []
+    for column in rows.columns:
+        if column.lower() in wanted:
+            while column.lower() in taken:
+                column = prefix + column
+            taken.add(column.lower())
+        renamed.append(column)
+    return rows if renamed == rows.columns else rows.toDF(*renamed)
+
+
 def moved_last(rows: DataFrame, names: Collection[str]) -> DataFrame:
     return rows.select(*[name for name in rows.columns if name not in names], *names)
 

@@ -1,6 +1,7 @@
 """The batch jobs: each reads its tables, applies the library and saves what it must.
 
 A job takes the session and `data_dir`, the folder of input tables, and returns its result as a
-DataFrame. A job that reads a single table also accepts that table's own path. Where no output
-folder is given, a fresh one is taken in the session's shared folder.
+DataFrame. A job that reads a single table also accepts that table's own path, and `Feeds` gives
+any table a path and column names of its own. Where no output folder is given, a fresh one is taken
+in the session's shared folder.
 """

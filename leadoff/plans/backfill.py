@@ -4,18 +4,22 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 from functools import reduce
+from itertools import batched
 from operator import or_
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadoff.operators.columns import making_way_for
 from leadoff.plans.defaults import HISTORY_END, HISTORY_START
 from leadoff.sources import files
+from leadoff.sources.deliveries import file_stamp
+from leadoff.sources.feeds import Source
 from leadoff.sources.schemas import PITCHES
-from leadoff.sources.tables import read_table, small_table
+from leadoff.sources.tables import read_table, save_table, small_table
 from leadoff.workspace import new_run_dir
 
 log = logging.getLogger(__name__)
@@ -32,10 +36,14 @@ class Month(NamedTuple):
     first: dt.date
     last: dt.date
 
+    @property
+    def name(self) -> str:
+        return f"{self.first:%Y-%m}"
+
 
 def pitch_backfill(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output_dir: str | None = None,
     start: dt.date = HISTORY_START,
     end: dt.date = HISTORY_END,
@@ -43,21 +51,21 @@ def pitch_backfill(
 ) -> DataFrame:
     """Store the pitches of a date span month by month, and describe each stored month.
 
-    Months that an earlier run finished are skipped unless `reload` is set, so the job resumes
-    after a stop and one month can be replaced alone. A month that cannot be read is reported as
-    'failed', and the next run tries it again.
+    Every column of the feed is kept. A finished month is written again only if the files that hold
+    its pitches have changed or `reload` is set, so the job resumes after a stop and one month can
+    be replaced alone. A month that cannot be read is reported as 'failed', and the next run tries
+    it again.
     """
     if start > end:
         raise ValueError(f"the span starts on {start}, after its end on {end}")
     store = _MonthlyStore(spark, f"{output_dir or new_run_dir(spark)}/pitches_by_month.parquet")
-    pitches = read_table(spark, data_dir, PITCHES)
+    pitches = read_table(spark, data_dir, PITCHES, extras=True)
     months = month_ranges(small_table(spark, [(start, end)], {"start": "date", "end": "date"}))
 
-    wanted = [Month(*row) for row in months.collect()]
-    pending = [month for month in (store.to_load(month, reload) for month in wanted) if month]
+    wanted = [store.with_stored_days(Month(*row)) for row in months.collect()]
     failed = []
-    for place in range(0, len(pending), MONTHS_PER_BATCH):
-        failed += _load(store, pitches, pending[place : place + MONTHS_PER_BATCH])
+    for batch in batched(wanted, MONTHS_PER_BATCH):
+        failed += _load(store, pitches, batch, reload)
     return _describe(months, store.read().where(F.col("game_date").between(start, end)), failed)
 
 
@@ -70,48 +78,66 @@ def month_ranges(spans: DataFrame) -> DataFrame:
     )
 
 
+def with_month(pitches: DataFrame) -> DataFrame:
+    """Add `month`, by which pitches are stored. A feed's own column of that name is renamed."""
+    rows = making_way_for(pitches, ["month"], "feed_")
+    return rows.withColumn("month", F.trunc("game_date", "month"))
+
+
 class _MonthlyStore:
-    """The stored pitches, and per finished month a marker with the days that it holds."""
+    """The stored pitches, and per finished month a marker with its days and its source files."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
+        names = files.list_names(spark, f"{path}/_loaded")
+        self._markers = {name: files.read_text(spark, f"{path}/_loaded/{name}") for name in names}
 
-    def to_load(self, wanted: Month, reload: bool) -> Month | None:
+    def with_stored_days(self, wanted: Month) -> Month:
         """The days to write so that the month holds `wanted` and loses none it already has."""
-        marker = files.read_text(self._spark, self._marker(wanted))
-        if not marker:
-            return wanted
-        stored = Month(*map(dt.date.fromisoformat, marker.split()))
-        both = Month(min(stored.first, wanted.first), max(stored.last, wanted.last))
-        return both if reload or both != stored else None
-
-    def write(self, pitches: DataFrame, months: Sequence[Month]) -> None:
-        in_months = reduce(or_, (F.col("game_date").between(*month) for month in months))
-        rows = pitches.where(in_months).withColumn("month", F.trunc("game_date", "month"))
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._path, mode="overwrite", partitionBy="month")
-        for month in months:
-            files.write_text(self._spark, self._marker(month), f"{month.first} {month.last}")
+        stored = map(dt.date.fromisoformat, self._markers.get(wanted.name, "").split()[:2])
+        days = [*wanted, *stored]
+        return Month(min(days), max(days))
+
+    def update(self, pitches: DataFrame, months: Sequence[Month], reload: bool) -> None:
+        month_name = F.date_format("game_date", "yyyy-MM").alias("name")
+        held = pitches.where(_within(months)).select("game_date", file_stamp().alias("file"))
+        sources = held.distinct().groupBy(month_name).agg(F.expr("bit_xor(DISTINCT file)"))
+        sources = dict(sources.collect())
+        markers = {each: f"{each.first} {each.last} {sources.get(each.name)}" for each in months}
+        stale = [each for each in months if reload or markers[each] != self._markers.get(each.name)]
+
+        if filled := [month for month in stale if month.name in sources]:
+            writer = with_month(pitches.where(_within(filled))).write
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self._path, mode="overwrite", partitionBy="month")
+        for month in stale:
+            folder = f"{self._path}/month={month.name}-01"
+            if month not in filled and files.exists(self._spark, folder):
+                save_table(small_table(self._spark, [], PITCHES.columns), folder)
+            files.write_text(self._spark, f"{self._path}/_loaded/{month.name}", markers[month])
 
     def read(self) -> DataFrame:
         if not files.exists(self._spark, self._path):
             return small_table(self._spark, [], {**PITCHES.columns, "month": "date"})
         return self._spark.read.schema(f"{PITCHES.ddl}, month date").parquet(self._path)
 
-    def _marker(self, month: Month) -> str:
-        return f"{self._path}/_loaded/{month.first:%Y-%m}"
+
+def _within(months: Sequence[Month]) -> Column:
+    return reduce(or_, (F.col("game_date").between(*month) for month in months))
 
 
-def _load(store: _MonthlyStore, pitches: DataFrame, months: Sequence[Month]) -> list[Month]:
-    """Write `months` together, or one by one if that fails; return those that are unreadable."""
+def _load(
+    store: _MonthlyStore, pitches: DataFrame, months: Sequence[Month], reload: bool
+) -> list[Month]:
+    """Update `months` together, or one by one if that fails; return those that are unreadable."""
     try:
-        store.write(pitches, months)
+        store.update(pitches, months, reload)
     except (Py4JJavaError, PySparkException) as error:
         if _READ_FAILURE not in str(error):
             raise
         if len(months) > 1:
-            return [failed for month in months for failed in _load(store, pitches, [month])]
+            return [failed for each in months for failed in _load(store, pitches, [each], reload)]
         log.exception("could not load %s to %s; going on without it", *months[0])
         return list(months)
     return []

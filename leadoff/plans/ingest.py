@@ -2,25 +2,35 @@
 
 import datetime as dt
 from collections.abc import Sequence
-from itertools import pairwise
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadoff.features.pitches import failed_checks, landed_between, merge_pitches
-from leadoff.operators.columns import nan_to_null, union_tagged
+from leadoff.features.pitches import failed_checks, merge_deliveries
+from leadoff.features.venues import home_parks
+from leadoff.operators.columns import (
+    making_way_for,
+    nan_to_null,
+    quoted,
+    union_batches,
+    union_tagged,
+)
+from leadoff.operators.joins import broadcast_if_small, lookup
 from leadoff.operators.profile import worst_gaps
+from leadoff.plans.backfill import with_month
 from leadoff.plans.defaults import DELIVERY_CUTS, HISTORY_END, HISTORY_START
 from leadoff.sources.csv_files import read_csv, save_csv, write_csv
+from leadoff.sources.feeds import Feeds, Source
 from leadoff.sources.merged import MergedTable, by_month
-from leadoff.sources.schemas import PITCHER_SEASONS, PITCHES
+from leadoff.sources.schemas import PARK_FACTORS, PITCHER_SEASONS, PITCHES, TEAMS
 from leadoff.sources.tables import read_table, save_table
 from leadoff.workspace import new_run_dir
 
 
 def pitcher_season_load(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output_dir: str | None = None,
     first_season: int = HISTORY_START.year,
     last_season: int = HISTORY_END.year,
@@ -36,50 +46,104 @@ def pitcher_season_load(
 
 
 def pitch_csv_roundtrip(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Export all pitches as CSV and return what reading the export gives.
 
     Other tools cannot tell null, NaN and empty text apart in CSV, so all three are left empty.
     """
     path = f"{output_dir or new_run_dir(spark)}/pitch_export.csv"
-    pitches = nan_to_null(read_table(spark, data_dir, PITCHES), ["release_speed"])
-    write_csv(pitches.replace("", None), path)
-    return read_csv(spark, path, PITCHES, line_end="\n")
+    pitches = _flattened(_without_nan(read_table(spark, data_dir, PITCHES, extras=True)))
+    write_csv(pitches, path)
+    return read_csv(spark, path, replace(PITCHES, columns=dict(pitches.dtypes)), line_end="\n")
 
 
 def pitch_validation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Divide landed pitches into accepted and quarantined ones, and list the latter."""
-    output_dir = output_dir or new_run_dir(spark)
-    checked = read_table(spark, data_dir, PITCHES).withColumn("reasons", failed_checks())
-    accepted = F.col("reasons") == ""
-    save_table(checked.where(accepted).drop("reasons"), f"{output_dir}/accepted_pitches.parquet")
-    quarantined = save_table(checked.where(~accepted), f"{output_dir}/quarantined_pitches.parquet")
+    pitches = read_table(spark, data_dir, PITCHES, extras=True)
+    _, quarantined = _divide(pitches, output_dir or new_run_dir(spark))
     return quarantined.select("game_pk", "pitch_seq", "game_date", "landed_at", "reasons")
 
 
+def wide_feed_ingest(
+    spark: SparkSession,
+    data_dir: Source,
+    deliveries: Sequence[str] = (),
+    park_table: str | None = None,
+    output_dir: str | None = None,
+    start: dt.date = HISTORY_START,
+    end: dt.date = HISTORY_END,
+) -> DataFrame:
+    """Store, check and export deliveries whose columns differ, with every pitch and park column.
+
+    `deliveries` and `park_table` are paths, by default those of the data folder's own tables. A
+    column that a delivery lacks is null in its rows, and so is NaN. Returns the accepted rows and,
+    with their `reasons`, the quarantined ones. Each run replaces the outputs of the last.
+    """
+    output_dir, feeds = output_dir or new_run_dir(spark), Feeds.of(data_dir)
+    if park_table:
+        feeds = feeds.with_path(PARK_FACTORS, park_table)
+    teams = read_table(spark, feeds, TEAMS)
+    parks = _without_nan(read_table(spark, feeds, PARK_FACTORS, extras=True))
+    parks = making_way_for(parks, PITCHES.columns, "park_")
+    sources = [feeds.with_path(PITCHES, path) for path in deliveries] or [feeds]
+    delivered = union_batches(read_table(spark, each, PITCHES, extras=True) for each in sources)
+
+    path = f"{output_dir}/pitches_by_month.parquet"
+    in_span = with_month(_without_nan(delivered).where(F.col("game_date").between(start, end)))
+    in_span.write.parquet(path, mode="overwrite", partitionBy="month")
+    stored = spark.read.schema(in_span.schema).parquet(path).drop("month")
+    stored = making_way_for(stored, parks.columns, "feed_")
+    clubs = home_parks(teams, parks, "home_team", "team_abbr")
+    placed = lookup(stored, broadcast_if_small(clubs), ["home_team"])
+    accepted, quarantined = _divide(placed, output_dir)
+    write_csv(_flattened(accepted), f"{output_dir}/accepted_pitches.csv")
+    return union_batches([accepted, quarantined])
+
+
 def pitch_corrections_upsert(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output_dir: str | None = None,
     cuts: Sequence[dt.datetime] = DELIVERY_CUTS,
 ) -> DataFrame:
-    """Merge deliveries into the table of current pitches, one batch between two `cuts` at a time.
+    """Merge new deliveries into the table of current pitches, which other jobs can read.
 
-    The table remembers the last cut that it has passed. A later run starts there, and merging the
-    open batch after it once more changes nothing but what has newly landed.
+    The first load goes one batch between two `cuts` at a time. The table remembers the files that
+    it has merged, and a later run takes in all others.
     """
-    path = f"{output_dir or new_run_dir(spark)}/current_pitches"
-    table = MergedTable(spark, path, PITCHES.columns, by_month("game_date"))
-    pitches = read_table(spark, data_dir, PITCHES)
-
-    passed = table.progress.get("complete_before")
-    passed = passed and dt.datetime.fromisoformat(passed)
-    ahead = sorted(cut for cut in cuts if passed is None or cut > passed)
-    for since, until in pairwise([passed, *ahead, None]):
-        reached = until or since
-        batch = pitches.where(landed_between(since, until))
-        merge_pitches(table, batch, complete_before=reached and reached.isoformat())
+    table = current_pitches(spark, output_dir or new_run_dir(spark))
+    merge_deliveries(table, read_table(spark, data_dir, PITCHES), cuts)
     return table.read()
+
+
+def current_pitches(spark: SparkSession, folder: str) -> MergedTable:
+    """The stored table that holds the latest version of every pitch."""
+    return MergedTable(spark, f"{folder}/current_pitches", PITCHES.columns, by_month("game_date"))
+
+
+def _divide(pitches: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Save the accepted rows and, with their `reasons`, the quarantined ones."""
+    checked = making_way_for(pitches, ["reasons"], "feed_").withColumn("reasons", failed_checks())
+    accepted = F.col("reasons") == ""
+    return (
+        save_table(checked.where(accepted).drop("reasons"), f"{folder}/accepted_pitches.parquet"),
+        save_table(checked.where(~accepted), f"{folder}/quarantined_pitches.parquet"),
+    )
+
+
+def _without_nan(rows: DataFrame) -> DataFrame:
+    return nan_to_null(rows, [name for name, kind in rows.dtypes if kind in ("float", "double")])
+
+
+def _flattened(rows: DataFrame) -> DataFrame:
+    """The rows as CSV can hold them: nested values as JSON, and empty text as null."""
+    changed = {}
+    for name, kind in rows.dtypes:
+        if kind == "string":
+            changed[name] = F.nullif(quoted(name), F.lit(""))
+        elif kind.startswith(("array", "map", "struct")):
+            changed[name] = F.to_json(quoted(name))
+    return rows.withColumns(changed)

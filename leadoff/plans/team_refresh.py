@@ -19,6 +19,8 @@ from leadoff.operators.joins import broadcast_if_small, lookup
 from leadoff.operators.rolling import previous, rolling
 from leadoff.operators.selection import last_rows
 from leadoff.plans.defaults import DELIVERY_CUTS
+from leadoff.sources.deliveries import file_stamps, from_files
+from leadoff.sources.feeds import Source
 from leadoff.sources.merged import MergedTable, by_month
 from leadoff.sources.schemas import PITCHES
 from leadoff.sources.tables import read_table
@@ -36,33 +38,34 @@ _OWN = {
 _FORM = {"n_previous": "bigint", "on_base": "bigint", "pa": "bigint"}
 # The number of the refresh that last inserted or updated the row, and which of the two it did.
 _CHANGE = {"changed_in": "int", "change_kind": "string"}
-_EPOCH = dt.datetime.fromtimestamp(0, dt.UTC)
 
 
 def incremental_team_form_refresh(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output_dir: str | None = None,
     first_load_before: dt.datetime = DELIVERY_CUTS[-1],
 ) -> DataFrame:
     """Bring stored team form up to date with the pitches landed since the last run.
 
     A table that does not exist yet is first built from what landed before `first_load_before`.
-    `change_kind` tells what the latest refresh with new pitches did to each row. Deliveries must
-    become visible in the order of their `landed_at`, which is how the table knows what is new.
+    `change_kind` tells what the latest refresh with new pitches did to each row. The table records
+    the files that it has counted. If one of those has changed or gone, it is rebuilt from the feed.
     """
     path = f"{output_dir or new_run_dir(spark)}/team_form"
     table = MergedTable(spark, path, _OWN | _FORM | _CHANGE, by_month("game_date"))
     pitches = first_inning(read_table(spark, data_dir, PITCHES))
+    present = file_stamps(pitches)
     if not table.progress:
-        _first_load(table, pitches, first_load_before)
+        _first_load(table, pitches, present, first_load_before)
 
-    since = dt.datetime.fromisoformat(table.progress["complete_before"])
-    waiting = pitches.where(landed_between(since, None))
-    latest = waiting.select(F.unix_micros(F.max("landed_at"))).first()[0]
-    if latest is not None:
-        until = _EPOCH + dt.timedelta(microseconds=latest + 1)
-        _refresh(table, pitches.where(landed_between(since, until)), until)
+    counted = from_files(table.progress["files"])
+    if before := table.progress.get("landed_before"):
+        counted &= landed_between(None, dt.datetime.fromisoformat(before))
+    if not set(table.progress["files"]) <= set(present):
+        _rebuild(table, pitches, present)
+    elif not pitches.where(~counted).isEmpty():
+        _refresh(table, pitches.where(~counted), present)
 
     just_changed = F.when(F.col("changed_in") == table.progress["refresh"], F.col("change_kind"))
     return table.read().select(
@@ -75,14 +78,25 @@ def incremental_team_form_refresh(
     )
 
 
-def _first_load(table: MergedTable, pitches: DataFrame, until: dt.datetime) -> None:
+def _first_load(
+    table: MergedTable, pitches: DataFrame, files: list[int], until: dt.datetime
+) -> None:
     halves = _fold(_contributions(pitches.where(landed_between(None, until))))
     unchanged = {"changed_in": F.lit(0), "change_kind": F.lit("unchanged")}
     rows = _with_form(halves).withColumns(unchanged)
-    table.upsert(rows, HALF_KEY, complete_before=until.isoformat(), refresh=0)
+    table.upsert(rows, HALF_KEY, files=files, landed_before=until.isoformat(), refresh=0)
 
 
-def _refresh(table: MergedTable, pitches: DataFrame, until: dt.datetime) -> None:
+def _rebuild(table: MergedTable, pitches: DataFrame, files: list[int]) -> None:
+    stored, refresh = table.read(), table.progress["refresh"] + 1
+    current = materialize(_with_form(_fold(_contributions(pitches))))
+    changes = materialize(_changes(stored, current, refresh))
+    gone = stored.join(current, list(HALF_KEY), "left_anti")
+    keys = changes.select(*HALF_KEY).union(gone.select(*HALF_KEY))
+    table.replace(keys, changes, files=files, refresh=refresh)
+
+
+def _refresh(table: MergedTable, pitches: DataFrame, files: list[int]) -> None:
     stored = table.read()
     arrived = materialize(_contributions(pitches))
     before = stored.select(*_OWN).join(arrived, list(HALF_KEY), "left_semi")
@@ -98,7 +112,7 @@ def _refresh(table: MergedTable, pitches: DataFrame, until: dt.datetime) -> None
 
     refresh = table.progress["refresh"] + 1
     changes = _changes(affected, rolled.where("is_affected"), refresh)
-    table.upsert(changes, HALF_KEY, complete_before=until.isoformat(), refresh=refresh)
+    table.upsert(changes, HALF_KEY, files=files, refresh=refresh)
 
 
 def _changes(stored: DataFrame, current: DataFrame, refresh: int) -> DataFrame:

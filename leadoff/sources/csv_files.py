@@ -3,7 +3,7 @@
 import logging
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from leadoff.sources.schemas import Table, ddl
 
@@ -43,10 +43,15 @@ def save_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` and return the saved copy, so that using them again does not recompute them."""
     write_csv(rows, path)
     # A null marker that no field equals keeps a quoted empty text apart from a missing value.
-    reader = rows.sparkSession.read.options(**_READ_OPTIONS, lineSep="\n", nullValue=uuid4().hex)
+    reader = csv_reader(rows.sparkSession).options(lineSep="\n", nullValue=uuid4().hex)
     return reader.schema(rows.schema).csv(path)
 
 
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that fails on a malformed row, and on a file whose header differs."""
+    return spark.read.options(**_READ_OPTIONS)
+
+
 def read_csv(
     spark: SparkSession, path: str, table: Table | None = None, line_end: str | None = None
 ) -> DataFrame:
@@ -55,7 +60,7 @@ def read_csv(
     Line ends are detected unless `line_end` is given; giving it keeps carriage returns inside
     quoted text as they are.
     """
-    reader = spark.read.options(**_READ_OPTIONS)
+    reader = csv_reader(spark)
     if line_end:
         reader = reader.option("lineSep", line_end)
     if table is None:

@@ -1,17 +1,20 @@
-"""A partitioned Parquet table that takes upserts and stays readable if one is interrupted."""
+"""A Parquet table that takes upserts and stays readable if one is interrupted."""
 
-import json
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadoff.sources import files
+from leadoff.sources.manifests import Contents, Manifest
 from leadoff.sources.schemas import ddl
 from leadoff.sources.tables import small_table
 from leadoff.workspace import materialize
 
+ROWS_PER_FILE = 1_000_000
+# Once a partition has this many files that are less than a quarter full, a merge joins them.
+_SMALL_FILES = 64
 _PART = "part"
 
 
@@ -21,75 +24,111 @@ def by_month(date_column: str) -> Column:
 
 
 class MergedTable:
-    """A table with one writer, split by `partition`, an integer with a bounded number of values.
+    """A table with one writer, whose first column is the first of its key and is never null.
 
-    A merge writes the partitions it touches to a new folder and then publishes a manifest that
-    names the current folder of every partition. The manifest also records the writer's progress,
-    so the rows and how far they reach change together or not at all. Nothing is ever deleted.
+    A merge rewrites only the files that hold one of its keys, and then publishes a manifest of the
+    current files. The manifest also records the writer's progress, so the rows and how far they
+    reach change together or not at all. Nothing is ever deleted. No file mixes two values of
+    `partition`, an integer with a bounded number of them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: Mapping[str, str], partition: Column
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Mapping[str, str],
+        partition: Column,
+        rows_per_file: int = ROWS_PER_FILE,
     ):
+        self.path = path
         self._spark = spark
-        self._path = path
         self._columns = columns
+        self._leading = next(iter(columns))
         self._partition = F.coalesce(partition, F.lit(0)).alias(_PART)
-        names = files.list_names(spark, f"{path}/_manifests")
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self._version = max(versions, default=0)
-        manifest = json.loads(files.read_text(spark, self._manifest_path(self._version)) or "{}")
-        self._folders: dict[str, str] = manifest.get("folders", {})
-        self.progress: dict = manifest.get("progress", {})
+        self._rows_per_file = rows_per_file
+        self._manifest = Manifest.latest(spark, path)
+
+    @property
+    def progress(self) -> dict:
+        return self._manifest.progress
 
     def read(self) -> DataFrame:
         """The rows as of the last complete merge. Later merges do not affect the result."""
-        return self._read(self._folders)
+        return self._read(self._manifest.files)
 
-    def upsert(self, rows: DataFrame, on: Sequence[str], **progress) -> DataFrame:
-        """Store `rows` in place of those that agree with them `on` the key; return them."""
+    def upsert(self, rows: DataFrame, on: Sequence[str], **progress) -> None:
+        """Store `rows` in place of those that agree with them `on` the key."""
         rows = self._conform(rows)
         self._replace(rows.select(*on), rows, progress)
-        return rows
 
     def replace(self, keys: DataFrame, rows: DataFrame, **progress) -> None:
         """Store `rows` in place of all rows that match `keys`; a key without new rows vanishes."""
         self._replace(keys, self._conform(rows), progress)
 
-    def merge(
+    def accumulate(
         self,
-        keys: DataFrame,
-        incoming: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        **progress,
+        rows: DataFrame,
+        on: Sequence[str],
+        fold: Callable[[DataFrame], DataFrame],
+        batch_id: int,
     ) -> DataFrame:
-        """Rewrite the partitions that hold any of `keys` or that `incoming` rows belong in.
+        """Fold a stream's batch into the stored rows exactly once, and return the batch's rows.
 
-        `combine` is given the stored rows of those partitions and returns their new content, which
-        is also what this method returns. `incoming` needs only the columns of the partitioning.
+        `fold` reduces rows of the table's layout to one for each key.
         """
-        partitions = self._holders(keys).union(incoming.select(self._partition)).distinct()
-        touched = {str(row[_PART]) for row in partitions.collect()}
-        folders = {part: folder for part, folder in self._folders.items() if part not in touched}
-        if touched:
-            folders |= self._write(combine(self._read(touched)))
-        manifest = json.dumps({"folders": folders, "progress": progress}, sort_keys=True)
-        files.publish_text(self._spark, self._manifest_path(self._version + 1), manifest)
-        self._version, self._folders, self.progress = self._version + 1, folders, progress
-        return self._read(touched)
-
-    def live_folders(self) -> list[str]:
-        """The folders that hold the current rows. Others under `data` may be expired."""
-        return sorted(f"{self._path}/{folder}" for folder in self._folders.values())
-
-    def _holders(self, keys: DataFrame) -> DataFrame:
-        """The partitions that hold any of `keys`. Files outside their range are skipped."""
-        stored, leading = self.read(), F.col(keys.columns[0])
-        if self._folders:
-            low, high = keys.agg(F.min(leading), F.max(leading)).first()
-            stored = stored.where(leading.between(low, high))
-        places = stored.select(*keys.columns, self._partition).distinct()
-        return places.join(keys, keys.columns, "left_semi").select(_PART)
+        rows, reached = self._conform(rows), self.progress.get("batch_id", -1)
+        if batch_id < reached:
+            raise ValueError(f"{self.path} is at batch {reached}, ahead of the stream's checkpoint")
+        if batch_id > reached:
+            self.merge(
+                rows.select(*on),
+                lambda stored: self._in_few_files(fold(stored.unionByName(rows))),
+                batch_id=batch_id,
+            )
+        return rows
+
+    def merge(
+        self, keys: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress
+    ) -> DataFrame:
+        """Rewrite the files that hold any of `keys`.
+
+        `combine` is given the rows of those files and returns what takes their place, which is
+        also what this method returns.
+        """
+        touched = self._holders(keys) | self._crumbs()
+        written = self._write(combine(self._read(touched)))
+        kept = {name: held for name, held in self._manifest.files.items() if name not in touched}
+        manifest = Manifest(self._manifest.version + 1, kept | written, progress)
+        manifest.publish(self._spark, self.path)
+        self._manifest = manifest
+        return self._read(written)
+
+    def live_files(self) -> list[str]:
+        """The files that hold the current rows. Others under `data` may be expired."""
+        return sorted(f"{self.path}/{name}" for name in self._manifest.files)
+
+    def _holders(self, keys: DataFrame) -> set[str]:
+        """The files that hold any of `keys`. Those outside their range are not opened."""
+        if not self._manifest.files:
+            return set()
+        low, high = keys.agg(F.min(self._leading), F.max(self._leading)).first()
+        near = [
+            name
+            for name, held in self._manifest.files.items()
+            if low is not None and held.low <= high and low <= held.high
+        ]
+        if not near:
+            return set()
+        places = self._read(near).select(*keys.columns, _file()).distinct()
+        holders = places.join(keys, keys.columns, "left_semi").select("file").distinct()
+        return {_relative(path) for (path,) in holders.collect()}
+
+    def _crumbs(self) -> set[str]:
+        small = defaultdict(set)
+        for name, held in self._manifest.files.items():
+            if held.rows < self._rows_per_file / 4:
+                small[name.split("/")[-2]].add(name)
+        return {name for names in small.values() if len(names) >= _SMALL_FILES for name in names}
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, in the table's layout and in its session.
@@ -100,28 +139,34 @@ class MergedTable:
 
     def _replace(self, keys: DataFrame, rows: DataFrame, progress: dict) -> None:
         def combine(stored: DataFrame) -> DataFrame:
-            merged = stored.join(keys, keys.columns, "left_anti").unionByName(rows)
-            return merged.select("*", self._partition).hint("rebalance", _PART)
+            others = stored.join(keys, keys.columns, "left_anti")
+            return self._in_few_files(others.unionByName(rows))
 
-        self.merge(keys, rows, combine, **progress)
+        self.merge(keys, combine, **progress)
 
-    def _read(self, partitions: Collection[str]) -> DataFrame:
-        paths = [
-            f"{self._path}/{folder}" for part, folder in self._folders.items() if part in partitions
-        ]
-        if not paths:
+    def _in_few_files(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", self._partition).hint("rebalance", _PART)
+
+    def _read(self, names: Collection[str]) -> DataFrame:
+        if not names:
             return small_table(self._spark, [], self._columns)
+        paths = [f"{self.path}/{name}" for name in sorted(names)]
         return self._spark.read.schema(ddl(self._columns)).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"data/{self._version + 1:08d}-{uuid4().hex}"
+    def _write(self, rows: DataFrame) -> dict[str, Contents]:
+        folder = f"data/{self._manifest.version + 1:08d}-{uuid4().hex}"
         placed = rows.select(*self._columns, self._partition)
-        placed.write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
-        return {
-            name.partition("=")[2]: f"{folder}/{name}"
-            for name in files.list_names(self._spark, f"{self._path}/{folder}")
-            if name.startswith(f"{_PART}=")
-        }
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self._path}/_manifests/{version:08d}.json"
+        writer = placed.sortWithinPartitions(_PART, self._leading).write.partitionBy(_PART)
+        writer.option("maxRecordsPerFile", self._rows_per_file).parquet(f"{self.path}/{folder}")
+        contents = self._read([folder]).groupBy(_file()).agg(
+            F.count("*"), F.min(self._leading), F.max(self._leading)
+        )
+        return {_relative(path): Contents(*held) for path, *held in contents.collect()}
+
+
+def _file() -> Column:
+    return F.col("_metadata.file_path").alias("file")
+
+
+def _relative(path: str) -> str:
+    return path[path.rindex("/data/") + 1 :]

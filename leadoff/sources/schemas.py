@@ -1,7 +1,9 @@
 """The declared layout of every input table, and the column lists that models are built on."""
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+
+from leadoff.operators.columns import quoted
 
 # Stored types that can be read as the declared type without loss.
 _NARROWER_TYPES = {
@@ -17,24 +19,37 @@ class SchemaError(ValueError):
 
 
 def ddl(columns: Mapping[str, str]) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
 
 
 @dataclass(frozen=True)
 class Table:
-    """An input table: its columns, those it may lack, and those in which NaN means missing."""
+    """An input table: its columns, those it may lack, and those in which NaN means missing.
+
+    Columns are recognised in any case, and under the lower-case `headers` that providers use.
+    """
 
     name: str
     columns: Mapping[str, str]
     optional: tuple[str, ...] = ()
     measured: tuple[str, ...] = ()
+    headers: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def ddl(self) -> str:
         return ddl(self.columns)
 
+    @property
+    def required(self) -> list[str]:
+        return [name for name in self.columns if name not in self.optional]
+
+    def column_for(self, header: str) -> str:
+        """The declared column that a header stands for, or else the header itself."""
+        name = self.headers.get(header.lower(), header.lower())
+        return name if name in self.columns else header
+
     def check_names(self, found: Collection[str]) -> None:
-        missing = [name for name in self.columns if name not in (*found, *self.optional)]
+        missing = [name for name in self.required if name not in found]
         if missing:
             raise SchemaError(f"{self.name} lacks required columns: {', '.join(missing)}")
 
@@ -50,6 +65,8 @@ class Table:
 
 PITCHER_COUNTS = ("hits_allowed", "walks", "strikeouts", "batters_faced", "runs_allowed")
 PROVIDER_RATES = ("era", "whip", "fip", "k_per9", "bb_per9", "xfip", "csw_pct", "xera")
+# The season provider's headers that differ from the column names by more than case.
+_PROVIDER_HEADERS = {"k/9": "k_per9", "bb/9": "bb_per9", "csw%": "csw_pct"}
 SEASON_RATES = tuple(f"{rate}_season" for rate in PROVIDER_RATES)
 TEAM_RATES = ("runs_rolling10_team", "obp_team", "slg_team", "k_rate_team", "bb_rate_team")
 MEASURES = (*PITCHER_COUNTS, *SEASON_RATES, *TEAM_RATES)
@@ -127,6 +144,7 @@ PITCHER_SEASONS = Table(
     "pitcher_seasons",
     {"idfg": "bigint", "season": "int", **dict.fromkeys(PROVIDER_RATES, "double")},
     measured=PROVIDER_RATES,
+    headers=_PROVIDER_HEADERS,
 )
 
 STAT_RESPONSES = Table(
@@ -176,8 +194,12 @@ TRAINING_HALVES = Table(
         "label": "int",
     },
     measured=MEASURES,
+    headers={f"{header}_season": f"{name}_season" for header, name in _PROVIDER_HEADERS.items()},
 )
 
+# A caller's own modelling file, which needs no key and may hold any other columns.
+LABELLED_HALVES = Table("training_halves", {"pitcher": "bigint", "label": "int"})
+
 FORECAST_LOG = Table(
     "forecast_log",
     {
@@ -193,3 +215,11 @@ FORECAST_LOG = Table(
         "logged_at": "timestamp",
     },
 )
+
+TABLE_NAMES = {
+    table.name
+    for table in (
+        *(PITCHES, GAME_SCHEDULE, TEAMS, PARK_FACTORS, PLAYERS, ID_OVERRIDES, PITCHER_SEASONS),
+        *(STAT_RESPONSES, LINESCORE_RESPONSES, WEATHER_RESPONSES, TRAINING_HALVES, FORECAST_LOG),
+    )
+}

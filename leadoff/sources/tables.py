@@ -1,56 +1,62 @@
 """Tables in and out. Inputs are read with their declared schema from Parquet, CSV or JSON lines."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from leadoff.operators.columns import nan_to_null
-from leadoff.sources import files
-from leadoff.sources.csv_files import read_csv
-from leadoff.sources.schemas import Table, ddl
+from leadoff.operators.columns import nan_to_null, quoted
+from leadoff.sources import files, layouts
+from leadoff.sources.csv_files import csv_reader
+from leadoff.sources.feeds import FORMATS, Feeds, Source
+from leadoff.sources.manifests import Manifest
+from leadoff.sources.schemas import SchemaError, Table, ddl
 
-FORMATS = (".parquet", ".csv", ".json")
-
-
-def table_path(spark: SparkSession, source: str, table: Table) -> str:
-    """Where a table lies: at `source` if that has a format's suffix, else by name inside it."""
-    source = source.rstrip("/")
-    if source.endswith(FORMATS):
-        return source
-    for suffix in FORMATS:
-        if files.exists(spark, path := f"{source}/{table.name}{suffix}"):
-            return path
-    raise FileNotFoundError(f"{source} holds no {table.name} table ({', '.join(FORMATS)})")
 
+def read_table(
+    spark: SparkSession, source: Source, table: Table, extras: bool = False
+) -> DataFrame:
+    """Read the declared columns, failing before any work if any file lacks a required one.
 
-def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
-    """Read the declared columns, failing before any work if a required one is unusable."""
-    path = table_path(spark, source, table)
+    With `extras`, all other columns of the files follow. A path without a format's suffix is a
+    merged table or plain Parquet.
+    """
+    feeds = Feeds.of(source)
+    path = feeds.path(spark, table)
     if path.endswith(".csv"):
-        rows = _with_optional_columns(read_csv(spark, path, table), table)
-    elif path.endswith(".json"):
-        rows = spark.read.json(path, table.ddl, mode="FAILFAST")
-    else:
-        _check_parquet(spark, path, table)
-        rows = spark.read.schema(table.ddl).parquet(path)
-    return nan_to_null(rows, table.measured)
+        stored = csv_reader(spark).csv(path, inferSchema=extras).dtypes
+        columns = _Columns(feeds, table, dict(stored), extras)
+        return columns.declared(csv_reader(spark).csv(path, columns.ddl(everything=True)))
+    if path.endswith(".json"):
+        columns = _json_columns(spark, feeds, table, extras)
+        return columns.declared(spark.read.json(path, columns.ddl(), mode="FAILFAST"))
+    paths = [path]
+    if not path.endswith(FORMATS) and (manifest := Manifest.latest(spark, path)).version:
+        paths = [f"{path}/{name}" for name in manifest.files]
+        if not paths:
+            return small_table(spark, [], table.columns)
+    columns = _parquet_columns(spark, feeds, table, paths, extras)
+    return columns.declared(spark.read.schema(columns.ddl()).parquet(*paths))
 
 
 def stream_table(
-    spark: SparkSession, source: str, table: Table, files_per_batch: int
+    spark: SparkSession, source: Source, table: Table, files_per_batch: int
 ) -> DataFrame:
-    """Follow the Parquet files of a table as they land."""
-    path = table_path(spark, source, table)
-    _check_parquet(spark, path, table)
+    """Follow the Parquet files of a table as they land. Those already there are checked first."""
+    feeds = Feeds.of(source)
+    path = feeds.path(spark, table)
+    columns = _parquet_columns(spark, feeds, table, [path], extras=False)
     if files.is_file(spark, path):
         # A stream takes a folder or a pattern, so a lone file is named by a one-choice pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
-    return nan_to_null(reader.parquet(path), table.measured)
+    reader = spark.readStream.schema(columns.ddl()).option("maxFilesPerTrigger", files_per_batch)
+    return columns.declared(reader.parquet(path))
+
+
+def input_paths(rows: DataFrame) -> list[str]:
+    return [unquote(uri) for uri in rows.inputFiles()]
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -71,19 +77,59 @@ def small_table(
     return spark.createDataFrame(pa.table(arrays), ddl(columns)).coalesce(1)
 
 
-def _check_parquet(spark: SparkSession, path: str, table: Table) -> None:
-    """Spark reads a declared column that the files lack as null, so look at what they hold."""
-    try:
-        stored = spark.read.parquet(path)
-    except Py4JJavaError:
-        # The one file that Spark samples is damaged. Jobs that need it still fail on reading it.
-        stored = spark.read.options(mergeSchema=True, ignoreCorruptFiles=True).parquet(path)
-    found = {name.lower(): kind for name, kind in stored.dtypes}
-    table.check_names(found)
-    table.check_types(found)
-
-
-def _with_optional_columns(rows: DataFrame, table: Table) -> DataFrame:
-    absent = [name for name in table.optional if name not in rows.columns]
-    filled = rows.withColumns({name: F.lit(None).cast(table.columns[name]) for name in absent})
-    return filled.select(*table.columns)
+class _Columns:
+    """How the `stored` headers and types of some files become the columns of a table."""
+
+    def __init__(self, feeds: Feeds, table: Table, stored: Mapping[str, str], extras: bool):
+        self._table, self._stored = table, stored
+        self._headers = {feeds.column(table, header): header for header in stored}
+        if doubled := sorted(set(stored) - set(self._headers.values())):
+            raise SchemaError(f"{table.name} has another column for each of: {', '.join(doubled)}")
+        table.check_names(self._headers)
+        self._wanted = {**table.columns, **(self._headers if extras else {})}.keys()
+        self.required = {self._headers[name]: table.columns[name] for name in table.required}
+
+    def check_types(self) -> None:
+        self._table.check_types({name: self._stored[at] for name, at in self._headers.items()})
+
+    def ddl(self, everything: bool = False) -> str:
+        """The layout to read with: the stored headers, with the declared types."""
+        return ddl(
+            {
+                header: self._table.columns.get(name, self._stored[header])
+                for name, header in self._headers.items()
+                if everything or name in self._wanted
+            }
+        )
+
+    def declared(self, rows: DataFrame) -> DataFrame:
+        absent = {name: f"null::{kind}" for name, kind in self._table.columns.items()}
+        values = absent | {name: quoted(header) for name, header in self._headers.items()}
+        named = rows.selectExpr(*[f"{values[name]} AS {quoted(name)}" for name in self._wanted])
+        return nan_to_null(named, self._table.measured)
+
+
+def _parquet_columns(
+    spark: SparkSession, feeds: Feeds, table: Table, paths: Sequence[str], extras: bool
+) -> _Columns:
+    sampled = layouts.sampled_parquet(spark, paths)
+    stored, (first, *others) = dict(sampled.dtypes), input_paths(sampled)
+    if extras and others:
+        stored |= layouts.all_parquet_columns(spark, paths)
+    columns = _Columns(feeds, table, stored, extras)
+    columns.check_types()
+    if others:
+        in_files = {name: kind for name, kind in columns.required.items() if f"/{name}=" not in first}
+        layouts.check_parquet_files(spark, paths, in_files)
+    return columns
+
+
+def _json_columns(spark: SparkSession, feeds: Feeds, table: Table, extras: bool) -> _Columns:
+    path = feeds.path(spark, table)
+    keys = layouts.json_keys(spark, path)
+    stored = {key: "string" for held in keys.values() for key in held} or dict(table.columns)
+    if extras:
+        stored |= spark.read.json(path, mode="FAILFAST").dtypes
+    columns = _Columns(feeds, table, stored, extras)
+    layouts.check_json_files(keys, columns.required)
+    return columns

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from leadoff.features.pitches import PITCH_KEY, first_inning, merge_pitches
 from leadoff.functions.events import run_label, runs_scored
 from leadoff.functions.halves import half_inning_name
+from leadoff.sources.feeds import Source
 from leadoff.sources.merged import MergedTable, by_month
 from leadoff.sources.schemas import PITCHES
 from leadoff.sources.tables import stream_table
@@ -29,7 +30,7 @@ _LABEL_COLUMNS = {
 
 def stream_half_inning_labels(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadoff.sources.feeds import Source
 from leadoff.sources.merged import MergedTable, by_month
 from leadoff.sources.responses import linescore_snapshots
 from leadoff.sources.schemas import LINESCORE_RESPONSES
@@ -19,28 +20,33 @@ _COLUMNS = {
 
 def stream_linescore_upsert(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
 ) -> DataFrame:
-    """Settle each game's first inning by its newest snapshot, in whatever order they arrive."""
+    """Settle each game's first inning by its newest snapshot, in whatever order they arrive.
+
+    The stream keeps no state of its own: each batch is folded into the stored games.
+    """
     folder = f"{output_dir or new_run_dir(spark)}/streamed_linescores"
     table = MergedTable(spark, f"{folder}/games", _COLUMNS, by_month("first_fetched_on"))
 
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, ["game_id"], batch_id=batch_id)
+    def apply(answers: DataFrame, batch_id: int) -> None:
+        single = {"n_responses": F.lit(1), "first_fetched_on": F.to_date("fetched_at")}
+        games = _settle(linescore_snapshots(answers).withColumns(single))
+        table.accumulate(games, ["game_id"], _settle, batch_id)
 
     responses = stream_table(spark, data_dir, LINESCORE_RESPONSES, files_per_batch)
-    run_stream(_settle(linescore_snapshots(responses)), f"{folder}/checkpoint", apply, follow)
+    run_stream(responses, f"{folder}/checkpoint", apply, follow)
     return table.read().drop("first_fetched_on")
 
 
-def _settle(snapshots: DataFrame) -> DataFrame:
-    games = snapshots.groupBy("game_id").agg(
-        F.count("*").alias("n_responses"),
+def _settle(summaries: DataFrame) -> DataFrame:
+    games = summaries.groupBy("game_id").agg(
+        F.sum("n_responses").alias("n_responses"),
         F.max(F.struct("response_id", "away_runs", "home_runs")).alias("newest"),
-        F.to_date(F.min("fetched_at")).alias("first_fetched_on"),
+        F.min("first_fetched_on").alias("first_fetched_on"),
     )
     away, home = F.col("newest.away_runs"), F.col("newest.home_runs")
     outcome = (

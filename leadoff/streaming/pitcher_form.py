@@ -15,18 +15,20 @@ from leadoff.functions.events import score_gain
 from leadoff.operators.columns import named
 from leadoff.operators.joins import lookup
 from leadoff.operators.selection import summarize_last
+from leadoff.sources.feeds import Source
 from leadoff.sources.merged import MergedTable, by_month
 from leadoff.sources.schemas import PITCHER_COUNTS, PITCHES
 from leadoff.sources.tables import stream_table
 from leadoff.streaming.runner import FILES_PER_BATCH, run_stream
 from leadoff.workspace import materialize, new_run_dir
 
-# An outing's state is split by ranges of batter ids, which bounds the set that one entry holds.
+# A stored outing is split by ranges of batter ids, which bounds the set that one row holds.
 _BATTERS_PER_ENTRY = 16_384
-_SUMMED = ("hits_allowed", "walks", "strikeouts", "batters_faced")
+_SUMMED = ("hits_allowed", "walks", "strikeouts")
 _PART_KEY = (*OUTING_KEY, "batter_range")
 _PART_COLUMNS = {
     **dict.fromkeys([*_PART_KEY, *_SUMMED], "bigint"),
+    "batters": "array<bigint>",
     "game_date_start": "date",
     "low_score": "int",
     "high_score": "int",
@@ -43,23 +45,23 @@ _FORM_COLUMNS = {
 
 def stream_pitcher_recent_form(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
 ) -> DataFrame:
     """Keep every pitcher's means over the last five outings of each season ready for serving.
 
-    Outings accumulate in the stream's state. The form of the pitchers in a batch is worked out
-    again from their stored outings, for the earliest season in the batch and all later ones: a
-    late pitch can move an outing to an earlier season, but never to a later one.
+    The stream keeps no state of its own: each batch is folded into the stored outings. The form of
+    its pitchers is worked out again from those, for the earliest season in the batch and all later
+    ones: a late pitch can move an outing to an earlier season, but never to a later one.
     """
     folder = f"{output_dir or new_run_dir(spark)}/streamed_pitcher_form"
     parts = MergedTable(spark, f"{folder}/outings", _PART_COLUMNS, by_month("game_date_start"))
     form = MergedTable(spark, f"{folder}/form", _FORM_COLUMNS, F.col("season"))
 
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        changed = parts.upsert(changed, _PART_KEY, batch_id=batch_id)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changed = parts.accumulate(_outing_parts(batch), _PART_KEY, _fold, batch_id)
         since = changed.select(F.trunc(F.min("game_date_start"), "year")).first()[0]
         if since is None:
             return
@@ -73,7 +75,7 @@ def stream_pitcher_recent_form(
         form.replace(stale, _recent_form(affected(parts, "game_date_start")), batch_id=batch_id)
 
     pitches = stream_table(spark, data_dir, PITCHES, files_per_batch)
-    run_stream(_outing_parts(pitches), f"{folder}/checkpoint", apply, follow)
+    run_stream(pitches, f"{folder}/checkpoint", apply, follow)
     return form.read()
 
 
@@ -81,18 +83,29 @@ def _outing_parts(pitches: DataFrame) -> DataFrame:
     batter_range = F.expr(f"coalesce(batter div {_BATTERS_PER_ENTRY}, 0) AS batter_range")
     return pitches.dropna(subset="pitcher").groupBy(*OUTING_KEY, batter_range).agg(
         *named(allowed_counts()),
-        F.array_size(F.collect_set("batter")).cast("bigint").alias("batters_faced"),
+        F.collect_set("batter").alias("batters"),
         F.min("game_date").alias("game_date_start"),
         F.min("post_bat_score").alias("low_score"),
         F.max("post_bat_score").alias("high_score"),
     )
 
 
+def _fold(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*_PART_KEY).agg(
+        *[F.sum(count).alias(count) for count in _SUMMED],
+        F.array_distinct(F.flatten(F.collect_list("batters"))).alias("batters"),
+        F.min("game_date_start").alias("game_date_start"),
+        F.min("low_score").alias("low_score"),
+        F.max("high_score").alias("high_score"),
+    )
+
+
 def _recent_form(parts: DataFrame) -> DataFrame:
     outings = parts.groupBy(*OUTING_KEY).agg(
         F.min("game_date_start").alias("game_date_start"),
         F.year(F.min("game_date_start")).alias("season"),
         *[F.sum(count).alias(count) for count in _SUMMED],
+        F.sum(F.array_size("batters")).alias("batters_faced"),
         score_gain("low_score", "high_score").alias("runs_allowed"),
     )
     measures = {

@@ -13,7 +13,7 @@ def run_stream(
     """Pass each batch's new or changed rows, and the batch's number, to `apply`.
 
     A restart replays the batch that was under way with the state from before it, so `apply` must
-    be safe to repeat. Upserts of current values are.
+    be safe to repeat. Upserts of current values are, and so is `MergedTable.accumulate`.
     """
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     if not follow:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadoff.functions.probability import is_graded, outcome_probability, predicted_class, surprise
+from leadoff.sources.feeds import Source
 from leadoff.sources.merged import MergedTable
 from leadoff.sources.schemas import FORECAST_LOG
 from leadoff.sources.tables import stream_table
@@ -21,7 +22,7 @@ _COLUMNS = {
 
 def stream_forecast_scoreboard(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,

@@ -1,14 +1,23 @@
 """Loading, checking and merging pitches, including stops and repeated runs."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from leadoff.features.pitches import latest_versions, merge_pitches
+from leadoff.plain_sql import statement
 from leadoff.plans.backfill import month_ranges, pitch_backfill
-from leadoff.plans.ingest import pitch_corrections_upsert, pitch_validation, pitcher_season_load
+from leadoff.plans.ingest import (
+    pitch_corrections_upsert,
+    pitch_csv_roundtrip,
+    pitch_validation,
+    pitcher_season_load,
+    wide_feed_ingest,
+)
 from leadoff.plans.team_refresh import incremental_team_form_refresh
+from leadoff.sources.feeds import Feeds
 from leadoff.sources.merged import MergedTable, by_month
 from leadoff.sources.schemas import PITCHES
 from leadoff.sources.tables import small_table
@@ -22,6 +31,7 @@ from tests.support import (
     land,
     pitch,
     pitches,
+    run_sql,
     stored,
     values,
 )
@@ -78,8 +88,49 @@ def test_one_month_can_be_extended_and_reloaded_alone(spark, tmp_path):
     assert stored_after("2024-04-01", "2024-05-10") == 2
     assert stored_after("2024-05-11", "2024-05-31") == 3
     land(tmp_path, PITCHES, [pitch(game_date=day(text)) for text in dates])
-    assert stored_after("2024-05-01", "2024-05-31") == 3
+    assert stored_after("2024-05-01", "2024-05-31") == 5
+    before = data_files(table)
+    assert stored_after("2024-05-01", "2024-05-31") == 5 and data_files(table) == before
     assert stored_after("2024-05-01", "2024-05-31", reload=True) == 5
+    assert data_files(table) & before == data_files(table / "month=2024-04-01")
+
+
+def test_an_empty_month_fills_and_a_filled_one_empties(spark, tmp_path):
+    def run() -> list[tuple]:
+        months = pitch_backfill(spark, data_dir, str(tmp_path), day("2024-05-01"), day("2024-06-30"))
+        return [row[1:] for row in values(months, "month_start", "status", "n_rows")]
+
+    data_dir = land(tmp_path / "in", PITCHES, [pitch()])
+    assert run() == [("loaded", 1), ("empty", 0)]
+    resent = arrow_table(PITCHES, [pitch(game_date=day("2024-06-02"))] * 2)
+    pq.write_table(resent, f"{data_dir}/pitches.parquet/0000.parquet")
+    assert run() == [("empty", 0), ("loaded", 2)]
+
+
+def test_undeclared_columns_are_stored_checked_and_exported(spark, tiny, tmp_path):
+    sound, faulty = (arrow_table(PITCHES, [row]) for row in (pitch(), pitch(runs=-1)))
+    narrower = faulty.drop_columns("batter").append_column("batter", pa.array([20], pa.int32()))
+    land(tmp_path, PITCHES, sound.append_column("spin.rate", [[2_200]]).append_column("month", [[5]]))
+    land(tmp_path, PITCHES, narrower.append_column("fielders", [[[4, 6]]]))
+    feeds, out = Feeds(tiny, {"pitches": str(tmp_path / "pitches.parquet")}), tmp_path / "out"
+
+    def saved(name: str, *columns: str) -> list[tuple]:
+        return values(spark.read.parquet(str(out / f"{name}.parquet")), *columns)
+
+    pitch_backfill(spark, feeds, str(out), day("2024-05-01"), day("2024-05-31"))
+    extras = ("`spin.rate`", "feed_month", "fielders")
+    assert saved("pitches_by_month", *extras) == [(None, None, [4, 6]), (2_200, 5, None)]
+    pitch_validation(spark, feeds, str(out))
+    assert saved("quarantined_pitches", "fielders") == [([4, 6],)]
+    exported = values(pitch_csv_roundtrip(spark, feeds), "`spin.rate`", "fielders")
+    assert exported == [(None, "[4,6]"), (2_200, None)]
+
+    deliveries = [str(path) for path in (tmp_path / "pitches.parquet").iterdir()]
+    for _ in range(2):
+        rows = wide_feed_ingest(spark, tiny, deliveries, output_dir=str(out))
+    assert values(rows, *extras, "reasons") == [(None, None, [4, 6], "runs"), (2_200, 5, None, None)]
+    (accepted,) = csv_rows(out / "accepted_pitches.csv")
+    assert accepted["spin.rate"] == "2200" and list(accepted) == rows.columns[:-1]
 
 
 def test_accepted_and_quarantined_pitches_are_together_the_input(spark, tiny, tmp_path):
@@ -116,11 +167,30 @@ def test_a_correction_may_move_a_pitch_and_an_older_version_never_returns(spark,
     original, bystander = pitch(), pitch(game_pk=2, game_date=day("2024-08-01"))
     moved = pitch(game_date=day("2024-06-01"), landed_at=LATE)
     merge_pitches(open_table(), pitches(spark, original, bystander))
-    untouched = open_table().live_folders()[-1]
+    untouched = open_table().live_files()[-1]
     for batch in (moved, original, moved):
         merge_pitches(open_table(), pitches(spark, batch))
         assert_same_rows(open_table().read(), arrow_table(PITCHES, [moved, bystander]))
-    assert untouched in open_table().live_folders()
+    assert untouched in open_table().live_files()
+
+
+def test_one_corrected_pitch_leaves_the_months_other_files_untouched(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), PITCHES.columns, by_month("game_date"), 10)
+    month = [pitch(game_pk=game, pitch_seq=place) for place in range(5) for game in range(20)]
+    merge_pitches(table, pitches(spark, *month).coalesce(1))
+    before = set(table.live_files())
+    month[7] |= {"runs": 1, "landed_at": LATE}
+    merge_pitches(table, pitches(spark, month[7]))
+    assert (len(before), len(before - set(table.live_files()))) == (10, 1)
+    assert_same_rows(table.read(), arrow_table(PITCHES, month))
+
+
+def test_small_files_are_joined_once_they_are_many(spark, open_table, monkeypatch):
+    monkeypatch.setattr("leadoff.sources.merged._SMALL_FILES", 2)
+    for game, n_files in enumerate([1, 2, 1]):
+        open_table().upsert(pitches(spark, pitch(game_pk=game)), ["game_pk"])
+        assert len(open_table().live_files()) == n_files
+    assert values(open_table().read(), "game_pk") == [(0,), (1,), (2,)]
 
 
 def test_a_stop_during_a_merge_leaves_the_last_state_readable(spark, open_table):
@@ -129,7 +199,6 @@ def test_a_stop_during_a_merge_leaves_the_last_state_readable(spark, open_table)
     with pytest.raises(PySparkException, match="stopped"):
         open_table().merge(
             batch.select("game_pk"),
-            batch,
             lambda rows: rows.withColumn("runs", F.raise_error("stopped").cast("int")),
             batch_id=1,
         )
@@ -141,6 +210,8 @@ def test_a_later_upsert_run_takes_in_new_deliveries(spark, tmp_path):
     data_dir = land(tmp_path / "in", PITCHES, [pitch(), pitch(pitch_seq=2, landed_at=LATE)])
     pitch_corrections_upsert(spark, data_dir, str(tmp_path))
     land(tmp_path / "in", PITCHES, [pitch(runs=1, landed_at=LATER)])
+    # This file appears last, but its pitch landed before all that were merged.
+    land(tmp_path / "in", PITCHES, [pitch(game_pk=2, landed_at=instant("2024-05-01"))])
     again = pitch_corrections_upsert(spark, data_dir, str(tmp_path))
     assert_matches_sql(again, "pitch_corrections_upsert", data_dir)
 
@@ -169,3 +240,20 @@ def test_team_form_refresh_follows_late_pitches_into_later_games(spark, tmp_path
     land(tmp_path / "in", PITCHES, [game(3, pitch_seq=3, events="field_out", landed_at=LATER)])
     changed = refresh().where("change_kind <> 'unchanged'")
     assert values(changed, "game_pk", "change_kind") == [(n, "updated") for n in range(4, 14)]
+
+
+def test_team_form_equals_a_rebuild_whatever_happens_to_the_feeds_files(spark, tmp_path):
+    def assert_refresh_equals_rebuild() -> None:
+        refreshed = incremental_team_form_refresh(spark, data_dir, str(tmp_path))
+        rebuilt = run_sql(data_dir, statement("incremental_team_form_refresh"))
+        assert_same_rows(refreshed.drop("change_kind"), rebuilt.drop_columns("change_kind"))
+
+    games = [pitch(game_pk=number, events="walk", landed_at=LATE) for number in range(4)]
+    data_dir = land(tmp_path / "in", PITCHES, [pitch(), games[2]])
+    assert_refresh_equals_rebuild()
+    # A second file of the newest delivery, and one of a much older delivery.
+    land(tmp_path / "in", PITCHES, [games[3]])
+    land(tmp_path / "in", PITCHES, [pitch(pitch_seq=2, events="single")])
+    assert_refresh_equals_rebuild()
+    pq.write_table(arrow_table(PITCHES, games[:1]), f"{data_dir}/pitches.parquet/0000.parquet")
+    assert_refresh_equals_rebuild()

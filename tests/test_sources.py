@@ -4,6 +4,8 @@ import json
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.csv as pv
+import pyarrow.parquet as pq
 import pytest
 
 from leadoff.operators.columns import union_tagged
@@ -12,7 +14,8 @@ from leadoff.plans.ingest import pitch_csv_roundtrip
 from leadoff.plans.schedule import schedule_matchups
 from leadoff.sources import files
 from leadoff.sources.csv_files import read_csv, save_csv
-from leadoff.sources.schemas import GAME_SCHEDULE, PITCHES, TEAMS, SchemaError
+from leadoff.sources.feeds import Feeds
+from leadoff.sources.schemas import GAME_SCHEDULE, PITCHER_SEASONS, PITCHES, TEAMS, SchemaError
 from leadoff.sources.stages import Stages
 from leadoff.sources.tables import read_table, small_table
 from leadoff.workspace import new_run_dir, shared_dir
@@ -56,6 +59,43 @@ def test_a_missing_required_column_fails_before_any_work(spark, tmp_path):
         half_inning_labels(spark, data_dir)
 
 
+@pytest.mark.parametrize("name", ["runs", "pitcher", "events", "game_date", "landed_at"])
+def test_one_file_that_lacks_a_column_fails_the_whole_folder(spark, tmp_path, name):
+    rows = arrow_table(PITCHES, [pitch(runs=1)])
+    for content in (rows, rows.drop_columns(name), rows):
+        data_dir = land(tmp_path / "a feed", PITCHES, content)
+    with pytest.raises(SchemaError, match=f"0001.parquet lacks required columns: {name}"):
+        half_inning_labels(spark, data_dir)
+
+
+@pytest.mark.parametrize("n_sound_files", [0, 1])
+def test_a_json_file_that_never_names_a_column_fails(spark, tmp_path, n_sound_files):
+    sound = pitch(events=None)
+    lacking = {name: value for name, value in sound.items() if name != "runs"}
+    (tmp_path / "pitches.json").mkdir()
+    for number, row in enumerate([*[sound] * n_sound_files, lacking]):
+        (tmp_path / "pitches.json" / f"{number}.json").write_text(json.dumps(row, default=str))
+    with pytest.raises(SchemaError, match="lacks required columns: runs"):
+        half_inning_labels(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("suffix", ["csv", "json", "parquet"])
+def test_the_providers_headers_and_a_callers_own_are_understood(spark, tmp_path, suffix):
+    headers = ["Name", "IDfg", "Year", "ERA", "WHIP", "FIP", "K/9", "BB/9", "xFIP", "CSW%", "xERA"]
+    row = ["A. Player", 7, 2024, *[n + 0.5 for n in range(8)]]
+    rates, path = pa.table([[x] for x in row], headers), tmp_path / f"rates.{suffix}"
+    if suffix == "json":
+        path.write_text(json.dumps(rates.to_pylist()[0]))
+    else:
+        write = pv.write_csv if suffix == "csv" else pq.write_table
+        write(rates.set_column(2, "Year", rates["Year"].cast(pa.int32())), path)
+    name = PITCHER_SEASONS.name
+    feeds = Feeds("/elsewhere", {name: str(path)}, {name: {"Year": "season"}})
+    found = read_table(spark, feeds, PITCHER_SEASONS, extras=True)
+    assert dict(found.dtypes) == {**PITCHER_SEASONS.columns, "Name": "string"}
+    assert found.collect() == [(*row[1:], row[0])]
+
+
 def test_a_wrongly_typed_column_fails(spark, tmp_path):
     rows = arrow_table(PITCHES, [pitch()]).drop_columns("runs").append_column("runs", [["1"]])
     with pytest.raises(SchemaError, match="runs is string, not int"):

@@ -49,6 +49,8 @@ def test_a_stop_just_after_a_merge_loses_and_doubles_nothing(
         job(spark, data_dir, str(tmp_path), files_per_batch=1)
     result = job(spark, data_dir, str(tmp_path), files_per_batch=1)
     assert_matches_sql(result, job.__name__, data_dir)
+    # Only the scoreboard keeps state, one entry per model and day.
+    assert any(tmp_path.glob("*/checkpoint/state")) == (job is stream_forecast_scoreboard)
 
 
 def test_a_half_vanishes_when_corrections_take_all_its_pitches(spark, tmp_path):
