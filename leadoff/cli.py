@@ -1,6 +1,7 @@
 """The command line: `python -m leadoff JOB DATA_DIR [options]`.
 
-Every job is a subcommand, and its plain parameters are that subcommand's options.
+Every job is a subcommand, and its parameters are that subcommand's options. Each setting of a
+model is one too, such as `--forest-depth`.
 """
 
 import argparse
@@ -8,6 +9,7 @@ import datetime as dt
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields, is_dataclass, replace
 from types import NoneType, UnionType
 from typing import get_args
 
@@ -19,10 +21,12 @@ from leadoff.plans import (
     backtest,
     evaluation,
     experiments,
+    feature_studies,
     form,
     full_run,
     ingest,
     preparation,
+    publishing,
     reports,
     responses,
     schedule,
@@ -33,12 +37,14 @@ from leadoff.plans import (
     venues,
 )
 from leadoff.session import build_session
+from leadoff.sources.feeds import Feeds, Source
+from leadoff.sources.schemas import TABLE_NAMES
 from leadoff.streaming import labels, linescores, pitcher_form, scoreboard
 
 _JOB_MODULES = (
     *(backfill, ingest, responses, schedule, venues, form, team_refresh, training_table),
     *(preparation, training, experiments, serving, full_run, backtest, reports, evaluation, audits),
-    *(labels, pitcher_form, linescores, scoreboard),
+    *(publishing, feature_studies, labels, pitcher_form, linescores, scoreboard),
 )
 _PARSERS = {str: str, int: int, float: float, dt.date: dt.date.fromisoformat}
 
@@ -66,6 +72,13 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
+        repeatable = {"action": "append", "default": argparse.SUPPRESS}
+        command.add_argument(
+            "--table", nargs=2, metavar=("TABLE", "PATH"), help="read it from there", **repeatable
+        )
+        command.add_argument(
+            "--rename", nargs=3, metavar=("TABLE", "HEADER", "COLUMN"), **repeatable
+        )
         command.add_argument("--save", help="write the result to this new Parquet folder")
     return parser
 
@@ -73,17 +86,40 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     job, save = options.pop("job"), options.pop("save")
+    arguments = job_arguments(job, options)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    result = job(build_session(), **arguments)
     if save:
         result.write.parquet(save)
     else:
         result.show(truncate=False)
 
 
+def job_arguments(job: Callable[..., DataFrame], options: dict) -> dict:
+    """Gather the options that describe the inputs, and those that are settings of a model."""
+    parameters = inspect.signature(job).parameters
+    arguments = {name: value for name, value in options.items() if name in parameters}
+    for option, value in options.items():
+        model, _, setting = option.partition(".")
+        if setting:
+            settings = arguments.get(model, parameters[model].default)
+            arguments[model] = replace(settings, **{setting: value})
+    return arguments | {"data_dir": _source(options)}
+
+
+def _source(options: dict) -> Source:
+    renames = {}
+    for table, header, column in options.get("rename", ()):
+        renames.setdefault(table, {})[header] = column
+    paths = dict(options.get("table", ()))
+    if unknown := {*paths, *renames} - TABLE_NAMES:
+        raise SystemExit(f"no such tables: {', '.join(sorted(unknown))}")
+    return Feeds(options["data_dir"], paths, renames)
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Parameters of other types, such as model settings, can be given from Python only."""
+    """Parameters of other types, such as functions, can be given from Python only."""
     kind = parameter.annotation
     if isinstance(kind, UnionType):
         (kind,) = set(get_args(kind)) - {NoneType}
@@ -93,3 +129,15 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif kind in _PARSERS:
         hint = None if parameter.default is None else "default: %(default)s"
         command.add_argument(flag, type=_PARSERS[kind], default=parameter.default, help=hint)
+    elif kind == Sequence[str]:
+        command.add_argument(flag, nargs="+", default=parameter.default)
+    elif is_dataclass(kind):
+        for setting in fields(kind):
+            command.add_argument(
+                f"{flag}-{setting.name.replace('_', '-')}",
+                dest=f"{parameter.name}.{setting.name}",
+                type=_PARSERS[setting.type],
+                default=argparse.SUPPRESS,
+                metavar="N",
+                help=f"default: {getattr(parameter.default, setting.name)}",
+            )

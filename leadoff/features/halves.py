@@ -15,7 +15,7 @@ from leadoff.functions.events import (
     score_gain,
 )
 from leadoff.functions.halves import BOT, HALF_KEY, TOP, batting_side, in_half, is_home_team
-from leadoff.operators.columns import named, with_affixes
+from leadoff.operators.columns import named, quoted, with_affixes
 from leadoff.operators.selection import top_rows
 
 HALF_PREFIXES = {TOP: "top_", BOT: "bot_"}
@@ -71,7 +71,7 @@ def pair_halves(
         side = halves.where(in_half(half))
         if first_by:
             side = top_rows(side, [game], first_by, 1)
-        sides.append(with_affixes(side.select(game, *columns), columns, prefix))
+        sides.append(with_affixes(side.select(game, *map(quoted, columns)), columns, prefix))
     top, bot = sides
     return top.join(bot, game)
 
@@ -88,7 +88,7 @@ def whole_innings(
     return pairs.select(
         "game_pk",
         F.col("top_game_date").alias("game_date"),
-        *paired_names([*columns, "label"]),
+        *map(quoted, paired_names([*columns, "label"])),
         F.greatest("top_label", "bot_label").alias("label"),
     )
 

@@ -15,6 +15,7 @@ from leadoff.concurrency import concurrently
 from leadoff.models.fitting import fit, training_matrix
 from leadoff.models.inputs import ModelInputs
 from leadoff.models.trees import BoostedEstimator, TreeModel
+from leadoff.operators.ordering import Numbered
 from leadoff.operators.splits import SEED, TEST, deal_folds, split_in_order
 
 log = logging.getLogger(__name__)
@@ -62,8 +63,6 @@ class Boosting:
     """Boosting settings. `rounds` is the number fitted by `fit` and the limit of a search.
 
     MLlib does not shrink its first tree, so leaves need enough rows to be trusted in full.
-    `min_root_gain` is the drop in squared residuals, summed over all rows, that a tree's first
-    split must bring. It keeps a long fit that nothing stops early from chasing noise.
     """
 
     rounds: int = 500
@@ -72,24 +71,27 @@ class Boosting:
     row_share: float = 0.8
     feature_share: float = 0.8
     min_leaf_rows: int = 20
-    min_root_gain: float = 0.0
     patience: int = 20
     seed: int = SEED
 
     def fit(self, rows: DataFrame, inputs: ModelInputs, key: Sequence[str]) -> TreeModel:
-        n_rows = rows.count()
-        matrix = training_matrix(rows, inputs, key, n_rows)
-        return TreeModel(inputs, self._grow(matrix, n_rows, self.rounds))
+        matrix = training_matrix(rows, inputs, key, rows.count())
+        return TreeModel(inputs, self._grow(matrix, self.rounds))
 
     def fit_cross_validated(
         self, rows: DataFrame, inputs: ModelInputs, key: Sequence[str], n_folds: int
     ) -> tuple[TreeModel, RoundSearch]:
         """Choose the rounds by the mean loss over random folds, then refit on all rows."""
-        dealt = deal_folds(rows, key, n_folds, self.seed)
+        return self.fit_on_folds(deal_folds(rows, key, n_folds, self.seed), inputs, key, n_folds)
+
+    def fit_on_folds(
+        self, dealt: Numbered, inputs: ModelInputs, key: Sequence[str], n_folds: int
+    ) -> tuple[TreeModel, RoundSearch]:
+        """`fit_cross_validated` for rows that `deal_folds` has already dealt."""
         matrix = training_matrix(dealt.rows, inputs, key, dealt.size, keep=["fold"])
         folds = [F.col("fold") == fold for fold in range(n_folds)]
         search = self._search(matrix, dealt.size, folds)
-        return TreeModel(inputs, self._grow(matrix, dealt.size, search.best_round)), search
+        return TreeModel(inputs, self._grow(matrix, search.best_round)), search
 
     def fit_early_stopped(
         self, rows: DataFrame, inputs: ModelInputs, order: Sequence[str]
@@ -99,15 +101,16 @@ class Boosting:
         n_rows = divided.count()
         matrix = training_matrix(divided, inputs, order, n_rows, keep=["split"])
         search = self._search(matrix, n_rows, [F.col("split") == TEST])
-        return TreeModel(inputs, self._grow(matrix, n_rows, search.best_round)), search
+        return TreeModel(inputs, self._grow(matrix, search.best_round)), search
 
     def _search(self, matrix: DataFrame, n_rows: int, held_out: Sequence[Column]) -> RoundSearch:
         def curve(is_held_out: Column, rounds: int) -> list[float]:
-            ensemble = self._grow(matrix.where(~is_held_out), n_rows, rounds)
+            ensemble = self._grow(matrix.where(~is_held_out), rounds)
             # MLlib reports twice the log loss.
             return [loss / 2 for loss in ensemble.evaluateEachIteration(matrix.where(is_held_out))]
 
         def mean_curve(rounds: int) -> list[float]:
+            log.info("%d rows: trying %d rounds", n_rows, rounds)
             tasks = [partial(curve, is_held_out, rounds) for is_held_out in held_out]
             return [fmean(losses) for losses in zip(*concurrently(matrix.sparkSession, tasks))]
 
@@ -117,7 +120,7 @@ class Boosting:
         log.info("%d rows: lowest held-out loss after round %d", n_rows, search.best_round)
         return search
 
-    def _grow(self, matrix: DataFrame, n_rows: int, rounds: int) -> GBTClassificationModel:
+    def _grow(self, matrix: DataFrame, rounds: int) -> GBTClassificationModel:
         estimator = BoostedEstimator(
             maxIter=rounds,
             stepSize=self.rate,
@@ -125,7 +128,6 @@ class Boosting:
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             minInstancesPerNode=self.min_leaf_rows,
-            minInfoGain=self.min_root_gain / n_rows,
             seed=self.seed,
         )
         return fit(estimator, matrix)

@@ -15,6 +15,7 @@ CONCURRENT_FITS = 8
 # A fit passes over its input thousands of times, so each task must be worth starting.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 500_000
+_SMALL_FIT_TASKS = 16
 
 _fit_slots = threading.BoundedSemaphore(CONCURRENT_FITS)
 
@@ -34,15 +35,14 @@ def training_matrix(
     """Labels and feature vectors, evenly spread by `key` and saved in a fixed order.
 
     Tree learners draw their row samples by position, so the saved order makes a fit repeatable,
-    also when an executor is lost halfway through it.
+    on a cluster of any size and also when an executor is lost halfway through it.
     """
     if n_rows == 0:
         raise ValueError("there are no rows to learn from")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK)
-    )
-    spread = inputs.vectorize(rows).repartition(tasks, *key).sortWithinPartitions(*key)
+    side_by_side = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), _SMALL_FIT_TASKS)
+    tasks = max(side_by_side, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    vectors = rows.select(*dict.fromkeys([*key, "label", *keep]), inputs.vector(rows))
+    spread = vectors.repartition(tasks, *key).sortWithinPartitions(*key)
     return materialize(spread.select("label", FEATURES, *keep))
 
 

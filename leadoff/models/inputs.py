@@ -5,12 +5,31 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from leadoff.operators.columns import double_sql, present_sql
+from leadoff.sources.schemas import SchemaError
 
 FEATURES = "features"
+# As a feature list: every column of the table but those below.
+ALL_COLUMNS = ("*",)
+_NOT_FEATURES = ("label", "pitcher", "game_date", "sample_id", "game_pk", "inning_topbot", "team")
+_RESERVED = ("label", "pitcher_te", "fold", "row_no", "split", "weight")
+
+
+def feature_names(rows: DataFrame, wanted: Sequence[str]) -> tuple[str, ...]:
+    """The `wanted` columns, once it is certain that a model can learn from each of them."""
+    if tuple(wanted) == ALL_COLUMNS:
+        wanted = [name for name in rows.columns if name not in _NOT_FEATURES]
+    kinds = {column.name: column.dataType for column in rows.schema}
+    unusable = [name for name in wanted if not isinstance(kinds.get(name), NumericType | BooleanType)]
+    if unusable:
+        raise SchemaError(f"features are absent, or neither numeric nor boolean: {unusable}")
+    if clashing := [name for name in wanted if name.lower() in _RESERVED]:
+        raise SchemaError(f"training needs these names itself, so no feature may: {clashing}")
+    return tuple(wanted)
 
 
 @dataclass(frozen=True)
@@ -76,11 +95,10 @@ class ModelInputs:
         """Replace or add each feature's column."""
         return rows.withColumns(dict(zip(self.names, map(F.expr, self._values(rows)))))
 
-    def vectorize(self, rows: DataFrame) -> DataFrame:
-        """Add the FEATURES vector that MLlib reads, and leave the other columns as they are."""
+    def vector(self, rows: DataFrame) -> Column:
+        """The FEATURES vector that MLlib reads."""
         vector = array_to_vector(F.expr(f"array({', '.join(self._values(rows))})"))
-        size = {"ml_attr": {"num_attrs": len(self.features)}}
-        return rows.select("*", vector.alias(FEATURES, metadata=size))
+        return vector.alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(self.features)}})
 
     def weighted_sum_sql(self, rows: DataFrame, weights: Sequence[float]) -> str:
         terms = zip(weights, self._values(rows), strict=True)

@@ -1,7 +1,7 @@
 """The two things that are forecast: a run in one half, and a run in the whole inning."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from leadoff.features.halves import HALF_PREFIXES, unpair_halves, whole_innings
 from leadoff.models.encoding import PitcherEncoder
 from leadoff.models.inputs import ModelInputs
-from leadoff.sources.schemas import PREDICTORS, SERVING_FEATURES
+from leadoff.sources.schemas import PREDICTORS
 
 GAME_ORDER = ("game_date", "game_pk")
 # The inputs of the models that do without the pitcher encoder.
@@ -22,11 +22,15 @@ class Target:
 
     name: str
     prefixes: tuple[str, ...]
+    predictors: tuple[str, ...] = PREDICTORS
+
+    def learning_from(self, predictors: Sequence[str]) -> "Target":
+        return replace(self, predictors=tuple(predictors))
 
     @property
     def inputs(self) -> ModelInputs:
-        names = [prefix + name for prefix in self.prefixes for name in SERVING_FEATURES]
-        return ModelInputs.of(names, fill=0.0)
+        own = (*self.predictors, "pitcher_te")
+        return ModelInputs.of([prefix + name for prefix in self.prefixes for name in own], fill=0.0)
 
     def fit_encoder(self, rows: DataFrame) -> PitcherEncoder:
         """Pitchers are always encoded from their own halves, never from the whole inning."""
@@ -41,6 +45,8 @@ HALF = Target("half", ("",))
 WHOLE = Target("whole", tuple(HALF_PREFIXES.values()))
 
 
-def whole_inning_rows(halves: DataFrame, first_by: Sequence[str] = ()) -> DataFrame:
+def whole_inning_rows(
+    halves: DataFrame, predictors: Sequence[str], first_by: Sequence[str]
+) -> DataFrame:
     """Labelled halves as rows of the WHOLE target, not yet encoded."""
-    return whole_innings(halves, [*PREDICTORS, "pitcher"], first_by)
+    return whole_innings(halves, [*predictors, "pitcher"], first_by)

@@ -12,6 +12,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadoff.models.fitting import fit, training_matrix
 from leadoff.models.inputs import Feature, ModelInputs
@@ -52,8 +53,10 @@ class TreeModel:
 
     def score(self, rows: DataFrame, output: str = "p_run") -> DataFrame:
         """Add the probability of label 1."""
-        scored = self.ensemble.transform(self.inputs.vectorize(rows))
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(output))
+        # The caller's columns travel packed, so that none can collide with one of MLlib's.
+        packed = rows.select(F.struct("*").alias("row"), self.inputs.vector(rows))
+        scored = self.ensemble.transform(packed)
+        return scored.select("row.*", vector_to_array("probability")[1].alias(output))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the improvement that the splits bring."""

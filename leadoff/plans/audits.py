@@ -4,17 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadoff.features.halves import half_labels, half_lines
-from leadoff.features.identities import provider_ids, with_provider_id
+from leadoff.features.identities import provider_ids, with_pitcher_id, with_provider_id
 from leadoff.features.pitchers import mean_counts, pitcher_lines
+from leadoff.features.schedule import listed_halves, listings
 from leadoff.features.seasons import SEASON_KEY
 from leadoff.features.training import all_present
 from leadoff.functions.halves import HALF_KEY, batting_side
+from leadoff.functions.names import name_parts
 from leadoff.operators.columns import named
 from leadoff.operators.joins import lookup
 from leadoff.operators.profile import mean_profile, null_profile, quantile_profile
 from leadoff.plans.readers import read_linescores, read_samples
+from leadoff.sources.feeds import Source
 from leadoff.sources.responses import parse_game_logs
 from leadoff.sources.schemas import (
+    GAME_SCHEDULE,
     MEASURES,
     PITCHER_SEASONS,
     PITCHES,
@@ -29,22 +33,22 @@ from leadoff.sources.tables import read_table
 _SKETCH_BITS = 14
 
 
-def pitch_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def pitch_null_profile(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Count the missing values in every column of the pitch feed, worst first."""
     return null_profile(read_table(spark, data_dir, PITCHES))
 
 
-def feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_means(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Rank the predictors by their mean, to spot dead or mis-scaled ones."""
     return mean_profile(read_samples(spark, data_dir), PREDICTORS)
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_quantiles(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Estimate each measure's spread per season, to catch shifts that a mean hides."""
     return quantile_profile(read_samples(spark, data_dir), ["season"], MEASURES)
 
 
-def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_players(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Estimate the distinct games, pitchers, batters and pitcher-batter pairs per season."""
 
     def estimate(values: Column | str) -> Column:
@@ -61,7 +65,7 @@ def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def training_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_join_coverage(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show per season how many halves survive each lookup on the way to the training table."""
     halves = half_lines(read_table(spark, data_dir, PITCHES))
     starters = halves.groupBy(*SEASON_KEY).agg(
@@ -87,7 +91,7 @@ def training_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def starters_without_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def starters_without_season_stats(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the first-inning pitchers and seasons that have no season statistics, and why."""
     pitches = read_table(spark, data_dir, PITCHES).where("inning = 1 AND pitcher IS NOT NULL")
     starters = pitches.groupBy("pitcher", F.year("game_date").alias("season")).agg(
@@ -105,7 +109,37 @@ def starters_without_season_stats(spark: SparkSession, data_dir: str) -> DataFra
     return lacking.select(*SEASON_KEY, reason.alias("reason"), "n_games", "last_date")
 
 
-def label_linescore_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def probable_starter_audit(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Check for each half whether the probable pitcher that serving would score really started.
+
+    A 'namesake' is a starter whose registered name is the listed one too, so that the lookup is
+    at fault rather than the listing.
+    """
+    halves = half_lines(read_table(spark, data_dir, PITCHES))
+    started = halves.select(*HALF_KEY, "game_date", F.col("pitcher").alias("starter"))
+    listed = listed_halves(listings(read_table(spark, data_dir, GAME_SCHEDULE))).selectExpr(
+        "game_id AS game_pk", "inning_topbot", "game_date", "pitcher_name", "true AS is_listed"
+    )
+    players = read_table(spark, data_dir, PLAYERS)
+    resolved = with_pitcher_id(lookup(started, listed, [*HALF_KEY, "game_date"]), players)
+    compared = lookup(resolved, players.withColumnRenamed("key_mlbam", "starter"), ["starter"])
+
+    name, probable, starter = F.col("pitcher_name"), F.col("pitcher"), F.col("starter")
+    given, surname = (F.lower(column) == part for column, part in name_parts(name).items())
+    verdict = (
+        F.when(F.isnull("is_listed"), "unlisted")
+        .when(name.isNull() | (name == ""), "unnamed")
+        .when(probable.isNull(), "unresolved")
+        .when(starter.isNull(), "no_starter")
+        .when(probable == starter, "match")
+        .when(given & surname, "namesake")
+        .otherwise("other_pitcher")
+    )
+    findings = probable.alias("probable"), verdict.alias("verdict")
+    return compared.select(*started.columns, name, *findings)
+
+
+def label_linescore_reconciliation(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Check each half's runs, summed and as the rise of the score, against the linescore."""
     halves = half_labels(read_table(spark, data_dir, PITCHES))
     linescores = read_linescores(spark, data_dir).withColumnRenamed("game_id", "game_pk")
@@ -127,7 +161,7 @@ def label_linescore_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-def pitcher_source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def pitcher_source_drift(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Compare the pitcher counts derived from pitches with those that the game logs give."""
 
     def season_means(games: DataFrame, source: str) -> DataFrame:

@@ -23,6 +23,7 @@ from leadoff.operators.splits import class_sizes
 from leadoff.plans.defaults import HISTORY_END
 from leadoff.plans.readers import read_provider_rates
 from leadoff.sources.csv_files import write_csv
+from leadoff.sources.feeds import Source
 from leadoff.sources.responses import linescore_snapshots, pitcher_season_snapshots
 from leadoff.sources.schemas import (
     GAME_SCHEDULE,
@@ -41,7 +42,7 @@ _HALF = (*LISTING_KEY, "inning_topbot", "team_abbr", "pitcher")
 
 def walk_forward_backtest(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output_dir: str | None = None,
     end: dt.date = HISTORY_END,
     retrain_months: int = 6,
@@ -87,7 +88,7 @@ def walk_forward_backtest(
 
 
 def replayed_slate_features(
-    spark: SparkSession, data_dir: str, end: dt.date = HISTORY_END
+    spark: SparkSession, data_dir: Source, end: dt.date = HISTORY_END
 ) -> DataFrame:
     """Rebuild the predictors of every slate through `end` from what had landed by its morning."""
     schedule = read_table(spark, data_dir, GAME_SCHEDULE).where(F.col("game_date") <= end)

@@ -9,49 +9,50 @@ from leadoff.operators.isotonic import isotonic_map
 from leadoff.plans.defaults import MODEL_NAMES
 from leadoff.plans.outputs import PREDICTION_COLUMNS, as_predictions, write_predictions
 from leadoff.plans.readers import read_graded_forecasts
+from leadoff.sources.feeds import Source
 from leadoff.workspace import new_run_dir
 
 _MODEL = ["model_name"]
 
 
-def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_metrics(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Measure each model's confusion counts, accuracy, precision, recall and F1."""
     return metrics.confusion_metrics(read_graded_forecasts(spark, data_dir), _MODEL)
 
 
-def roc_auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_auc_by_model(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Compute each model's exact area under the ROC curve."""
     return metrics.roc_auc(read_graded_forecasts(spark, data_dir), _MODEL)
 
 
-def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_roc_auc(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Estimate each model's ROC AUC from small sketches, without sorting the log."""
     return metrics.estimate_roc_auc(read_graded_forecasts(spark, data_dir), _MODEL)
 
 
-def log_loss_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_loss_by_model(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Compute each model's log loss, which stays finite on forecasts of exactly 0 or 1."""
     return metrics.log_loss(read_graded_forecasts(spark, data_dir), _MODEL)
 
 
-def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_curve_points(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Tabulate each model's ROC curve at every distinct score."""
     return metrics.roc_curve(read_graded_forecasts(spark, data_dir), _MODEL)
 
 
-def monthly_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_model_backtest(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Track each model's six metrics month by month."""
     forecasts = read_graded_forecasts(spark, data_dir)
     dated = forecasts.withColumn("month_start", F.trunc("game_date", "month"))
     return metrics.evaluate(dated, [*_MODEL, "month_start"])
 
 
-def isotonic_calibration_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def isotonic_calibration_map(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Learn each model's monotone map from logged probability to observed run frequency."""
     return isotonic_map(read_graded_forecasts(spark, data_dir), _MODEL)
 
 
-def tier_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_hit_rates(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show how often each model's calls came true in each confidence tier."""
     p = F.col("p_run")
     forecasts = read_graded_forecasts(spark, data_dir)
@@ -66,7 +67,7 @@ def tier_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_model_by_auc(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None, model_name: str | None = None
 ) -> DataFrame:
     """Publish the predictions of the model with the highest ROC AUC, or of `model_name`."""
     forecasts = read_graded_forecasts(spark, data_dir)

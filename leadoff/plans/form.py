@@ -26,12 +26,13 @@ from leadoff.operators.columns import moved_last
 from leadoff.operators.joins import lookup
 from leadoff.plans.readers import read_provider_rates
 from leadoff.sources.csv_files import save_csv
+from leadoff.sources.feeds import Source
 from leadoff.sources.schemas import PITCHER_COUNTS, PITCHES, PLAYERS, TEAM_RATES
 from leadoff.sources.tables import read_table
 from leadoff.workspace import new_run_dir
 
 
-def pitch_event_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def pitch_event_flags(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Enrich every pitch with its batting team, half, season, outing date and outcome flags."""
     pitches = with_event_flags(with_outing_date(read_table(spark, data_dir, PITCHES)))
     identity = ("game_pk", "pitch_seq", "landed_at", "pitcher", "events")
@@ -40,7 +41,7 @@ def pitch_event_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def half_inning_labels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Label each first-inning half by whether a run scored, and save the labels as CSV."""
     halves = half_labels(read_table(spark, data_dir, PITCHES))
@@ -48,7 +49,7 @@ def half_inning_labels(
     return save_csv(labels, f"{output_dir or new_run_dir(spark)}/half_inning_labels")
 
 
-def half_inning_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def half_inning_context(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Find the date, starter, batting team and provider id of every first-inning half."""
     teams = ("home_team", "away_team", "team", "is_home_team")
     halves = half_lines(read_table(spark, data_dir, PITCHES))
@@ -57,20 +58,20 @@ def half_inning_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pitcher_game_form(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Build each pitcher's line per game with three-game rolling means, and save it as CSV."""
     lines = pitcher_lines(read_table(spark, data_dir, PITCHES)).drop("season")
     return save_csv(with_rolling_form(lines), f"{output_dir or new_run_dir(spark)}/pitcher_form")
 
 
-def pitcher_lagged_form(spark: SparkSession, data_dir: str) -> DataFrame:
+def pitcher_lagged_form(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Give each pitcher's form going into each game, from previous games only."""
     lines = pitcher_lines(read_table(spark, data_dir, PITCHES)).drop("season")
     return with_lagged_form(lines).drop(*PITCHER_COUNTS)
 
 
-def pitcher_lagged_xera(spark: SparkSession, data_dir: str) -> DataFrame:
+def pitcher_lagged_xera(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Attach the season's expected ERA to each outing and average it over previous outings."""
     lines = pitcher_lines(read_table(spark, data_dir, PITCHES))
     outings = lines.select(*OUTING_KEY, "game_date_start", "season")
@@ -78,27 +79,27 @@ def pitcher_lagged_xera(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_lagged_xera(lookup(outings, rates, SEASON_KEY))
 
 
-def batter_day_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def batter_day_lines(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Total each batter's plate outcomes per day."""
     return batter_lines(read_table(spark, data_dir, PITCHES))
 
 
 def batter_rolling_form(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Compute each batter's rates over the last five playing days, and save them as CSV."""
     form = batter_form(batter_lines(read_table(spark, data_dir, PITCHES)))
     return save_csv(form, f"{output_dir or new_run_dir(spark)}/batter_form")
 
 
-def team_game_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_game_lines(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Total each team's first-inning batting per game, keeping doubleheaders apart."""
     halves = half_lines(read_table(spark, data_dir, PITCHES))
     return halves.select(*HALF_KEY, "team", "game_date", *OFFENSE_COUNTS)
 
 
 def team_first_inning_offense(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Build each team's daily first-inning line with rolling rates, and save it as CSV."""
     offense = with_daily_offense(team_day_lines(read_table(spark, data_dir, PITCHES)))
@@ -106,7 +107,7 @@ def team_first_inning_offense(
     return save_csv(plain, f"{output_dir or new_run_dir(spark)}/team_offense")
 
 
-def team_lagged_offense(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_lagged_offense(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show each team's first-inning hitting going into each game, and whether it then scored."""
     halves = half_lines(read_table(spark, data_dir, PITCHES))
     lines = halves.select(*HALF_KEY, "team", "game_date", *OFFENSE_COUNTS, "label")

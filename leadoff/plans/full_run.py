@@ -16,6 +16,7 @@ from leadoff.models.forecaster import ENCODER_FOLDER, Forecaster
 from leadoff.plans.defaults import HISTORY_END, HISTORY_START, SLATE_DATE, TUNED_BOOSTING
 from leadoff.plans.outputs import write_game_report
 from leadoff.plans.training_table import TRAINING_INPUTS, staged_join, staged_lines
+from leadoff.sources.feeds import Source
 from leadoff.sources.schemas import GAME_SCHEDULE, TEAMS
 from leadoff.sources.stages import Stages
 from leadoff.sources.tables import read_table
@@ -26,7 +27,7 @@ _INPUTS = (*TRAINING_INPUTS, GAME_SCHEDULE, TEAMS)
 
 def raw_to_report_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     work_dir: str | None = None,
     start: dt.date = HISTORY_START,
     end: dt.date = HISTORY_END,

@@ -19,32 +19,33 @@ from leadoff.operators.splits import (
     with_test_fold,
 )
 from leadoff.plans.readers import SAMPLE_KEY, SAMPLE_ORDER, read_samples
+from leadoff.sources.feeds import Source
 from leadoff.sources.schemas import MEASURES, PREDICTORS, SERVING_FEATURES
 from leadoff.workspace import new_run_dir
 
 
-def aligned_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def aligned_feature_matrix(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Shape the modelling rows to the half-inning model's feature list, filling gaps with 0."""
     n_filled = F.expr(" + ".join(f"int({name} IS NULL)" for name in PREDICTORS))
     samples = read_samples(spark, data_dir).withColumn("n_filled", n_filled)
     return HALF.inputs.apply(samples).select("sample_id", *SERVING_FEATURES, "label", "n_filled")
 
 
-def whole_inning_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def whole_inning_pairs(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Pair the two halves of each game into one whole-inning training row."""
     samples = ModelInputs.of(PREDICTORS).apply(read_samples(spark, data_dir))
     games = whole_innings(samples, PREDICTORS, SAMPLE_KEY)
     return games.select("game_pk", "game_date", *paired_names(PREDICTORS), "label")
 
 
-def mean_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_imputation(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Replace each missing measure by its column's mean."""
     samples = read_samples(spark, data_dir)
     inputs = ModelInputs.of(MEASURES).mean_filled(samples, fallback=None)
     return inputs.apply(samples).select("sample_id", *MEASURES, "label")
 
 
-def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardized_features(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Standardize all rows with the means and deviations of the earliest 80% alone."""
     rows = split_in_order(read_samples(spark, data_dir), SAMPLE_ORDER)
     inputs = ModelInputs.of(PREDICTORS).standardized(train_rows(rows))
@@ -52,7 +53,7 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pitcher_encoder_export(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: Source, model_dir: str | None = None
 ) -> DataFrame:
     """Fit the pitcher encoder, save it as JSON, and return it as serving will load it."""
     path = f"{model_dir or new_run_dir(spark)}/{ENCODER_FOLDER}"
@@ -62,7 +63,7 @@ def pitcher_encoder_export(
 
 
 def fold_pitcher_encoding(
-    spark: SparkSession, data_dir: str, n_folds: int = TIME_FOLDS
+    spark: SparkSession, data_dir: Source, n_folds: int = TIME_FOLDS
 ) -> DataFrame:
     """Encode each tested row's pitcher from the rows before its fold, so that no label leaks."""
     samples = read_samples(spark, data_dir).select(*SAMPLE_ORDER, "pitcher", "label")
@@ -70,27 +71,29 @@ def fold_pitcher_encoding(
     return encoded.select("sample_id", "fold", "pitcher", "label", "n_seen", "pitcher_te")
 
 
-def stratified_split(spark: SparkSession, data_dir: str, test_share: float = 0.2) -> DataFrame:
+def stratified_split(spark: SparkSession, data_dir: Source, test_share: float = 0.2) -> DataFrame:
     """Draw a repeatable random hold-out that keeps the class ratio exactly."""
     samples = read_samples(spark, data_dir).select("sample_id", "label")
     return split_stratified(samples, SAMPLE_KEY, test_share)
 
 
-def chronological_split(spark: SparkSession, data_dir: str, train_share: float = 0.8) -> DataFrame:
+def chronological_split(
+    spark: SparkSession, data_dir: Source, train_share: float = 0.8
+) -> DataFrame:
     """Split the modelling rows in time order: the earliest train and the rest test."""
     samples = read_samples(spark, data_dir).select(*SAMPLE_ORDER, "label")
     rows = split_in_order(samples, SAMPLE_ORDER, train_share)
     return rows.select("sample_id", "game_date", "label", "row_no", "split")
 
 
-def expanding_folds(spark: SparkSession, data_dir: str, n_folds: int = TIME_FOLDS) -> DataFrame:
+def expanding_folds(spark: SparkSession, data_dir: Source, n_folds: int = TIME_FOLDS) -> DataFrame:
     """Assign the modelling rows to expanding, time-ordered cross-validation folds."""
     samples = read_samples(spark, data_dir).select(*SAMPLE_ORDER)
     folds = expand_folds(samples, SAMPLE_ORDER, n_folds)
     return folds.select("fold", "sample_id", "row_no", "split")
 
 
-def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def balanced_class_weights(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Report the class balance, and weight each row so that both classes count equally."""
     samples = read_samples(spark, data_dir).select("sample_id", "label")
     return with_balanced_weights(samples, class_sizes(samples))

@@ -21,13 +21,14 @@ from leadoff.functions.probability import (
 )
 from leadoff.operators.selection import newest, top_rows
 from leadoff.plans.outputs import write_daily_game_reports
+from leadoff.sources.feeds import Source
 from leadoff.sources.schemas import FORECAST_LOG
 from leadoff.sources.tables import read_table
 from leadoff.workspace import materialize, new_run_dir
 
 
 def forecast_decisions(
-    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD
+    spark: SparkSession, data_dir: Source, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Turn each probability into a call, a confidence and a tier; an invalid one gives nulls."""
     p = F.col("p_run")
@@ -36,7 +37,7 @@ def forecast_decisions(
     return valid.withColumns({**decision_columns(p, threshold), "tier": confidence_tier(p)})
 
 
-def game_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_probabilities(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Put each game's two half forecasts side by side and combine them as independent events."""
     log = read_table(spark, data_dir, FORECAST_LOG)
     games = pivot_halves(log, ["model_name", "game_id"], "forecast_id")
@@ -44,7 +45,7 @@ def game_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_forecast_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = "boosted"
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None, model_name: str = "boosted"
 ) -> DataFrame:
     """Write one model's ranked three-decimal game report for every logged day."""
     log = read_table(spark, data_dir, FORECAST_LOG).where(F.col("model_name") == model_name)
@@ -57,7 +58,7 @@ def daily_forecast_report(
     return report.select("game_date", "game_id", "report_rank", "matchup", *FIGURES)
 
 
-def daily_top_halves(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+def daily_top_halves(spark: SparkSession, data_dir: Source, top: int = 5) -> DataFrame:
     """List the halves most likely to see a run, per model and day, by their newest forecast."""
     valid = read_table(spark, data_dir, FORECAST_LOG).where(is_probability(F.col("p_run")))
     current = newest(valid, ["model_name", "game_id", "inning_topbot"], "forecast_id")

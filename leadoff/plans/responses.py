@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadoff.features.schedule import runs_by_side
 from leadoff.features.seasons import serving_rates
 from leadoff.plans.readers import read_linescores, read_provider_rates
+from leadoff.sources.feeds import Source
 from leadoff.sources.responses import (
     parse_game_logs,
     parse_pitcher_seasons,
@@ -15,29 +16,29 @@ from leadoff.sources.schemas import GAME_SCHEDULE, STAT_RESPONSES, WEATHER_RESPO
 from leadoff.sources.tables import read_table
 
 
-def game_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_log_rows(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Flatten the newest game logs into one row per pitcher and game."""
     return parse_game_logs(read_table(spark, data_dir, STAT_RESPONSES))
 
 
-def pitcher_season_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def pitcher_season_rates(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Give each pitcher's eight season rates as serving sees them, four from each source."""
     answered = parse_pitcher_seasons(read_table(spark, data_dir, STAT_RESPONSES))
     return serving_rates(answered, read_provider_rates(spark, data_dir), "left")
 
 
-def linescore_first_inning_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def linescore_first_inning_runs(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Extract each side's first-inning runs from the newest linescore of every game."""
     schedule = read_table(spark, data_dir, GAME_SCHEDULE)
     sides = runs_by_side(read_linescores(spark, data_dir), schedule)
     return sides.select("game_id", "side", "game_date", "team_id", "runs_1st")
 
 
-def team_season_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_season_rates(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Give each team's season on-base, slugging, strikeout and walk rates."""
     return parse_team_seasons(read_table(spark, data_dir, STAT_RESPONSES))
 
 
-def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_weather(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Reduce the newest hourly weather of each date and place to daily means."""
     return parse_weather(read_table(spark, data_dir, WEATHER_RESPONSES))

@@ -28,6 +28,7 @@ from leadoff.features.teams import RECENT_HALVES
 from leadoff.operators.asof import summarize_before
 from leadoff.operators.joins import lookup
 from leadoff.plans.readers import read_linescores
+from leadoff.sources.feeds import Source
 from leadoff.sources.responses import parse_game_logs
 from leadoff.sources.schemas import GAME_SCHEDULE, ID_OVERRIDES, PLAYERS, STAT_RESPONSES, TEAMS
 from leadoff.sources.tables import read_table
@@ -40,12 +41,14 @@ class UnknownTeamError(LookupError):
     """The schedule names teams that the team list does not have."""
 
 
-def schedule_matchups(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
+def schedule_matchups(
+    spark: SparkSession, data_dir: Source, day: dt.date | None = None
+) -> DataFrame:
     """Turn each game with two probable pitchers into its two halves, for all dates or one day."""
     return matchups(read_table(spark, data_dir, GAME_SCHEDULE), day)
 
 
-def probable_pitcher_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def probable_pitcher_ids(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Resolve every pitcher name in the schedule through the player register."""
     probables = F.explode(F.array("home_probable_pitcher", "away_probable_pitcher"))
     listed = read_table(spark, data_dir, GAME_SCHEDULE).select(probables.alias("pitcher_name"))
@@ -53,14 +56,14 @@ def probable_pitcher_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_pitcher_id(names, read_table(spark, data_dir, PLAYERS))
 
 
-def override_pitcher_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def override_pitcher_ids(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Map probable pitchers to ids through the hand-kept list, dropping those not on it."""
     halves = listed_halves(listings(read_table(spark, data_dir, GAME_SCHEDULE)))
     named = halves.select(*LISTING_KEY, "inning_topbot", "pitcher_name")
     return with_listed_pitcher_id(named, read_table(spark, data_dir, ID_OVERRIDES))
 
 
-def team_name_resolution(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def team_name_resolution(spark: SparkSession, data_dir: Source, strict: bool = False) -> DataFrame:
     """Resolve every team name in the schedule; with `strict`, fail if any stays unknown."""
     games = listings(read_table(spark, data_dir, GAME_SCHEDULE))
     listed = games.select(F.explode(F.array("home_name", "away_name")).alias("team_name"))
@@ -74,18 +77,21 @@ def team_name_resolution(spark: SparkSession, data_dir: str, strict: bool = Fals
     return resolved.select("team_name", "matched_by", "team_abbr", "team_id", "n_listings")
 
 
-def asof_pitcher_form(spark: SparkSession, data_dir: str, games: int = RECENT_OUTINGS) -> DataFrame:
+def asof_pitcher_form(
+    spark: SparkSession, data_dir: Source, games: int = RECENT_OUTINGS
+) -> DataFrame:
     """Give every probable pitcher's means over the season's last logged games before the date."""
     listed = listed_halves(listings(read_table(spark, data_dir, GAME_SCHEDULE)))
     resolved = with_pitcher_id(listed, read_table(spark, data_dir, PLAYERS))
-    halves = resolved.dropna(subset="pitcher").select(*LISTING_KEY, "inning_topbot", *SEASON_KEY)
+    known = resolved.dropna(subset="pitcher")
+    halves = materialize(known.select(*LISTING_KEY, "inning_topbot", *SEASON_KEY))
     logs = parse_game_logs(read_table(spark, data_dir, STAT_RESPONSES))
     measures = {"n_games": F.count("split_no"), **mean_counts()}
     form = summarize_before(halves, logs, SEASON_KEY, GAME_LOG_ORDER, games, measures)
     return lookup(halves, form, [*SEASON_KEY, "game_date"]).drop("season").fillna({"n_games": 0})
 
 
-def asof_team_runs(spark: SparkSession, data_dir: str, games: int = RECENT_HALVES) -> DataFrame:
+def asof_team_runs(spark: SparkSession, data_dir: Source, games: int = RECENT_HALVES) -> DataFrame:
     """Give each team's mean first-inning runs in its last finished games before each date."""
     schedule = read_table(spark, data_dir, GAME_SCHEDULE)
     history = with_own_runs(final_sides(schedule), read_linescores(spark, data_dir))

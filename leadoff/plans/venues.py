@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from leadoff.features.schedule import LISTING_KEY, listings
 from leadoff.features.venues import with_home_park, with_weather
+from leadoff.sources.feeds import Source
 from leadoff.sources.responses import WEATHER_FIELDS, parse_weather
 from leadoff.sources.schemas import GAME_SCHEDULE, PARK_FACTORS, PITCHES, TEAMS, WEATHER_RESPONSES
 from leadoff.sources.tables import read_table
 
 
-def game_park_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_park_factors(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Attach the home ballpark and its factors to every tracked game."""
     pitches = read_table(spark, data_dir, PITCHES)
     games = pitches.groupBy("game_pk", "home_team").agg(F.min("game_date").alias("game_date"))
@@ -18,7 +19,7 @@ def game_park_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_home_park(games, teams, parks, home="home_team", team_key="team_abbr")
 
 
-def game_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_conditions(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Give every scheduled game its ballpark factors and that day's weather at the park."""
     games = listings(read_table(spark, data_dir, GAME_SCHEDULE).select(*LISTING_KEY, "home_id"))
     teams, parks = read_table(spark, data_dir, TEAMS), read_table(spark, data_dir, PARK_FACTORS)

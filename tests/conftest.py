@@ -16,6 +16,10 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tests run many short plans, on which the optimising compiler's work is wasted.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -51,6 +55,8 @@ def many_partitions(configured):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -104,6 +105,25 @@ def pairwise_auc(labels, scores) -> float:
     return (np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2
 
 
+def penalized_optimum(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Newton's method on the weighted log loss plus half the squared slopes; intercept last."""
+    x = np.column_stack([x, np.ones(len(x))])
+    penalty, terms = np.diag([1.0] * (x.shape[1] - 1) + [0.0]), np.zeros(x.shape[1])
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-x @ terms))
+        curvature = (x.T * (weights * p * (1 - p))) @ x + penalty
+        terms -= np.linalg.solve(curvature, x.T @ (weights * (p - y)) + penalty @ terms)
+    return terms
+
+
+def weighted_logistic_scores(halves: pd.DataFrame, features: Iterable[str], cut: int) -> np.ndarray:
+    """The scores of the rows from `cut` on, by the class-balanced optimum of those before."""
+    x, y = halves[list(features)].astype(float).fillna(0), halves.label.to_numpy()[:cut]
+    x = ((x - x[:cut].mean()) / x[:cut].std(ddof=0).where(x[:cut].nunique() > 1, 1)).to_numpy()
+    *slopes, intercept = penalized_optimum(x[:cut], y, cut / (2 * np.bincount(y)[y]))
+    return 1 / (1 + np.exp(-x[cut:] @ slopes - intercept))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows in any order; doubles may differ by rounding."""
     actual, expected = _sorted(actual), _sorted(expected)

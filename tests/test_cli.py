@@ -1,10 +1,15 @@
 """The command line offers every job with its options."""
 
+from dataclasses import replace
+
 import pytest
 
 from leadoff import cli
+from leadoff.models.trees import Forest
+from leadoff.plans.defaults import LONG_BOOSTING
 from leadoff.plans.schedule import schedule_matchups
 from leadoff.plans.serving import score_slate
+from leadoff.sources.feeds import Feeds
 from tests.support import assert_same_rows, day
 
 
@@ -21,6 +26,20 @@ def test_options_follow_the_jobs_parameters():
     }
 
 
+def test_tables_features_and_model_settings_can_be_chosen():
+    line = (
+        "compare_models /data --table training_halves /my.csv --rename training_halves Y label"
+        " --features walks K/9 --forest-depth 30 --forest-min-leaf-rows 1 --boosting-rate 0.1"
+    )
+    options = vars(cli.build_parser().parse_args(line.split()))
+    arguments = cli.job_arguments(options["job"], options)
+    table = "training_halves"
+    assert arguments["data_dir"] == Feeds("/data", {table: "/my.csv"}, {table: {"Y": "label"}})
+    assert arguments["features"] == ["walks", "K/9"]
+    assert arguments["forest"] == Forest(depth=30, min_leaf_rows=1)
+    assert arguments["boosting"] == replace(LONG_BOOSTING, rate=0.1)
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

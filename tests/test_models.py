@@ -1,5 +1,6 @@
 """Fitted models: what they learn, what they must not see, and how they are stored."""
 
+import inspect
 import json
 from dataclasses import replace
 
@@ -11,13 +12,24 @@ from hypothesis import strategies as st
 
 from leadoff.models.boosting import Boosting, search_rounds
 from leadoff.models.encoding import PitcherEncoder
+from leadoff.models.fitting import training_matrix
 from leadoff.models.inputs import ModelInputs
 from leadoff.models.trees import Forest, TreeModel
 from leadoff.plans import experiments, training
 from leadoff.plans.readers import SAMPLE_ORDER
-from leadoff.sources.schemas import PREDICTORS, TRAINING_HALVES
+from leadoff.sources.schemas import MEASURES, PREDICTORS, TRAINING_HALVES
 from leadoff.sources.tables import small_table
-from tests.support import NAN, assert_same_rows, csv_rows, land, pairwise_auc, stored, values
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    csv_rows,
+    land,
+    pairwise_auc,
+    penalized_optimum,
+    stored,
+    values,
+    weighted_logistic_scores,
+)
 
 # Short ensembles go through the same steps as the full-length defaults.
 BRIEF = Boosting(rounds=4, depth=3, patience=2)
@@ -29,17 +41,6 @@ def samples(small):
     return stored(small, TRAINING_HALVES).to_pandas().sort_values(list(SAMPLE_ORDER))
 
 
-def penalized_optimum(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Newton's method on the weighted log loss plus half the squared slopes; intercept last."""
-    x = np.column_stack([x, np.ones(len(x))])
-    penalty, terms = np.diag([1.0] * (x.shape[1] - 1) + [0.0]), np.zeros(x.shape[1])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-x @ terms))
-        curvature = (x.T * (weights * p * (1 - p))) @ x + penalty
-        terms -= np.linalg.solve(curvature, x.T @ (weights * (p - y)) + penalty @ terms)
-    return terms
-
-
 def with_labels(data_dir: str, folder, relabel) -> str:
     """A copy of the modelling file whose labels, in time order, went through `relabel`."""
     rows = stored(data_dir, TRAINING_HALVES).sort_by([(name, "ascending") for name in SAMPLE_ORDER])
@@ -70,13 +71,23 @@ def test_a_saved_encoder_loads_unchanged(spark, tmp_path, n_pitchers, n_document
     pitcher = f"if(id % 101 < {n_pitchers}, {2**62}L + id % 101, null) AS pitcher"
     encoder = PitcherEncoder.fit(spark.range(700).selectExpr(pitcher, "int(id % 3 = 0) AS label"))
     encoder.save(str(tmp_path), per_document=30)
-    lines = [line for path in tmp_path.glob("*.json") for line in path.read_text().splitlines()]
-    assert [list(json.loads(line)) for line in lines] == [["mapping", "global_mean"]] * n_documents
+    documents = [json.loads(path.read_text()) for path in tmp_path.glob("*.json")]
+    assert [list(document) for document in documents] == [["mapping", "global_mean"]] * n_documents
     loaded = PitcherEncoder.load(spark, str(tmp_path))
     assert loaded.global_mean == encoder.global_mean
     assert sorted(loaded.means.collect()) == sorted(encoder.means.collect())
 
 
+@pytest.mark.parametrize("n_pitchers", [100, 200_000])
+def test_every_encoder_file_is_one_whole_document(spark, tmp_path, n_pitchers):
+    halves = spark.range(n_pitchers).selectExpr("id AS pitcher", "int(id % 2) AS label")
+    PitcherEncoder.fit(halves).save(str(tmp_path))
+    documents = [json.loads(path.read_text()) for path in tmp_path.glob("*.json")]
+    mapping = {key: mean for document in documents for key, mean in document["mapping"].items()}
+    assert mapping == {str(pitcher): pitcher % 2 for pitcher in range(n_pitchers)}
+    assert {document["global_mean"] for document in documents} == {0.5}
+
+
 def test_logistic_coefficients_are_the_penalized_optimum(spark, small, samples):
     x = samples[list(PREDICTORS)].astype(float)
     x = x.fillna(x.mean())
@@ -90,10 +101,7 @@ def test_logistic_coefficients_are_the_penalized_optimum(spark, small, samples):
 
 def test_balanced_scores_come_from_the_weighted_optimum_on_earlier_rows(spark, small, samples):
     cut = len(samples) * 4 // 5
-    x, y = samples[list(PREDICTORS)].astype(float).fillna(0), samples.label.to_numpy()[:cut]
-    x = ((x - x[:cut].mean()) / x[:cut].std(ddof=0).replace(0, 1)).to_numpy()
-    *slopes, intercept = penalized_optimum(x[:cut], y, cut / (2 * np.bincount(y)[y]))
-    expected = dict(zip(samples.sample_id[cut:], 1 / (1 + np.exp(-x[cut:] @ slopes - intercept))))
+    expected = dict(zip(samples.sample_id[cut:], weighted_logistic_scores(samples, PREDICTORS, cut)))
     scores = values(experiments.balanced_logistic_scores(spark, small), "sample_id", "p_run")
     assert dict(scores) == pytest.approx(expected, abs=1e-6)
 
@@ -140,6 +148,44 @@ def test_a_fit_does_not_depend_on_how_its_rows_are_stored(spark):
     assert_same_rows(first.score(rows), second.score(rows))
 
 
+def test_a_fit_is_partitioned_alike_on_any_number_of_cores(spark, monkeypatch):
+    rows = spark.range(50_000).selectExpr("id", "0 AS label")
+    for cores in (2, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        matrix = training_matrix(rows, ModelInputs.of(["id"]), ["id"], 50_000)
+        assert matrix.rdd.getNumPartitions() == 5
+
+
+@pytest.mark.parametrize(
+    ("job", "rounds", "rate"),
+    [
+        (experiments.boosted_holdout_predictions, 300, 0.05),
+        (experiments.compare_models, 300, 0.05),
+        (training.train_models, 500, 0.05),
+        (training.time_series_cv_scores, 500, 0.05),
+        (training.boosted_round_selection, 500, 0.05),
+        (training.early_stopped_model, 500, 0.03),
+    ],
+)
+def test_jobs_default_to_the_documented_boosting(job, rounds, rate):
+    settings = inspect.signature(job).parameters["boosting"].default
+    assert settings == Boosting(rounds, rate, 5, 0.8, 0.8, patience=20, seed=42)
+
+
+def test_full_length_ensembles_split_to_the_end_and_rank_measures_first(spark, small, monkeypatch):
+    fitted, importances = [], TreeModel.importances
+
+    def record(model: TreeModel) -> dict[str, float]:
+        fitted.append(model)
+        return importances(model)
+
+    monkeypatch.setattr(TreeModel, "importances", record)
+    leading = experiments.feature_importance(spark, small).where("importance_rank <= 3")
+    assert {name for (name,) in values(leading, "feature")} <= set(MEASURES)
+    assert [model.n_trees for model in fitted] == [200, 300]
+    assert all("If (feature" in tree for tree in fitted[1].ensemble.toDebugString.split("Tree ")[1:])
+
+
 def test_a_half_saved_model_is_not_loaded(spark, tmp_path):
     (tmp_path / "model.json").write_text("")
     with pytest.raises(FileNotFoundError, match="no completely saved model"):

@@ -17,12 +17,13 @@ from leadoff.models.forecaster import Forecaster
 from leadoff.models.trees import TreeModel
 from leadoff.plans import serving, training, training_table
 from leadoff.plans.backtest import walk_forward_backtest
-from leadoff.plans.defaults import SLATE_DATE
+from leadoff.plans.defaults import HISTORY_END, HISTORY_START, SLATE_DATE
 from leadoff.plans.form import team_first_inning_offense
 from leadoff.plans.full_run import raw_to_report_run
 from leadoff.plans.readers import read_provider_rates, read_samples
 from leadoff.plans.reports import daily_forecast_report
 from leadoff.sources import schemas
+from leadoff.sources.feeds import Feeds
 from leadoff.sources.responses import PITCHER_SEASON_FIELDS
 from leadoff.sources.schemas import FORECAST_LOG, MEASURES, PITCHES, SERVING_FEATURES, TEAM_RATES
 from leadoff.sources.tables import read_table, small_table
@@ -171,7 +172,7 @@ def test_a_register_that_repeats_a_player_stops_the_build(spark, tiny, tmp_path)
         training_table.training_table_build(spark, data_dir)
 
 
-def test_the_whole_chain_resumes_after_a_stop(spark, small, tmp_path, monkeypatch):
+def test_the_whole_chain_resumes_and_heeds_only_its_span(spark, small, tmp_path, monkeypatch):
     def stop_halfway(self, session, folder):
         self.half_model.save(session, f"{folder}/half_inning_model")
         raise InterruptedError
@@ -185,6 +186,12 @@ def test_the_whole_chain_resumes_after_a_stop(spark, small, tmp_path, monkeypatc
     assert games.count() > 10
     assert_ranked_report(games, tmp_path / "report")
 
+    date = pc.field("game_date")
+    in_span = stored(small, PITCHES).filter((date >= HISTORY_START) & (date <= HISTORY_END))
+    assert in_span.num_rows < stored(small, PITCHES).num_rows
+    without_others = Feeds(small, {"pitches": f"{land(tmp_path, PITCHES, in_span)}/pitches.parquet"})
+    assert_same_rows(raw_to_report_run(spark, without_others, boosting=BRIEF), games)
+
 
 def test_a_replayed_day_has_the_features_that_training_gave_it(spark, small):
     pitches = read_table(spark, small, PITCHES)
