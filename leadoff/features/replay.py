@@ -1,10 +1,13 @@
 """Features for past slates, from nothing but what had landed by each of those mornings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadoff.features.halves import half_lines
 from leadoff.features.pitchers import RECENT_OUTINGS, mean_counts, pitcher_lines
+from leadoff.features.schedule import LISTING_KEY
 from leadoff.features.seasons import SEASON_KEY, for_next_season
 from leadoff.features.teams import (
     HALF_ORDER,
@@ -13,10 +16,13 @@ from leadoff.features.teams import (
     offense_totals,
     with_team_rates,
 )
+from leadoff.functions.names import name_parts
 from leadoff.operators.asof import VALID_FROM, VALID_TO, summarize_as_known
+from leadoff.operators.columns import with_affixes
 from leadoff.operators.joins import broadcast_if_small, lookup
 from leadoff.operators.selection import newest
 from leadoff.sources.responses import PITCHER_SEASON_FIELDS
+from leadoff.sources.schemas import PROVIDER_RATES
 
 # The hour of the day, in UTC, at which a slate is scored.
 MORNING_HOUR = 12
@@ -38,8 +44,8 @@ def game_editions(pitches: DataFrame) -> DataFrame:
     landed = pitches.withColumn("_known_on", first_morning_after("landed_at"))
     mornings = landed.groupBy("game_pk").agg(F.collect_set("_known_on").alias("_mornings"))
     days = F.sort_array("_mornings")
-    editions = F.transform(days, lambda day, place: _validity(day, F.get(days, place + 1)))
-    from_then_on = F.filter(editions, lambda edition: edition[VALID_FROM] >= F.col("_known_on"))
+    spans = F.transform(days, lambda day, place: _validity(day, F.get(days, place + 1)))
+    from_then_on = F.filter(spans, lambda span: span[VALID_FROM] >= F.col("_known_on"))
     revised = (
         mornings.where(F.array_size("_mornings") > 1)
         .withColumn("_known_on", F.explode("_mornings"))
@@ -50,19 +56,41 @@ def game_editions(pitches: DataFrame) -> DataFrame:
     return found.select(*pitches.columns, F.inline(F.coalesce("_editions", sole_edition)))
 
 
-def with_replayed_features(
-    halves: DataFrame, pitches: DataFrame, provided_rates: DataFrame
-) -> DataFrame:
-    """Add to halves of any dates what `with_tracked_features` would have given on their day."""
-    editions = game_editions(pitches)
+def morning_listings(versions: DataFrame) -> DataFrame:
+    """Each listing of the schedule as it stood on the morning of its date, if known by then."""
+    in_time = versions.where(first_morning_after("landed_at") <= F.col("game_date"))
+    return newest(in_time, LISTING_KEY, "version_id").drop("version_id", "landed_at")
+
+
+def with_registered_pitcher(halves: DataFrame, player_versions: DataFrame) -> DataFrame:
+    """Resolve `pitcher_name` to `pitcher` and `idfg` by the register of the half's morning."""
+    parts = name_parts(F.col("pitcher_name"))
+    register = editions(player_versions, ["key_mlbam"], "version_id", "landed_at")
+    ids = F.struct(F.col("key_mlbam").alias("pitcher"), F.col("key_fangraphs").alias("idfg"))
+    # Of namesakes the smallest id is taken, so one for each span of days is enough.
+    spans = register.groupBy(*[F.lower(part).alias(part) for part in parts], *_VALIDITY)
+    first = spans.agg(F.min(ids).alias("ids")).select(*parts, "ids.*", *_VALIDITY)
+    return _with_known(halves.withColumns(parts), first, list(parts)).drop(*parts)
+
 
-    outings = pitcher_lines(editions, also_by=_VALIDITY)
+def with_provided_rates(halves: DataFrame, season_versions: DataFrame) -> DataFrame:
+    """Add the provider's rates of the prior season as they stood on the half's morning."""
+    key = ["idfg", "season"]
+    rates = with_affixes(for_next_season(season_versions), PROVIDER_RATES, suffix="_season")
+    return _with_known(halves, editions(rates, key, "version_id", "landed_at"), key)
+
+
+def with_replayed_form(halves: DataFrame, pitches: DataFrame) -> DataFrame:
+    """Add to halves of any dates the form that `with_tracked_features` gave on their day."""
+    games = game_editions(pitches)
+
+    outings = pitcher_lines(games, also_by=_VALIDITY)
     outings = outings.withColumnRenamed("game_date_start", "game_date")
     form = summarize_as_known(
         halves, outings, SEASON_KEY, ["game_date", "game_pk"], RECENT_OUTINGS, mean_counts()
     )
 
-    lines = half_lines(editions, also_by=_VALIDITY).select(
+    lines = half_lines(games, also_by=_VALIDITY).select(
         F.col("team").alias("team_abbr"), *HALF_ORDER, *_VALIDITY, *OFFENSE_COUNTS
     )
     offense = summarize_as_known(
@@ -70,35 +98,45 @@ def with_replayed_features(
     )
 
     with_form = lookup(halves, form, [*SEASON_KEY, "game_date"])
-    with_rates = lookup(with_form, for_next_season(provided_rates), SEASON_KEY)
-    return lookup(with_rates, with_team_rates(offense), ["team_abbr", "game_date"])
+    return lookup(with_form, with_team_rates(offense), ["team_abbr", "game_date"])
 
 
 def with_answered_rates(halves: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Fill gaps in the prior season's rates from the newest answer known on the half's morning."""
-    rates = list(PITCHER_SEASON_FIELDS)
-    dated = for_next_season(snapshots).withColumn("known_on", first_morning_after("fetched_at"))
-    daily = newest(dated, [*SEASON_KEY, "known_on"], "response_id")
-    answers = F.collect_list(F.struct("response_id", "known_on", *rates)).alias("_answers")
-    known = F.filter("_answers", lambda answer: answer["known_on"] <= F.col("game_date"))
-    return (
-        lookup(halves, daily.groupBy(*SEASON_KEY).agg(answers), SEASON_KEY)
-        .withColumn("_answer", F.array_max(known))
-        .withColumns({rate: F.coalesce(rate, F.col("_answer")[rate]) for rate in rates})
-        .drop("_answers", "_answer")
-    )
+    answered = {rate: f"answered_{rate}" for rate in PITCHER_SEASON_FIELDS}
+    answers = for_next_season(snapshots).withColumnsRenamed(answered)
+    known = editions(answers, SEASON_KEY, "response_id", "fetched_at")
+    filled = {rate: F.coalesce(rate, answer) for rate, answer in answered.items()}
+    return _with_known(halves, known, SEASON_KEY).withColumns(filled).drop(*answered.values())
 
 
-def outcome_editions(snapshots: DataFrame) -> DataFrame:
-    """Each game's first-inning runs as they were known over time, one row per edition."""
-    dated = snapshots.withColumn(VALID_FROM, first_morning_after("fetched_at"))
-    answer = F.struct("response_id", "away_runs", "home_runs")
-    daily = dated.groupBy("game_id", VALID_FROM).agg(F.max(answer).alias("answer"))
-    mornings = Window.partitionBy("game_id").orderBy(VALID_FROM)
+def editions(versions: DataFrame, key: Sequence[str], number: str, landed: str) -> DataFrame:
+    """Each key's other columns as they were known over time, with the days on which they held.
+
+    Of the versions that had `landed` by a morning, the one with the greatest `number` counts.
+    """
+    values = [name for name in versions.columns if name not in (*key, number, landed)]
+    daily = versions.groupBy(*key, first_morning_after(landed).alias(VALID_FROM)).agg(
+        F.max(F.struct(number, *values)).alias("version")
+    )
+    mornings = Window.partitionBy(*key).orderBy(VALID_FROM)
     known = daily.withColumns(
-        {"answer": F.max("answer").over(mornings), VALID_TO: F.lead(VALID_FROM).over(mornings)}
+        {"version": F.max("version").over(mornings), VALID_TO: F.lead(VALID_FROM).over(mornings)}
     )
-    return known.select("game_id", *_VALIDITY, "answer.away_runs", "answer.home_runs")
+    return known.select(*key, "version.*", *_VALIDITY).drop(number)
+
+
+def _with_known(halves: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the values of the edition that held on each half's date; of several, the least."""
+    values = [name for name in known.columns if name not in (*key, *_VALIDITY)]
+    listed = known.groupBy(*key).agg(F.collect_list(F.struct(*values, *_VALIDITY)).alias("_known"))
+    day = F.col("game_date")
+
+    def holds(edition: Column) -> Column:
+        return (edition[VALID_FROM] <= day) & F.coalesce(day < edition[VALID_TO], F.lit(True))
+
+    found = lookup(halves, listed, key).withColumn("_known", F.array_min(F.filter("_known", holds)))
+    return found.select(*halves.columns, *[f"_known.{name}" for name in values])
 
 
 def _validity(start: Column, end: Column) -> Column:

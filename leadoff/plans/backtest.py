@@ -7,9 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadoff.concurrency import concurrently
-from leadoff.features.replay import outcome_editions, with_answered_rates, with_replayed_features
+from leadoff.features.replay import (
+    editions,
+    morning_listings,
+    with_answered_rates,
+    with_provided_rates,
+    with_registered_pitcher,
+    with_replayed_form,
+)
 from leadoff.features.schedule import LISTING_KEY, first_inning_dates, matchups
-from leadoff.features.slate import identified_halves
+from leadoff.features.slate import with_team_abbr
 from leadoff.functions.events import run_label
 from leadoff.functions.halves import batting_side
 from leadoff.functions.probability import is_graded
@@ -21,13 +28,14 @@ from leadoff.operators.columns import union_batches
 from leadoff.operators.metrics import evaluate
 from leadoff.operators.splits import class_sizes
 from leadoff.plans.defaults import HISTORY_END
-from leadoff.plans.readers import read_provider_rates
+from leadoff.plans.readers import read_history
 from leadoff.sources.csv_files import write_csv
 from leadoff.sources.feeds import Source
 from leadoff.sources.responses import linescore_snapshots, pitcher_season_snapshots
 from leadoff.sources.schemas import (
     GAME_SCHEDULE,
     LINESCORE_RESPONSES,
+    PITCHER_SEASONS,
     PITCHES,
     PLAYERS,
     PREDICTORS,
@@ -60,7 +68,8 @@ def walk_forward_backtest(
     halves = materialize(replayed_slate_features(spark, data_dir, end).select("*", period))
     snapshots = linescore_snapshots(read_table(spark, data_dir, LINESCORE_RESPONSES))
     played = first_inning_dates(read_table(spark, data_dir, GAME_SCHEDULE))
-    outcomes = materialize(outcome_editions(snapshots).join(played, "game_id"))
+    settled = editions(snapshots, ["game_id"], "response_id", "fetched_at")
+    outcomes = materialize(settled.join(played, "game_id"))
 
     def forecast_period(start: dt.date) -> DataFrame:
         known = (F.col(VALID_FROM) <= start) & ((F.col(VALID_TO) > start) | F.isnull(VALID_TO))
@@ -90,13 +99,20 @@ def walk_forward_backtest(
 def replayed_slate_features(
     spark: SparkSession, data_dir: Source, end: dt.date = HISTORY_END
 ) -> DataFrame:
-    """Rebuild the predictors of every slate through `end` from what had landed by its morning."""
-    schedule = read_table(spark, data_dir, GAME_SCHEDULE).where(F.col("game_date") <= end)
-    players, teams = read_table(spark, data_dir, PLAYERS), read_table(spark, data_dir, TEAMS)
-    listed = identified_halves(matchups(schedule), players, teams)
-    halves = materialize(listed.select(*_HALF, "inning", "season", "is_home_team"))
-    pitches = read_table(spark, data_dir, PITCHES)
-    tracked = with_replayed_features(halves, pitches, read_provider_rates(spark, data_dir))
+    """Rebuild the predictors of every slate through `end` from what had landed by its morning.
+
+    That goes for the listings, the player register and the season rates too, if their versions
+    were kept.
+    """
+    schedule, players, seasons = (
+        read_history(spark, data_dir, table) for table in (GAME_SCHEDULE, PLAYERS, PITCHER_SEASONS)
+    )
+    slates = matchups(morning_listings(schedule.where(F.col("game_date") <= end)))
+    placed = with_team_abbr(slates, read_table(spark, data_dir, TEAMS))
+    named = with_registered_pitcher(placed, players).dropna(subset="pitcher")
+    halves = materialize(named.select(*_HALF, "idfg", "inning", "season", "is_home_team"))
+    form = with_replayed_form(halves, read_table(spark, data_dir, PITCHES))
+    tracked = with_provided_rates(form, seasons)
     answers = pitcher_season_snapshots(read_table(spark, data_dir, STAT_RESPONSES))
     return with_answered_rates(tracked, answers).select(*_HALF, *PREDICTORS)
 

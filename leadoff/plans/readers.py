@@ -1,5 +1,6 @@
 """The derived inputs that many jobs start from."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,17 @@ from leadoff.sources.feeds import Source
 from leadoff.sources.responses import parse_linescores
 from leadoff.sources.schemas import (
     FORECAST_LOG,
+    HISTORIES,
     LINESCORE_RESPONSES,
     PITCHER_SEASONS,
     PLAYERS,
     TRAINING_HALVES,
+    Table,
 )
 from leadoff.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 SAMPLE_KEY = ("sample_id",)
 SAMPLE_ORDER = ("game_date", "game_pk", "inning_topbot", "sample_id")
 
@@ -45,6 +50,16 @@ def read_provider_rates(spark: SparkSession, data_dir: Source) -> DataFrame:
     )
 
 
+def read_history(spark: SparkSession, data_dir: Source, table: Table) -> DataFrame:
+    """The landed versions of a table. If none were kept, its rows count as known all along."""
+    try:
+        return read_table(spark, data_dir, HISTORIES[table.name])
+    except FileNotFoundError:
+        log.warning("%s has no history, so the past is replayed with its present rows", table.name)
+        always = "0L AS version_id", "timestamp_seconds(0) AS landed_at"
+        return read_table(spark, data_dir, table).selectExpr("*", *always)
+
+
 def read_linescores(spark: SparkSession, data_dir: Source) -> DataFrame:
     return parse_linescores(read_table(spark, data_dir, LINESCORE_RESPONSES))
 

@@ -1,7 +1,7 @@
 """The declared layout of every input table, and the column lists that models are built on."""
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from leadoff.operators.columns import quoted
 
@@ -216,10 +216,23 @@ FORECAST_LOG = Table(
     },
 )
 
+
+def _versions(name: str, table: Table) -> Table:
+    """The history behind a table: whole rows as they landed, the greater id being the newer."""
+    columns = {"version_id": "bigint", **table.columns, "landed_at": "timestamp"}
+    return replace(table, name=name, columns=columns)
+
+
+HISTORIES = {
+    GAME_SCHEDULE.name: _versions("schedule_versions", GAME_SCHEDULE),
+    PLAYERS.name: _versions("player_versions", PLAYERS),
+    PITCHER_SEASONS.name: _versions("pitcher_season_versions", PITCHER_SEASONS),
+}
 TABLE_NAMES = {
     table.name
     for table in (
         *(PITCHES, GAME_SCHEDULE, TEAMS, PARK_FACTORS, PLAYERS, ID_OVERRIDES, PITCHER_SEASONS),
         *(STAT_RESPONSES, LINESCORE_RESPONSES, WEATHER_RESPONSES, TRAINING_HALVES, FORECAST_LOG),
+        *HISTORIES.values(),
     )
 }

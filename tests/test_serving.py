@@ -9,18 +9,23 @@ from pyspark.sql import functions as F
 
 from leadoff.features.halves import half_lines, paired_names
 from leadoff.features.pitchers import pitcher_lines
-from leadoff.features.replay import MORNING_HOUR, with_answered_rates, with_replayed_features
+from leadoff.features.replay import (
+    MORNING_HOUR,
+    morning_listings,
+    with_answered_rates,
+    with_replayed_form,
+)
 from leadoff.features.reports import FIGURES
 from leadoff.features.slate import with_tracked_features
 from leadoff.models.boosting import Boosting
 from leadoff.models.forecaster import Forecaster
 from leadoff.models.trees import TreeModel
 from leadoff.plans import serving, training, training_table
-from leadoff.plans.backtest import walk_forward_backtest
+from leadoff.plans.backtest import replayed_slate_features, walk_forward_backtest
 from leadoff.plans.defaults import HISTORY_END, HISTORY_START, SLATE_DATE
 from leadoff.plans.form import team_first_inning_offense
 from leadoff.plans.full_run import raw_to_report_run
-from leadoff.plans.readers import read_provider_rates, read_samples
+from leadoff.plans.readers import read_history, read_provider_rates, read_samples
 from leadoff.plans.reports import daily_forecast_report
 from leadoff.sources import schemas
 from leadoff.sources.feeds import Feeds
@@ -189,8 +194,8 @@ def test_the_whole_chain_resumes_and_heeds_only_its_span(spark, small, tmp_path,
     date = pc.field("game_date")
     in_span = stored(small, PITCHES).filter((date >= HISTORY_START) & (date <= HISTORY_END))
     assert in_span.num_rows < stored(small, PITCHES).num_rows
-    without_others = Feeds(small, {"pitches": f"{land(tmp_path, PITCHES, in_span)}/pitches.parquet"})
-    assert_same_rows(raw_to_report_run(spark, without_others, boosting=BRIEF), games)
+    span_only = Feeds(small, {"pitches": f"{land(tmp_path, PITCHES, in_span)}/pitches.parquet"})
+    assert_same_rows(raw_to_report_run(spark, span_only, boosting=BRIEF), games)
 
 
 def test_a_replayed_day_has_the_features_that_training_gave_it(spark, small):
@@ -224,7 +229,7 @@ def test_the_replay_equals_rebuilding_each_morning_from_what_had_landed(spark, t
     halves = half_lines(pitches).selectExpr(
         "game_pk", "inning_topbot", "game_date", "season", "pitcher", "team AS team_abbr"
     )
-    replayed = with_replayed_features(halves, pitches, rates).toArrow()
+    replayed = with_replayed_form(halves, pitches).toArrow()
     for date in sorted(set(replayed["game_date"].to_pylist()))[::-12]:
         known = pitches.where(F.col("landed_at") < morning_of(date))
         slate = halves.where(F.col("game_date") == date)
@@ -250,6 +255,55 @@ def test_an_answer_fills_a_gap_only_from_the_morning_after_it_landed(spark):
     assert [row[1:] for row in filled] == [(None, 1.1), (1, 1.1), (2, 1.1)]
 
 
+def test_a_replayed_morning_sees_its_own_listing_register_and_rates(spark, tiny, tmp_path):
+    def history(table: schemas.Table, fixed: dict, *versions: tuple[str, dict]) -> tuple[str, str]:
+        kept = schemas.HISTORIES[table.name]
+        rows = [
+            {"version_id": number, "landed_at": instant(f"2025-04-{landed}"), **fixed, **changed}
+            for number, (landed, changed) in enumerate(versions)
+        ]
+        return kept.name, f"{land(tmp_path, kept, rows)}/{kept.name}.parquet"
+
+    def listing(game: int, probable: str = "Al Bo") -> dict:
+        date = day(f"2025-04-0{game}")
+        return {"game_id": game, "game_date": date, "home_probable_pitcher": probable}
+
+    paths = [
+        history(
+            schemas.GAME_SCHEDULE,
+            {"home_name": "Owls", "away_name": "Bees", "away_probable_pitcher": "TBD"},
+            *[("01T00:00", listing(game)) for game in (1, 2, 3, 4)],
+            ("03T12:00", listing(3, "Replaced Atnoon")),
+            ("05T12:00", listing(5)),
+        ),
+        history(
+            schemas.PLAYERS,
+            {"name_first": "al", "name_last": "bo"},
+            ("01T13:00", {"key_mlbam": 9, "key_fangraphs": 90}),
+            ("03T13:00", {"key_mlbam": 8, "key_fangraphs": 80}),
+        ),
+        history(
+            schemas.PITCHER_SEASONS,
+            {"idfg": 90, "season": 2024},
+            ("01T00:00", {"fip": 3.0}),
+            ("03T11:59", {"fip": 4.0}),
+        ),
+    ]
+    replayed = replayed_slate_features(spark, Feeds(tiny, dict(paths)))
+    assert values(replayed, "game_id", "pitcher", "fip_season") == [
+        (2, 9, 3.0),
+        (3, 9, 4.0),
+        (4, 8, None),
+    ]
+
+
+def test_a_table_without_history_counts_as_known_all_along(spark, tiny, tmp_path):
+    schedule = stored(tiny, schemas.GAME_SCHEDULE)
+    data_dir = land(tmp_path, schemas.GAME_SCHEDULE, schedule)
+    known = morning_listings(read_history(spark, data_dir, schemas.GAME_SCHEDULE))
+    assert_same_rows(known, read_table(spark, tiny, schemas.GAME_SCHEDULE).distinct())
+
+
 def test_the_backtest_beats_chance_and_never_looks_ahead(spark, small, tmp_path):
     everything = walk_forward_backtest(spark, small, str(tmp_path / "out")).toPandas()
     graded = everything.dropna(subset=["p_run", "actual"])
@@ -262,6 +316,7 @@ def test_the_backtest_beats_chance_and_never_looks_ahead(spark, small, tmp_path)
         (PITCHES, "landed_at"),
         (schemas.STAT_RESPONSES, "fetched_at"),
         (schemas.LINESCORE_RESPONSES, "fetched_at"),
+        *[(history, "landed_at") for history in schemas.HISTORIES.values()],
     ):
         land(tmp_path, table, stored(small, table).filter(pc.field(landed) < morning_of(end)))
     for table in (schemas.GAME_SCHEDULE, schemas.PLAYERS, schemas.TEAMS, schemas.PITCHER_SEASONS):
