@@ -82,11 +82,15 @@ class TreeModel:
 
 @dataclass(frozen=True)
 class Forest:
-    """Random forest settings. The depth limit keeps the model's size independent of the data's."""
+    """Random forest settings. The depth limit keeps the model's size independent of the data's.
+
+    Depth and leaf size were chosen by held-out log loss. A depth of 30, the most that MLlib allows,
+    with leaves of one row grows the trees in full.
+    """
 
     trees: int = 200
-    depth: int = 8
-    min_leaf_rows: int = 5
+    depth: int = 12
+    min_leaf_rows: int = 20
     seed: int = SEED
 
     def fit(self, rows: DataFrame, inputs: ModelInputs, key: Sequence[str]) -> TreeModel:
