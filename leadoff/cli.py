@@ -10,7 +10,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -49,11 +49,11 @@ _JOB_MODULES = (
 _PARSERS = {str: str, int: int, float: float, dt.date: dt.date.fromisoformat}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that start from a session and a data folder."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in inspect.getmembers(module, inspect.isfunction)
         if member.__module__ == module.__name__
         and not name.startswith("_")
@@ -61,10 +61,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="leadoff", description="Forecast first-inning runs.")
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="leadoff", description="Run one job on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         summary = about.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -72,19 +72,14 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
-        repeatable = {"action": "append", "default": argparse.SUPPRESS}
-        command.add_argument(
-            "--table", nargs=2, metavar=("TABLE", "PATH"), help="read it from there", **repeatable
-        )
-        command.add_argument(
-            "--rename", nargs=3, metavar=("TABLE", "HEADER", "COLUMN"), **repeatable
-        )
+        if inspect.signature(job).parameters["data_dir"].annotation is Source:
+            _add_source_options(command)
         command.add_argument("--save", help="write the result to this new Parquet folder")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(argv))
     job, save = options.pop("job"), options.pop("save")
     arguments = job_arguments(job, options)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -108,6 +103,15 @@ def job_arguments(job: Callable[..., DataFrame], options: dict) -> dict:
     return arguments | {"data_dir": _source(options)}
 
 
+def _add_source_options(command: argparse.ArgumentParser) -> None:
+    for flag, values, about in (
+        ("--table", ("TABLE", "PATH"), "read a table from a path of its own"),
+        ("--rename", ("TABLE", "HEADER", "COLUMN"), "read a header as a declared column"),
+    ):
+        repeatable = {"action": "append", "default": argparse.SUPPRESS}
+        command.add_argument(flag, nargs=len(values), metavar=values, help=about, **repeatable)
+
+
 def _source(options: dict) -> Source:
     renames = {}
     for table, header, column in options.get("rename", ()):
@@ -115,7 +119,7 @@ def _source(options: dict) -> Source:
     paths = dict(options.get("table", ()))
     if unknown := {*paths, *renames} - TABLE_NAMES:
         raise SystemExit(f"no such tables: {', '.join(sorted(unknown))}")
-    return Feeds(options["data_dir"], paths, renames)
+    return Feeds(options["data_dir"], paths, renames) if paths or renames else options["data_dir"]
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -23,9 +23,8 @@ def feature_names(rows: DataFrame, wanted: Sequence[str]) -> tuple[str, ...]:
     """The `wanted` columns, once it is certain that a model can learn from each of them."""
     if tuple(wanted) == ALL_COLUMNS:
         wanted = [name for name in rows.columns if name not in _NOT_FEATURES]
-    kinds = {column.name: column.dataType for column in rows.schema}
-    unusable = [name for name in wanted if not isinstance(kinds.get(name), NumericType | BooleanType)]
-    if unusable:
+    kinds, usable = {each.name: each.dataType for each in rows.schema}, NumericType | BooleanType
+    if unusable := [name for name in wanted if not isinstance(kinds.get(name), usable)]:
         raise SchemaError(f"features are absent, or neither numeric nor boolean: {unusable}")
     if clashing := [name for name in wanted if name.lower() in _RESERVED]:
         raise SchemaError(f"training needs these names itself, so no feature may: {clashing}")

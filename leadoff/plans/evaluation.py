@@ -67,7 +67,10 @@ def tier_hit_rates(spark: SparkSession, data_dir: Source) -> DataFrame:
 
 
 def best_model_by_auc(
-    spark: SparkSession, data_dir: Source, output_dir: str | None = None, model_name: str | None = None
+    spark: SparkSession,
+    data_dir: Source,
+    output_dir: str | None = None,
+    model_name: str | None = None,
 ) -> DataFrame:
     """Publish the predictions of the model with the highest ROC AUC, or of `model_name`."""
     forecasts = read_graded_forecasts(spark, data_dir)

@@ -45,7 +45,10 @@ def game_probabilities(spark: SparkSession, data_dir: Source) -> DataFrame:
 
 
 def daily_forecast_report(
-    spark: SparkSession, data_dir: Source, output_dir: str | None = None, model_name: str = "boosted"
+    spark: SparkSession,
+    data_dir: Source,
+    output_dir: str | None = None,
+    model_name: str = "boosted",
 ) -> DataFrame:
     """Write one model's ranked three-decimal game report for every logged day."""
     log = read_table(spark, data_dir, FORECAST_LOG).where(F.col("model_name") == model_name)

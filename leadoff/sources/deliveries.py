@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from leadoff.sources.tables import input_paths
 
+_STAMP = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
 
 def file_stamp() -> Column:
     """For rows read straight from files: a number that changes with the file or its content."""
-    return F.xxhash64(*[f"_metadata.file_{each}" for each in ("path", "size", "modification_time")])
+    return F.expr(_STAMP)
 
 
 def file_stamps(rows: DataFrame) -> list[int]:
@@ -28,4 +30,4 @@ def from_files(stamps: Collection[int]) -> Column:
     """Whether a row is from one of these files. As a filter, it keeps Spark from opening others."""
     if not stamps:
         return F.lit(False)
-    return file_stamp().isin(sorted(stamps))
+    return F.expr(f"{_STAMP} IN ({', '.join(f'{stamp}L' for stamp in stamps)})")

@@ -52,7 +52,8 @@ def parse_game_logs(responses: DataFrame) -> DataFrame:
     """One row per pitcher, season and logged game, numbered as in the payload."""
 
     def typed(split: Column) -> Column:
-        counts = [whole_number(split["stat"][at]).alias(name) for name, at in GAME_LOG_FIELDS.items()]
+        stat = split["stat"]
+        counts = [whole_number(stat[field]).alias(name) for name, field in GAME_LOG_FIELDS.items()]
         return F.struct(iso_date(split["date"]).alias("game_date"), *counts)
 
     layout = f"array<struct<date:string,stat:{_struct_of(GAME_LOG_FIELDS.values(), 'variant')}>>"

@@ -119,7 +119,8 @@ def _parquet_columns(
     columns = _Columns(feeds, table, stored, extras)
     columns.check_types()
     if others:
-        in_files = {name: kind for name, kind in columns.required.items() if f"/{name}=" not in first}
+        required = columns.required.items()
+        in_files = {name: kind for name, kind in required if f"/{name}=" not in first}
         layouts.check_parquet_files(spark, paths, in_files)
     return columns
 

@@ -97,7 +97,8 @@ def test_one_month_can_be_extended_and_reloaded_alone(spark, tmp_path):
 
 def test_an_empty_month_fills_and_a_filled_one_empties(spark, tmp_path):
     def run() -> list[tuple]:
-        months = pitch_backfill(spark, data_dir, str(tmp_path), day("2024-05-01"), day("2024-06-30"))
+        span = day("2024-05-01"), day("2024-06-30")
+        months = pitch_backfill(spark, data_dir, str(tmp_path), *span)
         return [row[1:] for row in values(months, "month_start", "status", "n_rows")]
 
     data_dir = land(tmp_path / "in", PITCHES, [pitch()])
@@ -110,7 +111,8 @@ def test_an_empty_month_fills_and_a_filled_one_empties(spark, tmp_path):
 def test_undeclared_columns_are_stored_checked_and_exported(spark, tiny, tmp_path):
     sound, faulty = (arrow_table(PITCHES, [row]) for row in (pitch(), pitch(runs=-1)))
     narrower = faulty.drop_columns("batter").append_column("batter", pa.array([20], pa.int32()))
-    land(tmp_path, PITCHES, sound.append_column("spin.rate", [[2_200]]).append_column("month", [[5]]))
+    wider = sound.append_column("spin.rate", [[2_200]]).append_column("month", [[5]])
+    land(tmp_path, PITCHES, wider)
     land(tmp_path, PITCHES, narrower.append_column("fielders", [[[4, 6]]]))
     feeds, out = Feeds(tiny, {"pitches": str(tmp_path / "pitches.parquet")}), tmp_path / "out"
 
@@ -128,7 +130,8 @@ def test_undeclared_columns_are_stored_checked_and_exported(spark, tiny, tmp_pat
     deliveries = [str(path) for path in (tmp_path / "pitches.parquet").iterdir()]
     for _ in range(2):
         rows = wide_feed_ingest(spark, tiny, deliveries, output_dir=str(out))
-    assert values(rows, *extras, "reasons") == [(None, None, [4, 6], "runs"), (2_200, 5, None, None)]
+    found = values(rows, *extras, "reasons")
+    assert found == [(None, None, [4, 6], "runs"), (2_200, 5, None, None)]
     (accepted,) = csv_rows(out / "accepted_pitches.csv")
     assert accepted["spin.rate"] == "2200" and list(accepted) == rows.columns[:-1]
 

@@ -101,7 +101,8 @@ def test_logistic_coefficients_are_the_penalized_optimum(spark, small, samples):
 
 def test_balanced_scores_come_from_the_weighted_optimum_on_earlier_rows(spark, small, samples):
     cut = len(samples) * 4 // 5
-    expected = dict(zip(samples.sample_id[cut:], weighted_logistic_scores(samples, PREDICTORS, cut)))
+    optimum = weighted_logistic_scores(samples, PREDICTORS, cut)
+    expected = dict(zip(samples.sample_id[cut:], optimum))
     scores = values(experiments.balanced_logistic_scores(spark, small), "sample_id", "p_run")
     assert dict(scores) == pytest.approx(expected, abs=1e-6)
 
@@ -183,7 +184,8 @@ def test_full_length_ensembles_split_to_the_end_and_rank_measures_first(spark, s
     leading = experiments.feature_importance(spark, small).where("importance_rank <= 3")
     assert {name for (name,) in values(leading, "feature")} <= set(MEASURES)
     assert [model.n_trees for model in fitted] == [200, 300]
-    assert all("If (feature" in tree for tree in fitted[1].ensemble.toDebugString.split("Tree ")[1:])
+    _, *trees = fitted[1].ensemble.toDebugString.split("Tree ")
+    assert sum("If (feature" in tree for tree in trees) == 300
 
 
 def test_a_half_saved_model_is_not_loaded(spark, tmp_path):
