@@ -26,7 +26,7 @@ from leadoff.llm.frames import shard_count, share_package
 from leadoff.llm.tokens import TextEncoder, worker_encoder
 from leadoff.llm.words import text_slices
 
-_PIECE_FIELDS = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+_PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _LAST_RESORT = -1.0
 
 
@@ -60,7 +60,7 @@ def pack_documents(
     shares none of them.
 
     A null or empty text is the end id alone. Every row is a document, whatever its id. Copies of a
-    text are kept out of one sequence while any other document is left. An empty table has no pieces.
+    text are kept out of one sequence while any other document is left. An empty table gives none.
     """
     share_package(docs.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -80,7 +80,8 @@ def pack_documents(
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
         documents = [np.frombuffer(ids, id_type) for ids in shard["ids"].to_pylist()]
-        pieces = fill_sequences(documents, shard["content"].to_numpy(), sequence_length, query_terms)
+        contents = shard["content"].to_numpy()
+        pieces = fill_sequences(documents, contents, sequence_length, query_terms)
         return _piece_rows(shard, documents, list(pieces))
 
     content = F.xxhash64(text_or_empty())
@@ -90,7 +91,7 @@ def pack_documents(
     return (
         drawn.mapInArrow(tokenize, f"{doc_id}, content long, draw long, shard long, ids binary")
         .groupBy("shard")
-        .applyInArrow(pack, f"{doc_id}, {_PIECE_FIELDS}")
+        .applyInArrow(pack, f"{doc_id}, {_PIECE}")
     )
 
 
@@ -98,8 +99,8 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence: sequence_id, its `ids` without padding, and its pieces' `doc_ids`."""
     ordered = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    sequences = pieces.groupBy("sequence_id").agg(ordered)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"))
+    columns = ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids")
+    return pieces.groupBy("sequence_id").agg(ordered).select("sequence_id", *columns)
 
 
 def fill_sequences(

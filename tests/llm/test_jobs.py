@@ -90,7 +90,7 @@ def test_empty_tables_give_an_empty_result(spark, small, tmp_path, job):
 def test_every_stage_of_the_pipeline_takes_effect(spark, rough, tmp_path):
     pieces = corpus_pipeline.run(spark, rough, str(tmp_path)).drop("ids").collect()
     raw = pq.read_table(f"{rough}/documents.parquet")
-    saved = [pq.read_table(tmp_path / f"{name}.parquet") for name, _ in corpus_pipeline.STAGES[:-1]]
+    saved = [pq.read_table(tmp_path / name) for name, _ in corpus_pipeline.STAGES[:-1]]
     for before, after in zip([raw, *saved], saved):
         assert (after.column_names, after.schema.types) == (raw.column_names, raw.schema.types)
         assert set(after["doc_id"].to_pylist()) < set(before["doc_id"].to_pylist())

@@ -19,7 +19,8 @@ ROWS = [
 
 
 def reshared(sizes: dict, weights: dict, volume: float, max_epochs: float) -> dict:
-    targets = {s: volume * sum(sizes.values()) * w / sum(weights.values()) for s, w in weights.items()}
+    rate = volume * sum(sizes.values()) / sum(weights.values())
+    targets = {source: rate * weight for source, weight in weights.items()}
     while excess := sum(max(targets[s] - max_epochs * sizes[s], 0) for s in sizes):
         targets = {s: min(targets[s], max_epochs * sizes[s]) for s in sizes}
         unfilled = [s for s in sizes if targets[s] < max_epochs * sizes[s]]

@@ -68,7 +68,7 @@ def test_correlated_bits_are_grouped_and_then_spared_from_probing():
 def test_links_connect_just_what_all_near_pairs_do(spark, monkeypatch, assumed_total, cell_rows):
     chance, centres = random.Random(9), random_fingerprints(150).tolist()
     around = [*centres, *[centres[0]] * 150]
-    flips = [sum(1 << bit for bit in chance.sample(range(63), chance.randint(2, 5))) for _ in around]
+    flips = [sum(1 << n for n in chance.sample(range(63), chance.randint(2, 5))) for _ in around]
     values = {*centres, *[centre ^ flip for centre, flip in zip(around, flips)]}
     values |= {0, -(2**63) + 7, -1}
     partitions = choose_partitions(np.array(centres), assumed_total, 4)
@@ -88,7 +88,7 @@ def test_contraction_solves_long_chains_and_large_stars(spark):
     found = dict(connected_components(table, task_edges=20).collect())
     expected = set(groups_of(itertools.chain(*edges), edges).values())
     representatives = [{found.get(node, node) for node in group} for group in expected]
-    assert all(len(named) == 1 and named <= group for named, group in zip(representatives, expected))
+    assert all(len(one) == 1 and one <= group for one, group in zip(representatives, expected))
 
 
 def test_documents_are_grouped_as_by_comparing_all_fingerprints(spark):

@@ -29,7 +29,8 @@ def best_by_brute_force(ids, vectors, query, own_id, k) -> list[tuple[int, int]]
 )
 def test_the_tree_finds_what_brute_force_does_with_ties(seed, size, dimensions, spread, k):
     chance = np.random.default_rng(seed)
-    ids, vectors = chance.permutation(size), chance.integers(-spread, spread + 1, (size, dimensions))
+    ids = chance.permutation(size)
+    vectors = chance.integers(-spread, spread + 1, (size, dimensions))
     tree = MTree(ids, vectors, page_size=4)
     for own_id, query in zip(ids[:3], vectors):
         found = list(zip(*tree.search(query, k, own_id)))
