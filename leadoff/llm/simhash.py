@@ -23,6 +23,7 @@ from leadoff.llm.hamming import hamming_links
 from leadoff.llm.words import text_function, utf8
 
 _SEED = 42
+_VOTES_AT_ONCE = 2**15
 
 
 def find_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
@@ -53,7 +54,10 @@ def fingerprint(text: bytes, shingle: int) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*[words[n:] for n in range(min(shingle, len(words)))]))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
 
 
