@@ -83,7 +83,9 @@ def _deal(table: np.ndarray, shards: np.ndarray, span: int) -> pa.RecordBatch:
     return pa.record_batch({"shard": numbers, "block": pa.array(blocks, pa.binary())})
 
 
-def _relay(batches: Iterator[pa.RecordBatch], span: int, next_span: int) -> Iterator[pa.RecordBatch]:
+def _relay(
+    batches: Iterator[pa.RecordBatch], span: int, next_span: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for number, places in places_by_shard(batch["shard"].to_numpy()):
             rows = batch.take(places)
@@ -93,11 +95,16 @@ def _relay(batches: Iterator[pa.RecordBatch], span: int, next_span: int) -> Iter
 
 
 def _pack(table: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Compress each byte position of each field by itself, leaving out leading zero bytes."""
+    """Compress each byte position of each field by itself, leaving out leading zero bytes.
+
+    A field in ascending order is stored as its steps.
+    """
     fields = table.view("<u8")
+    ascending = (fields[:, 1:] >= fields[:, :-1]).all(axis=1) & (fields[:, 0] < fields[:, -1])
+    fields[ascending, 1:] = np.diff(fields[ascending])
     widths = [max(1, (int(most).bit_length() + 7) // 8) for most in fields.max(axis=1)]
     stream = compressor.compressobj(sum(widths) * table.shape[1])
-    parts = [bytes([len(widths), *widths])]
+    parts = [bytes([len(widths), *widths]), ascending.tobytes()]
     for field, width in zip(fields.view(np.uint8), widths):
         for position in range(width):
             parts.append(stream.compress(field[position::8].tobytes()))
@@ -106,11 +113,13 @@ def _pack(table: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
 
 
 def _unpack(block: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
-    widths, body = block[1 : 1 + block[0]], block[1 + block[0] :]
-    planes = np.frombuffer(decompressor.decompress(body), np.uint8).reshape(sum(widths), -1)
-    table = np.zeros((len(widths), planes.shape[1]), "<i8")
-    unread = iter(planes)
+    n_fields, content = block[0], memoryview(block)[1:]
+    widths, ascending = content[:n_fields], np.frombuffer(content, bool, n_fields, n_fields)
+    planes = np.frombuffer(decompressor.decompress(content[2 * n_fields :]), np.uint8)
+    table = np.zeros((n_fields, len(planes) // sum(widths)), "<i8")
+    unread = iter(planes.reshape(sum(widths), -1))
     for field, width in zip(table.view(np.uint8), widths):
         for position in range(width):
             field[position::8] = next(unread)
+    table[ascending] = table[ascending].cumsum(axis=1)
     return table

@@ -33,19 +33,18 @@ class HashArrays:
     sizes: np.ndarray
     width: int
 
-    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each hash's number among all entries, and its counts; -1 and zeros if it is absent."""
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        """The `counts[field, place]` of the hashes; zeros for one that is absent."""
         places, kinds = distinct(hashes)
         hashes = hashes[places]
-        numbers, counts = np.full(len(hashes), -1), np.zeros((len(hashes), self.width), np.int64)
-        firsts = bounds_of(self.sizes)
+        counts = np.zeros((len(hashes), self.width), np.int64)
         for number, asked in places_by_shard(shard_of(hashes, len(self.sizes))):
             if self.sizes[number]:
                 shard = _open(_shard_path(self.folder, number))
                 found, entries = shard.find(hashes[asked])
-                numbers[asked[found]] = firsts[number] + entries
-                counts[asked[found]] = shard.counts.reshape(-1, self.width)[shard.rows[entries]]
-        return numbers[kinds], counts.take(kinds, axis=0).T
+                stored = shard.counts.reshape(-1, self.width)
+                counts[asked[found]] = stored.take(shard.rows[entries], axis=0)
+        return counts.take(kinds, axis=0).T
 
 
 @dataclass(frozen=True)

@@ -96,9 +96,9 @@ class KneserNey:
 
     def _score_texts(self, texts: pa.Array) -> pa.Array:
         hashes, bounds = tokenize(texts)
-        numbers, (counts,) = self.vocabulary.table.look_up(hashes)
+        counts, ids = self.vocabulary.table.look_up(hashes)
         unigram = (counts + 1) / (self.train_tokens + self.vocabulary.tally.seen + 1)
-        probabilities = self._probabilities(*padded_ids(numbers, bounds, len(self.orders)))
+        probabilities = self._probabilities(*padded_ids(ids, bounds, len(self.orders)))
         score = run_sums(np.log10(probabilities), bounds)
         fields = {
             "n_tokens": np.diff(bounds),
@@ -115,7 +115,7 @@ class KneserNey:
         lowest = self.orders[0].tally
         context = (lowest.total, lowest.n1, lowest.n2, lowest.seen - lowest.n1 - lowest.n2)
         for n, (table, tally) in enumerate(self.orders, 1):
-            _, stored = table.look_up(hash_fields(np.roll(ids, back) for back in reversed(range(n))))
+            stored = table.look_up(hash_fields(np.roll(ids, back) for back in reversed(range(n))))
             count, discount = stored[0, places], discounts(tally)
             total, once, twice, more = context
             spared = discount[1] * once + discount[2] * twice + discount[3] * more
@@ -131,6 +131,6 @@ def discounts(tally: Tally) -> np.ndarray:
     small = np.array([tally.n1, tally.n2, tally.n3, tally.n4])
     if not small.all():
         return _FALLBACK_DISCOUNTS
-    counts = np.arange(1, 4)
-    estimates = counts - (counts + 1) * tally.n1 / (tally.n1 + 2 * tally.n2) * small[1:] / small[:-1]
+    counts, absolute = np.arange(1, 4), tally.n1 / (tally.n1 + 2 * tally.n2)
+    estimates = counts - (counts + 1) * absolute * small[1:] / small[:-1]
     return np.append(0, estimates) if (estimates > 0).all() else _FALLBACK_DISCOUNTS

@@ -24,7 +24,8 @@ from leadoff.llm.words import Words, text_slices
 # occurrences, and for shorter ones of distinct left extensions. The others describe it as a
 # context: the sum of its continuations' counts, and how many have a count of 1, 2, or more.
 FIELDS = ("count", "total", "once", "twice", "more")
-UNKNOWN_ID, _START_ID, _FIRST_WORD_ID = 0, 1, 2
+# Id 0 is the unknown word.
+_START_ID, _FIRST_WORD_ID = 1, 2
 _END_HASH = 0
 _OUTPUT = f"{BLOCKS}, tally array<long>"
 
@@ -52,15 +53,14 @@ def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, words.bounds + np.arange(len(words.bounds))
 
 
-def padded_ids(numbers: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of vocabulary entries with start marks before each text, and the tokens' places."""
-    ids = np.where(numbers < 0, UNKNOWN_ID, numbers + _FIRST_WORD_ID)
+def padded_ids(ids: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids with start marks before each text, and the places of the tokens among them."""
     ids = np.insert(ids, np.repeat(bounds[:-1], order - 1), _START_ID)
     return ids, np.flatnonzero(ids != _START_ID)
 
 
 def count_vocabulary(texts: DataFrame, folder: str, shards: int) -> Counts:
-    """How often each token occurs. A token's number in this table gives its id."""
+    """Each token's count and id. Frequent tokens get small ids, which compress well."""
     exchange = Exchange(shards)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,13 +69,14 @@ def count_vocabulary(texts: DataFrame, folder: str, shards: int) -> Counts:
             yield exchange.send(np.stack([hashes.view(np.int64), counts]), hashes)
 
     def store(blocks: pa.Table) -> pa.Table:
-        records, _ = _summed(gather(blocks), 1)
+        (hashes, counts), _ = _summed(gather(blocks), 1)
         number = blocks["shard"][0].as_py()
-        write_shard(folder, number, records[0].view(np.uint64), records[1:], exact=True)
-        return _output(number, records[1], [])
+        ids = np.argsort(np.lexsort([hashes, -counts])) * shards + number + _FIRST_WORD_ID
+        write_shard(folder, number, hashes.view(np.uint64), np.stack([counts, ids]), exact=True)
+        return _output(number, counts, [])
 
     stored = settle(exchange.by_shard(texts.mapInArrow(send, BLOCKS)).applyInArrow(store, _OUTPUT))
-    return _counts(stored, folder, shards, width=1)
+    return _counts(stored, folder, shards, width=2)
 
 
 def count_ngrams(texts: DataFrame, vocabulary: HashArrays, order: int, folder: str) -> list[Counts]:
@@ -84,7 +85,7 @@ def count_ngrams(texts: DataFrame, vocabulary: HashArrays, order: int, folder: s
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes, bounds in _tokenized(batches):
-            ids, places = padded_ids(vocabulary.look_up(hashes)[0], bounds, order)
+            ids, places = padded_ids(vocabulary.look_up(hashes)[1], bounds, order)
             grams = [ids[places - back] for back in reversed(range(order))]
             yield _dealt([*grams, np.ones_like(places)], order, exchange)
 

@@ -63,7 +63,8 @@ def test_scores_equal_those_of_the_plain_model(spark, tmp_path, order):
         counts = [words[word] for word in ngrams(text, 1)]
         base = sum(math.log10((count + 1) / smoothed_total) for count in counts)
         score = sum(math.log10(plain.probability(gram)) for gram in ngrams(text, order))
-        expected = [len(counts), np.count_nonzero(counts), base, score, 10 ** (-score / len(counts))]
+        perplexity = 10 ** (-score / len(counts))
+        expected = [len(counts), np.count_nonzero(counts), base, score, perplexity]
         assert found == pytest.approx(expected, rel=1e-9)
     with pytest.raises(FileExistsError):
         KneserNey.fit(documents(spark, unseen), order, str(tmp_path))
@@ -79,8 +80,7 @@ def test_stored_hashes_are_found_and_others_are_not(tmp_path, exact):
     for number in (0, 1, 3, 3):
         own = stored & (shards == number)
         write_shard(str(tmp_path), number, hashes[own], counts[:, own], exact)
-    numbers, found = HashArrays(str(tmp_path), np.bincount(shards[stored]), 2).look_up(hashes)
-    assert sorted(numbers[stored]) == list(range(stored.sum())) and set(numbers[~stored]) == {-1}
+    found = HashArrays(str(tmp_path), np.bincount(shards[stored]), 2).look_up(hashes)
     np.testing.assert_array_equal(found, counts * stored)
 
 
