@@ -153,7 +153,8 @@ def _statistics_lists(texts: pa.Array) -> pa.Array:
 def _class_moments(labelled: DataFrame) -> dict[int, np.ndarray]:
     """Per label the sum of x x', where x is 1 followed by the statistics."""
     extended = labelled.select("label", F.array_prepend("point", 1.0).alias("x"))
-    factors = extended.select("label", "x", F.posexplode("x").alias("row", "factor"))
+    # A plain explode would make Spark measure each text a second time, to filter out empty arrays.
+    factors = extended.select("label", "x", F.posexplode_outer("x").alias("row", "factor"))
     sums = [F.sum(F.col("factor") * F.col("x")[place]) for place in range(len(STATISTICS) + 1)]
     rows = sorted(factors.groupBy("label", "row").agg(F.array(*sums).alias("sums")).collect())
     labels = {row.label for row in rows}
