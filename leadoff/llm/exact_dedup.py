@@ -2,13 +2,17 @@
 
 The first pass hashes every text and builds a filter of the bits that at least two rows set. The
 second pass probes it: a row with a bit outside the filter is certainly unique and goes straight
-through, and only the others are grouped by their digest. The filter has a fixed largest size. In a
-corpus that overfills it more rows take the exact path, and the result stays the same.
+through, and only the others are grouped by their digest.
+
+The filter is built as a table that grows with the corpus, and then folded to a fixed largest size
+for broadcast. By then it holds little but the repeated texts, and stays sharp up to some 20 million
+of those. Beyond that more rows take the exact path, and the result stays the same.
 
 Texts are equal if they are identical after lower-casing A-Z; a null text is empty. A null id is
 smaller than any other. An empty table gives an empty result.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +22,7 @@ from leadoff.llm.columns import ascii_lower, text_or_empty
 from leadoff.llm.frames import attach, lookup_table, settle, spare_name
 
 MAX_FILTER_BLOCKS = 2**22
-_ROWS_PER_BLOCK = 4
-_BITS_PER_ROW = 3
+_BITS_PER_ROW = 4
 _DIGEST = "text_sha256"
 
 
@@ -35,11 +38,15 @@ class RepeatFilter:
 
     @classmethod
     def of(cls, digests: DataFrame, max_blocks: int) -> "RepeatFilter":
-        size = min(digests.count() // _ROWS_PER_BLOCK + 1, max_blocks)
-        bit = F.explode(F.array(*_bits(_DIGEST))).alias("bit")
-        bits = digests.select(_block(_DIGEST, size).alias("key"), bit)
-        set_twice = bits.groupBy("key", "bit").count().where(F.col("count") > 1)
-        return cls(settle(set_twice.groupBy("key").agg(F.bit_or("bit").alias("bits"))), size)
+        n_rows = digests.count() or 1
+        size = min(n_rows, max_blocks)
+        block = _block(_DIGEST, size * math.ceil(n_rows / size)).alias("block")
+        bits = digests.select(block, F.explode(F.array(*_bits(_DIGEST))).alias("bit"))
+        set_twice = bits.groupBy("block", "bit").count().where(F.col("count") > 1)
+        blocks = set_twice.groupBy("block").agg(F.bit_or("bit").alias("bits"))
+        matchable = blocks.where(F.bit_count("bits") >= _BITS_PER_ROW)
+        folded = matchable.groupBy((F.col("block") % size).alias("key"))
+        return cls(settle(folded.agg(F.bit_or("bits").alias("bits"))), size)
 
     def split(self, rows: DataFrame, digest: str) -> tuple[DataFrame, DataFrame]:
         """The rows whose `digest` is certainly unique, and those where it is possibly repeated."""
@@ -95,6 +102,9 @@ def _block(digest: str, size: int) -> Column:
 
 
 def _bits(digest: str) -> list[Column]:
-    places = [F.pmod(F.xxhash64(digest, F.lit(n)), F.lit(64)) for n in range(_BITS_PER_ROW)]
-    one = F.lit(1).cast("long")
-    return [F.call_function("shiftleft", one, place.cast("int")) for place in places]
+    """One bit in each of the equal parts of a block."""
+    width = 64 // _BITS_PER_ROW
+    return [
+        F.expr(f"shiftleft(1L, {part * width} + int(pmod(xxhash64({digest}, {part}), {width})))")
+        for part in range(_BITS_PER_ROW)
+    ]

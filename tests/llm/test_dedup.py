@@ -50,7 +50,7 @@ def test_exact_copies_are_found_however_full_the_filter_is(spark, max_blocks):
 def test_nearly_all_unique_rows_pass_the_filter_without_a_shuffle(spark):
     text = F.expr("string(if(id % 3 = 0, 0, id))")
     digests = spark.range(9_000).select("id", F.sha2(text, 256).alias("text_sha256"))
-    unique, _ = RepeatFilter.of(digests, 10_000).split(digests, "text_sha256")
+    unique, _ = RepeatFilter.of(digests, max_blocks=50).split(digests, "text_sha256")
     assert "Exchange hashpartitioning" not in unique._jdf.queryExecution().executedPlan().toString()
     passed = [row.id for row in unique.collect()]
     assert all(number % 3 for number in passed) and len(passed) > 0.97 * 6_000
