@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The full address of what Spark takes `path` to mean, for use outside of Spark."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, located = _locate(spark, path)
     return system.exists(located)
