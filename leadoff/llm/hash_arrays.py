@@ -10,9 +10,9 @@ From any other store that Arrow can reach they are read into a small cache, whic
 """
 
 import os
+import re
 from dataclasses import dataclass
 from functools import lru_cache
-from urllib.parse import urlparse
 from uuid import uuid4
 
 import numpy as np
@@ -27,25 +27,37 @@ _ENTRIES_PER_BUCKET = 8
 
 @dataclass(frozen=True)
 class HashArrays:
-    """A stored table: its folder, the number of entries in each shard, and of counts in each."""
+    """A stored table with `width` counts per entry, in the folder at `uri`.
 
-    folder: str
-    sizes: np.ndarray
+    An empty shard has no file. Unless the table `has_empty_shards`, a missing file is an error.
+    """
+
+    uri: str
+    shards: int
     width: int
+    has_empty_shards: bool
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The `counts[field, place]` of the hashes; zeros for one that is absent."""
         places, kinds = distinct(hashes)
         hashes = hashes[places]
         counts = np.zeros((len(hashes), self.width), np.int64)
-        for number, asked in places_by_shard(shard_of(hashes, len(self.sizes))):
-            if self.sizes[number]:
-                shard = _open(_shard_path(self.folder, number))
+        for number, asked in places_by_shard(shard_of(hashes, self.shards)):
+            if shard := self._shard(number):
                 found, entries = shard.find(hashes[asked])
                 stored = shard.counts.reshape(-1, self.width)
                 counts[asked[found]] = stored.take(shard.rows[entries], axis=0)
         return counts.take(kinds, axis=0).T
 
+    def _shard(self, number: int) -> "_Shard | None":
+        load = _mapped if self.uri.startswith("file:") else _fetched
+        try:
+            return load(_shard_uri(self.uri, number))
+        except FileNotFoundError:
+            if self.has_empty_shards:
+                return None
+            raise
+
 
 @dataclass(frozen=True)
 class _Shard:
@@ -69,7 +81,7 @@ class _Shard:
 
 
 def write_shard(
-    folder: str, number: int, hashes: np.ndarray, counts: np.ndarray, exact: bool = False
+    uri: str, number: int, hashes: np.ndarray, counts: np.ndarray, exact: bool = False
 ) -> None:
     """Store distinct hashes with their `counts[field, entry]`. Writing again changes nothing."""
     order = np.argsort(hashes)
@@ -84,7 +96,7 @@ def write_shard(
     )
     lists = {name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in vars(shard).items()}
     record = pa.record_batch(lists)
-    system, path = _locate(_shard_path(folder, number))
+    system, path = _locate(_shard_uri(uri, number))
     system.create_dir(os.path.dirname(path))
     draft = f"{path}.{uuid4().hex}.draft"
     with system.open_output_stream(draft) as sink, pa.ipc.new_file(sink, record.schema) as writer:
@@ -98,27 +110,23 @@ def _divide(hashes: np.ndarray, bits: int, tail: np.dtype) -> tuple[np.ndarray,
     return (hashes >> (64 - bits)).view(np.int64), tails.astype(tail)
 
 
-def _shard_path(folder: str, number: int) -> str:
-    return f"{folder}/{number}.arrow"
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if urlparse(path).scheme else (fs.LocalFileSystem(), path)
+def _shard_uri(uri: str, number: int) -> str:
+    return f"{uri}/{number}.arrow"
 
 
-def _open(path: str) -> _Shard:
-    return _mapped(path) if urlparse(path).scheme in ("", "file") else _fetched(path)
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
 @lru_cache(maxsize=16_384)
-def _mapped(path: str) -> _Shard:
-    with pa.memory_map(_locate(path)[1]) as source:
+def _mapped(uri: str) -> _Shard:
+    with pa.memory_map(_locate(uri)[1]) as source:
         return _read(source)
 
 
 @lru_cache(maxsize=32)
-def _fetched(path: str) -> _Shard:
-    system, path = _locate(path)
+def _fetched(uri: str) -> _Shard:
+    system, path = _locate(uri)
     with system.open_input_file(path) as source:
         return _read(source)
 

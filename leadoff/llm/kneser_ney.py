@@ -6,7 +6,8 @@ order is interpolated with a uniform distribution over the vocabulary and one un
 """
 
 import json
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -58,11 +59,14 @@ class KneserNey:
         share_package(spark)
         folder, texts = folder or new_run_dir(spark), docs.select("text")
         if files.exists(spark, f"{folder}/model.json"):
-            raise FileExistsError(f"{folder} already holds a model, which workers may have mapped")
-        vocabulary = count_vocabulary(texts, f"{folder}/vocabulary", shard_count(docs, shard_bytes))
-        orders = count_ngrams(texts, vocabulary.table, order, folder)
+            raise FileExistsError(f"{folder} already holds a model")
+        # Workers keep files mapped by their address, so no two fits may use the same.
+        attempt = uuid4().hex
+        uri = files.uri(spark, f"{folder}/{attempt}")
+        vocabulary = count_vocabulary(texts, f"{uri}/vocabulary", shard_count(docs, shard_bytes))
+        orders = count_ngrams(texts, vocabulary.table, order, uri)
         listing = [
-            [table.folder.rpartition("/")[2], table.sizes.tolist(), table.width, tally]
+            [attempt + table.uri.removeprefix(uri), astuple(table)[1:], tally]
             for table, tally in [vocabulary, *orders]
         ]
         files.publish_text(spark, f"{folder}/model.json", json.dumps(listing))
@@ -74,8 +78,8 @@ class KneserNey:
         if listing is None:
             raise FileNotFoundError(f"{folder} holds no finished model")
         vocabulary, *orders = [
-            Counts(HashArrays(f"{folder}/{name}", np.array(sizes), width), Tally(*tally))
-            for name, sizes, width, tally in json.loads(listing)
+            Counts(HashArrays(files.uri(spark, f"{folder}/{name}"), *shape), Tally(*tally))
+            for name, shape, tally in json.loads(listing)
         ]
         return cls(vocabulary, orders)
 

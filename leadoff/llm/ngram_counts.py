@@ -59,7 +59,7 @@ def padded_ids(ids: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndar
     return ids, np.flatnonzero(ids != _START_ID)
 
 
-def count_vocabulary(texts: DataFrame, folder: str, shards: int) -> Counts:
+def count_vocabulary(texts: DataFrame, uri: str, shards: int) -> Counts:
     """Each token's count and id. Frequent tokens get small ids, which compress well."""
     exchange = Exchange(shards)
 
@@ -72,16 +72,16 @@ def count_vocabulary(texts: DataFrame, folder: str, shards: int) -> Counts:
         (hashes, counts), _ = _summed(gather(blocks), 1)
         number = blocks["shard"][0].as_py()
         ids = np.argsort(np.lexsort([hashes, -counts])) * shards + number + _FIRST_WORD_ID
-        write_shard(folder, number, hashes.view(np.uint64), np.stack([counts, ids]), exact=True)
+        write_shard(uri, number, hashes.view(np.uint64), np.stack([counts, ids]), exact=True)
         return _output(number, counts, [])
 
     stored = settle(exchange.by_shard(texts.mapInArrow(send, BLOCKS)).applyInArrow(store, _OUTPUT))
-    return _counts(stored, folder, shards, width=2)
+    return _counts(stored, uri, shards, width=2)
 
 
-def count_ngrams(texts: DataFrame, vocabulary: HashArrays, order: int, folder: str) -> list[Counts]:
+def count_ngrams(texts: DataFrame, vocabulary: HashArrays, order: int, uri: str) -> list[Counts]:
     """The tables of all orders from 1 up, each in the subfolder of its number."""
-    exchange = Exchange(len(vocabulary.sizes))
+    exchange = Exchange(vocabulary.shards)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes, bounds in _tokenized(batches):
@@ -91,9 +91,9 @@ def count_ngrams(texts: DataFrame, vocabulary: HashArrays, order: int, folder: s
 
     blocks, tables = texts.mapInArrow(send, BLOCKS), []
     for n in range(order, 0, -1):
-        stored = _store_order(blocks, n, f"{folder}/{n}", exchange)
+        stored = _store_order(blocks, n, f"{uri}/{n}", exchange)
         width = 1 if n == order else len(FIELDS)
-        tables.insert(0, _counts(stored, f"{folder}/{n}", exchange.shards, width))
+        tables.insert(0, _counts(stored, f"{uri}/{n}", exchange.shards, width))
         blocks = stored.where(F.col("tally").isNull()).drop("tally")
     return tables
 
@@ -104,13 +104,13 @@ def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
             yield tokenize(batch["text"][part])
 
 
-def _store_order(blocks: DataFrame, n: int, folder: str, exchange: Exchange) -> DataFrame:
+def _store_order(blocks: DataFrame, n: int, uri: str, exchange: Exchange) -> DataFrame:
     """Finish the shards of n-grams, and deal what they add to the order below."""
 
     def store(shard: pa.Table) -> pa.Table:
         records, hashes = _summed(gather(shard), n)
         number = shard["shard"][0].as_py()
-        write_shard(folder, number, hashes, records[n:])
+        write_shard(uri, number, hashes, records[n:])
         counts, passed_on = records[n].copy(), []
         if n > 1:
             records = records[: n + 1].compress(counts > 0, axis=1)
@@ -142,16 +142,14 @@ def _dealt(records: Sequence[np.ndarray], n: int, exchange: Exchange) -> pa.Reco
 
 
 def _output(number: int, counts: np.ndarray, passed_on: list[pa.RecordBatch]) -> pa.Table:
-    """A shard's blocks for the next order, and one row with its size and its Tally."""
+    """A shard's blocks for the next order, and one row with its Tally."""
     small = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
-    tally = np.array([len(counts), counts.sum(), np.count_nonzero(counts), *small])
+    tally = np.array([counts.sum(), np.count_nonzero(counts), *small])
     own = pa.table({"shard": [number], "block": pa.nulls(1, pa.binary()), "tally": [tally]})
     return pa.concat_tables([own, *map(pa.table, passed_on)], promote_options="default")
 
 
-def _counts(stored: DataFrame, folder: str, shards: int, width: int) -> Counts:
-    tallies = np.zeros((shards, 1 + len(Tally._fields)), np.int64)
-    for number, tally in stored.select("shard", "tally").dropna().collect():
-        tallies[number] = tally
-    table = HashArrays(folder, tallies[:, 0].copy(), width)
-    return Counts(table, Tally(*tallies[:, 1:].sum(axis=0).tolist()))
+def _counts(stored: DataFrame, uri: str, shards: int, width: int) -> Counts:
+    sums = [F.coalesce(F.sum(F.col("tally")[n]), F.lit(0)) for n in range(len(Tally._fields))]
+    written, *tally = stored.agg(F.count("tally"), *sums).first()
+    return Counts(HashArrays(uri, shards, width, written < shards), Tally(*tally))

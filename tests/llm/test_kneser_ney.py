@@ -52,8 +52,9 @@ def test_scores_equal_those_of_the_plain_model(spark, tmp_path, order):
     context = (START, "of", "the")[4 - order :]
     assert sum(plain.probability(context + word) for word in [*words, ("?",)]) == pytest.approx(1)
 
-    KneserNey.fit(documents(spark, training), order, tmp_path.as_uri(), shard_bytes=70_000)
-    model = KneserNey.load(spark, str(tmp_path))
+    folder = str(tmp_path / "a model")
+    KneserNey.fit(documents(spark, training), order, f"file://{folder}", shard_bytes=70_000)
+    model = KneserNey.load(spark, folder)
     assert model.train_tokens == words.total()
     figures = ("n_tokens", "n_known", "base_score", "score", "perplexity")
     scored = rows_of(model.score(documents(spark, ODD_ROWS + unseen)), "text", *figures)
@@ -67,7 +68,7 @@ def test_scores_equal_those_of_the_plain_model(spark, tmp_path, order):
         expected = [len(counts), np.count_nonzero(counts), base, score, perplexity]
         assert found == pytest.approx(expected, rel=1e-9)
     with pytest.raises(FileExistsError):
-        KneserNey.fit(documents(spark, unseen), order, str(tmp_path))
+        KneserNey.fit(documents(spark, unseen), order, folder)
 
 
 @pytest.mark.parametrize("exact", [False, True])
@@ -79,9 +80,11 @@ def test_stored_hashes_are_found_and_others_are_not(tmp_path, exact):
     stored = (shards != 2) & (np.arange(len(hashes)) > 2_000)
     for number in (0, 1, 3, 3):
         own = stored & (shards == number)
-        write_shard(str(tmp_path), number, hashes[own], counts[:, own], exact)
-    found = HashArrays(str(tmp_path), np.bincount(shards[stored]), 2).look_up(hashes)
+        write_shard(tmp_path.as_uri(), number, hashes[own], counts[:, own], exact)
+    found = HashArrays(tmp_path.as_uri(), 4, 2, has_empty_shards=True).look_up(hashes)
     np.testing.assert_array_equal(found, counts * stored)
+    with pytest.raises(FileNotFoundError):
+        HashArrays(tmp_path.as_uri(), 4, 2, has_empty_shards=False).look_up(hashes)
 
 
 def test_a_model_of_no_rows_scores_every_text_zero(spark):
