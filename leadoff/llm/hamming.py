@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadoff.llm.arrays import portions, ranges
 from leadoff.llm.components import EDGES, DisjointSets
-from leadoff.llm.frames import attach, lookup_table, share_package
+from leadoff.llm.frames import lookup_table, share_package
 from leadoff.llm.pigeonhole import Partition, choose_partitions
 
 _SHARD_ROWS = 100_000
@@ -33,8 +33,8 @@ def hamming_links(
     share_package(fingerprints.sparkSession)
     total = fingerprints.count()
     partitions = _fit_partitions(fingerprints, total, distance, sample_size)
-    cells = _in_cells(_entries_and_probes(fingerprints, partitions), cell_rows)
-    rows = total * sum(len(partition.flips()) + 3 for partition in partitions) / 2
+    cells = _in_cells(_probes(fingerprints, partitions), cell_rows)
+    rows = total * sum(len(partition.flips()) + 1 for partition in partitions) / 2
     shard = F.pmod("cell", F.lit(max(math.ceil(rows / _SHARD_ROWS), 1)))
     return cells.groupBy(shard).applyInArrow(lambda rows: _verify(rows, distance), EDGES)
 
@@ -53,42 +53,48 @@ def _fit_partitions(
     return [Partition(*row) for row in chosen.collect()]
 
 
-def _entries_and_probes(fingerprints: DataFrame, partitions: list[Partition]) -> DataFrame:
-    roles = [
-        f"named_struct('mask', {partition.mask}L, 'flip', {flip}L, 'probing', {probing})"
+def _probes(fingerprints: DataFrame, partitions: list[Partition]) -> DataFrame:
+    """The `bucket`s in which each fingerprint looks. In those of its own values it is `filed`."""
+    changes = [
+        f"named_struct('mask', {partition.mask}L, 'flip', {flip}L)"
         for partition in partitions
-        for probing, flips in ((False, [0]), (True, partition.flips()))
-        for flip in flips
+        for flip in partition.flips()
     ]
-    rows = fingerprints.select("fingerprint", F.inline(F.expr(f"array({', '.join(roles)})")))
+    rows = fingerprints.select("fingerprint", F.inline(F.expr(f"array({', '.join(changes)})")))
     own = F.col("fingerprint").bitwiseAND(F.col("mask"))
     sought = own.bitwiseXOR(F.col("flip"))
     # Of two fingerprints that would find each other, only the one with the lower value looks.
-    bucket = F.xxhash64("mask", sought).alias("bucket")
-    return rows.where(sought >= own).select("fingerprint", "probing", bucket)
+    return rows.where(sought >= own).select(
+        "fingerprint", F.xxhash64("mask", sought).alias("bucket"), (sought == own).alias("filed")
+    )
 
 
-def _in_cells(rows: DataFrame, cell_rows: int) -> DataFrame:
-    """An entry goes to all cells in one row of its bucket's grid, a probe to all in one column."""
-    probing = F.col("probing")
-    grids = rows.groupBy(F.col("bucket").alias("key")).agg(
-        F.ceil(F.count_if(~probing) / cell_rows).alias("height"),
-        F.ceil(F.count_if(probing) / cell_rows).alias("width"),
+def _in_cells(probes: DataFrame, cell_rows: int) -> DataFrame:
+    """A fingerprint probes one column of its bucket's grid, and is filed along one row of it."""
+    grids = probes.groupBy("bucket").agg(
+        F.ceil(F.count_if("filed") / cell_rows).alias("height"),
+        F.ceil(F.count("*") / cell_rows).alias("width"),
     )
-    crowded = lookup_table(grids.where(F.greatest("height", "width") > 1), width=3)
-    rows = attach(rows, F.col("bucket"), crowded).fillna(1, ["height", "width"])
-    own = F.pmod(F.xxhash64("fingerprint"), F.when(probing, rows.width).otherwise(rows.height))
-    others = F.when(probing, rows.height).otherwise(rows.width)
-    spread = rows.where(others > 0).withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
-    cell = F.when(probing, F.xxhash64("bucket", "other", own)).otherwise(
-        F.xxhash64("bucket", own, "other")
+    height, width, copy = F.col("height"), F.col("width"), F.col("copy")
+    crowded = lookup_table(grids.where(width > 1), width=3)
+    sized = probes.join(crowded, "bucket", "left").fillna(1, ["height", "width"]).where(height > 0)
+    copies = height + F.when(F.col("filed"), width - 1).otherwise(0)
+
+    own_row, own_column = (F.pmod(F.xxhash64("fingerprint"), side) for side in (height, width))
+    probing = copy < height
+    row = F.when(probing, copy).otherwise(own_row)
+    column = (own_column + F.when(probing, 0).otherwise(copy - height + 1)) % width
+    return sized.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))).select(
+        "fingerprint",
+        F.xxhash64("bucket", row, column).alias("cell"),
+        probing.alias("probing"),
+        (F.col("filed") & (row == own_row)).alias("filed"),
     )
-    return spread.select("fingerprint", "probing", cell.alias("cell"))
 
 
 def _verify(rows: pa.Table, distance: int) -> pa.Table:
-    values, cells, probing = (rows[name].to_numpy() for name in ("fingerprint", "cell", "probing"))
-    probes, entries = np.flatnonzero(probing), np.flatnonzero(~probing)
+    values, cells = rows["fingerprint"].to_numpy(), rows["cell"].to_numpy()
+    probes, entries = (np.flatnonzero(rows[role].to_numpy()) for role in ("probing", "filed"))
     entries = entries[np.argsort(cells[entries])]
     starts = np.searchsorted(cells[entries], cells[probes])
     sizes = np.searchsorted(cells[entries], cells[probes], "right") - starts
