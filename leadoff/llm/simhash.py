@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from leadoff.llm.columns import document_key
 from leadoff.llm.components import connected_components
-from leadoff.llm.frames import attach, fetch, lookup_table, settle
+from leadoff.llm.frames import attach, lookup_table, settle, spare_name
 from leadoff.llm.hamming import hamming_links
 from leadoff.llm.words import text_function, utf8
 
@@ -31,22 +31,19 @@ def find_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -
 
     `component_id` is null only in a group whose ids are all null.
     """
-    grouped = _grouped(docs, shingle, distance)
-    smallest = (
-        grouped.groupBy(F.col("group").alias("key"))
-        .agg(F.min("doc_id").alias("smallest"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
-    )
-    named = attach(grouped.drop("key"), F.col("group"), lookup_table(smallest, width=3))
-    component_id = F.coalesce("smallest", "doc_id").alias("component_id")
-    return named.select("doc_id", "fingerprint", component_id)
+    rows = _with_first(_grouped(docs, shingle, distance))
+    component_id = F.coalesce("first.doc_id", "doc_id").alias("component_id")
+    return rows.select("doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """Keep exactly one row of each group, one with its smallest id, unchanged."""
-    first = F.min_by("key", F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("key")
-    keepers = _grouped(docs, shingle, distance).groupBy("group").agg(first).select("key")
-    return fetch(docs, document_key(), keepers)
+    name = spare_name(docs, "keeper")
+    copies = _with_first(_grouped(docs, shingle, distance)).dropna(subset="first")
+    keepers = copies.select("key", F.col("first.key").alias(name)).distinct()
+    marked = attach(docs, document_key(), lookup_table(keepers, width=8))
+    kept = marked.where(F.col(name) == document_key()).dropDuplicates([name])
+    return marked.where(F.isnull(name)).union(kept).drop(name)
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -72,3 +69,12 @@ def _grouped(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
     links = hamming_links(settle(rows.select("fingerprint").distinct()), distance)
     joined = attach(rows, F.col("fingerprint"), lookup_table(connected_components(links), width=2))
     return joined.select(*rows.columns, F.coalesce("representative", "fingerprint").alias("group"))
+
+
+def _with_first(grouped: DataFrame) -> DataFrame:
+    """Add the doc_id and key of the `first` row of each group that has several; null ids last."""
+    firsts = grouped.groupBy("group").agg(
+        F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("first"),
+        F.count("*").alias("size"),
+    )
+    return grouped.join(lookup_table(firsts.where(F.col("size") > 1), width=9), "group", "left")
