@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadoff.llm.arrays import mix_bits, run_sums
+from leadoff.llm.frames import BROADCAST_VALUES, settle
 from leadoff.llm.words import Words, text_function
 from leadoff.operators.joins import lookup
 
@@ -70,12 +71,15 @@ class QualityModel:
         """
         if not 0 < shrinkage <= 1:
             raise ValueError("shrinkage must be above 0 and at most 1")
-        agreed = (
+        agreed = settle(
             labels.where(F.col("quality").isin(0, 1))
             .groupBy("doc_id")
             .agg(F.avg("quality").alias("label"))
             .where(F.col("label").isin(0, 1))
         )
+        if agreed.count() <= BROADCAST_VALUES:
+            # Then the unlabelled texts can be left unmeasured without shuffling any text.
+            docs = docs.join(F.broadcast(agreed), "doc_id", "left_semi")
         measure = text_function(_statistics_lists, "array<double>")
         measured = docs.select("doc_id", measure("text").alias("point"))
         moments = _class_moments(lookup(measured, agreed, ["doc_id"], "inner"))
