@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 
 def mix_bits(values: np.ndarray) -> np.ndarray:
@@ -68,3 +69,9 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
         yield slice(start, stop)
         start = stop
+
+
+def release_memory() -> None:
+    """Give back what Arrow and NumPy have freed. Their allocators cannot reuse each other's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

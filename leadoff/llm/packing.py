@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from leadoff.llm.arrays import release_memory
 from leadoff.llm.bm25 import Bm25Index
 from leadoff.llm.columns import text_or_empty
 from leadoff.llm.frames import shard_count, share_package
@@ -28,6 +29,8 @@ from leadoff.llm.words import text_slices
 
 _PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _LAST_RESORT = -1.0
+# Smaller than elsewhere, as the worker also holds the tokenizer and the words that it remembers.
+_BATCH_BYTES = 2 * 2**20
 
 
 class Piece(NamedTuple):
@@ -71,18 +74,20 @@ def pack_documents(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen = worker_encoder(shared.value), Counter()
         for batch in batches:
-            for part in text_slices(batch["text"]):
+            for part in text_slices(batch["text"], _BATCH_BYTES):
                 rows = batch[part]
                 ids = _token_ids(rows["text"], encoder, end_id, id_type)
                 dealt = rows.append_column("shard", _spread(rows["draw"], shards, seen))
                 yield dealt.drop_columns("text").append_column("ids", ids)
 
     def pack(shard: pa.Table) -> pa.Table:
+        release_memory()
         shard = shard.sort_by("draw")
         documents = [np.frombuffer(ids, id_type) for ids in shard["ids"].to_pylist()]
         contents = shard["content"].to_numpy()
-        pieces = fill_sequences(documents, contents, sequence_length, query_terms)
-        return _piece_rows(shard, documents, list(pieces))
+        pieces = list(fill_sequences(documents, contents, sequence_length, query_terms))
+        release_memory()
+        return _piece_rows(shard, documents, pieces)
 
     content = F.xxhash64(text_or_empty())
     draw = F.xxhash64("doc_id", content)

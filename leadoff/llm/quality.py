@@ -7,6 +7,7 @@ not. Fitting is one aggregate of the classes' moments over all labelled rows.
 
 import string
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,8 @@ _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, _PUNCTUATION, _SYMBOL
 _PLAIN_WORDS, _PLAIN_BYTES = 10, 60
 _LEAST_VARIANCE = 1e-3
 
+_measuring = partial(text_function, batch_bytes=2**20)
+
 
 @dataclass(frozen=True)
 class Gaussian:
@@ -80,7 +83,7 @@ class QualityModel:
         if agreed.count() <= BROADCAST_VALUES:
             # Then the unlabelled texts can be left unmeasured without shuffling any text.
             docs = docs.join(F.broadcast(agreed), "doc_id", "left_semi")
-        measure = text_function(_statistics_lists, "array<double>")
+        measure = _measuring(_statistics_lists, "array<double>")
         measured = docs.select("doc_id", measure("text").alias("point"))
         moments = _class_moments(lookup(measured, agreed, ["doc_id"], "inner"))
         return cls(_gaussians(moments, shrinkage) if moments else {})
@@ -98,7 +101,7 @@ class QualityModel:
         A null text is scored as an empty one. A model that has seen one label gives that label to
         every text, and one that has seen none gives 0.5.
         """
-        score = text_function(lambda texts: pa.array(self.probabilities(texts)), "double")
+        score = _measuring(lambda texts: pa.array(self.probabilities(texts)), "double")
         return docs.withColumn("score", score("text"))
 
     def keep_good(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -107,7 +110,7 @@ class QualityModel:
         def is_good(texts: pa.Array) -> pa.Array:
             return pa.array(self.probabilities(texts) >= threshold)
 
-        return docs.where(text_function(is_good, "boolean")("text"))
+        return docs.where(_measuring(is_good, "boolean")("text"))
 
 
 def document_statistics(texts: pa.Array) -> np.ndarray:

@@ -5,6 +5,7 @@ every word by itself, a worker asks it for each distinct word only once and reme
 """
 
 import itertools
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +31,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._memory = memory
+        self._id_type = np.min_scalar_type(self._tokenizer.get_vocab_size())
         self._divider = self._ids(_DIVIDER)
         apart = [token for word in _TRIAL_WORDS for token in self._ids(word)]
         together = [self._ids(blank.join(_TRIAL_WORDS)) for blank in (*BLANKS, BLANKS)]
@@ -51,8 +53,8 @@ class TextEncoder:
         """Word hash `_hashes[i]` has entry e = `_numbers[i]`, and ids from `_bounds[e]` on."""
         self._hashes = np.array([np.iinfo(np.uint64).max])
         self._numbers = np.zeros(1, np.int32)
-        self._bounds = np.zeros(2, np.int64)
-        self._known_ids = np.empty(0, np.uint32)
+        self._bounds = np.zeros(2, np.int32)
+        self._known_ids = np.empty(0, self._id_type)
 
     def _entries(self, words: Words) -> np.ndarray:
         """The entry of each word, after making entries for those that are new."""
@@ -69,7 +71,7 @@ class TextEncoder:
         encoded = [self._encode_words(call) for call in calls]
         self._known_ids = np.concatenate([self._known_ids, *[ids for ids, _ in encoded]])
         ends = np.cumsum(np.concatenate([self._bounds[-1:], *[sizes for _, sizes in encoded]]))
-        self._bounds = np.concatenate([self._bounds[:-1], ends])
+        self._bounds = np.concatenate([self._bounds[:-1], ends], dtype=np.int32)
         self._hashes = np.insert(self._hashes, slots[new], hashes[places[new]])
         self._numbers = np.insert(self._numbers, slots[new], entries[new])
 
@@ -77,17 +79,18 @@ class TextEncoder:
         by_number[numbers[places]] = entries
         return by_number[numbers]
 
-    def _encode_words(self, words: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         joined = f" {_DIVIDER} ".encode().join(words).decode(errors="replace")
-        ids = np.array(self._ids(joined), np.uint32)
+        ids = np.array(self._ids(joined), self._id_type)
         dividing = ids == self._divider[0]
         if dividing.sum() != len(words) - 1:
             return self._encode_each(words)
         edges = np.concatenate([[-1], np.flatnonzero(dividing), [len(ids)]])
         return ids[~dividing], np.diff(edges) - 1
 
-    def _encode_each(self, texts: tuple[bytes, ...] | list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [np.array(self._ids(text.decode(errors="replace")), np.uint32) for text in texts]
+    def _encode_each(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        decoded = (text.decode(errors="replace") for text in texts)
+        encoded = [np.array(self._ids(text), self._id_type) for text in decoded]
         return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
 
     def _ids(self, text: str) -> list[int]:

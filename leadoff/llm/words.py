@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from leadoff.llm.arrays import bounds_of, mix_bits, portions
+from leadoff.llm.arrays import bounds_of, mix_bits, portions, release_memory
 from leadoff.llm.frames import share_package
 
 BATCH_BYTES = 4 * 2**20
@@ -66,7 +66,9 @@ def utf8(texts: pa.Array) -> list[bytes]:
 
 def text_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     """Slices of whole texts that bound the memory which working on one slice takes."""
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+    release_memory()
+    yield from portions(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+    release_memory()
 
 
 def text_function(
