@@ -42,8 +42,8 @@ def search_rounds(
     """Follow the loss until `patience` rounds in a row bring no lower one.
 
     MLlib cannot add trees to a fitted model, so a try that proves too short is repeated with room
-    for the best round to double. The seed makes it start with the same trees, so the lengths
-    tried affect only the cost.
+    for the best round to double, or to triple if the loss was falling to the very end. The seed
+    makes it start with the same trees, so the lengths tried affect only the cost.
     """
     rounds = min(first_try, max_rounds)
     while True:
@@ -55,7 +55,8 @@ def search_rounds(
                 return RoundSearch(losses[: place + 1])
         if rounds == max_rounds:
             return RoundSearch(losses)
-        rounds = min(2 * (best + 1) + patience, max_rounds)
+        growth = 3 if best + 1 == rounds else 2
+        rounds = min(growth * (best + 1) + patience, max_rounds)
 
 
 @dataclass(frozen=True)
