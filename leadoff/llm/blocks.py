@@ -72,6 +72,12 @@ def gather(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.hstack([_unpack(block.as_py(), decompressor) for block in rows["block"]])
 
 
+def gather_portions(rows: pa.RecordBatch, limit: int) -> Iterator[np.ndarray]:
+    """The records of rows of BLOCKS, in tables that each come from about `limit` bytes at most."""
+    for part in portions(pc.binary_length(rows["block"]).to_numpy(), limit):
+        yield gather(rows[part])
+
+
 def _deal(table: np.ndarray, shards: np.ndarray, span: int) -> pa.RecordBatch:
     """One block for each range of `span` shards. A last field tells which of several is meant."""
     if span > 1:
@@ -88,9 +94,7 @@ def _relay(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for number, places in places_by_shard(batch["shard"].to_numpy()):
-            rows = batch.take(places)
-            for part in portions(pc.binary_length(rows["block"]).to_numpy(), _RELAY_BYTES):
-                table = gather(rows[part])
+            for table in gather_portions(batch.take(places), _RELAY_BYTES):
                 yield _deal(table[:-1], number * span + table[-1], next_span)
 
 

@@ -6,7 +6,8 @@ about once in 500 million lookups. An *exact* shard keeps all bits. Few differen
 occur, so each is stored once and the entries refer to it.
 
 Files are memory-mapped if their folder is mounted on the worker, and so shared by its processes.
-From any other store that Arrow can reach they are read into a small cache, which is much slower.
+From any other store that Arrow can reach they are read into a small cache, which suits only tasks
+that each keep to a few shards.
 """
 
 import os
@@ -22,6 +23,8 @@ from pyarrow import fs
 from leadoff.llm.arrays import bounds_of, distinct, hash_fields
 from leadoff.llm.blocks import places_by_shard, shard_of
 
+# Half of the mappings that Linux allows a process by default.
+MAPPED_FILES = 32_768
 _ENTRIES_PER_BUCKET = 8
 
 
@@ -37,6 +40,10 @@ class HashArrays:
     width: int
     has_empty_shards: bool
 
+    @property
+    def mounted(self) -> bool:
+        return self.uri.startswith("file:")
+
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The `counts[field, place]` of the hashes; zeros for one that is absent."""
         places, kinds = distinct(hashes)
@@ -50,7 +57,7 @@ class HashArrays:
         return counts.take(kinds, axis=0).T
 
     def _shard(self, number: int) -> "_Shard | None":
-        load = _mapped if self.uri.startswith("file:") else _fetched
+        load = _mapped if self.mounted else _fetched
         try:
             return load(_shard_uri(self.uri, number))
         except FileNotFoundError:
@@ -118,7 +125,7 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
-@lru_cache(maxsize=16_384)
+@lru_cache(maxsize=MAPPED_FILES)
 def _mapped(uri: str) -> _Shard:
     with pa.memory_map(_locate(uri)[1]) as source:
         return _read(source)

@@ -6,16 +6,21 @@ order is interpolated with a uniform distribution over the vocabulary and one un
 """
 
 import json
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadoff.llm.arrays import hash_fields, run_sums
-from leadoff.llm.frames import shard_count, share_package, with_fields
-from leadoff.llm.hash_arrays import HashArrays
+from leadoff.llm.blocks import BLOCKS
+from leadoff.llm.columns import text_or_empty
+from leadoff.llm.excerpts import Excerpt, Lookups
+from leadoff.llm.frames import attach, lookup_table, settle, shard_count, share_package, with_fields
+from leadoff.llm.hash_arrays import MAPPED_FILES, HashArrays
 from leadoff.llm.ngram_counts import (
     Counts,
     Tally,
@@ -30,9 +35,9 @@ from leadoff.workspace import new_run_dir
 
 # For counts of 0, 1, 2 and more, where a corpus is too small or too regular to estimate them.
 _FALLBACK_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
-_RESULT = (
-    "struct<n_tokens: long, n_known: long, base_score: double, score: double, perplexity: double>"
-)
+_FIGURES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
+
+type Tables = Sequence[HashArrays | Excerpt]
 
 
 @dataclass(frozen=True)
@@ -87,22 +92,63 @@ class KneserNey:
     def train_tokens(self) -> int:
         return self.vocabulary.tally.total
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Add n_tokens, n_known, base_score, score and perplexity to every row, with no shuffle.
+    @property
+    def tables(self) -> list[HashArrays]:
+        """The vocabulary's table, followed by that of each order."""
+        return [counts.table for counts in (self.vocabulary, *self.orders)]
+
+    def score(
+        self, docs: DataFrame, mapped_files: int = MAPPED_FILES, group_bytes: int = 2 * 2**20
+    ) -> DataFrame:
+        """Add n_tokens, n_known, base_score, score and perplexity to every row.
 
         `score` is the text's log10 probability and `base_score` that under add-one unigrams.
         `n_known` counts the tokens seen in training. A null or empty text is the end token alone.
         A model of no rows knows only the unknown word, and gives every text the score 0.
-        """
-        model = docs.sparkSession.sparkContext.broadcast(self)
-        score = text_function(lambda texts: model.value._score_texts(texts), _RESULT)
-        return with_fields(docs, score("text"))
 
-    def _score_texts(self, texts: pa.Array) -> pa.Array:
+        Every worker maps a mounted model of at most `mapped_files` files, and nothing is shuffled.
+        With any other model, groups of about `group_bytes` of distinct texts send for the entries
+        that they need, so that each file is read by one task at a time. The figures are the same.
+        """
+        tables = self.tables
+        if tables[0].mounted and sum(table.shards for table in tables) <= mapped_files:
+            score = text_function(lambda texts: self._score_texts(texts, tables), _FIGURES)
+            return with_fields(docs, score("text"))
+        key = F.unhex(F.sha2(text_or_empty(), 256))
+        texts = settle(docs.select(key.alias("key"), "text").dropDuplicates(["key"]))
+        scores = self._score_groups(texts, shard_count(texts, group_bytes))
+        return attach(docs, key, lookup_table(scores, width=10))
+
+    def _score_groups(self, texts: DataFrame, groups: int) -> DataFrame:
+        """The figures by `key`. N-grams are made of word ids, so those are asked for first."""
+        share_package(texts.sparkSession)
+        lookups, order = Lookups(self.tables, groups), len(self.orders)
+
+        def ask_for_words(rows: pa.Table) -> pa.Table:
+            return lookups.ask(rows["group"][0].as_py(), [tokenize(rows["text"])[0]])
+
+        def ask_for_all(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            hashes, bounds = tokenize(rows["text"])
+            _, ids = lookups.excerpts(answers)[0].look_up(hashes)
+            ids, _ = padded_ids(ids, bounds, order)
+            ngrams = [_ngram_hashes(ids, n) for n in range(1, order + 1)]
+            return lookups.ask(rows["group"][0].as_py(), [hashes, *ngrams])
+
+        def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            figures = self._score_texts(rows["text"], lookups.excerpts(answers))
+            return pa.Table.from_struct_array(figures).append_column("key", rows["key"])
+
+        group = F.pmod(F.xxhash64("key"), F.lit(groups))
+        grouped = texts.withColumn("group", group).groupBy("group")
+        words = lookups.answer(grouped.applyInArrow(ask_for_words, BLOCKS))
+        entries = lookups.answer(grouped.cogroup(words).applyInArrow(ask_for_all, BLOCKS))
+        return grouped.cogroup(entries).applyInArrow(score, f"{_FIGURES}, key binary")
+
+    def _score_texts(self, texts: pa.Array, tables: Tables) -> pa.Array:
         hashes, bounds = tokenize(texts)
-        counts, ids = self.vocabulary.table.look_up(hashes)
+        counts, ids = tables[0].look_up(hashes)
         unigram = (counts + 1) / (self.train_tokens + self.vocabulary.tally.seen + 1)
-        probabilities = self._probabilities(*padded_ids(ids, bounds, len(self.orders)))
+        probabilities = self._probabilities(*padded_ids(ids, bounds, len(self.orders)), tables)
         score = run_sums(np.log10(probabilities), bounds)
         fields = {
             "n_tokens": np.diff(bounds),
@@ -113,13 +159,13 @@ class KneserNey:
         }
         return pa.StructArray.from_arrays(fields.values(), list(fields))
 
-    def _probabilities(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def _probabilities(self, ids: np.ndarray, places: np.ndarray, tables: Tables) -> np.ndarray:
         """The probability of the token at each place, given those before it."""
         probability = np.full(len(places), 1 / (self.vocabulary.tally.seen + 1))
         lowest = self.orders[0].tally
         context = (lowest.total, lowest.n1, lowest.n2, lowest.seen - lowest.n1 - lowest.n2)
-        for n, (table, tally) in enumerate(self.orders, 1):
-            stored = table.look_up(hash_fields(np.roll(ids, back) for back in reversed(range(n))))
+        for n, (_, tally) in enumerate(self.orders, 1):
+            stored = tables[n].look_up(_ngram_hashes(ids, n))
             count, discount = stored[0, places], discounts(tally)
             total, once, twice, more = context
             spared = discount[1] * once + discount[2] * twice + discount[3] * more
@@ -130,6 +176,11 @@ class KneserNey:
         return probability
 
 
+def _ngram_hashes(ids: np.ndarray, n: int) -> np.ndarray:
+    """The hash of the n-gram that ends at each place."""
+    return hash_fields(np.roll(ids, back) for back in reversed(range(n)))
+
+
 def discounts(tally: Tally) -> np.ndarray:
     """What is taken from a count of 0, 1, 2, and 3 or more."""
     small = np.array([tally.n1, tally.n2, tally.n3, tally.n4])

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from leadoff.llm.kneser_ney import KneserNey
 from tests.llm.corpus import ODD_ROWS, documents, lower_ascii, prose, rows_of, words_of
 
 START, END = " start", " end"
+FIGURES = ("n_tokens", "n_known", "base_score", "score", "perplexity")
 
 
 def ngrams(text: str | None, order: int) -> list[tuple]:
@@ -56,8 +58,7 @@ def test_scores_equal_those_of_the_plain_model(spark, tmp_path, order):
     KneserNey.fit(documents(spark, training), order, f"file://{folder}", shard_bytes=70_000)
     model = KneserNey.load(spark, folder)
     assert model.train_tokens == words.total()
-    figures = ("n_tokens", "n_known", "base_score", "score", "perplexity")
-    scored = rows_of(model.score(documents(spark, ODD_ROWS + unseen)), "text", *figures)
+    scored = rows_of(model.score(documents(spark, ODD_ROWS + unseen)), "text", *FIGURES)
     assert len(scored) == len(ODD_ROWS + unseen)
     smoothed_total = words.total() + len(words) + 1
     for text, *found in scored:
@@ -71,6 +72,25 @@ def test_scores_equal_those_of_the_plain_model(spark, tmp_path, order):
         KneserNey.fit(documents(spark, unseen), order, folder)
 
 
+def test_a_model_that_workers_cannot_map_gives_the_same_figures(spark):
+    training = [*ODD_ROWS, *[(n, prose(n, 30)) for n in range(80)]]
+    model = KneserNey.fit(documents(spark, training), shard_bytes=70_000)
+    copies = [(n, "One text that a THIRD of all rows hold") for n in range(100, 150)]
+    docs = documents(spark, [*training, *copies, (200, prose(200, 300))])
+    docs = docs.withColumns({"group": docs.doc_id, "score": docs.text})
+    # Without its scheme, an address is read like that of a store which is not mounted.
+    vocabulary, *orders = [
+        counts._replace(table=replace(counts.table, uri=counts.table.uri.removeprefix("file:")))
+        for counts in (model.vocabulary, *model.orders)
+    ]
+    mapped = model.score(docs)
+    expected = rows_of(mapped, "doc_id", "text", "group", *FIGURES)
+    too_large = model.score(docs, mapped_files=1, group_bytes=2_000)
+    for scored in (too_large, KneserNey(vocabulary, orders).score(docs)):
+        assert sorted(scored.dtypes) == sorted(mapped.dtypes)
+        assert rows_of(scored, "doc_id", "text", "group", *FIGURES) == expected
+
+
 @pytest.mark.parametrize("exact", [False, True])
 def test_stored_hashes_are_found_and_others_are_not(tmp_path, exact):
     chance = np.random.default_rng(7)
@@ -87,6 +107,9 @@ def test_stored_hashes_are_found_and_others_are_not(tmp_path, exact):
         HashArrays(tmp_path.as_uri(), 4, 2, has_empty_shards=False).look_up(hashes)
 
 
-def test_a_model_of_no_rows_scores_every_text_zero(spark):
-    scored = KneserNey.fit(documents(spark, [])).score(documents(spark, [(1, "a b")]))
+@pytest.mark.parametrize("mapped_files", [0, 100])
+def test_a_model_of_no_rows_scores_every_text_zero(spark, mapped_files):
+    model = KneserNey.fit(documents(spark, []))
+    scored = model.score(documents(spark, [(1, "a b")]), mapped_files)
     assert rows_of(scored, "n_tokens", "n_known", "base_score", "score") == [(3, 0, 0, 0)]
+    assert model.score(documents(spark, []), mapped_files).collect() == []
