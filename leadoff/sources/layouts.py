@@ -9,7 +9,7 @@ from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -21,7 +21,7 @@ _IMPLAUSIBLE = {
     "bigint": "-9223372036854775807L",
     "int": "-2147483647",
     "double": "-1.7E308D",
-    "string": "'\x01'",
+    "string": "'\x01 absent column'",
     "date": "DATE'1600-01-01'",
     "timestamp": "TIMESTAMP'1900-01-02 00:00:00Z'",
 }
@@ -58,16 +58,34 @@ def check_parquet_files(
     An absent column is made to read as an implausible value. Searching for those values reads just
     the footer of a sound file, whose statistics rule them out.
     """
-    layout, absent = StructType(), F.lit(False)
+    layout, absent = marking_layout(required, required), F.lit(False)
     for name, kind in required.items():
-        layout.add(name, DataType.fromDDL(kind), metadata={"EXISTS_DEFAULT": _IMPLAUSIBLE[kind]})
-        absent |= F.col(quoted(name)) == F.expr(_IMPLAUSIBLE[kind])
+        absent |= _is_absent(name, kind)
     rows = spark.read.schema(layout).option("ignoreCorruptFiles", True).parquet(*paths)
     for (suspect,) in rows.where(absent).select("_metadata.file_path").distinct().collect():
         held = {name.lower() for name in spark.read.parquet(unquote(suspect)).columns}
         _require(suspect, [name for name in required if name.lower() not in held])
 
 
+def marking_layout(columns: Mapping[str, str], required: Collection[str]) -> StructType:
+    """A Parquet layout in which a required column that a file lacks has an implausible value."""
+    layout = StructType()
+    for name, kind in columns.items():
+        default = {"EXISTS_DEFAULT": _IMPLAUSIBLE[kind]} if name in required else None
+        layout.add(name, DataType.fromDDL(kind), metadata=default)
+    return layout
+
+
+def refusing_absent(rows: DataFrame, required: Mapping[str, str]) -> DataFrame:
+    """Make rows read with `marking_layout` fail on use of a column that their file lacks."""
+
+    def checked(name: str, kind: str) -> Column:
+        message = F.concat("_metadata.file_path", F.lit(f" lacks required columns: {name}"))
+        return F.when(_is_absent(name, kind), F.raise_error(message)).otherwise(rows[quoted(name)])
+
+    return rows.withColumns({name: checked(name, kind) for name, kind in required.items()})
+
+
 def json_keys(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """Each different set of keys that occur in a file of JSON lines, under one such file's name."""
     key = F.explode(F.json_object_keys("value")).alias("key")
@@ -82,6 +100,10 @@ def check_json_files(keys: Mapping[str, Collection[str]], required: Collection[s
         _require(file, [name for name in required if name not in held])
 
 
+def _is_absent(name: str, kind: str) -> Column:
+    return F.col(quoted(name)) == F.expr(_IMPLAUSIBLE[kind])
+
+
 def _merged_parquet(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.options(mergeSchema=True, ignoreCorruptFiles=True).parquet(*paths)
 

@@ -27,23 +27,27 @@ def read_table(
     if path.endswith(".csv"):
         stored = csv_reader(spark).csv(path, inferSchema=extras).dtypes
         columns = _Columns(feeds, table, dict(stored), extras)
-        return columns.declared(csv_reader(spark).csv(path, columns.ddl(everything=True)))
+        return columns.declared(csv_reader(spark).csv(path, ddl(columns.layout(everything=True))))
     if path.endswith(".json"):
         columns = _json_columns(spark, feeds, table, extras)
-        return columns.declared(spark.read.json(path, columns.ddl(), mode="FAILFAST"))
+        return columns.declared(spark.read.json(path, ddl(columns.layout()), mode="FAILFAST"))
     paths = [path]
     if not path.endswith(FORMATS) and (manifest := Manifest.latest(spark, path)).version:
         paths = [f"{path}/{name}" for name in manifest.files]
         if not paths:
             return small_table(spark, [], table.columns)
     columns = _parquet_columns(spark, feeds, table, paths, extras)
-    return columns.declared(spark.read.schema(columns.ddl()).parquet(*paths))
+    return columns.declared(spark.read.schema(ddl(columns.layout())).parquet(*paths))
 
 
 def stream_table(
     spark: SparkSession, source: Source, table: Table, files_per_batch: int
 ) -> DataFrame:
-    """Follow the Parquet files of a table as they land. Those already there are checked first."""
+    """Follow the Parquet files of a table as they land.
+
+    Those already there are checked first. A later file stops the stream if it lacks a required
+    column that the stream uses; once that file is mended, a restart takes it in.
+    """
     feeds = Feeds.of(source)
     path = feeds.path(spark, table)
     columns = _parquet_columns(spark, feeds, table, [path], extras=False)
@@ -51,8 +55,9 @@ def stream_table(
         # A stream takes a folder or a pattern, so a lone file is named by a one-choice pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(columns.ddl()).option("maxFilesPerTrigger", files_per_batch)
-    return columns.declared(reader.parquet(path))
+    layout = layouts.marking_layout(columns.layout(), columns.required)
+    reader = spark.readStream.schema(layout).option("maxFilesPerTrigger", files_per_batch)
+    return columns.declared(layouts.refusing_absent(reader.parquet(path), columns.required))
 
 
 def input_paths(rows: DataFrame) -> list[str]:
@@ -92,15 +97,13 @@ class _Columns:
     def check_types(self) -> None:
         self._table.check_types({name: self._stored[at] for name, at in self._headers.items()})
 
-    def ddl(self, everything: bool = False) -> str:
+    def layout(self, everything: bool = False) -> dict[str, str]:
         """The layout to read with: the stored headers, with the declared types."""
-        return ddl(
-            {
-                header: self._table.columns.get(name, self._stored[header])
-                for name, header in self._headers.items()
-                if everything or name in self._wanted
-            }
-        )
+        return {
+            header: self._table.columns.get(name, self._stored[header])
+            for name, header in self._headers.items()
+            if everything or name in self._wanted
+        }
 
     def declared(self, rows: DataFrame) -> DataFrame:
         absent = {name: f"null::{kind}" for name, kind in self._table.columns.items()}

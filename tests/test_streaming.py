@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +12,7 @@ from leadoff.streaming.labels import stream_half_inning_labels
 from leadoff.streaming.linescores import stream_linescore_upsert
 from leadoff.streaming.pitcher_form import stream_pitcher_recent_form
 from leadoff.streaming.scoreboard import stream_forecast_scoreboard
-from tests.support import assert_matches_sql, day, instant, land, pitch, stored, values
+from tests.support import arrow_table, assert_matches_sql, day, instant, land, pitch, stored, values
 
 
 @pytest.fixture(autouse=True)
@@ -65,6 +66,27 @@ def test_a_half_vanishes_when_corrections_take_all_its_pitches(spark, tmp_path):
     assert labels_after(original) == [("Bot_1st", 0)]
 
 
+def test_a_file_without_runs_stops_a_running_stream_until_it_is_mended(
+    spark, tmp_path, monkeypatch
+):
+    data_dir = land(tmp_path / "in", PITCHES, [pitch()])
+    home_run = arrow_table(PITCHES, [pitch(pitch_seq=2, events="home_run", runs=1)])
+    replace = MergedTable.replace
+
+    def replace_and_deliver(self, *arguments, batch_id):
+        assert batch_id == 0, "the faulty file was labelled"
+        replace(self, *arguments, batch_id=batch_id)
+        land(tmp_path / "in", PITCHES, home_run.drop_columns("runs"))
+
+    refused = pytest.raises(StreamingQueryException, match="0001.parquet lacks .*: runs")
+    with monkeypatch.context() as patch, refused:
+        patch.setattr(MergedTable, "replace", replace_and_deliver)
+        stream_half_inning_labels(spark, data_dir, str(tmp_path), follow=True)
+    pq.write_table(home_run, f"{data_dir}/pitches.parquet/0001.parquet")
+    labels = stream_half_inning_labels(spark, data_dir, str(tmp_path))
+    assert values(labels, "n_pitches", "label") == [(2, 1)]
+
+
 def test_a_late_pitch_can_move_an_outing_into_the_season_before(spark, tmp_path):
     def form_after(*rows) -> list[tuple]:
         data_dir = land(tmp_path / "in", PITCHES, rows)
