@@ -70,10 +70,14 @@ def settle(rows: DataFrame) -> DataFrame:
     return materialize(releasing)
 
 
-def shard_count(docs: DataFrame, shard_bytes: int) -> int:
-    """How many shards it takes for each to stand for at most `shard_bytes` of text."""
-    size = F.greatest(F.octet_length("text"), F.lit(_LEAST_ROW_BYTES))
-    return math.ceil((docs.agg(F.sum(size)).first()[0] or 1) / shard_bytes)
+def row_bytes() -> Column:
+    """What a document counts for in a shard. Even one without text takes some room."""
+    return F.greatest(F.octet_length("text"), F.lit(_LEAST_ROW_BYTES))
+
+
+def shard_count(rows: DataFrame, shard_bytes: int, size: str | None = None) -> int:
+    """How many shards of `shard_bytes` hold the texts, or the bytes that column `size` gives."""
+    return math.ceil((rows.agg(F.sum(size or row_bytes())).first()[0] or 1) / shard_bytes)
 
 
 def share_package(spark: SparkSession) -> None:

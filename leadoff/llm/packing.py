@@ -23,12 +23,14 @@ from tokenizers import Tokenizer
 from leadoff.llm.arrays import release_memory
 from leadoff.llm.bm25 import Bm25Index
 from leadoff.llm.columns import text_or_empty
-from leadoff.llm.frames import shard_count, share_package
+from leadoff.llm.frames import lookup_table, row_bytes, settle, shard_count, share_package
 from leadoff.llm.tokens import TextEncoder, worker_encoder
 from leadoff.llm.words import text_slices
 
 _PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _LAST_RESORT = -1.0
+# Repeats of one row are spread over all shards once they would fill this share of one.
+_CROWDED_SHARE = 1 / 16
 # Smaller than elsewhere, as the worker also holds the tokenizer and the words that it remembers.
 _BATCH_BYTES = 2 * 2**20
 
@@ -62,14 +64,19 @@ def pack_documents(
     `query_terms` heaviest terms. Every unused document of the shard is a candidate, even one that
     shares none of them.
 
-    A null or empty text is the end id alone. Every row is a document, whatever its id. Copies of a
-    text are kept out of one sequence while any other document is left. An empty table gives none.
+    The sequences depend on the rows alone, not on their order or partitioning, unless the repeats
+    of one row would crowd a shard. Those are spread out from wherever they lie.
+
+    A null or empty text is the end id alone, and a very long one spans many sequences. Every row is
+    a document, whatever its id; a hash of id and text breaks ties. Copies of a text are kept out of
+    one sequence while any other document is left. Other columns are ignored, and an empty table
+    gives no pieces.
     """
     share_package(docs.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     id_type = np.min_scalar_type(max(Tokenizer.from_str(definition).get_vocab_size(), end_id))
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    shards = shard_count(docs, shard_bytes)
+    drawn, shards = _drawn(docs, shard_bytes)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen = worker_encoder(shared.value), Counter()
@@ -77,8 +84,8 @@ def pack_documents(
             for part in text_slices(batch["text"], _BATCH_BYTES):
                 rows = batch[part]
                 ids = _token_ids(rows["text"], encoder, end_id, id_type)
-                dealt = rows.append_column("shard", _spread(rows["draw"], shards, seen))
-                yield dealt.drop_columns("text").append_column("ids", ids)
+                dealt = rows.append_column("shard", _choose_shards(rows, shards, seen))
+                yield dealt.drop_columns(["crowded", "text"]).append_column("ids", ids)
 
     def pack(shard: pa.Table) -> pa.Table:
         release_memory()
@@ -89,9 +96,6 @@ def pack_documents(
         release_memory()
         return _piece_rows(shard, documents, pieces)
 
-    content = F.xxhash64(text_or_empty())
-    draw = F.xxhash64("doc_id", content)
-    drawn = docs.select("doc_id", content.alias("content"), draw.alias("draw"), "text")
     doc_id = f"doc_id {drawn.schema[0].dataType.simpleString()}"
     return (
         drawn.mapInArrow(tokenize, f"{doc_id}, content long, draw long, shard long, ids binary")
@@ -138,14 +142,27 @@ def _token_ids(texts: pa.Array, encoder: TextEncoder, end_id: int, id_type: np.d
     return pa.array([ids[a:b].tobytes() + end for a, b in zip(bounds, bounds[1:])], pa.binary())
 
 
-def _spread(draws: pa.Array, shards: int, seen: Counter) -> pa.Array:
-    """Choose shards by hash, but move on by one for each repeat of a row and for each task."""
-    task = TaskContext.get().partitionId()
-    chosen = []
-    for draw in draws.to_pylist():
-        chosen.append((draw + task + seen[draw]) % shards)
-        seen[draw] += 1
-    return pa.array(chosen, pa.int64())
+def _drawn(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """Add hashes of text (`content`) and row (`draw`), mark `crowded` rows, and count shards."""
+    content = F.xxhash64(text_or_empty())
+    draw = F.xxhash64("doc_id", content)
+    drawn = docs.select("doc_id", content.alias("content"), draw.alias("draw"), "text")
+    sizes = settle(drawn.select("draw", row_bytes().alias("size")))
+    repeats = sizes.groupBy("draw").agg((F.sum("size") - F.max("size")).alias("size"))
+    crowded = repeats.where(F.col("size") > _CROWDED_SHARE * shard_bytes)
+    marked = drawn.join(lookup_table(crowded, width=2), "draw", "left")
+    rows = marked.select(*drawn.columns, F.isnotnull("size").alias("crowded"))
+    return rows, shard_count(sizes, shard_bytes, "size")
+
+
+def _choose_shards(rows: pa.RecordBatch, shards: int, seen: Counter) -> pa.Array:
+    """Choose by hash. A `crowded` row moves on by one for each repeat and for each task."""
+    draws, task = rows["draw"].to_numpy(), TaskContext.get().partitionId()
+    chosen = draws % shards
+    for place in np.flatnonzero(rows["crowded"]):
+        chosen[place] += task + seen[draws[place]]
+        seen[draws[place]] += 1
+    return pa.array(chosen % shards)
 
 
 def _piece_rows(shard: pa.Table, documents: list[np.ndarray], pieces: list[Piece]) -> pa.Table:
