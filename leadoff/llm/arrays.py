@@ -61,6 +61,13 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, numbers
 
 
+def places_by_value(values: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Each integer that occurs, with its places in ascending order."""
+    order = np.argsort(values, kind="stable")
+    bounds = run_bounds(values[order]).tolist()
+    return [(int(values[order[start]]), order[start:end]) for start, end in zip(bounds, bounds[1:])]
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive slices of at most `limit` in size; a larger item stands alone."""
     bounds = bounds_of(sizes)

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from leadoff.llm.arrays import portions, run_bounds
+from leadoff.llm.arrays import places_by_value, portions
 
 BLOCKS = "shard long, block binary"
 _RELAY_BYTES = 8 * 2**20
@@ -59,13 +59,6 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
 
 
-def places_by_shard(shards: np.ndarray) -> list[tuple[int, np.ndarray]]:
-    """Each shard that occurs, with its places in ascending order."""
-    order = np.argsort(shards, kind="stable")
-    bounds = run_bounds(shards[order]).tolist()
-    return [(int(shards[order[start]]), order[start:end]) for start, end in zip(bounds, bounds[1:])]
-
-
 def gather(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The records of one or more rows of BLOCKS as one table."""
     decompressor = zstandard.ZstdDecompressor()
@@ -83,7 +76,7 @@ def _deal(table: np.ndarray, shards: np.ndarray, span: int) -> pa.RecordBatch:
     if span > 1:
         table, shards = np.vstack([table, shards % span]), shards // span
     compressor = zstandard.ZstdCompressor(level=1)
-    groups = places_by_shard(shards)
+    groups = places_by_value(shards)
     blocks = [_pack(table.take(places, axis=1), compressor) for _, places in groups]
     numbers = pa.array([shard for shard, _ in groups], pa.int64())
     return pa.record_batch({"shard": numbers, "block": pa.array(blocks, pa.binary())})
@@ -93,7 +86,7 @@ def _relay(
     batches: Iterator[pa.RecordBatch], span: int, next_span: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for number, places in places_by_shard(batch["shard"].to_numpy()):
+        for number, places in places_by_value(batch["shard"].to_numpy()):
             for table in gather_portions(batch.take(places), _RELAY_BYTES):
                 yield _deal(table[:-1], number * span + table[-1], next_span)
 

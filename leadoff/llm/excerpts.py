@@ -12,7 +12,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-from leadoff.llm.blocks import BLOCKS, Exchange, gather, gather_portions, places_by_shard
+from leadoff.llm.arrays import places_by_value
+from leadoff.llm.blocks import BLOCKS, Exchange, gather, gather_portions
 from leadoff.llm.hash_arrays import HashArrays
 
 _QUESTION_BYTES = 2 * 2**20
@@ -71,7 +72,7 @@ class Lookups:
         self, groups: np.ndarray, numbers: np.ndarray, hashes: np.ndarray
     ) -> pa.RecordBatch:
         counts = np.zeros((max(table.width for table in self._tables), len(hashes)), np.int64)
-        for number, places in places_by_shard(numbers):
+        for number, places in places_by_value(numbers):
             table = self._tables[number]
             counts[: table.width, places] = table.look_up(hashes[places].view(np.uint64))
         return self._to_groups.send(np.vstack([numbers, hashes, counts]), groups.view(np.uint64))

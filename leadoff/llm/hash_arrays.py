@@ -20,8 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from leadoff.llm.arrays import bounds_of, distinct, hash_fields
-from leadoff.llm.blocks import places_by_shard, shard_of
+from leadoff.llm.arrays import bounds_of, distinct, hash_fields, places_by_value
+from leadoff.llm.blocks import shard_of
 
 # Half of the mappings that Linux allows a process by default.
 MAPPED_FILES = 32_768
@@ -49,7 +49,7 @@ class HashArrays:
         places, kinds = distinct(hashes)
         hashes = hashes[places]
         counts = np.zeros((len(hashes), self.width), np.int64)
-        for number, asked in places_by_shard(shard_of(hashes, self.shards)):
+        for number, asked in places_by_value(shard_of(hashes, self.shards)):
             if shard := self._shard(number):
                 found, entries = shard.find(hashes[asked])
                 stored = shard.counts.reshape(-1, self.width)

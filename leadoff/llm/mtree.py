@@ -4,32 +4,67 @@ An inner product is no metric, so every vector gets one more coordinate that bri
 the greatest length M. For a query q with 0 there, distance² = |q|² + M² - 2 q·x: the nearest
 points are those with the largest products. See Ciaccia, Patella and Zezula, "M-tree: An Efficient
 Access Method for Similarity Search in Metric Spaces" (1997).
+
+Each query opens its pages best first, by the least distance that a page can hold. Many queries
+advance together, and those that open the same page in a step share one matrix product.
 """
 
-import heapq
-import itertools
 import math
 from dataclasses import dataclass
 
 import numpy as np
 
+from leadoff.llm.arrays import places_by_value, ranges, run_bounds
+
 # Bounds are widened by this share of the vectors' length, so that rounding never prunes a tie.
 _SLACK = 1e-6
 _LOPSIDED = 0.9
+_QUERIES_AT_ONCE = 2048
+_NO_SCORE = -np.iinfo(np.int64).max
+# A page that a query has yet to open. Nothing in it is nearer than `bound`.
+_VISIT = np.dtype([("query", "i4"), ("page", "i4"), ("bound", "f8"), ("to_router", "f8")])
 
 
 @dataclass(frozen=True, slots=True)
 class Page:
     """A node. Entry `i` is vector `rows[i]`, at `parent_distances[i]` from the page's own router.
 
-    In an inner page it routes to `children[i]`, all of whose vectors lie within `radii[i]` of it.
+    In an inner page it routes to page `children[i]`, whose vectors lie within `radii[i]` of it.
     """
 
     rows: np.ndarray
     points: np.ndarray
     parent_distances: np.ndarray
     radii: np.ndarray
-    children: list["Page"]
+    children: np.ndarray | None = None
+
+
+class _Queries:
+    """Queries with their best matches so far. Only a vector within `reach` can join those."""
+
+    def __init__(self, vectors: np.ndarray, excluded_ids: np.ndarray, k: int, square: float):
+        self.vectors, self.excluded_ids = vectors, excluded_ids
+        self.points = np.column_stack([vectors, np.zeros(len(vectors))])
+        self.squares = np.square(self.points).sum(axis=1) + square
+        self.ids = np.zeros((len(vectors), k), np.int64)
+        self.scores = np.full((len(vectors), k), _NO_SCORE)
+        self.reach = np.full(len(vectors), math.inf)
+
+    def distances(self, asking: np.ndarray, points: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.abs(self.squares[asking, None] - 2 * self.points[asking] @ points.T))
+
+    def offer(self, asking: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Let these queries keep the best of their matches and `vectors`, by exact product."""
+        scores = self.vectors[asking] @ vectors.T
+        scores[self.excluded_ids[asking, None] == ids] = _NO_SCORE
+        ids = np.hstack([self.ids[asking], np.broadcast_to(ids, scores.shape)])
+        scores = np.hstack([self.scores[asking], scores])
+        best = np.lexsort([ids, -scores])[:, : self.ids.shape[1]]
+        self.ids[asking] = np.take_along_axis(ids, best, axis=1)
+        self.scores[asking] = np.take_along_axis(scores, best, axis=1)
+        full = asking[self.scores[asking, -1] != _NO_SCORE]
+        to_last = np.sqrt(np.abs(self.squares[full] - 2.0 * self.scores[full, -1]))
+        self.reach[full] = to_last + _SLACK * np.sqrt(self.squares[full])
 
 
 class MTree:
@@ -42,49 +77,71 @@ class MTree:
         self._square = squares.max()
         self._points = np.column_stack([vectors, np.sqrt(self._square - squares)])
         self._random = np.random.default_rng(0)
-        self.root = self._load(np.arange(len(ids)), np.zeros(len(ids)))
-
-    def search(self, query: np.ndarray, k: int, excluded_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and products of the best `k` vectors, best first, ties to the smaller id."""
-        point = np.append(query, 0.0)
-        squares = point @ point + self._square
-        ids, scores = np.empty(0, np.int64), np.empty(0, np.int64)
-        reach = math.inf
-        arrival = itertools.count()
-        pending = [(0.0, next(arrival), self.root, 0.0)]
-        while pending and pending[0][0] <= reach:
-            _, _, page, to_router = heapq.heappop(pending)
-            # By the triangle inequality, the stored distances alone rule out the other entries.
-            (entries,) = (np.abs(page.parent_distances - to_router) - page.radii <= reach).nonzero()
-            self.comparisons += len(entries)
-            distances = np.sqrt(np.abs(squares - 2 * (page.points.take(entries, axis=0) @ point)))
-            nearest = distances - page.radii[entries]
-            (near,) = (nearest <= reach).nonzero()
-            if page.children:
-                for entry, bound, distance in zip(entries[near], nearest[near], distances[near]):
-                    heapq.heappush(pending, (bound, next(arrival), page.children[entry], distance))
-            elif len(near):
-                rows = page.rows[entries[near]]
-                rows = rows[self.ids[rows] != excluded_id]
-                ids = np.concatenate([ids, self.ids[rows]])
-                scores = np.concatenate([scores, self.vectors[rows] @ query])
-                best = np.lexsort([ids, -scores])[:k]
-                ids, scores = ids[best], scores[best]
-                if len(best) == k:
-                    reach = math.sqrt(abs(squares - 2.0 * scores[-1])) + _SLACK * math.sqrt(squares)
-        return ids, scores
-
-    def _load(self, rows: np.ndarray, to_router: np.ndarray) -> Page:
+        self._pages: list[Page] = []
+        self._root = self._load(np.arange(len(ids)), np.zeros(len(ids)))
+
+    def search(self, vectors: np.ndarray, k: int, excluded_ids: np.ndarray) -> np.ndarray:
+        """The best `k` matches of each query, best first, ties to the smaller id.
+
+        The three rows of the result hold a match's query, as its place, its id and its product.
+        """
+        found = [np.empty((3, 0), np.int64)]
+        for start in range(0, len(vectors), _QUERIES_AT_ONCE):
+            part = slice(start, start + _QUERIES_AT_ONCE)
+            queries = _Queries(vectors[part], excluded_ids[part], k, self._square)
+            self._descend(queries)
+            filled = (queries.scores != _NO_SCORE).nonzero()
+            found.append(np.stack([start + filled[0], queries.ids[filled], queries.scores[filled]]))
+        return np.hstack(found)
+
+    def _descend(self, queries: _Queries) -> None:
+        """Open each query's best pages, twice as many in every step, until none is within reach."""
+        pending, width = _visits(np.arange(len(queries.vectors)), self._root, 0.0, 0.0), 1
+        while len(pending):
+            # Complex numbers sort by both parts, and a stable sort is quick where order remains.
+            order = np.argsort(pending["query"] + 1j * pending["bound"], kind="stable")
+            pending = pending.take(order)
+            waiting = np.diff(run_bounds(pending["query"]))
+            is_due = ranges(np.zeros_like(waiting), waiting) < width
+            due, later = pending.compress(is_due), [pending.compress(~is_due)]
+            for number, places in places_by_value(due["page"]):
+                later += self._open(self._pages[number], due.take(places), queries)
+            pending, width = np.concatenate(later), 2 * width
+            pending = pending.compress(pending["bound"] <= queries.reach[pending["query"]])
+
+    def _open(self, page: Page, visits: np.ndarray, queries: _Queries) -> list[np.ndarray]:
+        """Offer a leaf's vectors to its visitors, or return their visits to a page's children."""
+        reach, to_router = queries.reach[visits["query"], None], visits["to_router"][:, None]
+        # By the triangle inequality, the stored distances alone rule out the other entries.
+        possible = np.abs(page.parent_distances - to_router) - page.radii <= reach
+        asking, entries = visits["query"][possible.any(axis=1)], possible.any(axis=0).nonzero()[0]
+        self.comparisons += len(asking) * len(entries)
+        distances = queries.distances(asking, page.points[entries])
+        bounds = distances - page.radii[entries]
+        near = bounds <= queries.reach[asking, None]
+        if page.children is not None:
+            who, which = near.nonzero()
+            children = page.children[entries[which]]
+            return [_visits(asking[who], children, bounds[near], distances[near])]
+        if near.any():
+            rows = page.rows[entries[near.any(axis=0)]]
+            queries.offer(asking[near.any(axis=1)], self.ids[rows], self.vectors[rows])
+        return []
+
+    def _load(self, rows: np.ndarray, to_router: np.ndarray) -> int:
+        """Add the pages of a subtree, and return the number of its top one."""
         if len(rows) <= self.page_size:
-            return Page(rows, self._points[rows], to_router, np.zeros(len(rows)), [])
-        routers, groups = self._split(rows)
-        children, radii = [], []
-        for router, group in zip(rows[routers], groups):
-            distances = np.linalg.norm(self._points[group] - self._points[router], axis=1)
-            children.append(self._load(group, distances))
-            radii.append(distances.max())
-        entries = rows[routers]
-        return Page(entries, self._points[entries], to_router[routers], np.array(radii), children)
+            page = Page(rows, self._points[rows], to_router, np.zeros(len(rows)))
+        else:
+            routers, groups = self._split(rows)
+            entries = rows[routers]
+            children, radii = np.empty(len(entries), np.int32), np.empty(len(entries))
+            for entry, (router, group) in enumerate(zip(entries, groups)):
+                distances = np.linalg.norm(self._points[group] - self._points[router], axis=1)
+                children[entry], radii[entry] = self._load(group, distances), distances.max()
+            page = Page(entries, self._points[entries], to_router[routers], radii, children)
+        self._pages.append(page)
+        return len(self._pages) - 1
 
     def _split(self, rows: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """Draw routers, as places in `rows`, and give each the rows that are nearest to it."""
@@ -96,3 +153,10 @@ class MTree:
             choice = np.arange(len(rows)) % count
         chosen = np.unique(choice)
         return routers[chosen], [rows[choice == number] for number in chosen]
+
+
+def _visits(queries: np.ndarray, *other_fields: np.ndarray | float) -> np.ndarray:
+    visits = np.empty(len(queries), _VISIT)
+    for name, values in zip(_VISIT.names, [queries, *other_fields]):
+        visits[name] = values
+    return visits

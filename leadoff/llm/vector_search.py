@@ -83,17 +83,15 @@ def _each_of(count: int) -> Column:
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    found = [np.empty((4, 0), np.int64)]
+    asking = ids = scores = np.empty(0, np.int64)
     if shard.num_rows and block.num_rows:
         matrix = _padded(pa.concat_arrays([*shard["vector"].chunks, *block["vector"].chunks]))
         # No query has room for more than k copies of a row.
         rows = np.repeat(np.arange(shard.num_rows), np.minimum(shard["copies"].to_numpy(), k))
         tree = MTree(shard["vec_id"].to_numpy()[rows], matrix[rows])
-        names = zip(block["vec_id"].to_pylist(), block["hash"].to_pylist())
-        for (query_id, query_hash), query in zip(names, matrix[shard.num_rows :]):
-            best = tree.search(query, k, excluded_id=query_id)
-            found.append(np.stack(np.broadcast_arrays(query_id, query_hash, *best)))
-    return pa.table(list(np.hstack(found)), ["query_id", "query_hash", "vec_id", "score"])
+        asking, ids, scores = tree.search(matrix[shard.num_rows :], k, block["vec_id"].to_numpy())
+    columns = [block["vec_id"].take(asking), block["hash"].take(asking), ids, scores]
+    return pa.table(columns, ["query_id", "query_hash", "vec_id", "score"])
 
 
 def _padded(vectors: pa.ListArray) -> np.ndarray:

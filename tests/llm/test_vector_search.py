@@ -32,9 +32,23 @@ def test_the_tree_finds_what_brute_force_does_with_ties(seed, size, dimensions,
     ids = chance.permutation(size)
     vectors = chance.integers(-spread, spread + 1, (size, dimensions))
     tree = MTree(ids, vectors, page_size=4)
-    for own_id, query in zip(ids[:3], vectors):
-        found = list(zip(*tree.search(query, k, own_id)))
-        assert found == best_by_brute_force(ids, vectors, query, own_id, k)
+    assert list(zip(*tree.search(vectors[:12], k, ids[:12]))) == [
+        (place, *match)
+        for place, (own_id, query) in enumerate(zip(ids[:12], vectors))
+        for match in best_by_brute_force(ids, vectors, query, own_id, k)
+    ]
+
+
+def test_thousands_of_queries_each_get_their_own_matches():
+    vectors = np.random.default_rng(3).integers(-4, 5, (2_500, 6))
+    vectors[::3] = vectors[0]
+    ids = np.arange(len(vectors))
+    places, found, scores = MTree(ids, vectors, page_size=16).search(vectors, 3, ids)
+    products = vectors @ vectors.T
+    np.fill_diagonal(products, -1_000)
+    assert places.tolist() == np.repeat(ids, 3).tolist()
+    assert found.tolist() == np.argsort(-products, kind="stable")[:, :3].ravel().tolist()
+    assert scores.tolist() == products[places, found].tolist()
 
 
 def test_most_distances_are_never_computed_among_clustered_vectors():
@@ -42,8 +56,7 @@ def test_most_distances_are_never_computed_among_clustered_vectors():
     centres = chance.choice([-500, 500], (40, 24))
     vectors = centres[chance.integers(0, 40, 8_000)] + chance.integers(-20, 20, (8_000, 24))
     tree = MTree(np.arange(8_000), vectors, page_size=32)
-    for number in range(20):
-        tree.search(vectors[number], 5, number)
+    tree.search(vectors[:20], 5, np.arange(20))
     assert tree.comparisons < 20 * 8_000 / 5
 
 
