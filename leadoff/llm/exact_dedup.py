@@ -9,7 +9,8 @@ for broadcast. By then it holds little but the repeated texts, and stays sharp u
 of those. Beyond that more rows take the exact path, and the result stays the same.
 
 Texts are equal if they are identical after lower-casing A-Z; a null text is empty. A null id is
-smaller than any other. An empty table gives an empty result.
+smaller than any other. An empty table gives an empty result. Texts of any length are compared
+whole, and other columns play no part, whatever their names.
 """
 
 import math

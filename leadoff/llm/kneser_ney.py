@@ -104,7 +104,9 @@ class KneserNey:
 
         `score` is the text's log10 probability and `base_score` that under add-one unigrams.
         `n_known` counts the tokens seen in training. A null or empty text is the end token alone.
-        A model of no rows knows only the unknown word, and gives every text the score 0.
+        A model of no rows knows only the unknown word, and gives every text the score 0. A very
+        long text is scored whole, and repeated rows alike. An empty table stays empty. Other
+        columns stay, unless a result takes their name.
 
         Every worker maps a mounted model of at most `mapped_files` files, and nothing is shuffled.
         With any other model, groups of about `group_bytes` of distinct texts send for the entries

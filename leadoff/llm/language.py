@@ -102,7 +102,8 @@ class LanguageIdentifier:
         their share of the letters, times the probability that they are in that language.
 
         A text that is null or has no letter gets 'und', score 0 and no spans. So does every text
-        if there was nothing to learn from.
+        if there was nothing to learn from. A very long text is labelled to its end, and repeated
+        rows alike. An empty table stays empty. Other columns stay, unless a result has their name.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         label = text_function(

@@ -20,6 +20,7 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_documents: in
 
     A null or empty text is one empty line and comes back empty. Rows with the same id count as one
     document but are each returned; null is one id, the smallest. An empty table stays empty.
+    Lines of any length are compared whole. Other columns stay, unless a result takes their name.
     """
     lines = settle(_hashed_lines(docs, min_length))
     shared = (

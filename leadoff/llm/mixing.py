@@ -6,6 +6,8 @@ for as many epochs as fit in its budget; the last epoch ends at the exact word.
 
 A null source is a source of its own, the last. A null or empty text has size 0, and nothing is
 taken from it. Repeated rows and rows with a null id each count. An empty table gives an empty mix.
+A text of any length counts whole, and only the budget cuts it. Ties in the order go by a hash of
+the row. Columns other than doc_id, text and source play no part, whatever their names.
 """
 
 from collections.abc import Callable, Mapping, Sequence

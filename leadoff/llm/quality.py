@@ -99,7 +99,8 @@ class QualityModel:
         """Add `score`, the probability that the text is good, to every row.
 
         A null text is scored as an empty one. A model that has seen one label gives that label to
-        every text, and one that has seen none gives 0.5.
+        every text, and one that has seen none gives 0.5. A very long text is measured whole, and
+        repeated rows score alike. An empty table stays empty. All columns but `score` stay.
         """
         score = _measuring(lambda texts: pa.array(self.probabilities(texts)), "double")
         return docs.withColumn("score", score("text"))

@@ -5,7 +5,9 @@ taken with A-Z lower-cased and repeats included. A text with fewer words than a
 shingle. A null or blank text has fingerprint 0 and links like any other. Links are transitive.
 
 Equal fingerprints are merged before the search, so copies cost nothing there. Repeated rows and
-rows with a null id are documents like the rest, and an empty table gives an empty result.
+rows with a null id are documents like the rest, and an empty table gives an empty result. Every
+shingle of a very long text votes, and a tied bit is 0. Other columns play no part, whatever their
+names.
 """
 
 from itertools import repeat

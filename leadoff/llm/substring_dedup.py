@@ -50,7 +50,8 @@ def remove_repeated_passages(
     `end`. What stays keeps its spacing. A shard counts the windows of `shard_bytes` of text.
 
     A null text comes back empty. Texts shorter than a window stay whole. Every row is a document,
-    whatever its id, so repeated rows remove each other. An empty table stays empty.
+    whatever its id, so repeated rows remove each other. An empty table stays empty. Every window of
+    a very long text counts. Other columns stay, unless a result takes their name.
     """
     share_package(docs.sparkSession)
     exchange = Exchange(shard_count(docs, shard_bytes))

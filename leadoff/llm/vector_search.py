@@ -43,7 +43,7 @@ def top_inner_products(
 
     Rows with a null id, vector or component take no part, nor do vectors whose product with
     themselves overflows 64 bits. Repeated rows are one query but as many candidates. If either
-    table is empty, so is the result.
+    table is empty, so is the result. Other columns play no part, whatever their names.
     """
     share_package(vectors.sparkSession)
     n_vectors = vectors.count()
