@@ -1,17 +1,86 @@
 """A BM25 inverted index over one shard's documents, with their token ids as terms."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 
-from leadoff.llm.arrays import bounds_of, ranges, run_bounds
+from leadoff.llm.arrays import bounds_of, portions, ranges, run_bounds, run_sums
 
 # The usual term saturation and length normalisation.
 _K1, _B = 1.2, 0.75
+# About so many cells of a matrix product cost as much as following one posting.
+_CELLS_PER_POSTING = 400
+# Bounds on a worker's memory, which change no score.
+_MATRIX_CELLS, _STEP_CELLS = 2**23, 2**21
+
+
+class Statistics(NamedTuple):
+    """A corpus's number of documents, their mean length, and how many hold each token id."""
+
+    size: int
+    mean_length: float
+    holders: np.ndarray
+
+
+class Queries(NamedTuple):
+    """The distinct terms of each query end to end, their bounds, and how many ask for each id."""
+
+    terms: np.ndarray
+    bounds: np.ndarray
+    askers: np.ndarray
+
+
+class Postings(NamedTuple):
+    """The weight of each term in each document that holds it, in the order of the terms."""
+
+    terms: np.ndarray
+    documents: np.ndarray
+    weights: np.ndarray
+
+    def scores(self, queries: Queries, wanted: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Slices of the queries, with their `scores[query, document]` for the `wanted` documents.
+
+        Terms that many queries and documents share are summed by a matrix product.
+        """
+        kept = np.flatnonzero(wanted.take(self.documents))
+        documents, weights = (np.cumsum(wanted) - 1).take(self.documents[kept]), self.weights[kept]
+        holders = np.bincount(self.terms[kept], minlength=len(queries.askers))
+        starts, size, counts = bounds_of(holders), int(wanted.sum()), np.diff(queries.bounds)
+
+        visits = holders * queries.askers
+        common = np.flatnonzero(visits * _CELLS_PER_POSTING > size * len(counts))
+        common = common[np.argsort(-visits[common], kind="stable")[: _MATRIX_CELLS // size]]
+        # The other terms share a last row of zeros.
+        matrix = np.zeros((len(common) + 1, size), np.float32)
+        rows = np.full(len(holders), len(common))
+        rows[common] = np.arange(len(common))
+        postings = ranges(starts[common], holders[common])
+        matrix[np.repeat(rows[common], holders[common]), documents[postings]] = weights[postings]
+        holders[common] = 0
+
+        followed = holders.take(queries.terms)
+        cells = run_sums(followed, queries.bounds, np.int64) + size + len(matrix)
+        for part in portions(cells, _STEP_CELLS):
+            own = slice(queries.bounds[part.start], queries.bounds[part.stop])
+            terms, numbers = queries.terms[own], np.arange(part.stop - part.start)
+            asked = np.zeros((len(numbers), len(matrix)), np.float32)
+            asked.ravel()[np.repeat(numbers * len(matrix), counts[part]) + rows.take(terms)] = 1
+            scores = asked @ matrix
+            postings = ranges(starts.take(terms), followed[own])
+            places = np.repeat(numbers * size, cells[part] - size - len(matrix))
+            places += documents.take(postings)
+            np.add.at(scores.ravel(), places, weights.take(postings))
+            yield part, scores
 
 
 class Bm25Index:
-    """Indexes every term of every document. Documents are known by their place in the list."""
+    """Indexes every term of every document. Documents are known by their place in the list.
 
-    def __init__(self, documents: list[np.ndarray]):
+    If they are part of a larger `corpus`, its statistics weight the terms.
+    """
+
+    def __init__(self, documents: list[np.ndarray], corpus: Statistics | None = None):
         self.size = len(documents)
         lengths = np.array([len(terms) for terms in documents])
         shift = self.size.bit_length()
@@ -27,8 +96,11 @@ class Bm25Index:
         self._term_bounds = run_bounds(pairs >> shift)
         self._holders = np.diff(self._term_bounds)
         terms = np.repeat(np.arange(len(self._holders), dtype=np.int32), self._holders)
-        rarity = np.log1p((self.size - self._holders + 0.5) / (self._holders + 0.5))
-        damping = (_K1 * (1 - _B + _B * lengths / lengths.mean()))[self._documents]
+        self._ids = (pairs[self._term_bounds[:-1]] >> shift).astype(documents[0].dtype)
+        corpus = corpus or Statistics(self.size, lengths.mean(), np.bincount(self._ids[terms]))
+        holders = corpus.holders[self._ids]
+        rarity = np.log1p((corpus.size - holders + 0.5) / (holders + 0.5))
+        damping = (_K1 * (1 - _B + _B * lengths / corpus.mean_length))[self._documents]
         self._weights = rarity[terms] * frequencies * (_K1 + 1) / (frequencies + damping)
 
         # The same postings document by document, from which queries are made.
@@ -37,6 +109,11 @@ class Bm25Index:
         self._own_terms = terms[order]
         self._own_weights = self._weights[order] * (self._holders > 1)[self._own_terms]
 
+    def postings(self) -> Postings:
+        """What it takes to score queries from other shards."""
+        terms = np.repeat(self._ids, self._holders)
+        return Postings(terms, self._documents, self._weights.astype(np.float32))
+
     def similarities(self, document: int, query_terms: int) -> np.ndarray:
         """Every document's score for the heaviest terms that `document` shares with another."""
         own = slice(*self._own_bounds[document : document + 2])

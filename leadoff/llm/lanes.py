@@ -1,0 +1,103 @@
+"""Filling many sequences side by side, so that one pass over the corpus serves all their seeds.
+
+A lane is a chain of sequences, each seeded by the rest of the document that overflowed the one
+before. Lanes take turns at picking their seed's best unused neighbour. One whose ranking is used up
+waits for the next search, so the length of the rankings never makes it settle for a worse document.
+"""
+
+import itertools
+from collections import deque
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+from leadoff.llm.neighbours import NeighbourSearch, Ranking
+
+_SEQUENCES_PER_LANE = 32
+_MOST_LANES = 4096
+
+
+class Piece(NamedTuple):
+    document: int
+    start: int
+    length: int
+    sequence: int
+    offset: int
+
+
+class _Lane:
+    """The `pieces` of an unfinished sequence, the first of which is its seed."""
+
+    def __init__(self, sequence_ids: Iterator[int], sequence_length: int):
+        self._sequence_ids, self._sequence_length = sequence_ids, sequence_length
+        self.pieces: list[Piece] = []
+
+    def add(self, document: int, start: int, stop: int) -> Iterator[Piece]:
+        """Append tokens of a document, and yield the pieces of the sequences that they finish."""
+        while start < stop:
+            if self.pieces:
+                last = self.pieces[-1]
+                sequence, offset = last.sequence, last.offset + last.length
+            else:
+                sequence, offset = next(self._sequence_ids), 0
+            length = min(stop - start, self._sequence_length - offset)
+            self.pieces.append(Piece(document, start, length, sequence, offset))
+            start += length
+            if offset + length == self._sequence_length:
+                yield from self.pieces
+                self.pieces = []
+
+
+def fill_lanes(search: NeighbourSearch, sequence_length: int, groups: int) -> Iterator[Piece]:
+    """Pack all documents. The upper 32 bits of a sequence id tell its lane's group.
+
+    When no document is left, the unfinished sequences of each group are laid end to end, so that
+    only one of them stays short.
+    """
+    sequences = int(search.lengths.sum()) // sequence_length
+    count = max(groups, min(sequences // _SEQUENCES_PER_LANE, _MOST_LANES))
+    sequence_ids = [itertools.count(group << 32) for group in range(groups)]
+    lanes = [_Lane(sequence_ids[n % groups], sequence_length) for n in range(count)]
+    unused = np.ones(len(search.lengths), bool)
+    earliest = (document for document in range(len(unused)) if unused[document])
+
+    def take(lane: _Lane, document: int) -> Iterator[Piece]:
+        unused[document] = False
+        return lane.add(document, 0, int(search.lengths[document]))
+
+    def choices(ranking: Ranking, held: set[int]) -> Iterator[int]:
+        for document in map(int, ranking.documents):
+            if unused[document] and search.contents[document] not in held:
+                held.add(search.contents[document])
+                yield document
+        # Nothing but copies is left after a complete ranking.
+        while ranking.complete and (document := next(earliest, None)) is not None:
+            yield document
+
+    while unused.any():
+        # A new seed stays a candidate for the other lanes until its own lane's turn.
+        spare = map(int, np.flatnonzero(unused))
+        drawn = (lane.pieces[0].document if lane.pieces else next(spare, None) for lane in lanes)
+        seeds = {lane: seed for lane, seed in zip(lanes, drawn) if seed is not None}
+        held = [
+            {search.contents[seed], *(search.contents[piece.document] for piece in lane.pieces)}
+            for lane, seed in seeds.items()
+        ]
+        rankings = search.rank(list(seeds.values()), held, unused)
+        turns = deque(zip(seeds, map(choices, rankings, held)))
+        while turns:
+            lane, documents = turns.popleft()
+            if unused[seeds[lane]]:
+                yield from take(lane, seeds[lane])
+            if lane.pieces and (document := next(documents, None)) is not None:
+                finished = list(take(lane, document))
+                yield from finished
+                if not finished:
+                    turns.append((lane, documents))
+
+    for group, joined in enumerate(lanes[:groups]):
+        for lane in lanes[group + groups :: groups]:
+            for piece in lane.pieces:
+                yield from joined.add(piece.document, piece.start, piece.start + piece.length)
+        yield from joined.pieces

@@ -1,17 +1,19 @@
 """Packing documents into training sequences so that related ones share a context.
 
-Tokenized documents are dealt into shards of bounded size, each with its own BM25 index. A sequence
-starts with a seed document and is filled with the seed's best unused neighbours. The document that
-overflows is cut, and its rest seeds the next sequence, so only the last sequence of a shard needs
+A sequence starts with a seed document and is filled with the seed's best unused BM25 neighbours in
+the whole corpus. The document that overflows is cut, and its rest seeds the next sequence.
+Tokenized documents are dealt into shards of bounded size. A single shard is packed in one task;
+with more, blocks of seeds are sent to all of them. At most one sequence for each shard needs
 padding. See Zhao et al., "Analysing the Impact of Sequence Composition on Language Model
 Pre-Training" (2024).
 """
 
+import itertools
 import os
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ from leadoff.llm.arrays import release_memory
 from leadoff.llm.bm25 import Bm25Index
 from leadoff.llm.columns import text_or_empty
 from leadoff.llm.frames import lookup_table, row_bytes, settle, shard_count, share_package
+from leadoff.llm.lanes import Piece, fill_lanes
+from leadoff.llm.neighbours import NeighbourSearch, id_arrays
 from leadoff.llm.tokens import TextEncoder, worker_encoder
 from leadoff.llm.words import text_slices
 
@@ -33,14 +37,7 @@ _LAST_RESORT = -1.0
 _CROWDED_SHARE = 1 / 16
 # Smaller than elsewhere, as the worker also holds the tokenizer and the words that it remembers.
 _BATCH_BYTES = 2 * 2**20
-
-
-class Piece(NamedTuple):
-    document: int
-    start: int
-    length: int
-    sequence: int
-    offset: int
+_PIECES_PER_TABLE = 250_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -55,14 +52,17 @@ def pack_documents(
     sequence_length: int = 2048,
     query_terms: int = 64,
     shard_bytes: int = 8 * 2**20,
+    search_matches: int = 2**20,
 ) -> DataFrame:
     """One row per piece: doc_id, start, length, doc_tokens, sequence_id, offset and ids.
 
     A document is its token ids followed by `end_id`, `doc_tokens` in all. A piece holds `length`
     of them from `start` on, as little-endian 32-bit integers in `ids`, and lies at `offset` in its
     sequence. Sequence ids are unique but not consecutive. A seed's query is made of its
-    `query_terms` heaviest terms. Every unused document of the shard is a candidate, even one that
-    shares none of them.
+    `query_terms` heaviest terms. With several shards it is made of all its terms. Every unused
+    document of the corpus is a candidate, even one that shares none of them, so the work grows with
+    the square of the corpus. One pass over the shards returns `search_matches` neighbours in all; a
+    seed that needs more than its share asks again.
 
     The sequences depend on the rows alone, not on their order or partitioning, unless the repeats
     of one row would crowd a shard. Those are spread out from wherever they lie.
@@ -90,18 +90,20 @@ def pack_documents(
     def pack(shard: pa.Table) -> pa.Table:
         release_memory()
         shard = shard.sort_by("draw")
-        documents = [np.frombuffer(ids, id_type) for ids in shard["ids"].to_pylist()]
+        documents = id_arrays(shard, id_type)
         contents = shard["content"].to_numpy()
         pieces = list(fill_sequences(documents, contents, sequence_length, query_terms))
         release_memory()
         return _piece_rows(shard, documents, pieces)
 
     doc_id = f"doc_id {drawn.schema[0].dataType.simpleString()}"
-    return (
-        drawn.mapInArrow(tokenize, f"{doc_id}, content long, draw long, shard long, ids binary")
-        .groupBy("shard")
-        .applyInArrow(pack, f"{doc_id}, {_PIECE}")
-    )
+    rows = drawn.mapInArrow(tokenize, f"{doc_id}, content long, draw long, shard long, ids binary")
+    if shards == 1:
+        return rows.groupBy("shard").applyInArrow(pack, f"{doc_id}, {_PIECE}")
+    layout = f"{doc_id}, content long, ids binary, shard int, address long"
+    rows = settle(rows.groupBy("shard").applyInArrow(_addressed, layout))
+    search = NeighbourSearch(rows, shards, id_type, search_matches)
+    return _cut_out(rows, search.addresses, fill_lanes(search, sequence_length, shards), id_type)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -115,7 +117,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 def fill_sequences(
     documents: list[np.ndarray], contents: np.ndarray, sequence_length: int, query_terms: int
 ) -> Iterator[Piece]:
-    """Pack one shard. Equal `contents` mark copies, and ties go to the earlier document."""
+    """Pack in memory. Equal `contents` mark copies, and ties go to the earlier document."""
     index = Bm25Index(documents)
     unused = np.ones(len(documents), bool)
     document = start = sequence = offset = 0
@@ -165,6 +167,38 @@ def _choose_shards(rows: pa.RecordBatch, shards: int, seen: Counter) -> pa.Array
     return pa.array(chosen % shards)
 
 
+def _addressed(shard: pa.Table) -> pa.Table:
+    """Give each row an `address`: its shard, and in the lower 32 bits its place there."""
+    number = shard["shard"][0].as_py()
+    rows = shard.sort_by("draw").drop_columns(["draw", "shard"])
+    rows = rows.append_column("shard", pa.array(np.full(len(rows), number, np.int32)))
+    return rows.append_column("address", pa.array(number << 32 | np.arange(len(rows))))
+
+
+def _cut_out(
+    rows: DataFrame, addresses: np.ndarray, pieces: Iterator[Piece], id_type: np.dtype
+) -> DataFrame:
+    """Hand the pieces to Spark as they come, and give each its part of its document's ids."""
+    tables = []
+    for batch in itertools.batched(pieces, _PIECES_PER_TABLE):
+        numbers, *fields = np.array(batch).T
+        names = ["address", "start", "length", "sequence_id", "offset"]
+        table = pa.table([addresses[numbers], *fields], names)
+        tables.append(settle(rows.sparkSession.createDataFrame(table)))
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [part.astype("<u4").tobytes() for part in id_arrays(batch, id_type)]
+            yield batch.drop_columns("ids").append_column("ids", pa.array(ids, pa.binary()))
+
+    width = id_type.itemsize
+    doc_tokens = (F.length("ids") / width).cast("long").alias("doc_tokens")
+    ids = F.substring("ids", F.col("start") * width + 1, F.col("length") * width).alias("ids")
+    placed = rows.join(reduce(DataFrame.union, tables), "address")
+    placed = placed.select("doc_id", "start", "length", doc_tokens, "sequence_id", "offset", ids)
+    return placed.mapInArrow(widen, placed.schema.toNullable())
+
+
 def _piece_rows(shard: pa.Table, documents: list[np.ndarray], pieces: list[Piece]) -> pa.Table:
     numbers, starts, lengths, sequences, offsets = np.array(pieces).T
     ids = [documents[piece.document][piece.start :][: piece.length] for piece in pieces]
