@@ -107,18 +107,14 @@ class Bm25Index:
         order = np.argsort(self._documents, kind="stable")
         self._own_bounds = bounds_of(np.bincount(self._documents, minlength=self.size))
         self._own_terms = terms[order]
-        self._own_weights = self._weights[order] * (self._holders > 1)[self._own_terms]
 
     def postings(self) -> Postings:
         """What it takes to score queries from other shards."""
         terms = np.repeat(self._ids, self._holders)
         return Postings(terms, self._documents, self._weights.astype(np.float32))
 
-    def similarities(self, document: int, query_terms: int) -> np.ndarray:
-        """Every document's score for the heaviest terms that `document` shares with another."""
-        own = slice(*self._own_bounds[document : document + 2])
-        terms = self._own_terms[own]
-        if len(terms) > query_terms:
-            terms = terms[self._own_weights[own].argpartition(-query_terms)[-query_terms:]]
+    def similarities(self, document: int) -> np.ndarray:
+        """Every document's score for all the terms of `document`."""
+        terms = self._own_terms[slice(*self._own_bounds[document : document + 2])]
         postings = ranges(self._term_bounds[terms], self._holders[terms])
         return np.bincount(self._documents[postings], self._weights[postings], self.size)

@@ -50,7 +50,6 @@ def pack_documents(
     tokenizer_path: str,
     end_id: int,
     sequence_length: int = 2048,
-    query_terms: int = 64,
     shard_bytes: int = 8 * 2**20,
     search_matches: int = 2**20,
 ) -> DataFrame:
@@ -58,11 +57,10 @@ def pack_documents(
 
     A document is its token ids followed by `end_id`, `doc_tokens` in all. A piece holds `length`
     of them from `start` on, as little-endian 32-bit integers in `ids`, and lies at `offset` in its
-    sequence. Sequence ids are unique but not consecutive. A seed's query is made of its
-    `query_terms` heaviest terms. With several shards it is made of all its terms. Every unused
-    document of the corpus is a candidate, even one that shares none of them, so the work grows with
-    the square of the corpus. One pass over the shards returns `search_matches` neighbours in all; a
-    seed that needs more than its share asks again.
+    sequence. Sequence ids are unique but not consecutive. A seed's query is made of all its terms.
+    Every unused document of the corpus is a candidate, even one that shares none of them, so the
+    work grows with the square of the corpus. One pass over the shards returns `search_matches`
+    neighbours in all; a seed that needs more than its share asks again.
 
     The sequences depend on the rows alone, not on their order or partitioning, unless the repeats
     of one row would crowd a shard. Those are spread out from wherever they lie.
@@ -92,7 +90,7 @@ def pack_documents(
         shard = shard.sort_by("draw")
         documents = id_arrays(shard, id_type)
         contents = shard["content"].to_numpy()
-        pieces = list(fill_sequences(documents, contents, sequence_length, query_terms))
+        pieces = list(fill_sequences(documents, contents, sequence_length))
         release_memory()
         return _piece_rows(shard, documents, pieces)
 
@@ -115,7 +113,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def fill_sequences(
-    documents: list[np.ndarray], contents: np.ndarray, sequence_length: int, query_terms: int
+    documents: list[np.ndarray], contents: np.ndarray, sequence_length: int
 ) -> Iterator[Piece]:
     """Pack in memory. Equal `contents` mark copies, and ties go to the earlier document."""
     index = Bm25Index(documents)
@@ -133,7 +131,7 @@ def fill_sequences(
             if not unused.any():
                 return
             if scores is None:
-                scores = index.similarities(seed, query_terms)
+                scores = index.similarities(seed)
             scores[contents == contents[document]] = _LAST_RESORT
             document, start = int(np.where(unused, scores, -np.inf).argmax()), 0
 
