@@ -1,9 +1,9 @@
 """Tables from 64-bit hashes to a few counts, as sorted arrays in files that workers map.
 
 A shard is one Arrow file. A directory over the leading bits of the hash points into the sorted
-array, which then needs only the next 32 bits of each: an absent hash is taken for a present one
-about once in 500 million lookups. An *exact* shard keeps all bits. Few different rows of counts
-occur, so each is stored once and the entries refer to it.
+array, which then needs only the other bits of each. The last few follow from the shard's number and
+are left out too, so all 64 count. Few different rows of counts occur, so each is stored once and
+the entries refer to it.
 
 Files are memory-mapped if their folder is mounted on the worker, and so shared by its processes.
 From any other store that Arrow can reach they are read into a small cache, which suits only tasks
@@ -51,7 +51,7 @@ class HashArrays:
         counts = np.zeros((len(hashes), self.width), np.int64)
         for number, asked in places_by_value(shard_of(hashes, self.shards)):
             if shard := self._shard(number):
-                found, entries = shard.find(hashes[asked])
+                found, entries = shard.find(hashes[asked], self.shards)
                 stored = shard.counts.reshape(-1, self.width)
                 counts[asked[found]] = stored.take(shard.rows[entries], axis=0)
         return counts.take(kinds, axis=0).T
@@ -70,34 +70,40 @@ class HashArrays:
 class _Shard:
     directory: np.ndarray
     tails: np.ndarray
+    tips: np.ndarray
     rows: np.ndarray
     counts: np.ndarray
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
         """Which hashes are present, and the entries of those, by binary search in their buckets."""
         bits = (len(self.directory) - 1).bit_length() - 1
-        buckets, tails = _divide(hashes, bits, self.tails.dtype)
+        buckets, tails, tips = _divide(hashes, bits, shards)
         entries = self.directory[buckets].astype(np.int64)
         ends = self.directory[buckets + 1].astype(np.int64)
         for power in reversed(range(int((ends - entries).max()).bit_length())):
             ahead = entries + 2**power
-            reached = (ahead < ends) & (self.tails.take(ahead, mode="clip") <= tails)
-            entries += reached * 2**power
+            met = self.tails.take(ahead, mode="clip")
+            reached, tied = met < tails, np.flatnonzero(met == tails)
+            reached[tied] = self.tips.take(ahead[tied], mode="clip") <= tips[tied]
+            entries += (reached & (ahead < ends)) * 2**power
         found = (entries < ends) & (self.tails.take(entries, mode="clip") == tails)
+        found &= self.tips.take(entries, mode="clip") == tips
         return found, entries[found]
 
 
-def write_shard(
-    uri: str, number: int, hashes: np.ndarray, counts: np.ndarray, exact: bool = False
-) -> None:
-    """Store distinct hashes with their `counts[field, entry]`. Writing again changes nothing."""
+def write_shard(uri: str, number: int, hashes: np.ndarray, counts: np.ndarray, shards: int) -> None:
+    """Store the distinct hashes of one of `shards` with their `counts[field, entry]`.
+
+    Writing again changes nothing.
+    """
     order = np.argsort(hashes)
     bits = max(1, (len(hashes) // _ENTRIES_PER_BUCKET).bit_length())
-    buckets, tails = _divide(hashes[order], bits, np.dtype(np.uint64 if exact else np.uint32))
+    buckets, tails, tips = _divide(hashes[order], bits, shards)
     places, rows = distinct(hash_fields(counts))
     shard = _Shard(
         directory=bounds_of(np.bincount(buckets, minlength=2**bits)).astype(np.uint32),
         tails=tails,
+        tips=tips,
         rows=rows[order].astype(np.min_scalar_type(len(places))),
         counts=counts[:, places].T.ravel(),
     )
@@ -111,10 +117,15 @@ def write_shard(
     system.move(draft, path)
 
 
-def _divide(hashes: np.ndarray, bits: int, tail: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The leading `bits` of each hash, and as many of the following ones as `tail` holds."""
-    tails = (hashes << bits) >> (64 - 8 * tail.itemsize)
-    return (hashes >> (64 - bits)).view(np.int64), tails.astype(tail)
+def _divide(hashes: np.ndarray, bits: int, shards: int) -> tuple[np.ndarray, ...]:
+    """The leading `bits` of each hash, the next 32 as its tail, and the others as its tip.
+
+    Hashes of one shard lie at least `shards` apart, so no two differ only in the bits below that.
+    """
+    implied, mask = shards.bit_length() - 1, 2 ** (32 - bits) - 1
+    tails = (hashes >> (32 - bits)).astype(np.uint32)
+    tips = ((hashes & mask) >> implied).astype(np.min_scalar_type(mask >> implied))
+    return (hashes >> (64 - bits)).view(np.int64), tails, tips
 
 
 def _shard_uri(uri: str, number: int) -> str:

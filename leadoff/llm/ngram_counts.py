@@ -72,7 +72,7 @@ def count_vocabulary(texts: DataFrame, uri: str, shards: int) -> Counts:
         (hashes, counts), _ = _summed(gather(blocks), 1)
         number = blocks["shard"][0].as_py()
         ids = np.argsort(np.lexsort([hashes, -counts])) * shards + number + _FIRST_WORD_ID
-        write_shard(uri, number, hashes.view(np.uint64), np.stack([counts, ids]), exact=True)
+        write_shard(uri, number, hashes.view(np.uint64), np.stack([counts, ids]), shards)
         return _output(number, counts, [])
 
     stored = settle(exchange.by_shard(texts.mapInArrow(send, BLOCKS)).applyInArrow(store, _OUTPUT))
@@ -110,7 +110,7 @@ def _store_order(blocks: DataFrame, n: int, uri: str, exchange: Exchange) -> Dat
     def store(shard: pa.Table) -> pa.Table:
         records, hashes = _summed(gather(shard), n)
         number = shard["shard"][0].as_py()
-        write_shard(uri, number, hashes, records[n:])
+        write_shard(uri, number, hashes, records[n:], exchange.shards)
         counts, passed_on = records[n].copy(), []
         if n > 1:
             records = records[: n + 1].compress(counts > 0, axis=1)

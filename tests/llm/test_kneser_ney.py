@@ -5,11 +5,14 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from leadoff.llm.arrays import hash_fields
 from leadoff.llm.blocks import shard_of
 from leadoff.llm.hash_arrays import HashArrays, write_shard
 from leadoff.llm.kneser_ney import KneserNey
+from leadoff.llm.ngram_counts import tokenize
 from tests.llm.corpus import ODD_ROWS, documents, lower_ascii, prose, rows_of, words_of
 
 START, END = " start", " end"
@@ -91,8 +94,25 @@ def test_a_model_that_workers_cannot_map_gives_the_same_figures(spark):
         assert rows_of(scored, "doc_id", "text", "group", *FIGURES) == expected
 
 
-@pytest.mark.parametrize("exact", [False, True])
-def test_stored_hashes_are_found_and_others_are_not(tmp_path, exact):
+@pytest.mark.parametrize("shards", [1, 3, 128, 255, 70_000])
+@pytest.mark.parametrize("size", [1, 600_000])
+def test_hashes_that_differ_only_in_their_last_bits_are_told_apart(tmp_path, shards, size):
+    hashes = (np.arange(2 * size + 1, dtype=np.uint64) + 2**63 // shards - size) * shards
+    counts = np.zeros((1, len(hashes)), np.int64)
+    counts[0, 1::2] = np.arange(1, size + 1)
+    write_shard(tmp_path.as_uri(), 0, hashes[1::2], counts[:, 1::2], shards)
+    table, asked = HashArrays(tmp_path.as_uri(), shards, 1, True), slice(0, None, size // 1_000 + 1)
+    np.testing.assert_array_equal(table.look_up(hashes[asked]), counts[:, asked])
+
+
+def test_an_unseen_ngram_gets_no_counts_from_one_with_nearly_its_hash(spark):
+    vocabulary, unigrams = KneserNey.fit(documents(spark, [(1, "a b")]), order=1).tables
+    hashes = hash_fields([vocabulary.look_up(tokenize(pa.array(["a b"]))[0])[1]])
+    assert unigrams.look_up(hashes).all()
+    assert not unigrams.look_up(hashes ^ 1).any()
+
+
+def test_stored_hashes_are_found_and_others_are_not(tmp_path):
     chance = np.random.default_rng(7)
     hashes = np.append(chance.integers(0, 2**64, 9_000, np.uint64), np.uint64([0, 2**64 - 1]))
     counts = chance.integers(1, 40, (2, len(hashes))) ** 9
@@ -100,7 +120,7 @@ def test_stored_hashes_are_found_and_others_are_not(tmp_path, exact):
     stored = (shards != 2) & (np.arange(len(hashes)) > 2_000)
     for number in (0, 1, 3, 3):
         own = stored & (shards == number)
-        write_shard(tmp_path.as_uri(), number, hashes[own], counts[:, own], exact)
+        write_shard(tmp_path.as_uri(), number, hashes[own], counts[:, own], shards=4)
     found = HashArrays(tmp_path.as_uri(), 4, 2, has_empty_shards=True).look_up(hashes)
     np.testing.assert_array_equal(found, counts * stored)
     with pytest.raises(FileNotFoundError):
