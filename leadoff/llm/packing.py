@@ -9,7 +9,6 @@ Pre-Training" (2024).
 """
 
 import itertools
-import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
@@ -40,11 +39,6 @@ _BATCH_BYTES = 2 * 2**20
 _PIECES_PER_TABLE = 250_000
 
 
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a tokenizer's file in `folder`, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-
-
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,

@@ -8,21 +8,26 @@ in place of rewritten texts and token ids.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadoff.llm.alignment import align_tokenizers
 from leadoff.llm.columns import single_spaced
 from leadoff.llm.exact_dedup import find_exact_duplicates
+from leadoff.llm.host_rules import judge_hosts
 from leadoff.llm.kneser_ney import KneserNey
 from leadoff.llm.language import LanguageIdentifier
 from leadoff.llm.line_dedup import drop_repeated_lines
 from leadoff.llm.mixing import Mix, cyclic_weights, plan_mix
-from leadoff.llm.packing import pack_documents, tokenizer_file
+from leadoff.llm.packing import pack_documents
 from leadoff.llm.quality import QualityModel
 from leadoff.llm.simhash import find_near_duplicates
 from leadoff.llm.substring_dedup import remove_repeated_passages
+from leadoff.llm.tokens import tokenizer_file
 from leadoff.llm.vector_search import quantized, top_inner_products
+from leadoff.llm.whitening import Whitener
 
 TRAINING_MIX = Mix(cyclic_weights([5, 2, 1]), volume=1.5, max_epochs=2)
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 TOKENIZER, END_ID, SEQUENCE_LENGTH = "word_bpe_49k.json", 1, 2048
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +114,48 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_duplicates(_read(spark, data_dir, "documents"))
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how each document's tokens under two tokenizers line up, and how usual that is."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    docs = _read(spark, data_dir, "documents")
+    aligned = align_tokenizers(docs, *map(tokenizer_file, ALIGNED_TOKENIZERS), kept_as=digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by quality rules, and by the record of its source as its host."""
+    judged = judge_hosts(_read(spark, data_dir, "documents"), host=F.col("source")).documents
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "host", "host_rejected")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten the embeddings, as integers, and report each one's first eight components.
+
+    `deviation` is the exact squared distance from the mean times n², or null beyond 64 bits.
+    """
+    vector = F.transform(quantized(F.col("embedding"), 1024), lambda entry: entry + 100_000)
+    vectors = _read(spark, data_dir, "embeddings").select("vec_id", vector.alias("vector"))
+    model = Whitener.fit(vectors, n_components=8)
+    sums = ", ".join(f"'{total}'" for total in model.sums)
+    gap = f"try_cast({model.size} * nvl(x, 0)::decimal(19) - total AS long)"
+    gaps = f"zip_with(vector, array({sums})::array<decimal(38)>, (x, total) -> {gap})"
+    deviation = F.expr(f"aggregate({gaps}, 0L, (sum, gap) -> try_add(sum, try_multiply(gap, gap)))")
+    rows = model.apply(vectors).select("vec_id", deviation.alias("deviation"), "whitened")
+    return rows.select("*", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.size).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(F.lit(model.explained), F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 

@@ -1,10 +1,11 @@
 """Token ids of texts, from a `tokenizers` definition.
 
-Tokenizing is by far the dearest step of packing. If the tokenizer drops white space and encodes
-every word by itself, a worker asks it for each distinct word only once and remembers the answer.
+If the tokenizer drops white space and encodes every word by itself, a worker asks it for each
+distinct word only once and remembers the answer.
 """
 
 import itertools
+import os
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -12,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from leadoff.llm.arrays import bounds_of, distinct, ranges
+from leadoff.llm.arrays import bounds_of
 from leadoff.llm.columns import BLANKS
+from leadoff.llm.id_memory import IdMemory
 from leadoff.llm.words import Words, utf8
 
 # Words that show whether a tokenizer heeds what stands before or after a word.
@@ -23,6 +25,11 @@ _DIVIDER = "\x7f"
 _WORDS_PER_CALL = 128
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a tokenizer's file in `folder`, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 class TextEncoder:
     """Encodes batches of texts, remembering at most `memory` words and ids between them."""
 
@@ -30,13 +37,12 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memory = memory
         self._id_type = np.min_scalar_type(self._tokenizer.get_vocab_size())
+        self._memory = IdMemory(self._encode_new, self._id_type, memory)
         self._divider = self._ids(_DIVIDER)
         apart = [token for word in _TRIAL_WORDS for token in self._ids(word)]
         together = [self._ids(blank.join(_TRIAL_WORDS)) for blank in (*BLANKS, BLANKS)]
         self.by_word = len(self._divider) == 1 and all(ids == apart for ids in together)
-        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text's."""
@@ -44,40 +50,12 @@ class TextEncoder:
             ids, sizes = self._encode_each(utf8(texts))
             return ids, bounds_of(sizes)
         words = Words(texts)
-        entries = self._entries(words)
-        starts = self._bounds[entries]
-        sizes = self._bounds[entries + 1] - starts
-        return self._known_ids[ranges(starts, sizes)], bounds_of(sizes)[words.bounds]
-
-    def _forget(self) -> None:
-        """Word hash `_hashes[i]` has entry e = `_numbers[i]`, and ids from `_bounds[e]` on."""
-        self._hashes = np.array([np.iinfo(np.uint64).max])
-        self._numbers = np.zeros(1, np.int32)
-        self._bounds = np.zeros(2, np.int32)
-        self._known_ids = np.empty(0, self._id_type)
-
-    def _entries(self, words: Words) -> np.ndarray:
-        """The entry of each word, after making entries for those that are new."""
-        if len(self._hashes) + len(self._known_ids) > self._memory:
-            self._forget()
-        hashes = words.hashes()
-        places, numbers = distinct(hashes)
-        places = places[np.argsort(hashes[places])]
-        slots = np.searchsorted(self._hashes, hashes[places])
-        entries, new = self._numbers[slots], self._hashes[slots] != hashes[places]
-        entries[new] = len(self._hashes) + np.arange(new.sum())
-
-        calls = itertools.batched(words.spell(places[new]), _WORDS_PER_CALL)
-        encoded = [self._encode_words(call) for call in calls]
-        self._known_ids = np.concatenate([self._known_ids, *[ids for ids, _ in encoded]])
-        ends = np.cumsum(np.concatenate([self._bounds[-1:], *[sizes for _, sizes in encoded]]))
-        self._bounds = np.concatenate([self._bounds[:-1], ends], dtype=np.int32)
-        self._hashes = np.insert(self._hashes, slots[new], hashes[places[new]])
-        self._numbers = np.insert(self._numbers, slots[new], entries[new])
-
-        by_number = np.empty_like(entries)
-        by_number[numbers[places]] = entries
-        return by_number[numbers]
+        ids, bounds = self._memory.ids_of(words)
+        return ids, bounds[words.bounds]
+
+    def _encode_new(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = zip(*map(self._encode_words, itertools.batched(words, _WORDS_PER_CALL)))
+        return np.concatenate(ids), np.concatenate(sizes)
 
     def _encode_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         joined = f" {_DIVIDER} ".encode().join(words).decode(errors="replace")

@@ -47,6 +47,12 @@ def test_job_matches_its_statement(spark, rough, name):
     assert_same_rows(getattr(queries, name)(spark, rough), run_sql(rough, corpus_statement(name)))
 
 
+def test_the_rule_counts_match_their_statement_and_no_sound_source_is_lost(spark, rough):
+    judged, stated = queries.rule_verdicts(spark, rough), corpus_statement("rule_verdicts")
+    assert_same_rows(judged.select(judged.columns[:7]), run_sql(rough, stated))
+    assert judged.where("kept = base_failed").count() == 0
+
+
 def test_held_out_languages_are_recognised(spark, rough):
     rows = held_out(queries.document_languages(spark, rough), rough, "documents", "lang")
     assert {zlib.crc32(str(doc_id).encode()) % 3 for doc_id in rows.doc_id} == {1}
@@ -77,6 +83,9 @@ def test_the_trigram_model_beats_unigrams_on_held_out_texts(spark, rough):
         queries.repeated_lines,
         queries.near_duplicates,
         queries.exact_duplicates,
+        queries.tokenizer_alignment,
+        queries.rule_verdicts,
+        queries.whitened_embeddings,
         corpus_pipeline.run,
     ],
 )
