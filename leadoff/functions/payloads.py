@@ -4,22 +4,31 @@ A payload is parsed once, into a variant. Declared layouts are then read from th
 the wrong shape costs only itself.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _END_MARK = "leadoff: end of payload"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 _NUMBER_ARRAY = r"^ARRAY<(BIGINT|DOUBLE|DECIMAL)"
 
 
 def with_parsed(rows: DataFrame, name: str, text: Column, path: str, layout: str) -> DataFrame:
-    """Add what lies at `path` in a `text` that is one complete JSON document and nothing more."""
+    """Add what lies at `path` in a `text` that is one complete JSON document and nothing more.
+
+    Of two values under one key the last counts, whatever the session's settings.
+    """
     # The parser stops after one value. Only after a whole document is the mark a second element.
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    listed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
     is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    value = F.try_variant_get(name, f"$[0].{path}", layout)
-    return rows.withColumn(name, listed).withColumn(name, F.when(is_whole, value))
+    value = F.when(is_whole, F.try_variant_get(name, f"$[0].{path}", layout))
+    # Unless the session allows it, a repeated key makes the variant parser refuse the whole text.
+    is_refused = F.isnull(name) & (F.get_json_object(listed, "$[1]") == _END_MARK)
+    value = value.when(is_refused, _at_path(text, path, layout))
+    return rows.withColumn(name, F.try_parse_json(listed)).withColumn(name, value)
 
 
 def whole_number(value: Column) -> Column:
@@ -43,3 +52,14 @@ def array_mean(value: Column) -> Column:
     total = F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
     mean = F.try_divide(total, F.array_size(numbers))
     return F.when(F.schema_of_variant(value).rlike(_NUMBER_ARRAY), mean)
+
+
+def _at_path(text: Column, path: str, layout: str) -> Column:
+    """What lies at `path`, read by the parser for declared layouts, which skips all other keys."""
+    steps = re.findall(r"\w+", path)
+    for step in reversed(steps):
+        layout = f"array<{layout}>" if step.isdigit() else f"struct<{step}:{layout}>"
+    value = F.from_json(text, layout, _STRICT_JSON)
+    for step in steps:
+        value = F.get(value, int(step)) if step.isdigit() else value[step]
+    return value
