@@ -7,12 +7,17 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadoff.functions.conversions import text_sql
 from leadoff.functions.events import FEED_CODES, EventCodes
 from leadoff.functions.halves import batting_side, half_inning_name, in_first_inning, in_known_half
-from leadoff.operators.joins import BROADCAST_ROWS, broadcast_if_small, lookup
-from leadoff.operators.selection import newest
-from leadoff.sources.deliveries import file_stamps, from_files
+from leadoff.operators.columns import quoted, spare_name, union_batches
+from leadoff.operators.joins import BROADCAST_ROWS, broadcast_if_small, lookup, matching
+from leadoff.operators.selection import top_rows
+from leadoff.sources.deliveries import Ledger
+from leadoff.sources.feeds import Source
 from leadoff.sources.merged import MergedTable
+from leadoff.sources.schemas import PITCHES
+from leadoff.sources.tables import read_table
 from leadoff.workspace import materialize
 
 PITCH_KEY = ("game_pk", "pitch_seq")
@@ -25,50 +30,62 @@ def first_inning(pitches: DataFrame) -> DataFrame:
 def latest_versions(pitches: DataFrame, max_broadcast: int = BROADCAST_ROWS) -> DataFrame:
     """One row per pitch: the version that landed last.
 
+    Two pulls of one version may differ in undeclared columns. Those then decide, as text and in the
+    order of their names, so that a value beats a gap and the order of the pulls plays no part.
+
     Few pitches have a second version. One bit per pitch finds the runs of 64 that hold any. While
     those can be broadcast, only they are shuffled and ranked, and the others pass straight through.
     """
-    run = ["game_pk", "_run"]
-    tagged = pitches.withColumn("_run", F.shiftright("pitch_seq", 6))
+    extras = sorted((n.lower(), kind) for n, kind in pitches.dtypes if n not in PITCHES.columns)
+    deciding = ["landed_at", *[text_sql(quoted(name), kind) for name, kind in extras]]
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return top_rows(rows, PITCH_KEY, [F.expr(value).desc() for value in deciding], 1)
+
+    run = ["game_pk", spare_name(pitches, "_run")]
+    tagged = pitches.withColumn(run[1], F.shiftright("pitch_seq", 6))
     has_repeats = F.expr("count(1) > bit_count(bit_or(shiftleft(1L, pitch_seq & 63)))")
     runs = tagged.groupBy(*run).agg(has_repeats.alias("has_repeats"))
     contested = materialize(runs.where("has_repeats").select(*run))
     if contested.count() > max_broadcast:
-        return newest(pitches, PITCH_KEY, "landed_at")
-    winners = newest(tagged.join(F.broadcast(contested), run, "left_semi"), PITCH_KEY, "landed_at")
-    return tagged.join(F.broadcast(contested), run, "left_anti").unionByName(winners).drop("_run")
+        return newest(pitches)
+    winners = newest(tagged.join(F.broadcast(contested), run, "left_semi"))
+    return tagged.join(F.broadcast(contested), run, "left_anti").union(winners).drop(run[1])
 
 
 def merge_pitches(table: MergedTable, batch: DataFrame, **progress) -> DataFrame:
-    """Merge `batch` into `table`, and return all current pitches of the games in the batch."""
+    """Merge `batch` with all its columns, and return the current pitches of the games in it."""
     games = materialize(batch.select("game_pk").distinct())
 
     def combine(stored: DataFrame) -> DataFrame:
-        return latest_versions(stored.unionByName(batch))
+        return latest_versions(union_batches([stored, batch]))
 
-    return lookup(table.merge(games, combine, **progress), games, ["game_pk"], "left_semi")
+    return matching(table.merge(games, combine, dict(batch.dtypes), **progress), games)
 
 
 def merge_deliveries(
     table: MergedTable,
-    feed: DataFrame,
+    source: Source,
     cuts: Sequence[dt.datetime] = (),
+    prepare: Callable[[DataFrame], DataFrame] = lambda pitches: pitches,
     scope: str = "",
     after_batch: Callable[[], object] = lambda: None,
 ) -> None:
-    """Merge the files of `feed` that the table has not recorded, whenever their rows landed.
+    """Merge the pitch files that the table's ledger lacks, whenever their rows landed.
 
-    A first load goes in batches, cut by landing time. Files are recorded with the last one, and
-    repeating a batch after a stop changes nothing. If `feed` is filtered, `scope` says how: files
-    recorded under another scope are merged again.
+    No other file is opened. A first load goes in batches, cut by landing time. Files are recorded
+    with the last one, and repeating a batch after a stop changes nothing. If `prepare` filters the
+    rows, `scope` says how: files recorded under another scope are merged again.
     """
-    known = table.progress["files"] if table.progress.get("scope") == scope else []
-    present = file_stamps(feed)
-    if table.progress and set(present) <= set(known):
+    known = table.progress.get("ledger", []) if table.progress.get("scope") == scope else []
+    ledger = Ledger(table.spark, source, PITCHES, f"{table.path}/ledger", known)
+    paths = ledger.new_files()
+    if known and not paths:
         return
+    feed = prepare(read_table(table.spark, source, PITCHES, extras=True, only=paths))
     for since, until in pairwise([None, *([] if known else sorted(cuts)), None]):
-        batch = feed.where(~from_files(known) & landed_between(since, until))
-        merge_pitches(table, batch, scope=scope, files=known if until else present)
+        batch = feed.where(landed_between(since, until))
+        merge_pitches(table, batch, scope=scope, ledger=known if until else ledger.record())
         after_batch()
 
 

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadoff.functions.conversions import common_columns, converted_sql
+
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
@@ -60,13 +62,39 @@ def making_way_for(rows: DataFrame, names: Iterable[str], prefix: str) -> DataFr
     return rows if renamed == rows.columns else rows.toDF(*renamed)
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """`name`, lengthened until none of the table's own columns has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def moved_last(rows: DataFrame, names: Collection[str]) -> DataFrame:
     return rows.select(*[name for name in rows.columns if name not in names], *names)
 
 
+def conformed(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Exactly these columns and types, with every value intact. One that `rows` lack is null."""
+    found = rows.dtypes
+    if found == list(columns.items()):
+        return rows
+    stored = {name.lower(): (quoted(name), kind) for name, kind in found}
+    values = {
+        name: converted_sql(*stored.get(name.lower(), ("NULL", "void")), kind, name)
+        for name, kind in columns.items()
+    }
+    return rows.selectExpr(*[f"{value} AS {quoted(name)}" for name, value in values.items()])
+
+
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
-    """Append tables by column name, keeping duplicates; a column that one lacks is null there."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), batches)
+    """Append tables by column name, keeping duplicates; a column that one lacks is null there.
+
+    Where their types differ, a column gets one that holds the values of all: '007' stays '007'.
+    """
+    batches = list(batches)
+    columns = common_columns(dict(rows.dtypes) for rows in batches)
+    return reduce(DataFrame.union, (conformed(rows, columns) for rows in batches))
 
 
 def union_tagged(batches: Mapping[object, DataFrame], tag: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadoff.operators.columns import spare_name
 from leadoff.workspace import materialize
 
 BROADCAST_ROWS = 1_000_000
@@ -26,6 +27,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.withColumn(_KEY, key).join(entries, _KEY, how).drop(_KEY)
 
 
+def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that equal a row of `keys` in all its columns, nulls too; 'left_anti' the others."""
+    name, key = spare_name(rows, _KEY), F.struct(*keys.columns)
+    return rows.withColumn(name, key).join(keys.select(key.alias(name)), name, how).drop(name)
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a narrow table and mark it for broadcast if it has at most `max_rows` rows.
 

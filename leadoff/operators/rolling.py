@@ -6,9 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from leadoff.operators.columns import union_tagged
+from leadoff.operators.joins import broadcast_if_small
 from leadoff.operators.ordering import number_rows
+from leadoff.operators.selection import last_rows, top_rows
+from leadoff.workspace import materialize
 
 BLOCK_ROWS = 1_000
+IS_REACHED = "_is_reached"
 _POSITION = "_position"
 _BLOCK = "_block"
 
@@ -64,6 +69,25 @@ def rolling_daily(
     return rows.withColumns(_over(Window.partitionBy(*by).orderBy(*order), measures))
 
 
+def rows_around(
+    rows: DataFrame, changed: DataFrame, by: Sequence[str], order: Sequence[str], reach: int
+) -> DataFrame:
+    """The part of `rows` to roll again after a change, for frames that go back `reach` rows.
+
+    `changed` holds the series and place of each row that was added, altered or removed. IS_REACHED
+    is true from a series' first change until `reach` rows after its last. The other rows come just
+    before those, and only fill their frames. The rest of a series is not shuffled, however long.
+    """
+    series, place = F.struct(*by).alias("_series"), F.struct(*order)
+    spans = changed.groupBy(series).agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+    spanned = rows.select("*", series).join(broadcast_if_small(spans), "_series")
+    lead_in = last_rows(spanned.where(place < F.col("_first")), by, order, reach)
+    run_out = top_rows(spanned.where(place > F.col("_last")), by, order, reach)
+    reached = spanned.where(place.between(F.col("_first"), F.col("_last"))).union(run_out)
+    around = union_tagged({True: reached, False: lead_in}, IS_REACHED)
+    return materialize(around.drop("_series", "_first", "_last"))
+
+
 def _over(series: WindowSpec, measures: Measures) -> dict[str, Column]:
     columns = {}
     for frame, aggregates in measures.items():

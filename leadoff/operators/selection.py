@@ -9,17 +9,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadoff.operators.columns import named
-
-_RANK = "_rank"
+from leadoff.operators.columns import named, spare_name
 
 
 def top_rows(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int, rank: str = _RANK
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int, rank: str = ""
 ) -> DataFrame:
     """The first `n` rows of each key. Naming `rank` keeps each row's place in that column."""
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn(rank, place).where(F.col(rank) <= n).drop(_RANK)
+    name = rank or spare_name(rows, "_rank")
+    first = rows.withColumn(name, place).where(F.col(name) <= n)
+    return first if rank else first.drop(name)
 
 
 def last_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], n: int) -> DataFrame:

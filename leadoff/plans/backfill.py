@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from leadoff.operators.columns import making_way_for
 from leadoff.plans.defaults import HISTORY_END, HISTORY_START
 from leadoff.sources import files
-from leadoff.sources.deliveries import file_stamp
+from leadoff.sources.deliveries import FILE_STAMP
 from leadoff.sources.feeds import Source
 from leadoff.sources.schemas import PITCHES
 from leadoff.sources.tables import read_table, save_table, small_table
@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 MONTHS_PER_BATCH = 12
 # Spark's error class for an input file that is missing, damaged or malformed.
 _READ_FAILURE = "FAILED_READ_FILE"
+_SOURCE = "_source_file_stamp"
 
 
 class Month(NamedTuple):
@@ -59,7 +60,7 @@ def pitch_backfill(
     if start > end:
         raise ValueError(f"the span starts on {start}, after its end on {end}")
     store = _MonthlyStore(spark, f"{output_dir or new_run_dir(spark)}/pitches_by_month.parquet")
-    pitches = read_table(spark, data_dir, PITCHES, extras=True)
+    pitches = read_table(spark, data_dir, PITCHES, extras=True, marks=[f"{FILE_STAMP} {_SOURCE}"])
     months = month_ranges(small_table(spark, [(start, end)], {"start": "date", "end": "date"}))
 
     wanted = [store.with_stored_days(Month(*row)) for row in months.collect()]
@@ -101,14 +102,14 @@ class _MonthlyStore:
 
     def update(self, pitches: DataFrame, months: Sequence[Month], reload: bool) -> None:
         month_name = F.date_format("game_date", "yyyy-MM").alias("name")
-        held = pitches.where(_within(months)).select("game_date", file_stamp().alias("file"))
+        held = pitches.where(_within(months)).select("game_date", F.col(_SOURCE).alias("file"))
         sources = held.distinct().groupBy(month_name).agg(F.expr("bit_xor(DISTINCT file)"))
         sources = dict(sources.collect())
         markers = {each: f"{each.first} {each.last} {sources.get(each.name)}" for each in months}
         stale = [each for each in months if reload or markers[each] != self._markers.get(each.name)]
 
         if filled := [month for month in stale if month.name in sources]:
-            writer = with_month(pitches.where(_within(filled))).write
+            writer = with_month(pitches.where(_within(filled)).drop(_SOURCE)).write
             writer = writer.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self._path, mode="overwrite", partitionBy="month")
         for month in stale:

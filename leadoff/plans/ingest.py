@@ -21,6 +21,7 @@ from leadoff.operators.profile import worst_gaps
 from leadoff.plans.backfill import with_month
 from leadoff.plans.defaults import DELIVERY_CUTS, HISTORY_END, HISTORY_START
 from leadoff.sources.csv_files import read_csv, save_csv, write_csv
+from leadoff.sources.editions import new_edition
 from leadoff.sources.feeds import Feeds, Source
 from leadoff.sources.merged import MergedTable, by_month
 from leadoff.sources.schemas import PARK_FACTORS, PITCHER_SEASONS, PITCHES, TEAMS
@@ -79,8 +80,9 @@ def wide_feed_ingest(
     """Store, check and export deliveries whose columns differ, with every pitch and park column.
 
     `deliveries` and `park_table` are paths, by default those of the data folder's own tables. A
-    column that a delivery lacks is null in its rows, and so is NaN. Returns the accepted rows and,
-    with their `reasons`, the quarantined ones. Each run replaces the outputs of the last.
+    column that a delivery lacks is null in its rows, and so is NaN; one whose types differ gets a
+    type that holds them all. Returns the accepted rows and, with their `reasons`, the quarantined
+    ones. A run's outputs are one edition, which replaces the last only once it is complete.
     """
     output_dir, feeds = output_dir or new_run_dir(spark), Feeds.of(data_dir)
     if park_table:
@@ -91,15 +93,15 @@ def wide_feed_ingest(
     sources = [feeds.with_path(PITCHES, path) for path in deliveries] or [feeds]
     delivered = union_batches(read_table(spark, each, PITCHES, extras=True) for each in sources)
 
-    path = f"{output_dir}/pitches_by_month.parquet"
     in_span = with_month(_without_nan(delivered).where(F.col("game_date").between(start, end)))
-    in_span.write.parquet(path, mode="overwrite", partitionBy="month")
-    stored = spark.read.schema(in_span.schema).parquet(path).drop("month")
-    stored = making_way_for(stored, parks.columns, "feed_")
-    clubs = home_parks(teams, parks, "home_team", "team_abbr")
-    placed = lookup(stored, broadcast_if_small(clubs), ["home_team"])
-    accepted, quarantined = _divide(placed, output_dir)
-    write_csv(_flattened(accepted), f"{output_dir}/accepted_pitches.csv")
+    clubs = broadcast_if_small(home_parks(teams, parks, "home_team", "team_abbr"))
+    with new_edition(spark, output_dir) as folder:
+        path = f"{folder}/pitches_by_month.parquet"
+        in_span.write.parquet(path, partitionBy="month")
+        stored = spark.read.schema(in_span.schema).parquet(path).drop("month")
+        placed = lookup(making_way_for(stored, parks.columns, "feed_"), clubs, ["home_team"])
+        accepted, quarantined = _divide(placed, folder)
+        write_csv(_flattened(accepted), f"{folder}/accepted_pitches.csv")
     return union_batches([accepted, quarantined])
 
 
@@ -111,17 +113,38 @@ def pitch_corrections_upsert(
 ) -> DataFrame:
     """Merge new deliveries into the table of current pitches, which other jobs can read.
 
-    The first load goes one batch between two `cuts` at a time. The table remembers the files that
-    it has merged, and a later run takes in all others.
+    The first load goes one batch between two `cuts` at a time. The table keeps every delivered
+    column and a ledger of the files that it has merged, and a later run takes in all others.
     """
     table = current_pitches(spark, output_dir or new_run_dir(spark))
-    merge_deliveries(table, read_table(spark, data_dir, PITCHES), cuts)
+    merge_deliveries(table, data_dir, cuts)
+    return table.read()
+
+
+def changing_schema_merge(
+    spark: SparkSession, data_dir: Source, store_dir: str | None = None
+) -> DataFrame:
+    """Keep one current pitch table over pulls whose columns come, go and change type.
+
+    `data_dir` may be a plain landing folder, with Parquet, CSV and JSON pulls at any depth.
+    Declared columns keep their types. Others become double where integers and doubles meet, and
+    text where any pull has text. NaN becomes null, and so does a column that the latest version's
+    pull lacked. A value that cannot be kept exactly fails the run, and leaves the table as it was.
+    """
+    feeds = Feeds.of(data_dir)
+    try:
+        feeds.path(spark, PITCHES)
+    except FileNotFoundError:
+        feeds = feeds.with_path(PITCHES, feeds.folder)
+    table = current_pitches(spark, store_dir or new_run_dir(spark))
+    merge_deliveries(table, feeds, prepare=_without_nan)
     return table.read()
 
 
 def current_pitches(spark: SparkSession, folder: str) -> MergedTable:
     """The stored table that holds the latest version of every pitch."""
-    return MergedTable(spark, f"{folder}/current_pitches", PITCHES.columns, by_month("game_date"))
+    path = f"{folder}/current_pitches"
+    return MergedTable(spark, path, PITCHES.columns, by_month("game_date"), logs_keys=True)
 
 
 def _divide(pitches: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -1,24 +1,29 @@
 """From landed deliveries to the current training table, and what changed in it."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadoff.concurrency import concurrently
 from leadoff.features.pitches import merge_deliveries
+from leadoff.features.seasons import for_next_season, provider_rates
 from leadoff.features.training import ROW_IDENTITY, TRUSTED_COLUMNS, with_sample_id
+from leadoff.features.upkeep import HALVES, OUTINGS, TrainingParts
 from leadoff.functions.halves import HALF_KEY
+from leadoff.operators.joins import broadcast_if_small
 from leadoff.plans.defaults import DELIVERY_CUTS, HISTORY_END, HISTORY_START
 from leadoff.plans.ingest import current_pitches
-from leadoff.plans.training_table import TRAINING_INPUTS, training_rows
 from leadoff.sources.feeds import Feeds, Source
 from leadoff.sources.merged import MergedTable, by_month
-from leadoff.sources.schemas import MEASURES, PITCHES, TRAINING_HALVES
+from leadoff.sources.schemas import MEASURES, PITCHER_SEASONS, PLAYERS, TRAINING_HALVES
 from leadoff.sources.tables import read_table, save_table
 from leadoff.workspace import new_run_dir
 
 _SHOWN = (*ROW_IDENTITY, *TRUSTED_COLUMNS)
 _STORED = {name: TRAINING_HALVES.columns[name] for name in (*_SHOWN, "sample_id")}
+_RATE_INPUTS = (PLAYERS, PITCHER_SEASONS)
 _TOLERANCE = 1e-9
 
 
@@ -34,27 +39,38 @@ def delivery_to_training_run(
 
     Returns the point-in-time rows, and those that the latest update removed, with what that update
     did to each in `change_kind`. A first run makes two updates: one from what landed before
-    `first_load_before`, then one from the rest. `work_dir` holds `current_pitches`,
-    `training_table`, which training jobs can read, and each update's `changes`.
+    `first_load_before`, then one from the rest. An update gives the same table as a rebuild, but
+    works only on the delivered games and on the later halves whose form or season rates changed.
+    `work_dir` holds `current_pitches`, the lines and rates made from them, `training_table`, which
+    training jobs can read, and each update's `changes`.
     """
-    work_dir = work_dir or new_run_dir(spark)
-    feed, _, _ = (read_table(spark, data_dir, table) for table in TRAINING_INPUTS)
-    pitches = current_pitches(spark, work_dir)
+    work_dir, feeds = work_dir or new_run_dir(spark), Feeds.of(data_dir)
+    rate_inputs = [feeds.state(spark, table) for table in _RATE_INPUTS]
+    rates = for_next_season(provider_rates(*[read_table(spark, feeds, t) for t in _RATE_INPUTS]))
+    pitches, parts = current_pitches(spark, work_dir), TrainingParts(spark, work_dir)
     training = MergedTable(spark, f"{work_dir}/training_table", _STORED, by_month("game_date"))
-    stored = Feeds.of(data_dir).with_stored(PITCHES, pitches.path)
 
     def publish() -> None:
-        inputs = [stored.state(spark, table) for table in TRAINING_INPUTS]
-        if inputs == training.progress.get("inputs"):
-            return
         update = training.progress.get("update", 0) + 1
-        (current,) = training_rows(spark, stored, f"{work_dir}/stages", point_in_time=[True])
-        changes = save_table(_changes(training.read(), current), f"{work_dir}/changes/{update}")
+        steps = [
+            partial(HALVES.follow, parts.halves, pitches, update=update),
+            partial(OUTINGS.follow, parts.outings, pitches, update=update),
+            partial(parts.follow_rates, rates, rate_inputs, update=update),
+        ]
+        concurrently(spark, steps)
+        reached = training.progress.get("parts", [0] * len(parts.versions))
+        if reached == parts.versions:
+            return
+        games = broadcast_if_small(parts.changed_games(reached))
+        changes = _changes(training.read_matching(games), parts.training_rows(games))
+        changes = save_table(changes, f"{work_dir}/changes/{update}")
         remaining = with_sample_id(changes.where(F.col("change_kind") != "deleted"))
-        training.replace(changes.select(*HALF_KEY), remaining, update=update, inputs=inputs)
+        training.replace(changes.select(*HALF_KEY), remaining, update=update, parts=parts.versions)
+
+    def in_span(feed: DataFrame) -> DataFrame:
+        return feed.where(F.col("game_date").between(start, end))
 
-    in_span = feed.where(F.col("game_date").between(start, end))
-    merge_deliveries(pitches, in_span, [first_load_before], f"{start} to {end}", publish)
+    merge_deliveries(pitches, feeds, [first_load_before], in_span, f"{start} to {end}", publish)
     publish()
 
     changes = spark.read.parquet(f"{work_dir}/changes/{training.progress['update']}")

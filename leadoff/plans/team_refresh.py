@@ -19,7 +19,7 @@ from leadoff.operators.joins import broadcast_if_small, lookup
 from leadoff.operators.rolling import previous, rolling
 from leadoff.operators.selection import last_rows
 from leadoff.plans.defaults import DELIVERY_CUTS
-from leadoff.sources.deliveries import file_stamps, from_files
+from leadoff.sources.deliveries import Ledger
 from leadoff.sources.feeds import Source
 from leadoff.sources.merged import MergedTable, by_month
 from leadoff.sources.schemas import PITCHES
@@ -49,23 +49,28 @@ def incremental_team_form_refresh(
     """Bring stored team form up to date with the pitches landed since the last run.
 
     A table that does not exist yet is first built from what landed before `first_load_before`.
-    `change_kind` tells what the latest refresh with new pitches did to each row. The table records
-    the files that it has counted. If one of those has changed or gone, it is rebuilt from the feed.
+    `change_kind` tells what the latest refresh with new pitches did to each row. A ledger records
+    the files that were counted. If one of those has changed or gone, it is rebuilt from the feed.
     """
     path = f"{output_dir or new_run_dir(spark)}/team_form"
     table = MergedTable(spark, path, _OWN | _FORM | _CHANGE, by_month("game_date"))
-    pitches = first_inning(read_table(spark, data_dir, PITCHES))
-    present = file_stamps(pitches)
+    ledger = Ledger(spark, data_dir, PITCHES, f"{path}/ledger", table.progress.get("ledger", []))
+
+    def pitches_in(paths: list[str]) -> DataFrame:
+        return first_inning(read_table(spark, data_dir, PITCHES, only=paths))
+
     if not table.progress:
-        _first_load(table, pitches, present, first_load_before)
+        _first_load(table, pitches_in(ledger.new_files()), ledger.record(), first_load_before)
+    elif not ledger.parts or ledger.has_lost_files():
+        ledger.parts.clear()
+        _rebuild(table, pitches_in(ledger.new_files()), ledger.record())
 
-    counted = from_files(table.progress["files"])
+    uncounted = pitches_in(ledger.new_files())
     if before := table.progress.get("landed_before"):
-        counted &= landed_between(None, dt.datetime.fromisoformat(before))
-    if not set(table.progress["files"]) <= set(present):
-        _rebuild(table, pitches, present)
-    elif not pitches.where(~counted).isEmpty():
-        _refresh(table, pitches.where(~counted), present)
+        held_back = landed_between(dt.datetime.fromisoformat(before), None)
+        uncounted = uncounted.union(pitches_in(ledger.recorded_files()).where(held_back))
+    if not uncounted.isEmpty():
+        _refresh(table, uncounted, ledger.record())
 
     just_changed = F.when(F.col("changed_in") == table.progress["refresh"], F.col("change_kind"))
     return table.read().select(
@@ -79,24 +84,24 @@ def incremental_team_form_refresh(
 
 
 def _first_load(
-    table: MergedTable, pitches: DataFrame, files: list[int], until: dt.datetime
+    table: MergedTable, pitches: DataFrame, ledger: list[str], until: dt.datetime
 ) -> None:
     halves = _fold(_contributions(pitches.where(landed_between(None, until))))
     unchanged = {"changed_in": F.lit(0), "change_kind": F.lit("unchanged")}
     rows = _with_form(halves).withColumns(unchanged)
-    table.upsert(rows, HALF_KEY, files=files, landed_before=until.isoformat(), refresh=0)
+    table.upsert(rows, HALF_KEY, ledger=ledger, landed_before=until.isoformat(), refresh=0)
 
 
-def _rebuild(table: MergedTable, pitches: DataFrame, files: list[int]) -> None:
+def _rebuild(table: MergedTable, pitches: DataFrame, ledger: list[str]) -> None:
     stored, refresh = table.read(), table.progress["refresh"] + 1
     current = materialize(_with_form(_fold(_contributions(pitches))))
     changes = materialize(_changes(stored, current, refresh))
     gone = stored.join(current, list(HALF_KEY), "left_anti")
     keys = changes.select(*HALF_KEY).union(gone.select(*HALF_KEY))
-    table.replace(keys, changes, files=files, refresh=refresh)
+    table.replace(keys, changes, ledger=ledger, refresh=refresh)
 
 
-def _refresh(table: MergedTable, pitches: DataFrame, files: list[int]) -> None:
+def _refresh(table: MergedTable, pitches: DataFrame, ledger: list[str]) -> None:
     stored = table.read()
     arrived = materialize(_contributions(pitches))
     before = stored.select(*_OWN).join(arrived, list(HALF_KEY), "left_semi")
@@ -112,7 +117,7 @@ def _refresh(table: MergedTable, pitches: DataFrame, files: list[int]) -> None:
 
     refresh = table.progress["refresh"] + 1
     changes = _changes(affected, rolled.where("is_affected"), refresh)
-    table.upsert(changes, HALF_KEY, files=files, refresh=refresh)
+    table.upsert(changes, HALF_KEY, ledger=ledger, refresh=refresh)
 
 
 def _changes(stored: DataFrame, current: DataFrame, refresh: int) -> DataFrame:

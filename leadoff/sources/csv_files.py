@@ -1,10 +1,13 @@
 """CSV with a header, in a dialect that returns any text exactly as it was written."""
 
 import logging
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
+from leadoff.sources.files import literal_path
 from leadoff.sources.schemas import Table, ddl
 
 log = logging.getLogger(__name__)
@@ -25,6 +28,9 @@ _WRITE_OPTIONS = {
     "maxRecordsPerFile": ROWS_PER_FILE,
 }
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+# A line that ends outside of quotes.
+_WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -52,15 +58,31 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_READ_OPTIONS)
 
 
+def files_by_header(spark: SparkSession, paths: Sequence[str]) -> list[tuple[list[str], bool]]:
+    """The files that agree in their header and in whether any of their records spans lines.
+
+    Only a file with such a record must be parsed by one task. This test reads plain lines, so many
+    tasks share even a single file.
+    """
+    line, is_first_split = F.col("value"), F.col("_metadata.file_block_start") == 0
+    header = F.first(F.when(is_first_split & (line != ""), F.xxhash64(line)), ignorenulls=True)
+    is_open = F.when(line.contains('"'), ~line.rlike(_WHOLE_RECORD)).otherwise(False)
+    by_file = spark.read.text(list(paths)).groupBy("_metadata.file_path")
+    described = by_file.agg(header.alias("header"), F.max(is_open).alias("spans_lines"))
+    groups = described.groupBy("header", "spans_lines").agg(F.collect_list("file_path")).collect()
+    return sorted((sorted(map(literal_path, uris)), spans_lines) for _, spans_lines, uris in groups)
+
+
 def read_csv(
     spark: SparkSession, path: str, table: Table | None = None, line_end: str | None = None
 ) -> DataFrame:
     """Read CSV files by the names in their header. Types are inferred only without a `table`.
 
     Line ends are detected unless `line_end` is given; giving it keeps carriage returns inside
-    quoted text as they are.
+    quoted text as they are. Unless a record spans lines, large files are split among tasks.
     """
-    reader = csv_reader(spark)
+    multi_line = any(spans_lines for _, spans_lines in files_by_header(spark, [path]))
+    reader = csv_reader(spark).option("multiLine", multi_line)
     if line_end:
         reader = reader.option("lineSep", line_end)
     if table is None:

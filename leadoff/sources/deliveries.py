@@ -3,31 +3,72 @@
 Landing times cannot do that: a file may appear late, or share its time with one already read.
 """
 
-from collections.abc import Collection
+from collections.abc import Sequence
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from leadoff.sources.tables import input_paths
+from leadoff.sources.feeds import Feeds, Source
+from leadoff.sources.files import literal_path
+from leadoff.sources.schemas import Table, ddl
+from leadoff.sources.tables import small_table, table_paths
+from leadoff.workspace import materialize
 
-_STAMP = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+# For rows read straight from files: a number that changes with the file or its content.
+FILE_STAMP = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+_ENTRY = {"file": "string", "stamp": "bigint"}
+_MOST_PARTS = 16
 
 
-def file_stamp() -> Column:
-    """For rows read straight from files: a number that changes with the file or its content."""
-    return F.expr(_STAMP)
+class Ledger:
+    """A feed's files as listed once, beside a stored table of those that were taken in.
 
+    That table lies in `folder`, in a few `parts`. A job publishes their names together with the
+    rows that it made from the files, so the two change at once. Listing and table meet in joins,
+    and only the paths that are about to be read leave the executors.
+    """
 
-def file_stamps(rows: DataFrame) -> list[int]:
-    """The stamps of all files behind `rows`, from their listing alone."""
-    if not (paths := input_paths(rows)):
-        return []
-    listed = rows.sparkSession.read.format("binaryFile").load(paths)
-    return sorted(stamp for (stamp,) in listed.select(file_stamp()).collect())
+    def __init__(
+        self, spark: SparkSession, source: Source, feed: Table, folder: str, parts: Sequence[str]
+    ):
+        self._spark, self._folder, self.parts = spark, folder, list(parts)
+        _, paths = table_paths(spark, Feeds.of(source), feed)
+        listed = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        entries = listed.selectExpr("_metadata.file_path AS file", f"{FILE_STAMP} AS stamp")
+        self._present = materialize(entries)
 
+    def new_files(self) -> list[str]:
+        """The files that are not recorded, or have changed since."""
+        return _paths(self._unrecorded())
 
-def from_files(stamps: Collection[int]) -> Column:
-    """Whether a row is from one of these files. As a filter, it keeps Spark from opening others."""
-    if not stamps:
-        return F.lit(False)
-    return F.expr(f"{_STAMP} IN ({', '.join(f'{stamp}L' for stamp in stamps)})")
+    def recorded_files(self) -> list[str]:
+        return _paths(self.entries())
+
+    def has_lost_files(self) -> bool:
+        """Whether a recorded file has changed or gone."""
+        return not self.entries().join(self._present, "stamp", "left_anti").isEmpty()
+
+    def record(self) -> list[str]:
+        """Store the new files' entries, and return the parts to publish."""
+        entries, kept, name = self._unrecorded(), self.parts, uuid4().hex
+        if len(kept) >= _MOST_PARTS:
+            entries, kept = entries.unionByName(self.entries()), []
+        entries.write.parquet(f"{self._folder}/{name}")
+        self.parts = [*kept, name]
+        return self.parts
+
+    def entries(self) -> DataFrame:
+        """The `file` and `stamp` of every delivery that was taken in."""
+        if not self.parts:
+            return small_table(self._spark, [], _ENTRY)
+        paths = [f"{self._folder}/{name}" for name in self.parts]
+        return self._spark.read.schema(ddl(_ENTRY)).parquet(*paths)
+
+    def _unrecorded(self) -> DataFrame:
+        if not self.parts:
+            return self._present
+        return self._present.join(self.entries(), "stamp", "left_anti")
+
+
+def _paths(entries: DataFrame) -> list[str]:
+    return sorted(literal_path(uri) for (uri,) in entries.select("file").collect())

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import SparkSession
 
 from leadoff.sources import files
+from leadoff.sources.editions import current_edition
 from leadoff.sources.manifests import Manifest
 from leadoff.sources.schemas import Table
 
@@ -27,14 +28,14 @@ class Feeds:
     def with_path(self, table: Table, path: str) -> "Feeds":
         return replace(self, paths={**self.paths, table.name: path})
 
-    def with_stored(self, table: Table, path: str) -> "Feeds":
-        """Read `table` from what a job has stored, whose columns need no renaming any more."""
-        return replace(self.with_path(table, path), renames={**self.renames, table.name: {}})
-
     def path(self, spark: SparkSession, table: Table) -> str:
-        """The table's own path, or the folder if that is itself a table, or its name in there."""
+        """The table's own path, or the folder if that is itself a table, or its name in there.
+
+        An own path in a folder of editions means the table of that name in the current one.
+        """
         if table.name in self.paths:
-            return self.paths[table.name].rstrip("/")
+            parent, slash, name = self.paths[table.name].rstrip("/").rpartition("/")
+            return f"{parent and current_edition(spark, parent)}{slash}{name}"
         folder = self.folder.rstrip("/")
         if folder.endswith(FORMATS):
             return folder

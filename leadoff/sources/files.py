@@ -1,5 +1,7 @@
 """Small control files (markers, manifests, model settings) on any Hadoop file system."""
 
+import re
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,6 +18,11 @@ def uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toUri().toASCIIString()
 
 
+def literal_path(file_uri: str) -> str:
+    """The path by which Spark reads just this file, even if its name looks like a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(file_uri))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, located = _locate(spark, path)
     return system.exists(located)
@@ -23,7 +30,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def is_file(spark: SparkSession, path: str) -> bool:
     system, located = _locate(spark, path)
-    return system.getFileStatus(located).isFile()
+    return system.isFile(located)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -5,18 +5,16 @@ every single file is checked, on the executors.
 """
 
 from collections.abc import Collection, Mapping, Sequence
-from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from leadoff.operators.columns import quoted
-from leadoff.sources.schemas import SchemaError
+from leadoff.sources.files import literal_path
+from leadoff.sources.schemas import MissingColumns
 
-# For each declared type, a value below any that a feed is expected to hold.
+# For each usual type, a value below any that a feed is expected to hold.
 _IMPLAUSIBLE = {
     "bigint": "-9223372036854775807L",
     "int": "-2147483647",
@@ -24,32 +22,11 @@ _IMPLAUSIBLE = {
     "string": "'\x01 absent column'",
     "date": "DATE'1600-01-01'",
     "timestamp": "TIMESTAMP'1900-01-02 00:00:00Z'",
+    "timestamp_ntz": "TIMESTAMP_NTZ'1900-01-02 00:00:00'",
+    "void": "NULL",
 }
 
 
-def sampled_parquet(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The files with the layout of one of them, and the columns that their folders name."""
-    try:
-        return spark.read.parquet(*paths)
-    except Py4JJavaError:
-        # The one file that Spark samples is damaged. Jobs that need it still fail on reading it.
-        return _merged_parquet(spark, paths)
-
-
-def all_parquet_columns(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
-    """Every column of any of the files. Of two types for one column, the wider is taken."""
-    try:
-        return dict(_merged_parquet(spark, paths).dtypes)
-    except (Py4JJavaError, PySparkException) as error:
-        if "CANNOT_MERGE" not in str(error):
-            raise
-    each = [unquote(path) for path in sampled_parquet(spark, paths).inputFiles()]
-    first, second = (all_parquet_columns(spark, half) for half in (each[::2], each[1::2]))
-    common = [name for name in first if name in second]
-    widened = [f"typeof(coalesce(null::{first[name]}, null::{second[name]}))" for name in common]
-    return first | second | dict(zip(common, spark.range(1).selectExpr(*widened).first()))
-
-
 def check_parquet_files(
     spark: SparkSession, paths: Sequence[str], required: Mapping[str, str]
 ) -> None:
@@ -58,12 +35,14 @@ def check_parquet_files(
     An absent column is made to read as an implausible value. Searching for those values reads just
     the footer of a sound file, whose statistics rule them out.
     """
+    first, *_ = *spark.read.load(list(paths), "binaryFile").inputFiles(), ""
+    required = {name: kind for name, kind in required.items() if f"/{name}=" not in first}
     layout, absent = marking_layout(required, required), F.lit(False)
     for name, kind in required.items():
         absent |= _is_absent(name, kind)
     rows = spark.read.schema(layout).option("ignoreCorruptFiles", True).parquet(*paths)
     for (suspect,) in rows.where(absent).select("_metadata.file_path").distinct().collect():
-        held = {name.lower() for name in spark.read.parquet(unquote(suspect)).columns}
+        held = {name.lower() for name in spark.read.parquet(literal_path(suspect)).columns}
         _require(suspect, [name for name in required if name.lower() not in held])
 
 
@@ -71,7 +50,7 @@ def marking_layout(columns: Mapping[str, str], required: Collection[str]) -> Str
     """A Parquet layout in which a required column that a file lacks has an implausible value."""
     layout = StructType()
     for name, kind in columns.items():
-        default = {"EXISTS_DEFAULT": _IMPLAUSIBLE[kind]} if name in required else None
+        default = {"EXISTS_DEFAULT": _implausible(kind)} if name in required else None
         layout.add(name, DataType.fromDDL(kind), metadata=default)
     return layout
 
@@ -86,10 +65,10 @@ def refusing_absent(rows: DataFrame, required: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: checked(name, kind) for name, kind in required.items()})
 
 
-def json_keys(spark: SparkSession, path: str) -> dict[str, list[str]]:
+def json_keys(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
     """Each different set of keys that occur in a file of JSON lines, under one such file's name."""
     key = F.explode(F.json_object_keys("value")).alias("key")
-    keys = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), key)
+    keys = spark.read.text(paths).select(F.col("_metadata.file_path").alias("file"), key)
     by_file = keys.groupBy("file").agg(F.sort_array(F.collect_set("key")).alias("keys"))
     return {file: keys for keys, file in by_file.groupBy("keys").agg(F.min("file")).collect()}
 
@@ -101,13 +80,14 @@ def check_json_files(keys: Mapping[str, Collection[str]], required: Collection[s
 
 
 def _is_absent(name: str, kind: str) -> Column:
-    return F.col(quoted(name)) == F.expr(_IMPLAUSIBLE[kind])
+    return F.col(quoted(name)) == F.expr(_implausible(kind))
 
 
-def _merged_parquet(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.options(mergeSchema=True, ignoreCorruptFiles=True).parquet(*paths)
+def _implausible(kind: str) -> str:
+    """Any value will do for a rare type, since a suspect file's columns are then looked up."""
+    return _IMPLAUSIBLE.get(kind, f"CAST(-1 AS {kind})")
 
 
 def _require(file: str, missing: Sequence[str]) -> None:
     if missing:
-        raise SchemaError(f"{file} lacks required columns: {', '.join(missing)}")
+        raise MissingColumns(file, missing)

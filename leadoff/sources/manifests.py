@@ -10,34 +10,43 @@ from leadoff.sources import files
 
 
 class Contents(NamedTuple):
-    """A file's number of rows, and the least and greatest value of the table's first column."""
+    """A file's row count, the range of the table's first column, and the number of its layout."""
 
     rows: int
     low: int | str
     high: int | str
+    layout: int = 0
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """`files` are named relative to the table's folder. Version 0 is the table not yet written."""
+    """One state of a table. Version 0 is the table not yet written.
+
+    `layouts` are the columns and types that it has had, the current ones last. `keys` is the folder
+    with the keys of the merge that led to this state, if they were stored. It and the `files` are
+    named relative to the table's folder.
+    """
 
     version: int = 0
     files: dict[str, Contents] = field(default_factory=dict)
     progress: dict = field(default_factory=dict)
+    layouts: list[dict[str, str]] = field(default_factory=list)
+    keys: str | None = None
 
     @classmethod
     def latest(cls, spark: SparkSession, folder: str) -> "Manifest":
         names = files.list_names(spark, f"{folder}/_manifests")
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if not versions:
-            return cls()
-        stored = json.loads(files.read_text(spark, _path(folder, max(versions))))
+        return cls.at(spark, folder, max(versions)) if versions else cls()
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str, version: int) -> "Manifest":
+        stored = json.loads(files.read_text(spark, _path(folder, version)))
         listed = {name: Contents(*contents) for name, contents in stored["files"].items()}
-        return cls(max(versions), listed, stored["progress"])
+        return cls(**stored | {"version": version, "files": listed})
 
     def publish(self, spark: SparkSession, folder: str) -> None:
-        text = json.dumps({"files": self.files, "progress": self.progress}, sort_keys=True)
-        files.publish_text(spark, _path(folder, self.version), text)
+        files.publish_text(spark, _path(folder, self.version), json.dumps(vars(self)))
 
 
 def _path(folder: str, version: int) -> str:

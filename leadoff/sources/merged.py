@@ -1,5 +1,6 @@
 """A Parquet table that takes upserts and stays readable if one is interrupted."""
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from uuid import uuid4
@@ -7,15 +8,19 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadoff.functions.conversions import common_columns
+from leadoff.operators.columns import conformed, quoted, spare_name, union_batches
+from leadoff.operators.joins import matching
 from leadoff.sources.manifests import Contents, Manifest
 from leadoff.sources.schemas import ddl
-from leadoff.sources.tables import small_table
+from leadoff.sources.tables import save_table, small_table
 from leadoff.workspace import materialize
 
 ROWS_PER_FILE = 1_000_000
 # Once a partition has this many files that are less than a quarter full, a merge joins them.
 _SMALL_FILES = 64
-_PART = "part"
+# Up to so many keys are held against each file's range one by one, and more by their own range.
+_LISTED_KEYS = 10_000
 
 
 def by_month(date_column: str) -> Column:
@@ -30,6 +35,10 @@ class MergedTable:
     current files. The manifest also records the writer's progress, so the rows and how far they
     reach change together or not at all. Nothing is ever deleted. No file mixes two values of
     `partition`, an integer with a bounded number of them.
+
+    A merge may add columns or widen them; older files keep their types and are converted as they
+    are read. With `logs_keys`, every merge also stores its keys, so that tables which are derived
+    from this one can follow it by `changed_keys`.
     """
 
     def __init__(
@@ -39,23 +48,48 @@ class MergedTable:
         columns: Mapping[str, str],
         partition: Column,
         rows_per_file: int = ROWS_PER_FILE,
+        logs_keys: bool = False,
     ):
         self.path = path
-        self._spark = spark
-        self._columns = columns
+        self.spark = spark
         self._leading = next(iter(columns))
-        self._partition = F.coalesce(partition, F.lit(0)).alias(_PART)
+        self._partition = F.coalesce(partition, F.lit(0))
         self._rows_per_file = rows_per_file
+        self._logs_keys = logs_keys
         self._manifest = Manifest.latest(spark, path)
+        self._layouts = self._manifest.layouts or [dict(columns)]
+
+    @property
+    def columns(self) -> dict[str, str]:
+        return self._layouts[-1]
 
     @property
     def progress(self) -> dict:
         return self._manifest.progress
 
+    @property
+    def version(self) -> int:
+        """The number of merges so far."""
+        return self._manifest.version
+
     def read(self) -> DataFrame:
         """The rows as of the last complete merge. Later merges do not affect the result."""
         return self._read(self._manifest.files)
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that match one of `keys`, from only those files that can hold any."""
+        return matching(self._read(self._near(keys)), keys)
+
+    def changed_keys(self, columns: Sequence[str], since: int) -> DataFrame:
+        """These columns of the keys of all merges after version `since`, without repeats."""
+        later = range(since + 1, self.version + 1)
+        logs = [Manifest.at(self.spark, self.path, version).keys for version in later]
+        layout = {name: self.columns[name] for name in columns}
+        if not all(logs):
+            return self.read().select(*columns).distinct()
+        paths = [f"{self.path}/{name}" for name in logs]
+        return self.spark.read.load(paths, "parquet", ddl(layout)).distinct()
+
     def upsert(self, rows: DataFrame, on: Sequence[str], **progress) -> None:
         """Store `rows` in place of those that agree with them `on` the key."""
         rows = self._conform(rows)
@@ -88,39 +122,68 @@ class MergedTable:
         return rows
 
     def merge(
-        self, keys: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress
+        self,
+        keys: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        widening: Mapping[str, str] | None = None,
+        **progress,
     ) -> DataFrame:
         """Rewrite the files that hold any of `keys`.
 
         `combine` is given the rows of those files and returns what takes their place, which is
-        also what this method returns.
+        also what this method returns. Both already have room for the columns in `widening`.
         """
+        version, columns = self.version + 1, common_columns([self.columns, widening or {}])
+        self._check_widening(columns)
+        layouts = self._layouts if columns == self.columns else [*self._layouts, columns]
+        name = f"{version:08d}-{uuid4().hex}"
+        logged = f"keys/{name}" if self._logs_keys else None
+        if logged:
+            keys = save_table(keys, f"{self.path}/{logged}")
+
         touched = self._holders(keys) | self._crumbs()
-        written = self._write(combine(self._read(touched)))
+        rows = conformed(combine(self._read(touched, columns)), columns)
+        written = self._write(rows, f"data/{name}", layout=len(layouts) - 1)
         kept = {name: held for name, held in self._manifest.files.items() if name not in touched}
-        manifest = Manifest(self._manifest.version + 1, kept | written, progress)
-        manifest.publish(self._spark, self.path)
-        self._manifest = manifest
+        manifest = Manifest(version, kept | written, progress, layouts, logged)
+        manifest.publish(self.spark, self.path)
+        self._manifest, self._layouts = manifest, layouts
         return self._read(written)
 
     def live_files(self) -> list[str]:
         """The files that hold the current rows. Others under `data` may be expired."""
         return sorted(f"{self.path}/{name}" for name in self._manifest.files)
 
-    def _holders(self, keys: DataFrame) -> set[str]:
-        """The files that hold any of `keys`. Those outside their range are not opened."""
-        if not self._manifest.files:
-            return set()
-        low, high = keys.agg(F.min(self._leading), F.max(self._leading)).first()
-        near = [
+    def _check_widening(self, columns: Mapping[str, str]) -> None:
+        """Fail now, rather than in every later read, on a stored integer that no double holds."""
+        changes = {name: (kind, columns[name]) for name, kind in self.columns.items()}
+        risky = {name: "double" for name, kinds in changes.items() if kinds == ("bigint", "double")}
+        if risky:
+            stored = self._read(self._manifest.files, risky)
+            stored.select(*[F.max(quoted(name)) for name in risky]).first()
+
+    def _near(self, keys: DataFrame) -> list[str]:
+        """The files whose range of the first column meets `keys`."""
+        stored = self._manifest.files.items()
+        if not stored:
+            return []
+        listed = sorted(row[0] for row in keys.select(self._leading).distinct().take(_LISTED_KEYS))
+        if len(listed) == _LISTED_KEYS:
+            low, high = keys.agg(F.min(self._leading), F.max(self._leading)).first()
+            return [name for name, held in stored if held.low <= high and low <= held.high]
+        return [
             name
-            for name, held in self._manifest.files.items()
-            if low is not None and held.low <= high and low <= held.high
+            for name, held in stored
+            if bisect_left(listed, held.low) < bisect_right(listed, held.high)
         ]
-        if not near:
+
+    def _holders(self, keys: DataFrame) -> set[str]:
+        """The files that hold any of `keys`."""
+        if not (near := self._near(keys)):
             return set()
-        places = self._read(near).select(*keys.columns, _file()).distinct()
-        holders = places.join(keys, keys.columns, "left_semi").select("file").distinct()
+        layout = {name: self.columns[name] for name in keys.columns}
+        places = self._scan(near, layout).select("*", _file()).distinct()
+        holders = matching(places, keys).select("file").distinct()
         return {_relative(path) for (path,) in holders.collect()}
 
     def _crumbs(self) -> set[str]:
@@ -135,33 +198,41 @@ class MergedTable:
 
         A stream hands over its batches in a session of its own, without adaptive execution.
         """
-        return materialize(self._read(()).unionByName(rows.select(*self._columns)))
+        return materialize(self._read(()).unionByName(conformed(rows, self.columns)))
 
     def _replace(self, keys: DataFrame, rows: DataFrame, progress: dict) -> None:
         def combine(stored: DataFrame) -> DataFrame:
-            others = stored.join(keys, keys.columns, "left_anti")
-            return self._in_few_files(others.unionByName(rows))
+            return self._in_few_files(matching(stored, keys, "left_anti").unionByName(rows))
 
         self.merge(keys, combine, **progress)
 
     def _in_few_files(self, rows: DataFrame) -> DataFrame:
-        return rows.select("*", self._partition).hint("rebalance", _PART)
+        part = spare_name(rows, "part")
+        return rows.withColumn(part, self._partition).hint("rebalance", part)
 
-    def _read(self, names: Collection[str]) -> DataFrame:
+    def _read(self, names: Collection[str], columns: Mapping[str, str] | None = None) -> DataFrame:
+        columns, by_layout = columns or self.columns, defaultdict(list)
         if not names:
-            return small_table(self._spark, [], self._columns)
+            return small_table(self.spark, [], columns)
+        for name in names:
+            by_layout[self._manifest.files[name].layout].append(name)
+        scans = (self._scan(own, self._layouts[number]) for number, own in by_layout.items())
+        return union_batches(conformed(rows, columns) for rows in scans)
+
+    def _scan(self, names: Collection[str], layout: Mapping[str, str]) -> DataFrame:
         paths = [f"{self.path}/{name}" for name in sorted(names)]
-        return self._spark.read.schema(ddl(self._columns)).parquet(*paths)
-
-    def _write(self, rows: DataFrame) -> dict[str, Contents]:
-        folder = f"data/{self._manifest.version + 1:08d}-{uuid4().hex}"
-        placed = rows.select(*self._columns, self._partition)
-        writer = placed.sortWithinPartitions(_PART, self._leading).write.partitionBy(_PART)
-        writer.option("maxRecordsPerFile", self._rows_per_file).parquet(f"{self.path}/{folder}")
-        contents = self._read([folder]).groupBy(_file()).agg(
+        return self.spark.read.schema(ddl(layout)).parquet(*paths)
+
+    def _write(self, rows: DataFrame, folder: str, layout: int) -> dict[str, Contents]:
+        part = spare_name(rows, "part")
+        placed = rows.withColumn(part, self._partition).sortWithinPartitions(part, self._leading)
+        writer = placed.write.partitionBy(part).option("maxRecordsPerFile", self._rows_per_file)
+        writer.parquet(f"{self.path}/{folder}")
+        leading = self._scan([folder], {self._leading: self.columns[self._leading]})
+        contents = leading.groupBy(_file()).agg(
             F.count("*"), F.min(self._leading), F.max(self._leading)
         )
-        return {_relative(path): Contents(*held) for path, *held in contents.collect()}
+        return {_relative(path): Contents(*held, layout) for path, *held in contents.collect()}
 
 
 def _file() -> Column:

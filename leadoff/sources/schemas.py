@@ -3,6 +3,7 @@
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 
+from leadoff.functions.conversions import is_convertible
 from leadoff.operators.columns import quoted
 
 # Stored types that can be read as the declared type without loss.
@@ -18,10 +19,21 @@ class SchemaError(ValueError):
     """An input lacks a required column or stores it with the wrong type."""
 
 
+class MissingColumns(SchemaError):
+    def __init__(self, holder: str, names: Collection[str]):
+        super().__init__(f"{holder} lacks required columns: {', '.join(names)}")
+        self.names = names
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
 
 
+def is_read_as(stored: str, declared: str) -> bool:
+    """Whether Spark's Parquet reader itself gives the declared type without loss."""
+    return stored in (declared, *_NARROWER_TYPES.get(declared, ()))
+
+
 @dataclass(frozen=True)
 class Table:
     """An input table: its columns, those it may lack, and those in which NaN means missing.
@@ -51,13 +63,15 @@ class Table:
     def check_names(self, found: Collection[str]) -> None:
         missing = [name for name in self.required if name not in found]
         if missing:
-            raise SchemaError(f"{self.name} lacks required columns: {', '.join(missing)}")
+            raise MissingColumns(self.name, missing)
 
-    def check_types(self, found: Mapping[str, str]) -> None:
+    def check_types(self, found: Mapping[str, str], parses_text: bool = False) -> None:
+        """Fail on a stored type whose values cannot stand for those of the declared one."""
         wrong = [
             f"{name} is {found[name]}, not {kind}"
             for name, kind in self.columns.items()
-            if found.get(name, kind) not in (kind, *_NARROWER_TYPES.get(kind, ()))
+            if not is_convertible(found.get(name, kind), kind)
+            or (found.get(name) == "string" != kind and not parses_text)
         ]
         if wrong:
             raise SchemaError(f"{self.name} has wrongly typed columns: {'; '.join(wrong)}")
@@ -115,6 +129,8 @@ TEAMS = Table(
     "teams", {"team_id": "bigint", "team": "string", "team_abbr": "string", "park_id": "bigint"}
 )
 
+SEARCH_TERMS = Table("search_terms", {"term": "string"})
+
 PARK_FACTORS = Table(
     "park_factors",
     {
@@ -234,5 +250,6 @@ TABLE_NAMES = {
         *(PITCHES, GAME_SCHEDULE, TEAMS, PARK_FACTORS, PLAYERS, ID_OVERRIDES, PITCHER_SEASONS),
         *(STAT_RESPONSES, LINESCORE_RESPONSES, WEATHER_RESPONSES, TRAINING_HALVES, FORECAST_LOG),
         *HISTORIES.values(),
+        SEARCH_TERMS,
     )
 }

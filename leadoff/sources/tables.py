@@ -1,67 +1,87 @@
 """Tables in and out. Inputs are read with their declared schema from Parquet, CSV or JSON lines."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from urllib.parse import unquote
+from pathlib import PurePosixPath
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from leadoff.operators.columns import nan_to_null, quoted
+from leadoff.functions.conversions import INTEGERS, converted_sql, narrowest_type_sql
+from leadoff.operators.columns import nan_to_null, quoted, union_batches
 from leadoff.sources import files, layouts
-from leadoff.sources.csv_files import csv_reader
 from leadoff.sources.feeds import FORMATS, Feeds, Source
+from leadoff.sources.file_groups import FileGroup, csv_groups, parquet_groups
 from leadoff.sources.manifests import Manifest
-from leadoff.sources.schemas import SchemaError, Table, ddl
+from leadoff.sources.schemas import SchemaError, Table, ddl, is_read_as
 
 
 def read_table(
-    spark: SparkSession, source: Source, table: Table, extras: bool = False
+    spark: SparkSession,
+    source: Source,
+    table: Table,
+    extras: bool = False,
+    marks: Sequence[str] = (),
+    only: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read the declared columns, failing before any work if any file lacks a required one.
 
-    With `extras`, all other columns of the files follow. A path without a format's suffix is a
-    merged table or plain Parquet.
+    Files may store a column with different types. A declared column gets its declared type, and a
+    value that would change on the way fails the job. With `extras`, all other columns follow in the
+    type that is common to their files, and Parquet may hold declared numbers as text, too.
+
+    A path without a format's suffix is a merged table or plain Parquet. `marks` are further columns
+    in SQL, which may use a row's `_metadata`, and `only` names some of the table's files.
     """
     feeds = Feeds.of(source)
+    folder, paths = table_paths(spark, feeds, table)
+    options = {}
+    if paths == [folder] and not files.is_file(spark, folder):
+        # Folder names stay columns even when single files are read.
+        options["basePath"] = folder
+    by_format = defaultdict(list)
+    for path in paths if only is None else only:
+        by_format[_format_of(path) or _format_of(folder) or ".parquet"].append(path)
+
+    parts = [
+        columns.read(spark, marks)
+        for suffix, own in by_format.items()
+        for columns in _CHECKED[suffix](spark, feeds, table, own, extras, options)
+    ]
+    if not parts:
+        return small_table(spark, [], table.columns)
+    return nan_to_null(union_batches(parts), table.measured)
+
+
+def table_paths(spark: SparkSession, feeds: Feeds, table: Table) -> tuple[str, list[str]]:
+    """Where a table lies, and what to read: that path, or a merged table's current files."""
     path = feeds.path(spark, table)
-    if path.endswith(".csv"):
-        stored = csv_reader(spark).csv(path, inferSchema=extras).dtypes
-        columns = _Columns(feeds, table, dict(stored), extras)
-        return columns.declared(csv_reader(spark).csv(path, ddl(columns.layout(everything=True))))
-    if path.endswith(".json"):
-        columns = _json_columns(spark, feeds, table, extras)
-        return columns.declared(spark.read.json(path, ddl(columns.layout()), mode="FAILFAST"))
-    paths = [path]
     if not path.endswith(FORMATS) and (manifest := Manifest.latest(spark, path)).version:
-        paths = [f"{path}/{name}" for name in manifest.files]
-        if not paths:
-            return small_table(spark, [], table.columns)
-    columns = _parquet_columns(spark, feeds, table, paths, extras)
-    return columns.declared(spark.read.schema(ddl(columns.layout())).parquet(*paths))
+        return path, [f"{path}/{name}" for name in manifest.files]
+    return path, [path]
 
 
 def stream_table(
     spark: SparkSession, source: Source, table: Table, files_per_batch: int
 ) -> DataFrame:
-    """Follow the Parquet files of a table as they land.
+    """Follow the Parquet files of a table as they land. They must agree in the declared types.
 
     Those already there are checked first. A later file stops the stream if it lacks a required
     column that the stream uses; once that file is mended, a restart takes it in.
     """
     feeds = Feeds.of(source)
     path = feeds.path(spark, table)
-    columns = _parquet_columns(spark, feeds, table, [path], extras=False)
+    columns, *others = _parquet_columns(spark, feeds, table, [path], extras=False, options={})
+    if any(other.required != columns.required for other in others):
+        raise SchemaError(f"a stream cannot follow {path}, whose files differ in their types")
     if files.is_file(spark, path):
         # A stream takes a folder or a pattern, so a lone file is named by a one-choice pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    layout = layouts.marking_layout(columns.layout(), columns.required)
+    layout = layouts.marking_layout(columns.layout, columns.required)
     reader = spark.readStream.schema(layout).option("maxFilesPerTrigger", files_per_batch)
-    return columns.declared(layouts.refusing_absent(reader.parquet(path), columns.required))
-
-
-def input_paths(rows: DataFrame) -> list[str]:
-    return [unquote(uri) for uri in rows.inputFiles()]
+    checked = layouts.refusing_absent(reader.parquet(path), columns.required)
+    return nan_to_null(columns.declared(checked), table.measured)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -83,57 +103,83 @@ def small_table(
 
 
 class _Columns:
-    """How the `stored` headers and types of some files become the columns of a table."""
+    """How the stored headers and types of a group of files become the columns of a table."""
 
-    def __init__(self, feeds: Feeds, table: Table, stored: Mapping[str, str], extras: bool):
-        self._table, self._stored = table, stored
+    def __init__(self, feeds: Feeds, table: Table, group: FileGroup, extras: bool):
+        self._table, self._group, stored = table, group, group.columns
         self._headers = {feeds.column(table, header): header for header in stored}
         if doubled := sorted(set(stored) - set(self._headers.values())):
             raise SchemaError(f"{table.name} has another column for each of: {', '.join(doubled)}")
         table.check_names(self._headers)
-        self._wanted = {**table.columns, **(self._headers if extras else {})}.keys()
-        self.required = {self._headers[name]: table.columns[name] for name in table.required}
-
-    def check_types(self) -> None:
-        self._table.check_types({name: self._stored[at] for name, at in self._headers.items()})
-
-    def layout(self, everything: bool = False) -> dict[str, str]:
-        """The layout to read with: the stored headers, with the declared types."""
-        return {
-            header: self._table.columns.get(name, self._stored[header])
+        if group.format == "parquet":
+            table.check_types({name: stored[at] for name, at in self._headers.items()}, extras)
+        self._extras = [name for name in self._headers if extras and name not in table.columns]
+        # What the reader is asked for. CSV is parsed by position, so that is every column.
+        self.layout = {
+            header: self._read_type(stored[header], table.columns.get(name))
             for name, header in self._headers.items()
-            if everything or name in self._wanted
+            if extras or name in table.columns or group.format == "csv"
         }
-
-    def declared(self, rows: DataFrame) -> DataFrame:
-        absent = {name: f"null::{kind}" for name, kind in self._table.columns.items()}
-        values = absent | {name: quoted(header) for name, header in self._headers.items()}
-        named = rows.selectExpr(*[f"{values[name]} AS {quoted(name)}" for name in self._wanted])
-        return nan_to_null(named, self._table.measured)
+        self.required = {self._headers[n]: self.layout[self._headers[n]] for n in table.required}
+
+    def read(self, spark: SparkSession, marks: Sequence[str]) -> DataFrame:
+        rows = self._group.read(spark, self.layout)
+        if self._group.format == "csv" and self._extras:
+            texts = [self._headers[name] for name in self._extras]
+            kinds = rows.selectExpr(*[narrowest_type_sql(quoted(text)) for text in texts]).first()
+            casts = {text: rows[quoted(text)].try_cast(kind) for text, kind in zip(texts, kinds)}
+            rows = rows.withColumns(casts)
+        return self.declared(rows, marks)
+
+    def declared(self, rows: DataFrame, marks: Sequence[str] = ()) -> DataFrame:
+        values = {name: f"null::{kind}" for name, kind in self._table.columns.items()}
+        for name, kind in self._table.columns.items():
+            if header := self._headers.get(name):
+                values[name] = converted_sql(quoted(header), self.layout[header], kind, name)
+        values |= {name: quoted(self._headers[name]) for name in self._extras}
+        named = [f"{value} AS {quoted(name)}" for name, value in values.items()]
+        return rows.selectExpr(*named, *marks)
+
+    def _read_type(self, stored: str, declared: str | None) -> str:
+        """The declared type where the reader converts without loss, and else the stored one."""
+        if declared is None:
+            return stored
+        if self._group.format == "parquet":
+            return declared if is_read_as(stored, declared) else stored
+        return "string" if declared in INTEGERS else declared
 
 
 def _parquet_columns(
-    spark: SparkSession, feeds: Feeds, table: Table, paths: Sequence[str], extras: bool
-) -> _Columns:
-    sampled = layouts.sampled_parquet(spark, paths)
-    stored, (first, *others) = dict(sampled.dtypes), input_paths(sampled)
-    if extras and others:
-        stored |= layouts.all_parquet_columns(spark, paths)
-    columns = _Columns(feeds, table, stored, extras)
-    columns.check_types()
-    if others:
-        required = columns.required.items()
-        in_files = {name: kind for name, kind in required if f"/{name}=" not in first}
-        layouts.check_parquet_files(spark, paths, in_files)
-    return columns
-
-
-def _json_columns(spark: SparkSession, feeds: Feeds, table: Table, extras: bool) -> _Columns:
-    path = feeds.path(spark, table)
-    keys = layouts.json_keys(spark, path)
+    spark: SparkSession, feeds: Feeds, table: Table, paths: list[str], extras: bool, options: dict
+) -> list[_Columns]:
+    checked = []
+    for group in parquet_groups(spark, paths, **options):
+        checked.append(columns := _Columns(feeds, table, group, extras))
+        if len(group.paths) > 1 or not files.is_file(spark, group.paths[0]):
+            layouts.check_parquet_files(spark, group.paths, columns.required)
+    return checked
+
+
+def _csv_columns(
+    spark: SparkSession, feeds: Feeds, table: Table, paths: list[str], extras: bool, options: dict
+) -> list[_Columns]:
+    return [_Columns(feeds, table, group, extras) for group in csv_groups(spark, paths, **options)]
+
+
+def _json_columns(
+    spark: SparkSession, feeds: Feeds, table: Table, paths: list[str], extras: bool, options: dict
+) -> list[_Columns]:
+    keys, options = layouts.json_keys(spark, paths), {**options, "mode": "FAILFAST"}
     stored = {key: "string" for held in keys.values() for key in held} or dict(table.columns)
     if extras:
-        stored |= spark.read.json(path, mode="FAILFAST").dtypes
-    columns = _Columns(feeds, table, stored, extras)
+        stored |= spark.read.options(**options).json(paths).dtypes
+    columns = _Columns(feeds, table, FileGroup("json", paths, stored, options), extras)
     layouts.check_json_files(keys, columns.required)
-    return columns
+    return [columns]
+
+
+def _format_of(path: str) -> str | None:
+    return next((each for each in PurePosixPath(path).suffixes[::-1] if each in FORMATS), None)
+
+
+_CHECKED = {".parquet": _parquet_columns, ".csv": _csv_columns, ".json": _json_columns}

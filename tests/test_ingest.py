@@ -17,6 +17,7 @@ from leadoff.plans.ingest import (
     wide_feed_ingest,
 )
 from leadoff.plans.team_refresh import incremental_team_form_refresh
+from leadoff.sources.editions import current_edition
 from leadoff.sources.feeds import Feeds
 from leadoff.sources.merged import MergedTable, by_month
 from leadoff.sources.schemas import PITCHES
@@ -132,7 +133,7 @@ def test_undeclared_columns_are_stored_checked_and_exported(spark, tiny, tmp_pat
         rows = wide_feed_ingest(spark, tiny, deliveries, output_dir=str(out))
     found = values(rows, *extras, "reasons")
     assert found == [(None, None, [4, 6], "runs"), (2_200, 5, None, None)]
-    (accepted,) = csv_rows(out / "accepted_pitches.csv")
+    (accepted,) = csv_rows(f"{current_edition(spark, str(out))}/accepted_pitches.csv")
     assert accepted["spin.rate"] == "2200" and list(accepted) == rows.columns[:-1]
 
 
