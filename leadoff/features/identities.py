@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leadoff.functions.names import name_key, name_parts
 from leadoff.operators.joins import lookup
+from leadoff.operators.substrings import containing
 
 # The ways a listed text can name a team, the strictest first.
 TEAM_RULES = ("name", "abbr", "search")
@@ -61,6 +62,23 @@ def resolve_team_names(names: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
+def search_teams(terms: DataFrame, teams: DataFrame) -> DataFrame:
+    """One row per distinct `term`, lower-cased and stripped, with the clubs that it is a part of.
+
+    `n_matches` counts those whose name or abbreviation contains it. The first is shown: one with
+    exactly that abbreviation, or else the smallest `team_id`. Null and blank terms are left out.
+    """
+    asked = terms.select(name_key(F.col("term")).alias("term")).where("term <> ''").distinct()
+    spellings = F.array(F.lower("team"), F.lower("team_abbr")).alias("spellings")
+    clubs = teams.select("team_id", "team", "team_abbr", spellings)
+    is_other = ~F.lower("team_abbr").eqNullSafe(F.col("term"))
+    first = F.min(F.struct(is_other, "team_id", "team", "team_abbr")).alias("club")
+    found = containing(asked, clubs, "team_id", "spellings").groupBy("term")
+    found = asked.join(found.agg(F.count("*").alias("n_matches"), first), "term", "left")
+    shown = "term", "n_matches", "club.team_id", "club.team", "club.team_abbr"
+    return found.select(*shown).fillna({"n_matches": 0})
+
+
 def _first_club() -> Column:
     return F.min(F.struct("team_id", "team_abbr")).alias("club")
 

@@ -1,6 +1,7 @@
 """Scheduled games: their matchups, who is meant by each name, and form as of the listed date."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from leadoff.features.identities import (
     UNKNOWN,
     resolve_team_names,
+    search_teams,
     with_listed_pitcher_id,
     with_pitcher_id,
 )
@@ -25,20 +27,28 @@ from leadoff.features.schedule import (
 )
 from leadoff.features.seasons import SEASON_KEY
 from leadoff.features.teams import RECENT_HALVES
+from leadoff.functions.names import name_words
 from leadoff.operators.asof import summarize_before
 from leadoff.operators.joins import lookup
 from leadoff.plans.readers import read_linescores
-from leadoff.sources.feeds import Source
+from leadoff.sources.feeds import Feeds, Source
 from leadoff.sources.responses import parse_game_logs
-from leadoff.sources.schemas import GAME_SCHEDULE, ID_OVERRIDES, PLAYERS, STAT_RESPONSES, TEAMS
-from leadoff.sources.tables import read_table
+from leadoff.sources.schemas import (
+    GAME_SCHEDULE,
+    ID_OVERRIDES,
+    PLAYERS,
+    SEARCH_TERMS,
+    STAT_RESPONSES,
+    TEAMS,
+)
+from leadoff.sources.tables import read_table, small_table
 from leadoff.workspace import materialize
 
 _NAMES_IN_MESSAGE = 50
 
 
 class UnknownTeamError(LookupError):
-    """The schedule names teams that the team list does not have."""
+    """Names or search terms match no club of the team list."""
 
 
 def schedule_matchups(
@@ -71,12 +81,39 @@ def team_name_resolution(spark: SparkSession, data_dir: Source, strict: bool = F
     resolved = resolve_team_names(names, read_table(spark, data_dir, TEAMS))
     if strict:
         resolved = materialize(resolved)
-        unknown = resolved.where(F.col("matched_by") == UNKNOWN).orderBy("team_name")
-        if first := [row.team_name for row in unknown.take(_NAMES_IN_MESSAGE)]:
-            raise UnknownTeamError(f"{unknown.count()} unknown team names, starting with {first}")
+        _refuse_unknown(resolved.where(F.col("matched_by") == UNKNOWN).select("team_name"))
     return resolved.select("team_name", "matched_by", "team_abbr", "team_id", "n_listings")
 
 
+def team_name_search(
+    spark: SparkSession,
+    data_dir: Source,
+    terms: Sequence[str] = (),
+    term_table: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Find clubs by any part of a name or abbreviation, and show how ambiguous each search is.
+
+    Searches for `terms`, or the column `term` of the table at `term_table`, or by default every
+    team name in the schedule and each of its words. With `strict`, fails if any matches no club.
+    """
+    if terms:
+        asked = small_table(spark, zip(terms), SEARCH_TERMS.columns)
+    elif term_table:
+        feeds = Feeds.of(data_dir).with_path(SEARCH_TERMS, term_table)
+        asked = read_table(spark, feeds, SEARCH_TERMS)
+    else:
+        name = F.explode(F.array("home_name", "away_name")).alias("name")
+        names = read_table(spark, data_dir, GAME_SCHEDULE).select(name).distinct()
+        parts = F.array_append(name_words(names.name), names.name)
+        asked = names.select(F.explode(parts).alias("term"))
+    found = search_teams(asked, read_table(spark, data_dir, TEAMS))
+    if strict:
+        found = materialize(found)
+        _refuse_unknown(found.where("n_matches = 0").select("term"))
+    return found
+
+
 def asof_pitcher_form(
     spark: SparkSession, data_dir: Source, games: int = RECENT_OUTINGS
 ) -> DataFrame:
@@ -99,3 +136,8 @@ def asof_team_runs(spark: SparkSession, data_dir: Source, games: int = RECENT_HA
         team_sides(schedule), history, ["team_id"], LISTING_ORDER, games, recent_runs()
     )
     return runs.fillna(0, ["n_games", "n_linescores"])
+
+
+def _refuse_unknown(names: DataFrame) -> None:
+    if first := [name for (name,) in names.orderBy(*names.columns).take(_NAMES_IN_MESSAGE)]:
+        raise UnknownTeamError(f"{names.count()} unknown team names, starting with {first}")
