@@ -19,12 +19,14 @@ from leadoff.plans import (
     audits,
     backfill,
     backtest,
+    enriched,
     evaluation,
     experiments,
     feature_studies,
     form,
     full_run,
     ingest,
+    keyless,
     preparation,
     publishing,
     reports,
@@ -44,7 +46,7 @@ from leadoff.streaming import labels, linescores, pitcher_form, scoreboard
 _JOB_MODULES = (
     *(backfill, ingest, responses, schedule, venues, form, team_refresh, training_table),
     *(preparation, training, experiments, serving, full_run, backtest, reports, evaluation, audits),
-    *(publishing, feature_studies, labels, pitcher_form, linescores, scoreboard),
+    *(publishing, feature_studies, enriched, keyless, labels, pitcher_form, linescores, scoreboard),
 )
 _PARSERS = {str: str, int: int, float: float, dt.date: dt.date.fromisoformat}
 
@@ -137,11 +139,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, nargs="+", default=parameter.default)
     elif is_dataclass(kind):
         for setting in fields(kind):
+            number = {"type": _PARSERS.get(setting.type), "metavar": "N"}
             command.add_argument(
                 f"{flag}-{setting.name.replace('_', '-')}",
                 dest=f"{parameter.name}.{setting.name}",
-                type=_PARSERS[setting.type],
                 default=argparse.SUPPRESS,
-                metavar="N",
                 help=f"default: {getattr(parameter.default, setting.name)}",
+                **({"action": "store_true"} if setting.type is bool else number),
             )

@@ -35,6 +35,15 @@ def first_morning_after(instant: str) -> Column:
     return F.date_from_unix_date(days.cast("int") + 1)
 
 
+def seen_at(rows: DataFrame, hour: int) -> DataFrame:
+    """Shift a feed's landing times so that MORNING_HOUR sees what a run at `hour` would."""
+    if hour == MORNING_HOUR:
+        return rows
+    landed = "landed_at" if "landed_at" in rows.columns else "fetched_at"
+    shift = (MORNING_HOUR - hour) * 3_600_000_000
+    return rows.withColumn(landed, F.timestamp_micros(F.unix_micros(landed) + shift))
+
+
 def game_editions(pitches: DataFrame) -> DataFrame:
     """Each game's pitches as they stood after every morning that brought a delivery for it.
 

@@ -3,7 +3,7 @@
 import logging
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from statistics import fmean
 
@@ -20,6 +20,8 @@ from leadoff.operators.splits import SEED, TEST, deal_folds, split_in_order
 
 log = logging.getLogger(__name__)
 
+FINAL_FOLDS = 5
+
 
 @dataclass(frozen=True)
 class RoundSearch:
@@ -63,7 +65,8 @@ def search_rounds(
 class Boosting:
     """Boosting settings. `rounds` is the number fitted by `fit` and the limit of a search.
 
-    MLlib does not shrink its first tree, so leaves need enough rows to be trusted in full.
+    MLlib does not shrink its first tree, so leaves need enough rows to be trusted in full. With
+    `missing_apart`, the trees tell a missing value from every number instead of filling it.
     """
 
     rounds: int = 500
@@ -74,11 +77,19 @@ class Boosting:
     min_leaf_rows: int = 20
     patience: int = 20
     seed: int = SEED
+    missing_apart: bool = False
 
     def fit(self, rows: DataFrame, inputs: ModelInputs, key: Sequence[str]) -> TreeModel:
+        inputs = self._treated(inputs)
         matrix = training_matrix(rows, inputs, key, rows.count())
         return TreeModel(inputs, self._grow(matrix, self.rounds))
 
+    def fit_tuned(self, rows: DataFrame, inputs: ModelInputs, key: Sequence[str]) -> TreeModel:
+        """A final model. Rows too few for FINAL_FOLDS get a single round."""
+        if rows.limit(FINAL_FOLDS).count() < FINAL_FOLDS:
+            return replace(self, rounds=1, row_share=1.0).fit(rows, inputs, key)
+        return self.fit_cross_validated(rows, inputs, key, FINAL_FOLDS)[0]
+
     def fit_cross_validated(
         self, rows: DataFrame, inputs: ModelInputs, key: Sequence[str], n_folds: int
     ) -> tuple[TreeModel, RoundSearch]:
@@ -89,6 +100,7 @@ class Boosting:
         self, dealt: Numbered, inputs: ModelInputs, key: Sequence[str], n_folds: int
     ) -> tuple[TreeModel, RoundSearch]:
         """`fit_cross_validated` for rows that `deal_folds` has already dealt."""
+        inputs = self._treated(inputs)
         matrix = training_matrix(dealt.rows, inputs, key, dealt.size, keep=["fold"])
         folds = [F.col("fold") == fold for fold in range(n_folds)]
         search = self._search(matrix, dealt.size, folds)
@@ -98,12 +110,15 @@ class Boosting:
         self, rows: DataFrame, inputs: ModelInputs, order: Sequence[str]
     ) -> tuple[TreeModel, RoundSearch]:
         """Choose the rounds by the loss on the last fifth in `order`, then refit on all rows."""
-        divided = split_in_order(rows, order)
+        divided, inputs = split_in_order(rows, order), self._treated(inputs)
         n_rows = divided.count()
         matrix = training_matrix(divided, inputs, order, n_rows, keep=["split"])
         search = self._search(matrix, n_rows, [F.col("split") == TEST])
         return TreeModel(inputs, self._grow(matrix, search.best_round)), search
 
+    def _treated(self, inputs: ModelInputs) -> ModelInputs:
+        return inputs.with_missing_apart() if self.missing_apart else inputs
+
     def _search(self, matrix: DataFrame, n_rows: int, held_out: Sequence[Column]) -> RoundSearch:
         def curve(is_held_out: Column, rounds: int) -> list[float]:
             ensemble = self._grow(matrix.where(~is_held_out), rounds)

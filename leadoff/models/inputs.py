@@ -1,6 +1,6 @@
 """What a model learns about its inputs: their order, fill values and scaling."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -15,19 +15,22 @@ from leadoff.sources.schemas import SchemaError
 FEATURES = "features"
 # As a feature list: every column of the table but those below.
 ALL_COLUMNS = ("*",)
-_NOT_FEATURES = ("label", "pitcher", "game_date", "sample_id", "game_pk", "inning_topbot", "team")
-_RESERVED = ("label", "pitcher_te", "fold", "row_no", "split", "weight")
+_NOT_FEATURES = ("label", "pitcher", "game_date")
+# Stand-ins for a missing value, on either side of all numbers.
+_FAR = 1e308
 
 
-def feature_names(rows: DataFrame, wanted: Sequence[str]) -> tuple[str, ...]:
+def feature_names(
+    rows: DataFrame, wanted: Sequence[str], also_not: Sequence[str] = ()
+) -> tuple[str, ...]:
     """The `wanted` columns, once it is certain that a model can learn from each of them."""
     if tuple(wanted) == ALL_COLUMNS:
-        wanted = [name for name in rows.columns if name not in _NOT_FEATURES]
+        wanted = [name for name in rows.columns if name not in (*_NOT_FEATURES, *also_not)]
     kinds, usable = {each.name: each.dataType for each in rows.schema}, NumericType | BooleanType
     if unusable := [name for name in wanted if not isinstance(kinds.get(name), usable)]:
         raise SchemaError(f"features are absent, or neither numeric nor boolean: {unusable}")
-    if clashing := [name for name in wanted if name.lower() in _RESERVED]:
-        raise SchemaError(f"training needs these names itself, so no feature may: {clashing}")
+    if "label" in wanted:
+        raise SchemaError("the label cannot be a feature")
     return tuple(wanted)
 
 
@@ -60,9 +63,15 @@ class ModelInputs:
 
     Columns are found by name, and one that a table lacks counts as missing throughout. Training
     and serving therefore cannot disagree on the order or on what a gap means.
+
+    MLlib's trees take no missing values. With `missing_apart`, they are given each feature three
+    times: with gaps below all numbers, with gaps above them, and as a flag. One split can then send
+    the gaps to either side or set them apart. See Twala, Jones and Hand, "Good Methods for Coping
+    with Missing Data in Decision Trees" (2008).
     """
 
     features: tuple[Feature, ...]
+    missing_apart: bool = False
 
     @classmethod
     def of(cls, names: Sequence[str], fill: float | None = None) -> "ModelInputs":
@@ -72,6 +81,13 @@ class ModelInputs:
     def names(self) -> tuple[str, ...]:
         return tuple(feature.name for feature in self.features)
 
+    def renamed(self, names: Mapping[str, str]) -> "ModelInputs":
+        features = (replace(each, name=names.get(each.name, each.name)) for each in self.features)
+        return replace(self, features=tuple(features))
+
+    def with_missing_apart(self) -> "ModelInputs":
+        return ModelInputs(tuple(replace(each, fill=None) for each in self.features), True)
+
     def mean_filled(self, rows: DataFrame, fallback: float | None = 0.0) -> "ModelInputs":
         """Fill each feature with its mean in `rows`, or with `fallback` if it has no value."""
         return ModelInputs(
@@ -96,8 +112,15 @@ class ModelInputs:
 
     def vector(self, rows: DataFrame) -> Column:
         """The FEATURES vector that MLlib reads."""
-        vector = array_to_vector(F.expr(f"array({', '.join(self._values(rows))})"))
-        return vector.alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(self.features)}})
+        values = self._values(rows)
+        if self.missing_apart:
+            values = [
+                view
+                for x in values
+                for view in (f"nvl({x}, {-_FAR})", f"nvl({x}, {_FAR})", f"double({x} IS NULL)")
+            ]
+        vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
+        return vector.alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(values)}})
 
     def weighted_sum_sql(self, rows: DataFrame, weights: Sequence[float]) -> str:
         terms = zip(weights, self._values(rows), strict=True)

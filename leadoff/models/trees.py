@@ -1,8 +1,8 @@
 """Tree ensembles that carry their feature order and fill values, and the random forest."""
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -44,15 +44,22 @@ class ForestEstimator(RandomForestClassifier):
 
 @dataclass(frozen=True)
 class TreeModel:
+    """A model without an `ensemble` had nothing to learn from, and scores every row as null."""
+
     inputs: ModelInputs
-    ensemble: GBTClassificationModel | RandomForestClassificationModel
+    ensemble: GBTClassificationModel | RandomForestClassificationModel | None
 
     @property
     def n_trees(self) -> int:
-        return len(self.ensemble.treeWeights)
+        return len(self.ensemble.treeWeights) if self.ensemble else 0
+
+    def renamed(self, names: Mapping[str, str]) -> "TreeModel":
+        return replace(self, inputs=self.inputs.renamed(names))
 
     def score(self, rows: DataFrame, output: str = "p_run") -> DataFrame:
         """Add the probability of label 1."""
+        if self.ensemble is None:
+            return rows.withColumn(output, F.lit(None).cast("double"))
         # The caller's columns travel packed, so that none can collide with one of MLlib's.
         packed = rows.select(F.struct("*").alias("row"), self.inputs.vector(rows))
         scored = self.ensemble.transform(packed)
@@ -60,13 +67,18 @@ class TreeModel:
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the improvement that the splits bring."""
-        return dict(zip(self.inputs.names, self.ensemble.featureImportances.toArray().tolist()))
+        names = self.inputs.names
+        if self.ensemble is None:
+            return dict.fromkeys(names, 0.0)
+        shares = self.ensemble.featureImportances.toArray().reshape(len(names), -1).sum(axis=1)
+        return dict(zip(names, shares.tolist()))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the model at `path`. Its description comes last and marks it as complete."""
         files.write_text(spark, f"{path}/model.json", "")
-        self.ensemble.write().overwrite().save(f"{path}/trees")
-        (kind,) = (name for name, base in _KINDS.items() if isinstance(self.ensemble, base))
+        kind = next((name for name, t in _KINDS.items() if isinstance(self.ensemble, t)), None)
+        if kind:
+            self.ensemble.write().overwrite().save(f"{path}/trees")
         description = {"kind": kind, **asdict(self.inputs)}
         files.write_text(spark, f"{path}/model.json", json.dumps(description, indent=2))
 
@@ -76,8 +88,9 @@ class TreeModel:
         if not text:
             raise FileNotFoundError(f"{path} holds no completely saved model")
         description = json.loads(text)
-        inputs = ModelInputs(tuple(Feature(**feature) for feature in description["features"]))
-        return cls(inputs, _KINDS[description["kind"]].load(f"{path}/trees"))
+        kind, features = description.pop("kind"), description.pop("features")
+        inputs = ModelInputs(tuple(Feature(**feature) for feature in features), **description)
+        return cls(inputs, kind and _KINDS[kind].load(f"{path}/trees"))
 
 
 @dataclass(frozen=True)

@@ -11,14 +11,23 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadoff.operators.joins import broadcast_if_small
 from leadoff.workspace import materialize
 
 SLICE = "_slice"
 _PLACE = "_place"
 _PIECE = "_piece"
 _CARRY = "_carry"
+_SPLIT = "_split"
+_SHIFT = "_shift"
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _PLACE_MASK = 2**33 - 1
+# Taken at the scan: the split of a file that a row comes from, and a counter that runs through it.
+FILE_PLACE = "_place_in_file"
+FILE_PLACE_SQL = (
+    "struct(struct(_metadata.file_path, _metadata.file_block_start) AS split,"
+    f" monotonically_increasing_id() AS counter) AS {FILE_PLACE}"
+)
 
 
 class Numbered(NamedTuple):
@@ -38,6 +47,20 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "row
     return Numbered(numbered, sum(sizes.values()))
 
 
+def number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
+    """Replace FILE_PLACE by the numbers 1, 2, ... in stored order, file after file by name.
+
+    The rows are not shuffled, and the numbers do not depend on how files were split among tasks.
+    """
+    rows = materialize(rows)
+    split, counter = F.col(FILE_PLACE)["split"].alias(_SPLIT), F.col(FILE_PLACE)["counter"]
+    splits = rows.groupBy(split).agg(F.count("*").alias("size"), F.max(counter).alias("last"))
+    ends = running_totals(splits, [], [_SPLIT], {"end": F.col("size")})
+    shifts = broadcast_if_small(ends.select(_SPLIT, (F.col("end") - F.col("last")).alias(_SHIFT)))
+    shifted = rows.select("*", split).join(shifts, _SPLIT).withColumn(name, counter + F.col(_SHIFT))
+    return shifted.drop(FILE_PLACE, _SPLIT, _SHIFT)
+
+
 def running_totals(
     rows: DataFrame,
     by: Sequence[str],

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from leadoff.concurrency import concurrently
 from leadoff.features.replay import (
+    MORNING_HOUR,
     editions,
     morning_listings,
+    seen_at,
     with_answered_rates,
     with_provided_rates,
     with_registered_pitcher,
@@ -18,18 +20,17 @@ from leadoff.features.replay import (
 from leadoff.features.schedule import LISTING_KEY, first_inning_dates, matchups
 from leadoff.features.slate import with_team_abbr
 from leadoff.functions.events import run_label
-from leadoff.functions.halves import batting_side
+from leadoff.functions.halves import BOT, HALF_KEY, TOP, batting_side, in_half
 from leadoff.functions.probability import is_graded
-from leadoff.models.fitting import Learner
-from leadoff.models.inputs import ModelInputs
-from leadoff.models.logistic import fit_logistic
+from leadoff.models.boosting import Boosting
+from leadoff.models.encoding import PitcherEncoder
+from leadoff.models.forecaster import Forecaster, ModelSet
 from leadoff.operators.asof import VALID_FROM, VALID_TO
 from leadoff.operators.columns import union_batches
 from leadoff.operators.metrics import evaluate
-from leadoff.operators.splits import class_sizes
-from leadoff.plans.defaults import HISTORY_END
+from leadoff.plans.defaults import HISTORY_END, SHORT_BOOSTING
 from leadoff.plans.readers import read_history
-from leadoff.sources.csv_files import write_csv
+from leadoff.sources.csv_files import save_csv, write_csv
 from leadoff.sources.feeds import Source
 from leadoff.sources.responses import linescore_snapshots, pitcher_season_snapshots
 from leadoff.sources.schemas import (
@@ -42,62 +43,67 @@ from leadoff.sources.schemas import (
     STAT_RESPONSES,
     TEAMS,
 )
-from leadoff.sources.tables import read_table
+from leadoff.sources.tables import read_table, save_table, small_table
 from leadoff.workspace import materialize, new_run_dir
 
 _HALF = (*LISTING_KEY, "inning_topbot", "team_abbr", "pitcher")
+_FORECAST = {
+    "game_id": "bigint",
+    **dict.fromkeys(["game_date", "trained_on"], "date"),
+    **dict.fromkeys(["n_train_halves", "n_train_games"], "bigint"),
+    **dict.fromkeys(["p_run_top", "p_run_bot", "p_run_total"], "double"),
+}
 
 
 def walk_forward_backtest(
     spark: SparkSession,
     data_dir: Source,
-    output_dir: str | None = None,
+    work_dir: str | None = None,
     end: dt.date = HISTORY_END,
+    morning_hour: int = MORNING_HOUR,
     retrain_months: int = 6,
-    min_class_rows: int = 10,
-    learner: Learner = fit_logistic,
+    boosting: Boosting = SHORT_BOOSTING,
 ) -> DataFrame:
-    """Forecast every slate through `end` from what was known that morning, and grade it.
+    """Forecast every slate through `end` from what was known at `morning_hour` UTC, and grade it.
 
-    The model is refitted every `retrain_months` on the halves whose linescores had landed by then.
-    There is one row per half: `trained_on` and `n_train` describe its model, `p_run` is null until
-    each outcome has been seen `min_class_rows` times, and `actual` is null if the first inning was
-    not played on that date or was never settled. The metrics of each model are saved as a report.
+    Every `retrain_months`, on `trained_on`, the encoder and both models learn from the earlier
+    halves whose outcome was known that morning. There is one row per listing. A probability is null
+    if a half that it needs was not replayed, or its model has seen only one outcome. An actual is
+    null unless the first inning was played on that date and its linescore has landed. `work_dir`
+    gets the replayed features, each period's model set, the graded forecasts and their metrics.
     """
-    period = _period_start(retrain_months).alias("trained_on")
-    halves = materialize(replayed_slate_features(spark, data_dir, end).select("*", period))
-    snapshots = linescore_snapshots(read_table(spark, data_dir, LINESCORE_RESPONSES))
-    played = first_inning_dates(read_table(spark, data_dir, GAME_SCHEDULE))
-    settled = editions(snapshots, ["game_id"], "response_id", "fetched_at")
-    outcomes = materialize(settled.join(played, "game_id"))
+    work_dir = work_dir or new_run_dir(spark)
+    replayed = replayed_slate_features(spark, data_dir, end, morning_hour)
+    halves = save_table(replayed, f"{work_dir}/replayed_features.parquet")
+    halves = halves.withColumn("trained_on", _period_start(retrain_months))
+    outcomes = _Outcomes(spark, data_dir, morning_hour)
 
     def forecast_period(start: dt.date) -> DataFrame:
-        known = (F.col(VALID_FROM) <= start) & ((F.col(VALID_TO) > start) | F.isnull(VALID_TO))
-        earlier = _with_outcome(halves.where(F.col("game_date") < start), outcomes.where(known))
-        lessons = materialize(earlier.dropna(subset="label"))
-        sizes = class_sizes(lessons)
-        slates = halves.where(F.col("trained_on") == start)
-        if min(sizes.values()) < min_class_rows:
-            return _unscored(slates)
-        inputs = ModelInputs.of(PREDICTORS).mean_filled(lessons)
-        model = learner(lessons, inputs, [*LISTING_KEY, "inning_topbot"])
-        return model.score(slates.withColumn("n_train", F.lit(sum(sizes.values()))))
+        earlier = halves.where(F.col("game_date") < start).join(outcomes.on(start), [*LISTING_KEY])
+        lessons = earlier.withColumn("label", batting_side("actual_top", "actual_bot"))
+        lessons = materialize(lessons.dropna(subset="label"))
+        lessons = lessons.withColumnRenamed("game_id", "game_pk")
+        encoder = PitcherEncoder.fit(lessons)
+        models = ModelSet(encoder, Forecaster.fit(lessons, HALF_KEY, encoder, boosting.fit))
+        models.publish(spark, f"{work_dir}/models/{start}")
+        n_halves, n_games = lessons.select(F.count("*"), F.count_distinct("game_pk")).first()
+        sizes = {"n_train_halves": F.lit(n_halves), "n_train_games": F.lit(n_halves - n_games)}
+        return _forecasts(models, halves.where(F.col("trained_on") == start)).withColumns(sizes)
 
     starts = [row.trained_on for row in halves.select("trained_on").distinct().collect()]
     periods = concurrently(spark, [partial(forecast_period, start) for start in sorted(starts)])
-    forecasts = union_batches([_unscored(halves.limit(0)), *periods])
-    graded = materialize(
-        _with_outcome(forecasts, outcomes.where(F.isnull(VALID_TO))).select(
-            *_HALF, "trained_on", "n_train", "p_run", F.col("label").alias("actual")
-        )
-    )
-    report = f"{output_dir or new_run_dir(spark)}/reports/backtest_metrics"
-    write_csv(evaluate(graded.where(is_graded()), ["trained_on", "n_train"]), report)
+    forecasts = union_batches([small_table(spark, [], _FORECAST), *periods])
+    graded = forecasts.join(outcomes.on(dt.date.max), [*LISTING_KEY], "left")
+    graded = save_csv(graded, f"{work_dir}/forecasts")
+    write_csv(_period_metrics(graded), f"{work_dir}/reports/backtest_metrics")
     return graded
 
 
 def replayed_slate_features(
-    spark: SparkSession, data_dir: Source, end: dt.date = HISTORY_END
+    spark: SparkSession,
+    data_dir: Source,
+    end: dt.date = HISTORY_END,
+    morning_hour: int = MORNING_HOUR,
 ) -> DataFrame:
     """Rebuild the predictors of every slate through `end` from what had landed by its morning.
 
@@ -105,16 +111,41 @@ def replayed_slate_features(
     were kept.
     """
     schedule, players, seasons = (
-        read_history(spark, data_dir, table) for table in (GAME_SCHEDULE, PLAYERS, PITCHER_SEASONS)
+        seen_at(read_history(spark, data_dir, table), morning_hour)
+        for table in (GAME_SCHEDULE, PLAYERS, PITCHER_SEASONS)
+    )
+    pitches, answers = (
+        seen_at(read_table(spark, data_dir, table), morning_hour)
+        for table in (PITCHES, STAT_RESPONSES)
     )
     slates = matchups(morning_listings(schedule.where(F.col("game_date") <= end)))
     placed = with_team_abbr(slates, read_table(spark, data_dir, TEAMS))
     named = with_registered_pitcher(placed, players).dropna(subset="pitcher")
     halves = materialize(named.select(*_HALF, "idfg", "inning", "season", "is_home_team"))
-    form = with_replayed_form(halves, read_table(spark, data_dir, PITCHES))
-    tracked = with_provided_rates(form, seasons)
-    answers = pitcher_season_snapshots(read_table(spark, data_dir, STAT_RESPONSES))
-    return with_answered_rates(tracked, answers).select(*_HALF, *PREDICTORS)
+    tracked = with_provided_rates(with_replayed_form(halves, pitches), seasons)
+    filled = with_answered_rates(tracked, pitcher_season_snapshots(answers))
+    return filled.select(*_HALF, *PREDICTORS)
+
+
+class _Outcomes:
+    """The first innings' results, and on which listing they were played, as known over time."""
+
+    def __init__(self, spark: SparkSession, source: Source, morning_hour: int):
+        answers = seen_at(read_table(spark, source, LINESCORE_RESPONSES), morning_hour)
+        scores = editions(linescore_snapshots(answers), ["game_id"], "response_id", "fetched_at")
+        versions = seen_at(read_history(spark, source, GAME_SCHEDULE), morning_hour)
+        statuses = versions.select(*LISTING_KEY, "status", "version_id", "landed_at")
+        self._scores = materialize(scores)
+        self._statuses = materialize(editions(statuses, LISTING_KEY, "version_id", "landed_at"))
+
+    def on(self, day: dt.date) -> DataFrame:
+        """Each settled listing with its three actuals, as known on the morning of `day`."""
+        known = (F.col(VALID_FROM) <= day) & ((F.col(VALID_TO) > day) | F.isnull(VALID_TO))
+        played = first_inning_dates(self._statuses.where(known))
+        top, bot = run_label(F.col("away_runs")), run_label(F.col("home_runs"))
+        actuals = {"actual_top": top, "actual_bot": bot, "actual_total": top.bitwiseOR(bot)}
+        settled = played.join(self._scores.where(known), "game_id").withColumns(actuals)
+        return settled.select(*LISTING_KEY, *actuals)
 
 
 def _period_start(months: int) -> Column:
@@ -122,11 +153,21 @@ def _period_start(months: int) -> Column:
     return F.expr(f"add_months(trunc(game_date, 'month'), -({month} % {months}))")
 
 
-def _with_outcome(halves: DataFrame, outcomes: DataFrame) -> DataFrame:
-    settled = halves.join(outcomes, list(LISTING_KEY), "left")
-    label = run_label(batting_side("away_runs", "home_runs")).alias("label")
-    return settled.select(*halves.columns, label)
-
-
-def _unscored(halves: DataFrame) -> DataFrame:
-    return halves.selectExpr("*", "0L AS n_train", "double(null) AS p_run")
+def _forecasts(models: ModelSet, halves: DataFrame) -> DataFrame:
+    """One row per listing of `halves`, with the probabilities of both halves and of the inning."""
+    keyed = halves.withColumn("listing", F.struct(*LISTING_KEY))
+    encoded = materialize(models.encoder.apply(keyed))
+    sides = [
+        F.max(F.when(in_half(half), F.col("p_run"))).alias(f"p_run_{half.lower()}")
+        for half in (TOP, BOT)
+    ]
+    games = models.forecaster.half_model.score(encoded).groupBy("listing", "trained_on").agg(*sides)
+    games = games.join(models.forecaster.score_innings(encoded, "listing"), "listing", "left")
+    return materialize(games.select("listing.*", "*").drop("listing"))
+
+
+def _period_metrics(graded: DataFrame) -> DataFrame:
+    targets = {"top": "half", "bot": "half", "total": "whole"}
+    each = ", ".join(f"'{name}', p_run_{part}, actual_{part}" for part, name in targets.items())
+    stacked = graded.selectExpr("trained_on", f"stack(3, {each}) AS (target, p_run, actual)")
+    return evaluate(stacked.where(is_graded()), ["trained_on", "target"])

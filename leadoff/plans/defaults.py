@@ -19,4 +19,5 @@ TUNED_BOOSTING = Boosting(rounds=500, rate=0.05)
 EARLY_STOPPING = Boosting(rounds=500, rate=0.03)
 # Fits of a fixed length.
 LONG_BOOSTING = Boosting(rounds=300)
+MEDIUM_BOOSTING = Boosting(rounds=60)
 SHORT_BOOSTING = Boosting(rounds=20)

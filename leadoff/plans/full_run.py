@@ -54,7 +54,7 @@ def raw_to_report_run(
     encoder = PitcherEncoder.load(spark, encoder_path)
 
     def save_models(path: str) -> None:
-        Forecaster.fit(training, HALF_KEY, encoder, boosting).save(spark, path)
+        Forecaster.fit(training, HALF_KEY, encoder, boosting.fit_tuned).save(spark, path)
 
     def build_slate() -> DataFrame:
         listed = identified_halves(matchups(schedule, day), players, teams)

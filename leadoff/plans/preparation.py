@@ -7,6 +7,7 @@ from leadoff.features.halves import paired_names, whole_innings
 from leadoff.models.encoding import PitcherEncoder, encode_from_earlier_folds
 from leadoff.models.forecaster import ENCODER_FOLDER
 from leadoff.models.inputs import ModelInputs
+from leadoff.models.samples import SAMPLE_KEY, SAMPLE_ORDER
 from leadoff.models.targets import HALF
 from leadoff.models.validation import TIME_FOLDS
 from leadoff.operators.splits import (
@@ -18,7 +19,7 @@ from leadoff.operators.splits import (
     with_balanced_weights,
     with_test_fold,
 )
-from leadoff.plans.readers import SAMPLE_KEY, SAMPLE_ORDER, read_samples
+from leadoff.plans.readers import read_samples
 from leadoff.sources.feeds import Source
 from leadoff.sources.schemas import MEASURES, PREDICTORS, SERVING_FEATURES
 from leadoff.workspace import new_run_dir

@@ -1,14 +1,11 @@
 """The derived inputs that many jobs start from."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadoff.features.seasons import provider_rates
 from leadoff.functions.probability import is_graded
-from leadoff.models.inputs import feature_names
-from leadoff.operators.columns import quoted
 from leadoff.sources.feeds import Source
 from leadoff.sources.responses import parse_linescores
 from leadoff.sources.schemas import (
@@ -24,26 +21,12 @@ from leadoff.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-SAMPLE_KEY = ("sample_id",)
-SAMPLE_ORDER = ("game_date", "game_pk", "inning_topbot", "sample_id")
-
 
 def read_samples(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The modelling file: labelled halves, unique by SAMPLE_KEY and in time by SAMPLE_ORDER."""
     return read_table(spark, data_dir, TRAINING_HALVES)
 
 
-def read_features(
-    spark: SparkSession, data_dir: Source, features: Sequence[str]
-) -> tuple[DataFrame, tuple[str, ...]]:
-    """The modelling file with the caller's choice of its columns, and the names of those."""
-    declared = set(features) <= set(TRAINING_HALVES.columns)
-    samples = read_table(spark, data_dir, TRAINING_HALVES, extras=not declared)
-    names = feature_names(samples, features)
-    kept = dict.fromkeys([*SAMPLE_ORDER, "pitcher", "label", *names])
-    return samples.select(*map(quoted, kept)), names
-
-
 def read_provider_rates(spark: SparkSession, data_dir: Source) -> DataFrame:
     return provider_rates(
         read_table(spark, data_dir, PLAYERS), read_table(spark, data_dir, PITCHER_SEASONS)

@@ -22,6 +22,7 @@ def test_options_follow_the_jobs_parameters():
         "model_dir": "/models",
         "report_dir": None,
         "independent_halves": True,
+        "start": day("2023-01-01"),
         "save": None,
     }
 

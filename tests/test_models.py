@@ -14,9 +14,9 @@ from leadoff.models.boosting import Boosting, search_rounds
 from leadoff.models.encoding import PitcherEncoder
 from leadoff.models.fitting import training_matrix
 from leadoff.models.inputs import ModelInputs
+from leadoff.models.samples import SAMPLE_ORDER
 from leadoff.models.trees import Forest, TreeModel
 from leadoff.plans import experiments, training
-from leadoff.plans.readers import SAMPLE_ORDER
 from leadoff.sources.schemas import MEASURES, PREDICTORS, TRAINING_HALVES
 from leadoff.sources.tables import small_table
 from tests.support import (

@@ -295,6 +295,8 @@ def test_a_replayed_morning_sees_its_own_listing_register_and_rates(spark, tiny,
         (3, 9, 4.0),
         (4, 8, None),
     ]
+    afternoon = replayed_slate_features(spark, Feeds(tiny, dict(paths)), morning_hour=14)
+    assert values(afternoon, "game_id", "pitcher") == [(1, 9), (2, 9), (4, 8), (5, 8)]
 
 
 def test_a_table_without_history_counts_as_known_all_along(spark, tiny, tmp_path):
@@ -306,10 +308,21 @@ def test_a_table_without_history_counts_as_known_all_along(spark, tiny, tmp_path
 
 def test_the_backtest_beats_chance_and_never_looks_ahead(spark, small, tmp_path):
     everything = walk_forward_backtest(spark, small, str(tmp_path / "out")).toPandas()
-    graded = everything.dropna(subset=["p_run", "actual"])
-    assert pairwise_auc(graded.actual, graded.p_run) > 0.55
+    top, bot, total = (
+        everything[[f"actual_{part}", f"p_run_{part}"]].dropna().to_numpy()
+        for part in ("top", "bot", "total")
+    )
+    assert pairwise_auc(*np.vstack([top, bot]).T) > 0.55
     report = csv_rows(tmp_path / "out" / "reports" / "backtest_metrics")
-    assert sum(int(row["n_rows"]) for row in report) == len(graded)
+    assert sum(int(row["n_rows"]) for row in report) == len(top) + len(bot) + len(total)
+    sides = everything[["actual_top", "actual_bot"]]
+    np.testing.assert_array_equal(everything.actual_total, sides.max(axis=1, skipna=False))
+    latest = everything[everything.trained_on == day("2025-01-01")]
+    has_both = latest[["p_run_top", "p_run_bot"]].notna().all(axis=1)
+    assert (latest.p_run_total.notna() == has_both).all()
+    settled = sides[everything.game_date < day("2025-01-01")].count().sum()
+    assert 0.5 * settled < 2 * latest.n_train_games.max() < latest.n_train_halves.max() <= settled
+    assert Forecaster.load(spark, f"{tmp_path}/out/models/2025-01-01").whole_model.n_trees
 
     end = day("2024-08-31")
     for table, landed in (
@@ -321,7 +334,8 @@ def test_the_backtest_beats_chance_and_never_looks_ahead(spark, small, tmp_path)
         land(tmp_path, table, stored(small, table).filter(pc.field(landed) < morning_of(end)))
     for table in (schemas.GAME_SCHEDULE, schemas.PLAYERS, schemas.TEAMS, schemas.PITCHER_SEASONS):
         land(tmp_path, table, stored(small, table))
-    key = ["game_id", "game_date", "inning_topbot"]
+    key = ["game_id", "game_date"]
     then = walk_forward_backtest(spark, str(tmp_path), end=end).toPandas().sort_values(key)
     now = everything[everything.game_date <= end].sort_values(key)
-    np.testing.assert_allclose(then[["n_train", "p_run"]], now[["n_train", "p_run"]], atol=1e-5)
+    forecast = ["n_train_halves", "n_train_games", "p_run_top", "p_run_bot", "p_run_total"]
+    np.testing.assert_allclose(then[forecast], now[forecast], atol=1e-5)
