@@ -20,7 +20,9 @@ from leadoff.llm.arrays import places_by_value, ranges, run_bounds
 _SLACK = 1e-6
 _LOPSIDED = 0.9
 _QUERIES_AT_ONCE = 2048
-_NO_SCORE = -np.iinfo(np.int64).max
+# A component or product of this size stands for any that 64 bits cannot hold.
+OVERFLOW = np.iinfo(np.int64).max - 1
+_NO_SCORE = -OVERFLOW - 1
 # A page that a query has yet to open. Nothing in it is nearer than `bound`.
 _VISIT = np.dtype([("query", "i4"), ("page", "i4"), ("bound", "f8"), ("to_router", "f8")])
 
@@ -46,6 +48,7 @@ class _Queries:
         self.vectors, self.excluded_ids = vectors, excluded_ids
         self.points = np.column_stack([vectors, np.zeros(len(vectors))])
         self.squares = np.square(self.points).sum(axis=1) + square
+        self._multiply = np.matmul if self.squares.max() < 2.0**63 else _clipped_products
         self.ids = np.zeros((len(vectors), k), np.int64)
         self.scores = np.full((len(vectors), k), _NO_SCORE)
         self.reach = np.full(len(vectors), math.inf)
@@ -55,7 +58,7 @@ class _Queries:
 
     def offer(self, asking: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
         """Let these queries keep the best of their matches and `vectors`, by exact product."""
-        scores = self.vectors[asking] @ vectors.T
+        scores = self._multiply(self.vectors[asking], vectors.T)
         scores[self.excluded_ids[asking, None] == ids] = _NO_SCORE
         ids = np.hstack([self.ids[asking], np.broadcast_to(ids, scores.shape)])
         scores = np.hstack([self.scores[asking], scores])
@@ -155,6 +158,20 @@ class MTree:
         return routers[chosen], [rows[choice == number] for number in chosen]
 
 
+def _clipped_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A matrix product that is exact wherever it fits, and otherwise OVERFLOW with its sign."""
+
+    def unbounded(matrix: np.ndarray) -> np.ndarray:
+        exact = matrix.astype(object)
+        return np.where(abs(exact) < OVERFLOW, exact, exact * 2**128)
+
+    products = left @ right
+    rows, columns = np.nonzero(np.abs(left, dtype=float) @ np.abs(right, dtype=float) >= 2.0**62)
+    exact = (unbounded(left[rows]) * unbounded(right.T[columns])).sum(axis=1)
+    products[rows, columns] = np.clip(exact, -OVERFLOW, OVERFLOW)
+    return products
+
+
 def _visits(queries: np.ndarray, *other_fields: np.ndarray | float) -> np.ndarray:
     visits = np.empty(len(queries), _VISIT)
     for name, values in zip(_VISIT.names, [queries, *other_fields]):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadoff.llm.frames import share_package
-from leadoff.llm.mtree import MTree
+from leadoff.llm.mtree import OVERFLOW, MTree
 
 _MATCHES = "query_id long, query_hash long, vec_id long, score long"
 _SMALLEST_SHARD = 4096
@@ -41,9 +41,10 @@ def top_inner_products(
     Both tables have an integer `vec_id` and a `vector` of integers. A query never finds a vector
     with its own id, and ties go to the smaller id. A shorter vector counts as padded with zeros.
 
-    Rows with a null id, vector or component take no part, nor do vectors whose product with
-    themselves overflows 64 bits. Repeated rows are one query but as many candidates. If either
-    table is empty, so is the result. Other columns play no part, whatever their names.
+    Rows with a null id, vector or component take no part. Vectors may be of any size, but the
+    search fails if a score that it must return does not fit in 64 bits. Repeated rows are one query
+    but as many candidates. If either table is empty, so is the result. Other columns play no part,
+    whatever their names.
     """
     share_package(vectors.sparkSession)
     n_vectors = vectors.count()
@@ -60,14 +61,15 @@ def top_inner_products(
     )
     order = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
     ranked = matches.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    complaint = F.format_string("the product of %d and %d overflows 64 bits", "query_id", "vec_id")
+    score = F.when(F.abs("score") < OVERFLOW, F.col("score")).otherwise(F.raise_error(complaint))
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     return (
-        rows.where(F.col("vec_id").isNotNull() & (square < 2.0**63))
+        rows.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
         .groupBy("vec_id", "vector")
         .agg(F.count("*").alias("copies"))
         .withColumn("hash", F.xxhash64("vec_id", "vector"))

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from leadoff.llm.mtree import MTree
@@ -64,9 +65,9 @@ def test_sharded_search_is_exact_and_leaves_out_unusable_rows(spark):
     chance = np.random.default_rng(2)
     usable = [(n, chance.integers(-9, 9, 3).tolist()) for n in range(120)]
     usable += [(n, [9, 9, 9]) for n in range(120, 180)] + [(200, []), (210, [5])]
-    usable += [(220, [-20, 1, 1, 7])] * 7
+    usable += [(220, [-20, 1, 1, 7])] * 7 + [(340, [256 * 2e7])]
     unusable = [(None, [99]), (300, None), (310, [1, None]), (320, [math.nan]), (330, [-math.inf])]
-    ids, components = zip(*usable, *unusable, (340, [1e30]))
+    ids, components = zip(*usable, *unusable)
     table = spark.createDataFrame(pa.table({"vec_id": ids, "raw": components}))
     clashing = dict.fromkeys(["shard", "hash", "copies", "rank"], F.lit("extra"))
     vectors = table.withColumns({"vector": quantized(F.col("raw"), 1), **clashing})
@@ -80,6 +81,17 @@ def test_sharded_search_is_exact_and_leaves_out_unusable_rows(spark):
     ]
 
 
+def test_only_a_returned_score_beyond_64_bits_is_an_error(spark):
+    rows = [[4e9, 4e9, 0], [4e9, 1 - 4e9, 0], [-4e9, 0, 0], [1, 1, 1e30], [-1, 0, 1]]
+    table = spark.createDataFrame(pa.table({"vec_id": range(5), "raw": rows}))
+    vectors = table.withColumn("vector", quantized(F.col("raw"), 1))
+    found = top_inner_products(vectors, vectors.where("vec_id = 0"), 3, shard_rows=2)
+    assert [row[2:] for row in sorted(found.collect())] == [(3, 8e9), (1, 4e9), (4, -4e9)]
+    for query, k in ((0, 4), (4, 1)):
+        with pytest.raises(PySparkException, match="overflows 64 bits"):
+            top_inner_products(vectors, vectors.where(f"vec_id = {query}"), k).collect()
+
+
 @pytest.mark.parametrize(("size", "n_found"), [(0, 0), (1, 0), (3, 6)])
 def test_a_small_table_gives_the_matches_that_it_has(spark, size, n_found):
     vectors = spark.range(size).selectExpr("id AS vec_id", "array(id) AS vector")
