@@ -3,12 +3,13 @@
 A word's script narrows its candidates to the languages that are written in it. Among those, naive
 Bayes over its letters and letter trigrams scores the word, and a Viterbi pass with a penalty for
 switching cuts the text into spans of one language each. The model is counted over all training
-texts and has a fixed number of hashed features for each language.
+texts, and holds for each language only those of a fixed set of hashed features that it has shown.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadoff.llm.arrays import distinct, mix_bits, run_sums
+from leadoff.llm.arrays import bounds_of, distinct, mix_bits, places_by_value, ranges, run_sums
 from leadoff.llm.frames import share_package, with_fields
 from leadoff.llm.scripts import N_SCRIPTS, NO_LETTER, script_numbers
 from leadoff.llm.viterbi import best_spans
 from leadoff.llm.words import BATCH_BYTES, Words, text_function, text_slices
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 _FEATURES = 2**17
 # A language is written in a script if this share of its words is.
 _LEAST_SCRIPT_SHARE = 0.02
@@ -31,6 +31,8 @@ _LEAST_SCRIPT_SHARE = 0.02
 _POOLED_SHARE = 0.02
 # Every letter is in four features, which naive Bayes would take for independent evidence.
 _OVERLAP = 4
+# Bounds on a worker's memory: word scores held at once, and languages counted at once.
+_BLOCK_SCORES, _COUNTED_LANGUAGES = 2**22, 32
 _RESULT = (
     "struct<lang_pred: string, score: double,"
     " spans: array<struct<start: long, end: long, lang: string>>>"
@@ -63,10 +65,14 @@ class _Spellings:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """`weights[language, feature]` are log probabilities; `candidates[language, script]` flags."""
+    """For any number of `languages`, the flags `candidates[language, script]` and sparse weights.
+
+    `weights[language]` holds the features that it has shown, and for each the log of how much
+    likelier it is there than in a language that has not.
+    """
 
     languages: tuple[str, ...]
-    weights: np.ndarray
+    weights: list[tuple[np.ndarray, np.ndarray]]
     candidates: np.ndarray
 
     @classmethod
@@ -74,8 +80,6 @@ class LanguageIdentifier:
         """Learn from every row that has a `lang` and a letter in its `text`, repeated rows too."""
         share_package(docs.sparkSession)
         labelled = docs.select(F.col("lang").cast("string"), "text").dropna(subset="lang")
-        if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
-            raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
         table = (
             labelled.mapInArrow(_count_slots, "lang string, slot long, count double")
             .groupBy("lang", "slot")
@@ -83,16 +87,21 @@ class LanguageIdentifier:
             .toArrow()
         )
         languages = sorted(table["lang"].unique().to_pylist()) or [UNDETERMINED]
-        counts = np.zeros((len(languages), _FEATURES + N_SCRIPTS))
         rows = pc.index_in(table["lang"], pa.array(languages)).to_numpy()
-        counts[rows, table["slot"].to_numpy()] = table["count"].to_numpy()
-
-        shares, script_shares = _shares(counts[:, :_FEATURES]), _shares(counts[:, _FEATURES:])
-        pooled = shares.mean(axis=0) + 1 / _FEATURES
-        weights = np.log((1 - _POOLED_SHARE) * shares + _POOLED_SHARE * pooled)
-        candidates = script_shares >= _LEAST_SCRIPT_SHARE
+        slots, totals = table["slot"].to_numpy(), table["count"].to_numpy()
+        shown = [(np.empty(0, np.int32), np.empty(0))] * len(languages)
+        pooled = np.full(_FEATURES, 1 / _FEATURES)
+        candidates = np.zeros((len(languages), N_SCRIPTS), bool)
+        for number, own in places_by_value(rows):
+            counts = np.bincount(slots[own], totals[own], _FEATURES + N_SCRIPTS)
+            shares = _shares(counts[:_FEATURES])
+            shown[number] = np.flatnonzero(shares).astype(np.int32), shares[shares > 0]
+            pooled += shares / len(languages)
+            candidates[number] = _shares(counts[_FEATURES:]) >= _LEAST_SCRIPT_SHARE
         candidates[:, ~candidates.any(axis=0)] = True
-        return cls(tuple(languages), weights.astype(np.float32), candidates)
+        odds = (1 - _POOLED_SHARE) / (_POOLED_SHARE * pooled)
+        weights = [(at, np.log1p(shares * odds[at]).astype(np.float32)) for at, shares in shown]
+        return cls(tuple(languages), weights, candidates)
 
     def identify(self, docs: DataFrame, switch_penalty: float = 12.0) -> DataFrame:
         """Add `spans`, `lang_pred` and `score` to every row, from its `text` alone.
@@ -113,28 +122,38 @@ class LanguageIdentifier:
         )
         return with_fields(docs, label("text"))
 
-    def _word_scores(self, spellings: _Spellings) -> np.ndarray:
-        """The log likelihood of each word in each language, if its script allows the language."""
-        by_letter = (weights[spellings.features].sum(axis=0) for weights in self.weights)
-        scores = np.stack([run_sums(letters, spellings.bounds) for letters in by_letter]) / _OVERLAP
-        scores[~self.candidates[:, spellings.scripts]] = -np.inf
-        return scores.take(spellings.numbers, axis=1)
+    def _word_scores(self, spellings: _Spellings, words: slice) -> np.ndarray:
+        """The score of each of the words in each language, if its script allows the language."""
+        places, numbers = distinct(spellings.numbers[words])
+        kinds = spellings.numbers[words][places]
+        lengths = spellings.lengths[kinds]
+        features = spellings.features.take(ranges(spellings.bounds[kinds], lengths), axis=1)
+        scores, bounds = np.empty((len(self.languages), len(kinds))), bounds_of(lengths)
+        for row, (shown, own) in zip(scores, self.weights):
+            weights = np.zeros(_FEATURES, np.float32)
+            weights[shown] = own
+            row[:] = run_sums(weights[features].sum(axis=0), bounds) / _OVERLAP
+        scores[~self.candidates[:, spellings.scripts[kinds]]] = -np.inf
+        return scores.take(numbers, axis=1)
 
     def _label(self, texts: pa.Array, switch_penalty: float) -> pa.Array:
         words = Words(texts, lower=True)
-        spellings = _Spellings(words)
-        scores = self._word_scores(spellings)
-        starts, ends, labels = best_spans(scores, words.bounds, switch_penalty)
+        spellings, step = _Spellings(words), max(_BLOCK_SCORES // len(self.languages), 1)
+        blocks = range(0, words.bounds[-1], step)
+        scores = lru_cache(1)(lambda at: self._word_scores(spellings, slice(at, at + step)))
+        starts, ends, labels = best_spans(map(scores, blocks), words.bounds, switch_penalty)
         span_bounds = np.append(starts, words.bounds[-1])
         owners = np.searchsorted(words.bounds, starts, "right") - 1
-        by_text = np.searchsorted(starts, words.bounds)
 
         letters = np.zeros((len(texts), len(self.languages)))
         span_letters = run_sums(spellings.lengths[spellings.numbers], span_bounds)
         np.add.at(letters, (owners, labels), span_letters)
         winners = letters.argmax(axis=1)
-        span_scores = np.column_stack([run_sums(row, span_bounds) for row in scores])
-        evidence = run_sums(np.where((labels == winners[owners])[:, None], span_scores, 0), by_text)
+        counted, evidence = np.repeat(labels == winners[owners], ends - starts), 0 * letters
+        for at in blocks:
+            own = np.where(counted[at : at + step], scores(at), 0)
+            bounds = np.clip(words.bounds - at, 0, own.shape[1])
+            evidence += np.column_stack([run_sums(row, bounds) for row in own])
         odds = evidence - evidence[np.arange(len(texts)), winners, None]
         certainty = _shares(letters).max(axis=1) * np.exp(-np.logaddexp.reduce(odds, axis=1))
 
@@ -161,10 +180,15 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for part in text_slices(texts):
                 counts[language.as_py()] += _slot_counts(_Spellings(Words(texts[part], lower=True)))
-    for language, slots in counts.items():
-        used = np.flatnonzero(slots)
-        columns = {"lang": pa.repeat(language, len(used)), "slot": used, "count": slots[used]}
-        yield pa.record_batch(columns)
+            if len(counts) > _COUNTED_LANGUAGES:
+                yield _count_rows(*counts.popitem())
+    yield from map(_count_rows, counts, counts.values())
+
+
+def _count_rows(language: str, counts: np.ndarray) -> pa.RecordBatch:
+    used = np.flatnonzero(counts)
+    columns = {"lang": pa.repeat(language, len(used)), "slot": used, "count": counts[used]}
+    return pa.record_batch(columns)
 
 
 def _slot_counts(spellings: _Spellings) -> np.ndarray:
@@ -175,4 +199,4 @@ def _slot_counts(spellings: _Spellings) -> np.ndarray:
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:
-    return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    return counts / np.maximum(counts.sum(axis=-1, keepdims=True), 1)

@@ -1,5 +1,6 @@
 """The best labelling of many sequences at once, when every change of label costs the same."""
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,32 +16,50 @@ class Spans(NamedTuple):
     labels: np.ndarray
 
 
-def best_spans(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> Spans:
+def best_spans(blocks: Iterable[np.ndarray], bounds: np.ndarray, penalty: float) -> Spans:
     """Maximise the sum of `scores[label, item]`, less `penalty` for each change of label.
 
+    The scores come in `blocks` of consecutive items, and only two numbers per item outlast a block.
     Sequence `s` has the items `bounds[s]:bounds[s + 1]`. Ties go to not changing, and then to the
     smaller label. A score of minus infinity forbids a label, but each item must allow one.
     """
-    totals = _path_totals(scores, bounds, penalty)
-    leaders = totals.argmax(axis=0)
-    # A label's best path enters it anew wherever it had fallen more than the penalty behind.
-    enters = np.ones(totals.shape, bool)
-    enters[:, 1:] = (totals < totals.max(axis=0) - penalty)[:, :-1]
+    leaders, entries = np.hstack([np.empty((2, 0), np.int64), *_leaders(blocks, bounds, penalty)])
     filled = bounds[1:] > bounds[:-1]
     origins, ends = bounds[:-1][filled], bounds[1:][filled]
-    enters[:, origins] = True
-    entered_at = np.maximum.accumulate(enters * np.arange(totals.shape[1], dtype=np.int32), axis=1)
-
     found = [np.empty((3, 0), np.int64)]
     while len(ends):
-        labels = leaders[ends - 1]
-        starts = entered_at[labels, ends - 1]
-        found.append(np.stack([starts, ends, labels]))
+        starts = entries[ends - 1]
+        found.append(np.stack([starts, ends, leaders[ends - 1]]))
         origins, ends = origins[starts > origins], starts[starts > origins]
     spans = np.hstack(found)
     return Spans(*spans[:, np.argsort(spans[0])])
 
 
+def _leaders(
+    blocks: Iterable[np.ndarray], bounds: np.ndarray, penalty: float
+) -> Iterator[np.ndarray]:
+    """For each item, the label of the best path that ends there, and where that label began."""
+    start, last_totals, last_entries = 0, None, None
+    for scores in blocks:
+        items = np.arange(start, start + scores.shape[1], dtype=np.int32)
+        own_bounds = np.unique(np.clip(bounds - start, 0, len(items)))
+        first_entries = start
+        if start not in bounds:
+            after_change = last_totals.max() - penalty
+            first_entries = np.where(last_totals < after_change, start, last_entries)
+            scores = scores.copy()
+            scores[:, 0] += np.maximum(last_totals, after_change)
+        totals = _path_totals(scores, own_bounds, penalty)
+        # A label's best path enters it anew wherever it had fallen more than the penalty behind.
+        entries = np.zeros(totals.shape, np.int32)
+        entries[:, 1:] = (totals < totals.max(axis=0) - penalty)[:, :-1] * items[1:]
+        entries[:, own_bounds[:-1]] = items[own_bounds[:-1]]
+        entries[:, 0] = first_entries
+        entries, leaders = np.maximum.accumulate(entries, axis=1), totals.argmax(axis=0)
+        yield np.stack([leaders, entries[leaders, items - start]])
+        start, last_totals, last_entries = start + len(items), totals[:, -1], entries[:, -1]
+
+
 def _path_totals(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
     """The total of the best path that ends at each item with each label.
 

@@ -1,12 +1,16 @@
 """Language identification: best paths, scripts, spans and odd texts."""
 
 import itertools
+import math
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from leadoff.llm import language
 from leadoff.llm.arrays import bounds_of
 from leadoff.llm.language import LanguageIdentifier
 from leadoff.llm.viterbi import best_spans
@@ -32,7 +36,9 @@ def test_the_spans_are_the_best_of_all_labellings(seed, lengths, penalty):
         switches = np.count_nonzero(np.diff(labels))
         return sum(scores[label, start + n] for n, label in enumerate(labels)) - penalty * switches
 
-    spans = best_spans(scores, bounds, penalty)
+    step = 1 + seed % 25
+    blocks = [scores[:, at : at + step] for at in range(0, bounds[-1], step)]
+    spans = best_spans(blocks, bounds, penalty)
     labels = np.repeat(spans.labels, spans.ends - spans.starts)
     for start, length in zip(bounds, lengths):
         best = max(total(start, path) for path in itertools.product(range(3), repeat=length))
@@ -77,3 +83,42 @@ def test_nothing_to_learn_from_leaves_everything_undetermined(spark):
     assert rows_of(untrained.identify(documents(spark, [])), "lang_pred") == []
     result = untrained.identify(documents(spark, [(1, "word"), (2, None)]))
     assert rows_of(result, "lang_pred", "score") == [("und", 0)] * 2
+
+
+def test_a_words_score_is_its_naive_bayes_probability(spark):
+    def features(text: str) -> list[str]:
+        return [f for w in text.split() for n, c in enumerate(w) for f in (c, f" {w} "[n : n + 3])]
+
+    texts = {"aa": "the then hen net ten the", "bb": "ente hut tun nett und"}
+    counts = {lang: Counter(features(text)) for lang, text in texts.items()}
+
+    def likelihood(word: str, lang: str) -> float:
+        shares = [{n: own[f] / own.total() for n, own in counts.items()} for f in features(word)]
+        smoothed = (0.98 * s[lang] + 0.02 * (sum(s.values()) / 2 + 2**-17) for s in shares)
+        return math.prod(smoothed) ** (1 / 4)
+
+    words = ["then", "net", "nett", "unten", "e", "tee", "hunt"]
+    model = LanguageIdentifier.fit(documents(spark, [(0, text, n) for n, text in texts.items()]))
+    found = model.identify(documents(spark, enumerate(words)))
+    for word, lang, score in rows_of(found, "text", "lang_pred", "score"):
+        odds = {name: likelihood(word, name) for name in texts}
+        assert lang == max(odds, key=odds.get)
+        assert score == pytest.approx(odds[lang] / sum(odds.values()), rel=1e-5)
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    # Made-up languages, each with five characters of its own.
+    letters = {f"l{n}": "".join(chr(0x4E00 + 5 * n + k) for k in range(5)) for n in range(300)}
+    learned, asked = ([(0, prose(s, 20, own), n) for n, own in letters.items()] for s in (1, 2))
+    found = LanguageIdentifier.fit(documents(spark, learned)).identify(documents(spark, asked))
+    assert rows_of(found, "lang", "lang_pred") == rows_of(found, "lang", "lang")
+
+
+def test_a_long_text_is_labelled_alike_in_bounded_blocks(identifier, monkeypatch):
+    parts = [prose(n, 700, LETTERS[lang]) for n, lang in enumerate([*LETTERS] * 5)]
+    texts = pa.array([parts[0], None, " ".join(parts), parts[1]])
+    whole = identifier._label(texts, 12.0)
+    monkeypatch.setattr(language, "_BLOCK_SCORES", 1_000)
+    in_blocks = identifier._label(texts, 12.0)
+    assert in_blocks.field("spans") == whole.field("spans") and len(whole[2]["spans"]) == 15
+    np.testing.assert_allclose(in_blocks.field("score"), whole.field("score"))
