@@ -3,7 +3,9 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from leadoff.llm.columns import document_key
 from leadoff.llm.mixing import Mix, cyclic_weights, mix_sources, named_weights, plan_mix
 from tests.llm.corpus import ODD_ROWS, documents, prose, rows_of, words_of
 
@@ -50,6 +52,20 @@ def test_each_source_gives_exactly_its_target(spark, volume, max_epochs):
         assert all(abs(each - target / sizes[source]) < 1 for each in epochs)
 
 
+def test_each_row_is_taken_as_by_walking_its_source_epoch_after_epoch(spark):
+    docs, mix = documents(spark, ROWS), Mix(cyclic_weights([5, 2, 1]), volume=1.5)
+    plan = plan_mix(docs, mix).collect()
+    left = {row.source: int(row.target + 0.5) for row in plan}
+    drawn = docs.orderBy(F.xxhash64(F.lit(mix.seed), document_key("source"))).collect()
+    taken = [0] * len(drawn)
+    for place, row in [*enumerate(drawn)] * 2:
+        words = min(len(words_of(row.text)), left[row.source])
+        taken[place] += words
+        left[row.source] -= words
+    expected = Counter((row.doc_id, words) for row, words in zip(drawn, taken))
+    assert Counter((row.doc_id, row.taken) for row in plan) == expected
+
+
 def test_the_mix_holds_the_planned_words_however_the_rows_are_stored(spark):
     mix = Mix(named_weights({"hot": 3, "a": 2, "Z": 2, None: 1}), volume=0.04)
     docs = documents(spark, ROWS)

@@ -1,12 +1,15 @@
 """The quality classifier against the textbook formula and on unseen junk."""
 
+import math
+import string
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from leadoff.llm.quality import QualityModel, document_statistics
 from leadoff.sources.tables import small_table
-from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, rows_of
+from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, rows_of, words_of
 
 LABELS = {"doc_id": "long", "quality": "int"}
 
@@ -29,6 +32,28 @@ def model(spark):
     return QualityModel.fit(docs, small_table(spark, labels + ignored, LABELS), shrinkage=0.1)
 
 
+def test_the_statistics_match_plain_python():
+    def statistics(text: str) -> list[float]:
+        words, marks = words_of(text), ".,;:?'\"()-"
+        symbols, triples = set(string.punctuation) - set(marks), [*zip(words, words[1:], words[2:])]
+        n_words, n_bytes = len(words) + 10, len(text.encode()) + 61
+        kinds = string.ascii_uppercase, string.digits, marks, symbols, "\n"
+        counts = [
+            sum(word[0] in string.punctuation for word in words),
+            sum(word[-1] in symbols for word in words),
+            sum(word == following for word, following in zip(words, words[1:])),
+            *[len(items) - len(set(items)) for items in (words, triples)],
+        ]
+        shares = [sum(map(text.count, kind)) / n_bytes for kind in kinds]
+        shares += [count / n_words for count in counts]
+        sizes = n_words, (len("".join(words).encode()) + 50) / n_words
+        return [*map(math.log, sizes), *[math.asin(math.sqrt(share)) for share in shares]]
+
+    texts = [text for _, text in (*TRAINING[:12], *ODD_ROWS)] + ["a a (b) 42,\n#c c# a a (b)"]
+    expected = [statistics(text or "") for text in texts]
+    np.testing.assert_allclose(document_statistics(pa.array(texts)), expected)
+
+
 def test_scores_are_the_posterior_of_two_shrunken_gaussians(spark, model):
     points = document_statistics(pa.array([text for _, text in TRAINING]))
     target = np.diag(np.maximum(points.var(axis=0), 1e-3))
