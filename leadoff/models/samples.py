@@ -6,6 +6,7 @@ under working names until a model is fitted, and the model then gets their own n
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +70,7 @@ class Samples:
         declared name even if the file has the provider's header.
         """
         rows = read_table(spark, source, LABELLED_HALVES, extras=True, marks=[FILE_PLACE_SQL])
-        rows = making_way_for(rows, ["pitcher_te"], "file_")
+        rows = making_way_for(_with_numeric_text_cast(rows), ["pitcher_te"], "file_")
         headers = {TRAINING_HALVES.column_for(header): header for header in rows.columns}
         chosen = feature_names(rows, [headers.get(name, name) for name in features], [FILE_PLACE])
         own = chosen if tuple(features) == ALL_COLUMNS else features
@@ -92,3 +93,12 @@ def _working_columns(headers: Mapping[str, str]) -> tuple[dict[str, str], list[s
         for place, name in enumerate(headers)
     }
     return names, [f"{quoted(headers[name])} AS {working}" for working, name in names.items()]
+
+
+def _with_numeric_text_cast(rows: DataFrame) -> DataFrame:
+    """Numbers are read as text if they are padded, or in JSON if all are missing."""
+    texts = {name: F.col(quoted(name)) for name, kind in rows.dtypes if kind == "string"}
+    numbers = {name: text.try_cast("double") for name, text in texts.items()}
+    lossless = [F.count(numbers[name]) == F.count(texts[name]) for name in texts]
+    numeric = rows.select(*lossless).first() if texts else ()
+    return rows.withColumns(dict(compress(numbers.items(), numeric)))

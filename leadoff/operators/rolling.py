@@ -81,9 +81,13 @@ def rows_around(
     series, place = F.struct(*by).alias("_series"), F.struct(*order)
     spans = changed.groupBy(series).agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
     spanned = rows.select("*", series).join(broadcast_if_small(spans), "_series")
-    lead_in = last_rows(spanned.where(place < F.col("_first")), by, order, reach)
-    run_out = top_rows(spanned.where(place > F.col("_last")), by, order, reach)
-    reached = spanned.where(place.between(F.col("_first"), F.col("_last"))).union(run_out)
+    # Plain bounds on the first column of the order, which is never null, let the scans skip files.
+    earliest, latest = changed.agg(F.min(order[0]), F.max(order[0])).first()
+    earlier = spanned.where(F.col(order[0]) <= F.lit(latest))
+    later = spanned.where(F.col(order[0]) >= F.lit(earliest))
+    lead_in = last_rows(earlier.where(place < F.col("_first")), by, order, reach)
+    run_out = top_rows(later.where(place > F.col("_last")), by, order, reach)
+    reached = later.where(place.between(F.col("_first"), F.col("_last"))).union(run_out)
     around = union_tagged({True: reached, False: lead_in}, IS_REACHED)
     return materialize(around.drop("_series", "_first", "_last"))
 

@@ -30,6 +30,15 @@ def current_edition(spark: SparkSession, folder: str) -> str:
     return f"{folder}/{files.read_text(spark, _pointer(folder, number))}" if number else folder
 
 
+def current_output(spark: SparkSession, path: str) -> str:
+    """The output of that name in the current edition of the folder above it, or else `path`."""
+    folder, _, name = path.rpartition("/")
+    if not folder or folder.endswith(":/"):
+        return path
+    published = f"{current_edition(spark, folder)}/{name}"
+    return published if published == path or files.exists(spark, published) else path
+
+
 def _latest_number(spark: SparkSession, folder: str) -> int:
     names = files.list_names(spark, f"{folder}/{_POINTERS}")
     return max((int(name) for name in names if name.isdigit()), default=0)

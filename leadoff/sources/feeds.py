@@ -6,7 +6,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import SparkSession
 
 from leadoff.sources import files
-from leadoff.sources.editions import current_edition
+from leadoff.sources.editions import current_output
 from leadoff.sources.manifests import Manifest
 from leadoff.sources.schemas import Table
 
@@ -31,14 +31,13 @@ class Feeds:
     def path(self, spark: SparkSession, table: Table) -> str:
         """The table's own path, or the folder if that is itself a table, or its name in there.
 
-        An own path in a folder of editions means the table of that name in the current one.
+        A path in a folder of editions means the table of that name in the current one.
         """
         if table.name in self.paths:
-            parent, slash, name = self.paths[table.name].rstrip("/").rpartition("/")
-            return f"{parent and current_edition(spark, parent)}{slash}{name}"
+            return current_output(spark, self.paths[table.name].rstrip("/"))
         folder = self.folder.rstrip("/")
         if folder.endswith(FORMATS):
-            return folder
+            return current_output(spark, folder)
         for suffix in FORMATS:
             if files.exists(spark, path := f"{folder}/{table.name}{suffix}"):
                 return path

@@ -33,6 +33,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(located)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, located = _locate(spark, path)
+    return system.isDirectory(located)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it does not exist."""
     system, located = _locate(spark, folder)

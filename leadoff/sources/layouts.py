@@ -28,15 +28,16 @@ _IMPLAUSIBLE = {
 
 
 def check_parquet_files(
-    spark: SparkSession, paths: Sequence[str], required: Mapping[str, str]
+    spark: SparkSession, paths: Sequence[str], required: Mapping[str, str], **options
 ) -> None:
     """Fail if a file lacks one of the `required` columns, given with their types.
 
     An absent column is made to read as an implausible value. Searching for those values reads just
     the footer of a sound file, whose statistics rule them out.
     """
-    first, *_ = *spark.read.load(list(paths), "binaryFile").inputFiles(), ""
-    required = {name: kind for name, kind in required.items() if f"/{name}=" not in first}
+    # Read as text, files have one column, followed by those that their folders name.
+    in_folders = spark.read.load(list(paths), "text", **options).columns[1:]
+    required = {name: kind for name, kind in required.items() if name not in in_folders}
     layout, absent = marking_layout(required, required), F.lit(False)
     for name, kind in required.items():
         absent |= _is_absent(name, kind)

@@ -36,7 +36,7 @@ def read_table(
     feeds = Feeds.of(source)
     folder, paths = table_paths(spark, feeds, table)
     options = {}
-    if paths == [folder] and not files.is_file(spark, folder):
+    if paths == [folder] and files.is_folder(spark, folder):
         # Folder names stay columns even when single files are read.
         options["basePath"] = folder
     by_format = defaultdict(list)
@@ -156,7 +156,7 @@ def _parquet_columns(
     for group in parquet_groups(spark, paths, **options):
         checked.append(columns := _Columns(feeds, table, group, extras))
         if len(group.paths) > 1 or not files.is_file(spark, group.paths[0]):
-            layouts.check_parquet_files(spark, group.paths, columns.required)
+            layouts.check_parquet_files(spark, group.paths, columns.required, **options)
     return checked
 
 
