@@ -3,7 +3,7 @@
 A shard is one Arrow file. A directory over the leading bits of the hash points into the sorted
 array, which then needs only the other bits of each. The last few follow from the shard's number and
 are left out too, so all 64 count. Few different rows of counts occur, so each is stored once and
-the entries refer to it.
+the entries refer to it. Such references and the hashes' last bits take no more bits than they need.
 
 Files are memory-mapped if their folder is mounted on the worker, and so shared by its processes.
 From any other store that Arrow can reach they are read into a small cache, which suits only tasks
@@ -53,7 +53,7 @@ class HashArrays:
             if shard := self._shard(number):
                 found, entries = shard.find(hashes[asked], self.shards)
                 stored = shard.counts.reshape(-1, self.width)
-                counts[asked[found]] = stored.take(shard.rows[entries], axis=0)
+                counts[asked[found]] = stored.take(_unpacked(shard.rows, entries), axis=0)
         return counts.take(kinds, axis=0).T
 
     def _shard(self, number: int) -> "_Shard | None":
@@ -84,10 +84,10 @@ class _Shard:
             ahead = entries + 2**power
             met = self.tails.take(ahead, mode="clip")
             reached, tied = met < tails, np.flatnonzero(met == tails)
-            reached[tied] = self.tips.take(ahead[tied], mode="clip") <= tips[tied]
+            reached[tied] = _unpacked(self.tips, ahead[tied]) <= tips[tied]
             entries += (reached & (ahead < ends)) * 2**power
         found = (entries < ends) & (self.tails.take(entries, mode="clip") == tails)
-        found &= self.tips.take(entries, mode="clip") == tips
+        found &= _unpacked(self.tips, entries) == tips
         return found, entries[found]
 
 
@@ -103,8 +103,8 @@ def write_shard(uri: str, number: int, hashes: np.ndarray, counts: np.ndarray, s
     shard = _Shard(
         directory=bounds_of(np.bincount(buckets, minlength=2**bits)).astype(np.uint32),
         tails=tails,
-        tips=tips,
-        rows=rows[order].astype(np.min_scalar_type(len(places))),
+        tips=_packed(tips),
+        rows=_packed(rows[order]),
         counts=counts[:, places].T.ravel(),
     )
     lists = {name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in vars(shard).items()}
@@ -124,10 +124,25 @@ def _divide(hashes: np.ndarray, bits: int, shards: int) -> tuple[np.ndarray, ...
     """
     implied, mask = shards.bit_length() - 1, 2 ** (32 - bits) - 1
     tails = (hashes >> (32 - bits)).astype(np.uint32)
-    tips = ((hashes & mask) >> implied).astype(np.min_scalar_type(mask >> implied))
+    tips = ((hashes & mask) >> implied).view(np.int64)
     return (hashes >> (64 - bits)).view(np.int64), tails, tips
 
 
+def _packed(values: np.ndarray) -> np.ndarray:
+    """Integers below 2^32 end to end in as few bits as the largest has, and last that width."""
+    width = int(values.max(initial=0)).bit_length()
+    octets = values.astype("<u4").view(np.uint8).reshape(-1, 4)
+    bits = np.unpackbits(octets, axis=1, count=width, bitorder="little")
+    return np.append(np.packbits(bits, bitorder="little"), np.uint8([0] * 7 + [width]))
+
+
+def _unpacked(packed: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The integers at these places; beyond the last, some value."""
+    width, words = int(packed[-1]), np.ndarray(len(packed) - 7, "<i8", packed, strides=1)
+    starts = places * width
+    return words[np.minimum(starts >> 3, len(words) - 1)] >> (starts & 7) & 2**width - 1
+
+
 def _shard_uri(uri: str, number: int) -> str:
     return f"{uri}/{number}.arrow"
 
