@@ -1,120 +1,157 @@
-"""A BM25 inverted index over one shard's documents, with their token ids as terms."""
+"""BM25 over words: the terms of texts, and one shard's inverted index with exact top-k search.
 
+A term is the 32-bit hash of a word, with A-Z lower-cased and ASCII punctuation read as space.
+Weights are whole numbers of 1/64, so a score does not depend on the order of its summands.
+"""
+
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from leadoff.llm.arrays import bounds_of, portions, ranges, run_bounds, run_sums
+from leadoff.llm.words import Words, utf8
 
+# The holders of terms are counted under this many leading bits, so that the table is bounded.
+COUNTED_BITS = 22
+WEIGHT_STEPS = 64
 # The usual term saturation and length normalisation.
 _K1, _B = 1.2, 0.75
+_TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+_POSTING = np.dtype([("document", np.int32), ("weight", np.float32)], align=True)
 # About so many cells of a matrix product cost as much as following one posting.
-_CELLS_PER_POSTING = 400
+_CELLS_PER_POSTING = 160
 # Bounds on a worker's memory, which change no score.
-_MATRIX_CELLS, _STEP_CELLS = 2**23, 2**21
+_MATRIX_CELLS, _STEP_CELLS = 2**23, 2**22
+
+
+class Terms(NamedTuple):
+    """Text `t` has the distinct terms `hashes[bounds[t]:bounds[t + 1]]`, each `counts` times."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of_texts(cls, texts: pa.Array) -> "Terms":
+        plain = pa.array([text.translate(_TO_SPACES) for text in utf8(texts)], pa.large_binary())
+        words = Words(plain, lower=True)
+        keys = np.sort(words.owners() << 32 | (words.hashes() >> 32).view(np.int64))
+        runs = run_bounds(keys)
+        keys, counts = keys[runs[:-1]], np.minimum(np.diff(runs), 2**16 - 1)
+        bounds = np.searchsorted(keys, np.arange(len(texts) + 1) << 32)
+        return cls(keys.astype(np.uint32), counts.astype(np.uint16), bounds)
+
+    @classmethod
+    def of_rows(cls, rows: pa.Table | pa.RecordBatch) -> "Terms":
+        hashes, counts = (b"".join(rows[name].to_pylist()) for name in ("terms", "counts"))
+        bounds = bounds_of(pc.binary_length(rows["terms"]).to_numpy() // 4)
+        return cls(np.frombuffer(hashes, np.uint32), np.frombuffer(counts, np.uint16), bounds)
+
+    def columns(self) -> dict[str, pa.Array]:
+        """The binary columns that `of_rows` reads."""
+        spans = list(zip(self.bounds, self.bounds[1:]))
+        return {
+            name: pa.array([values[start:end].tobytes() for start, end in spans], pa.binary())
+            for name, values in (("terms", self.hashes), ("counts", self.counts))
+        }
 
 
 class Statistics(NamedTuple):
-    """A corpus's number of documents, their mean length, and how many hold each token id."""
+    """A corpus's number of documents, their mean number of words, and how many hold each term."""
 
     size: int
     mean_length: float
     holders: np.ndarray
 
-
-class Queries(NamedTuple):
-    """The distinct terms of each query end to end, their bounds, and how many ask for each id."""
-
-    terms: np.ndarray
-    bounds: np.ndarray
-    askers: np.ndarray
+    def rarity(self, hashes: np.ndarray) -> np.ndarray:
+        holders = np.minimum(self.holders[hashes >> 32 - COUNTED_BITS], self.size)
+        return np.log1p((self.size - holders + 0.5) / (holders + 0.5))
 
 
-class Postings(NamedTuple):
-    """The weight of each term in each document that holds it, in the order of the terms."""
-
-    terms: np.ndarray
-    documents: np.ndarray
-    weights: np.ndarray
+class Bm25Index:
+    """Indexes every term of some `documents`, weighted by the statistics of their `corpus`."""
+
+    def __init__(self, documents: Terms, corpus: Statistics):
+        self.size = len(documents.bounds) - 1
+        lengths = run_sums(documents.counts, documents.bounds)
+        damping = (_K1 * (1 - _B + _B * lengths / corpus.mean_length)).astype(np.float32)
+        keys = np.empty((len(documents.hashes), 2), "<u4")
+        keys[:, 0], keys[:, 1] = np.arange(len(keys), dtype=np.uint32), documents.hashes
+        keys.view("<u8").sort(axis=0)
+        order, hashes = keys.T
+
+        bounds = run_bounds(hashes)
+        self._terms = pa.array(hashes[bounds[:-1]])
+        owners = np.repeat(np.arange(self.size, dtype=np.int32), np.diff(documents.bounds))[order]
+        counts, peaks = documents.counts[order], corpus.rarity(hashes[bounds[:-1]]) * (_K1 + 1)
+        weights = np.repeat((WEIGHT_STEPS * peaks).astype(np.float32), np.diff(bounds))
+        weights *= counts / (counts + damping[owners])
+        # A last, empty list stands for all terms that no document here holds.
+        self._bounds = np.append(bounds, bounds[-1])
+        self._holders = np.diff(self._bounds)
+        postings = np.empty(len(owners), _POSTING)
+        postings["document"], postings["weight"] = owners, np.maximum(np.rint(weights), 1)
+        self._lists = memoryview(postings.view(np.uint64))
+
+    def search(self, queries: Terms, own: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+        """The rows query, document and score for each query's best `depth` documents.
+
+        A query is all of its terms, and finds every document that shares one, except document
+        `own[query]` unless that is negative. Ties go to the earlier document.
+        """
+        for part, scores in self._scores(queries):
+            indexed = np.flatnonzero(own[part] >= 0)
+            scores[indexed, own[part][indexed]] = 0
+            asking, documents = _best(scores, depth)
+            yield np.stack([asking + part.start, documents, scores[asking, documents].astype(int)])
 
-    def scores(self, queries: Queries, wanted: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """Slices of the queries, with their `scores[query, document]` for the `wanted` documents.
+    def _scores(self, queries: Terms) -> Iterator[tuple[slice, np.ndarray]]:
+        """Slices of the queries with their `scores[query, document]`.
 
-        Terms that many queries and documents share are summed by a matrix product.
+        Terms that many queries and documents share are summed by a matrix product, and the others
+        by following their postings.
         """
-        kept = np.flatnonzero(wanted.take(self.documents))
-        documents, weights = (np.cumsum(wanted) - 1).take(self.documents[kept]), self.weights[kept]
-        holders = np.bincount(self.terms[kept], minlength=len(queries.askers))
-        starts, size, counts = bounds_of(holders), int(wanted.sum()), np.diff(queries.bounds)
-
-        visits = holders * queries.askers
-        common = np.flatnonzero(visits * _CELLS_PER_POSTING > size * len(counts))
-        common = common[np.argsort(-visits[common], kind="stable")[: _MATRIX_CELLS // size]]
-        # The other terms share a last row of zeros.
-        matrix = np.zeros((len(common) + 1, size), np.float32)
-        rows = np.full(len(holders), len(common))
+        terms = pc.index_in(queries.hashes, self._terms).fill_null(len(self._terms)).to_numpy()
+        visits = self._holders * np.bincount(terms, minlength=len(self._holders))
+        common = np.flatnonzero(visits * _CELLS_PER_POSTING > self.size * (len(queries.bounds) - 1))
+        common = common[np.argsort(-visits[common], kind="stable")[: _MATRIX_CELLS // self.size]]
+        rows = np.full(len(self._holders), -1, np.int32)
         rows[common] = np.arange(len(common))
-        postings = ranges(starts[common], holders[common])
-        matrix[np.repeat(rows[common], holders[common]), documents[postings]] = weights[postings]
-        holders[common] = 0
-
-        followed = holders.take(queries.terms)
-        cells = run_sums(followed, queries.bounds, np.int64) + size + len(matrix)
-        for part in portions(cells, _STEP_CELLS):
-            own = slice(queries.bounds[part.start], queries.bounds[part.stop])
-            terms, numbers = queries.terms[own], np.arange(part.stop - part.start)
-            asked = np.zeros((len(numbers), len(matrix)), np.float32)
-            asked.ravel()[np.repeat(numbers * len(matrix), counts[part]) + rows.take(terms)] = 1
-            scores = asked @ matrix
-            postings = ranges(starts.take(terms), followed[own])
-            places = np.repeat(numbers * size, cells[part] - size - len(matrix))
-            places += documents.take(postings)
-            np.add.at(scores.ravel(), places, weights.take(postings))
+        matrix = np.zeros((len(common), self.size), np.float32)
+        documents, weights = self._postings(common)
+        matrix[np.repeat(rows[common], self._holders[common]), documents] = weights
+
+        for part in portions(np.diff(queries.bounds) + self.size + len(common), _STEP_CELLS):
+            own = np.split(terms, queries.bounds[part.start : part.stop + 1])[1:-1]
+            # Rare terms have the row -1, and so are all marked in a last column.
+            asked = np.zeros((len(own), len(common) + 1), np.float32)
+            for marks, query in zip(asked, own):
+                marks[rows[query]] = 1
+            scores = asked[:, :-1] @ matrix
+            for row, query in zip(scores, own):
+                np.add.at(row, *self._postings(query[rows[query] < 0]))
             yield part, scores
 
-
-class Bm25Index:
-    """Indexes every term of every document. Documents are known by their place in the list.
-
-    If they are part of a larger `corpus`, its statistics weight the terms.
-    """
-
-    def __init__(self, documents: list[np.ndarray], corpus: Statistics | None = None):
-        self.size = len(documents)
-        lengths = np.array([len(terms) for terms in documents])
-        shift = self.size.bit_length()
-        pairs = np.concatenate(documents)
-        pairs = pairs.astype(np.min_scalar_type((int(pairs.max()) + 1) << shift)) << shift
-        pairs |= np.repeat(np.arange(self.size, dtype=pairs.dtype), lengths)
-        pairs.sort()
-        runs = run_bounds(pairs)
-        pairs, frequencies = pairs[runs[:-1]], np.diff(runs)
-
-        # The postings, term by term.
-        self._documents = (pairs & (2**shift - 1)).astype(np.min_scalar_type(self.size))
-        self._term_bounds = run_bounds(pairs >> shift)
-        self._holders = np.diff(self._term_bounds)
-        terms = np.repeat(np.arange(len(self._holders), dtype=np.int32), self._holders)
-        self._ids = (pairs[self._term_bounds[:-1]] >> shift).astype(documents[0].dtype)
-        corpus = corpus or Statistics(self.size, lengths.mean(), np.bincount(self._ids[terms]))
-        holders = corpus.holders[self._ids]
-        rarity = np.log1p((corpus.size - holders + 0.5) / (holders + 0.5))
-        damping = (_K1 * (1 - _B + _B * lengths / corpus.mean_length))[self._documents]
-        self._weights = rarity[terms] * frequencies * (_K1 + 1) / (frequencies + damping)
-
-        # The same postings document by document, from which queries are made.
-        order = np.argsort(self._documents, kind="stable")
-        self._own_bounds = bounds_of(np.bincount(self._documents, minlength=self.size))
-        self._own_terms = terms[order]
-
-    def postings(self) -> Postings:
-        """What it takes to score queries from other shards."""
-        terms = np.repeat(self._ids, self._holders)
-        return Postings(terms, self._documents, self._weights.astype(np.float32))
-
-    def similarities(self, document: int) -> np.ndarray:
-        """Every document's score for all the terms of `document`."""
-        terms = self._own_terms[slice(*self._own_bounds[document : document + 2])]
-        postings = ranges(self._term_bounds[terms], self._holders[terms])
-        return np.bincount(self._documents[postings], self._weights[postings], self.size)
+    def _postings(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The documents and the weights of the terms' postings, end to end."""
+        spans = zip(self._bounds[terms].tolist(), self._bounds[terms + 1].tolist())
+        joined = np.frombuffer(b"".join([self._lists[start:end] for start, end in spans]), _POSTING)
+        return joined["document"], joined["weight"]
+
+
+def _best(scores: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row and column of each row's `depth` highest positive scores."""
+    least, groups = np.ones((len(scores), 1), np.float32), 16 * depth
+    if whole := scores.shape[1] // groups * groups:
+        # At least `depth` scores reach the highest of that many groups, so no lower one can count.
+        peaks = scores[:, :whole].reshape(len(scores), -1, groups).max(axis=1)
+        least = np.maximum(np.partition(peaks, -depth)[:, -depth, None], least)
+    rows, columns = np.divmod(np.flatnonzero(scores >= least), scores.shape[1])
+    order = np.lexsort([-scores[rows, columns], rows])
+    starts = run_bounds(rows)
+    kept = order[ranges(starts[:-1], np.minimum(np.diff(starts), depth))]
+    return rows[kept], columns[kept]

@@ -1,136 +1,102 @@
-"""Exhaustive BM25 search in a sharded corpus: every shard scores every query of a block.
+"""Exact BM25 search in a sharded corpus: blocks of seeds visit the inverted index of every shard.
 
 Terms are weighted by the statistics of the whole corpus, so that the shards' best documents can be
-merged by score. The work grows with the number of queries times that of the unused documents.
+merged by score. No term, shard or document is skipped, and the work grows with the number of seeds
+times that of the documents.
 """
 
 import math
-import pickle
 from collections.abc import Iterator
-from functools import partial
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadoff.llm.arrays import bounds_of, release_memory
-from leadoff.llm.bm25 import Bm25Index, Queries, Statistics
-from leadoff.llm.frames import settle
+from leadoff.llm.arrays import release_memory
+from leadoff.llm.bm25 import COUNTED_BITS, WEIGHT_STEPS, Bm25Index, Statistics, Terms
+from leadoff.llm.frames import settle, share_package
+from leadoff.operators.selection import top_rows
 
-# A match is one integer: the bits of its score, and below them what its document's number lacks to
-# this. Greater matches are better, and those of copies are negative.
-_LAST_NUMBER = 2**32 - 1
-_MERGED_AT_ONCE = 16
-
-
-class Ranking(NamedTuple):
-    """A seed's best documents in order, and whether they are all that it may take."""
-
-    documents: np.ndarray
-    complete: bool
+# What a row counts for in a shard or a block, as SQL. Even one without terms takes some room.
+INDEX_BYTES = "length(terms) + length(counts) + 256"
+SHARD_BYTES = 24 * 2**20
+_SMALLEST_SHARD = 2**20
+_FOUND = ("seed", "neighbour", "score")
 
 
 class NeighbourSearch:
-    """Searches rows of shard, address, content and ids, whose addresses ascend with their shards.
+    """Searches among any rows of a `corpus` that has the binary columns of `Terms`.
 
-    Documents are numbered in the order of their addresses. The address, content hash and length of
-    each are held here; the ids and the indexes stay in Spark. One search returns about `matches`
-    documents for all its seeds together.
+    A shard of documents and a block of seeds hold about `shard_bytes`, which affects no result.
     """
 
-    def __init__(self, rows: DataFrame, shards: int, id_type: np.dtype, matches: int):
-        self._rows, self._id_type, self._matches = rows, id_type, matches
-        self._context = rows.sparkSession.sparkContext
-        listed = rows.select("address", "content", F.length("ids").alias("size")).toArrow()
-        self.addresses, self.contents, sizes = (c.to_numpy() for c in listed.sort_by("address"))
-        self.lengths = sizes // id_type.itemsize
-        holders = _count_holders(rows, id_type)
-        statistics = Statistics(len(sizes), self.lengths.mean(), holders)
-        firsts = np.searchsorted(self.addresses, np.arange(shards) << 32)
-
-        def index(shard: pa.Table) -> pa.Table:
-            release_memory()
-            shard = shard.sort_by("address")
-            postings = Bm25Index(id_arrays(shard, id_type), statistics).postings()
-            stored = firsts[shard["shard"][0].as_py()], shard["content"].to_numpy(), postings
-            return pa.table({"index": [pickle.dumps(stored)]})
-
-        tasks = min(shards, self._context.defaultParallelism)
-        by_shard = rows.repartitionById(tasks, "shard").groupBy("shard")
-        self._indexes = settle(by_shard.applyInArrow(index, "index binary"))
-        self._levels = max(1, math.ceil(math.log(tasks, _MERGED_AT_ONCE)))
-        self._vocabulary = len(holders)
-
-    def rank(self, seeds: list[int], held: list[set[int]], unused: np.ndarray) -> list[Ranking]:
-        """For each seed, the best `unused` documents whose contents are not `held` with it."""
-        depth = max(1, self._matches // len(seeds))
-        holding = np.repeat(np.arange(len(held)), [len(contents) for contents in held])
-        barred = np.array([content for contents in held for content in contents], np.int64)
-        block = self._context.broadcast((self._queries(seeds), holding, barred, unused))
-        found = self._indexes.rdd.flatMap(partial(_search_shard, block=block, depth=depth))
-        best = found.treeReduce(lambda a, b: _best(np.hstack([a, b]), depth), self._levels)
-        block.destroy()
-        allowed = (matches[matches >= 0] for matches in np.sort(best)[:, ::-1])
-        return [Ranking(~matches & _LAST_NUMBER, len(matches) < depth) for matches in allowed]
-
-    def _queries(self, seeds: list[int]) -> Queries:
-        addresses = self.addresses[seeds].tolist()
-        wanted = self._rows.where(f"address IN ({', '.join(f'{a}L' for a in addresses)})")
-        rows = wanted.select("address", "ids").toArrow()
-        ids = dict(zip(rows["address"].to_pylist(), id_arrays(rows, self._id_type)))
-        own = [_terms(ids[address]) for address in addresses]
-        terms, bounds = np.concatenate(own), bounds_of(np.array([len(part) for part in own]))
-        return Queries(terms, bounds, np.bincount(terms, minlength=self._vocabulary))
-
-
-def id_arrays(rows: pa.Table | pa.RecordBatch, id_type: np.dtype) -> list[np.ndarray]:
-    """The token ids in each row's binary column `ids`."""
-    return [np.frombuffer(ids, id_type) for ids in rows["ids"].to_pylist()]
-
-
-def _terms(ids: np.ndarray) -> np.ndarray:
-    ids = np.sort(ids)
-    return ids[np.append(True, ids[1:] != ids[:-1])]
-
-
-def _count_holders(rows: DataFrame, id_type: np.dtype) -> np.ndarray:
-    """How many documents hold each token id."""
-
+    def __init__(self, corpus: DataFrame, shard_bytes: int = SHARD_BYTES):
+        share_package(corpus.sparkSession)
+        self._context, self._shard_bytes = corpus.sparkSession.sparkContext, shard_bytes
+        self._statistics = self._context.broadcast(_statistics(corpus))
+
+    def rank(self, rows: DataFrame, depth: int, all_bytes: int, seed_bytes: int) -> DataFrame:
+        """For each row that `is_seed`, the best `depth` others: seed, neighbour, score and rank.
+
+        Rows are known by their `number`, and the smaller wins a tie. A neighbour shares
+        at least one term with its seed. The two sizes are sums of INDEX_BYTES.
+        """
+        busy = min(self._context.defaultParallelism, all_bytes // _SMALLEST_SHARD)
+        shards = max(math.ceil(all_bytes / self._shard_bytes), busy, 1)
+        blocks = max(math.ceil(seed_bytes / self._shard_bytes), 1)
+        # One block after the other, so that the shuffle files of only one lie on disk at a time.
+        found = [settle(self._rank_block(rows, depth, shards, blocks, n)) for n in range(blocks)]
+        return reduce(DataFrame.union, found).withColumn("score", F.col("score") / WEIGHT_STEPS)
+
+    def _rank_block(
+        self, rows: DataFrame, depth: int, shards: int, blocks: int, block: int
+    ) -> DataFrame:
+        statistics = self._statistics
+        asks = F.col("is_seed") & (F.pmod(F.xxhash64("number"), blocks) == block)
+        home = F.pmod("number", shards).cast("int")
+        visited = F.when(asks, F.sequence(F.lit(0), F.lit(shards - 1))).otherwise(F.array(home))
+        roles = asks.alias("asks"), home.alias("home"), F.explode(visited).alias("shard")
+        dealt = rows.select("number", "terms", "counts", *roles).repartitionById(shards, "shard")
+        found = dealt.groupBy("shard").applyInArrow(
+            lambda shard: _search_shard(shard, statistics.value, depth),
+            ", ".join(f"{name} long" for name in _FOUND),
+        )
+        return top_rows(found, ["seed"], [F.desc("score"), "neighbour"], depth, "rank")
+
+
+def _statistics(corpus: DataFrame) -> Statistics:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last two slots count the documents and their words.
+        totals = np.zeros(2**COUNTED_BITS + 2, np.int64)
         for batch in batches:
-            holders = np.bincount(np.concatenate(list(map(_terms, id_arrays(batch, id_type)))))
-            terms = np.flatnonzero(holders)
-            yield pa.record_batch({"term": terms, "holders": holders[terms]})
-
-    counted = rows.select("ids").mapInArrow(count, "term long, holders long")
-    terms, holders = counted.groupBy("term").sum("holders").toArrow().columns
-    return np.bincount(terms.to_numpy(), holders.to_numpy())
-
-
-def _search_shard(row: Row, block: Broadcast, depth: int) -> Iterator[np.ndarray]:
-    """The shard's best `matches[query, place]`, unless it is used up."""
-    queries, holding, barred, unused = block.value
-    first, contents, postings = pickle.loads(row["index"])
-    unused = unused[first : first + len(contents)]
-    if not unused.any():
-        return
-    contents, ties = contents[unused], _LAST_NUMBER - first - np.flatnonzero(unused)
-    present = np.isin(barred, contents)
-    holding, barred, best = holding[present], barred[present], []
-    for part, scores in postings.scores(queries, unused):
-        for place in range(*np.searchsorted(holding, [part.start, part.stop])):
-            scores[holding[place] - part.start, contents == barred[place]] = -1
-        matches = np.left_shift(scores.view(np.int32), 32, dtype=np.int64)
-        matches |= ties
-        best.append(_best(matches, depth))
-    yield np.vstack(best)
-
-
-def _best(matches: np.ndarray, depth: int) -> np.ndarray:
-    if matches.shape[1] <= depth:
-        return matches
-    matches.partition(-depth)
-    return matches[:, -depth:].copy()
+            terms = Terms.of_rows(batch)
+            np.add.at(totals, terms.hashes >> 32 - COUNTED_BITS, 1)
+            totals[-2:] += len(batch), int(terms.counts.sum())
+        slots = np.flatnonzero(totals)
+        yield pa.record_batch({"slot": slots.astype(np.int32), "total": totals[slots]})
+
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    terms = corpus.select("terms", "counts").coalesce(cores)
+    parts = terms.mapInArrow(count, "slot int, total long")
+    slots, sums = parts.groupBy("slot").agg(F.sum("total").cast("float")).toArrow().columns
+    totals = np.zeros(2**COUNTED_BITS + 2, np.float32)
+    totals[slots.to_numpy()] = sums.to_numpy()
+    size, words = totals[-2:].tolist()
+    return Statistics(int(size), words / size if words else 1.0, totals[:-2])
+
+
+def _search_shard(rows: pa.Table, corpus: Statistics, depth: int) -> pa.Table:
+    release_memory()
+    held = rows.filter(pc.field("home") == pc.field("shard")).sort_by("number")
+    seeds, found = rows.filter(rows["asks"]), [np.empty((len(_FOUND), 0), np.int64)]
+    askers, holders = seeds["number"], held["number"]
+    if len(holders):
+        index, queries = Bm25Index(Terms.of_rows(held), corpus), Terms.of_rows(seeds)
+        del held, seeds
+        found += index.search(queries, pc.index_in(askers, holders).fill_null(-1).to_numpy(), depth)
+    asking, documents, scores = np.hstack(found)
+    release_memory()
+    return pa.table([askers.take(asking), holders.take(documents), scores], _FOUND)

@@ -1,42 +1,31 @@
 """Packing documents into training sequences so that related ones share a context.
 
 A sequence starts with a seed document and is filled with the seed's best unused BM25 neighbours in
-the whole corpus. The document that overflows is cut, and its rest seeds the next sequence.
-Tokenized documents are dealt into shards of bounded size. A single shard is packed in one task;
-with more, blocks of seeds are sent to all of them. At most one sequence for each shard needs
-padding. See Zhao et al., "Analysing the Impact of Sequence Composition on Language Model
-Pre-Training" (2024).
+the whole corpus. Texts are read once. The search sees only their terms and the filling only their
+lengths; the token ids wait for one last join. See Zhao et al., "Analysing the Impact of Sequence
+Composition on Language Model Pre-Training" (2024).
 """
 
-import itertools
-from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from leadoff.llm.arrays import release_memory
-from leadoff.llm.bm25 import Bm25Index
+from leadoff.llm.bm25 import Terms
 from leadoff.llm.columns import text_or_empty
-from leadoff.llm.frames import lookup_table, row_bytes, settle, shard_count, share_package
-from leadoff.llm.lanes import Piece, fill_lanes
-from leadoff.llm.neighbours import NeighbourSearch, id_arrays
+from leadoff.llm.filling import fill_sequences
+from leadoff.llm.frames import lookup_table, settle, share_package
+from leadoff.llm.neighbours import INDEX_BYTES, SHARD_BYTES, NeighbourSearch
 from leadoff.llm.tokens import TextEncoder, worker_encoder
 from leadoff.llm.words import text_slices
+from leadoff.operators.ordering import number_rows
 
-_PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-_LAST_RESORT = -1.0
-# Repeats of one row are spread over all shards once they would fill this share of one.
-_CROWDED_SHARE = 1 / 16
 # Smaller than elsewhere, as the worker also holds the tokenizer and the words that it remembers.
 _BATCH_BYTES = 2 * 2**20
-_PIECES_PER_TABLE = 250_000
 
 
 def pack_documents(
@@ -44,58 +33,41 @@ def pack_documents(
     tokenizer_path: str,
     end_id: int,
     sequence_length: int = 2048,
-    shard_bytes: int = 8 * 2**20,
-    search_matches: int = 2**20,
+    shard_bytes: int = SHARD_BYTES,
+    depth: int = 24,
+    left_over: float = 0.05,
 ) -> DataFrame:
     """One row per piece: doc_id, start, length, doc_tokens, sequence_id, offset and ids.
 
     A document is its token ids followed by `end_id`, `doc_tokens` in all. A piece holds `length`
     of them from `start` on, as little-endian 32-bit integers in `ids`, and lies at `offset` in its
-    sequence. Sequence ids are unique but not consecutive. A seed's query is made of all its terms.
-    Every unused document of the corpus is a candidate, even one that shares none of them, so the
-    work grows with the square of the corpus. One pass over the shards returns `search_matches`
-    neighbours in all; a seed that needs more than its share asks again.
+    sequence. Sequence ids are unique but not consecutive, and at most one sequence is short.
 
-    The sequences depend on the rows alone, not on their order or partitioning, unless the repeats
-    of one row would crowd a shard. Those are spread out from wherever they lie.
+    A seed's query is made of all its words, and every unused document is a candidate, so the work
+    grows with the square of the corpus. A search returns `depth` neighbours, and a seed that loses
+    them to others asks again. Searches end when the unfinished sequences are down to the share
+    `left_over` of the texts; `fill_sequences` has the details. The sequences depend on the rows
+    alone, not on their order, partitioning or `shard_bytes`.
 
     A null or empty text is the end id alone, and a very long one spans many sequences. Every row is
-    a document, whatever its id; a hash of id and text breaks ties. Copies of a text are kept out of
-    one sequence while any other document is left. Other columns are ignored, and an empty table
-    gives no pieces.
+    a document, whatever its id; a hash of id and text breaks ties. A seed is never offered a copy
+    of its own text. Other columns are ignored, and an empty table gives no pieces.
     """
-    share_package(docs.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     id_type = np.min_scalar_type(max(Tokenizer.from_str(definition).get_vocab_size(), end_id))
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
-    drawn, shards = _drawn(docs, shard_bytes)
+    stored = _tokenized(docs, definition, id_type.type(end_id))
+    stored = settle(stored.withColumn("slot", F.monotonically_increasing_id()))
+    neighbours = NeighbourSearch(stored, shard_bytes)
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = worker_encoder(shared.value), Counter()
-        for batch in batches:
-            for part in text_slices(batch["text"], _BATCH_BYTES):
-                rows = batch[part]
-                ids = _token_ids(rows["text"], encoder, end_id, id_type)
-                dealt = rows.append_column("shard", _choose_shards(rows, shards, seen))
-                yield dealt.drop_columns(["crowded", "text"]).append_column("ids", ids)
-
-    def pack(shard: pa.Table) -> pa.Table:
-        release_memory()
-        shard = shard.sort_by("draw")
-        documents = id_arrays(shard, id_type)
-        contents = shard["content"].to_numpy()
-        pieces = list(fill_sequences(documents, contents, sequence_length))
-        release_memory()
-        return _piece_rows(shard, documents, pieces)
-
-    doc_id = f"doc_id {drawn.schema[0].dataType.simpleString()}"
-    rows = drawn.mapInArrow(tokenize, f"{doc_id}, content long, draw long, shard long, ids binary")
-    if shards == 1:
-        return rows.groupBy("shard").applyInArrow(pack, f"{doc_id}, {_PIECE}")
-    layout = f"{doc_id}, content long, ids binary, shard int, address long"
-    rows = settle(rows.groupBy("shard").applyInArrow(_addressed, layout))
-    search = NeighbourSearch(rows, shards, id_type, search_matches)
-    return _cut_out(rows, search.addresses, fill_lanes(search, sequence_length, shards), id_type)
+    def search(roles: DataFrame, *index_bytes: int) -> DataFrame:
+        return neighbours.rank(stored.join(roles, "slot"), depth, *index_bytes)
+
+    tokens = f"length(ids) div {id_type.itemsize} AS tokens"
+    draw = "xxhash64(doc_id, content) AS draw"
+    sizes = stored.selectExpr("slot", "content", draw, f"{INDEX_BYTES} AS bytes", tokens)
+    numbered = number_rows(sizes, ["draw", "slot"], "number")
+    pieces = fill_sequences(numbered, search, sequence_length, left_over)
+    return _cut_out(stored, lookup_table(pieces, width=len(pieces.columns)), id_type)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -106,102 +78,44 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("sequence_id").agg(ordered).select("sequence_id", *columns)
 
 
-def fill_sequences(
-    documents: list[np.ndarray], contents: np.ndarray, sequence_length: int
-) -> Iterator[Piece]:
-    """Pack in memory. Equal `contents` mark copies, and ties go to the earlier document."""
-    index = Bm25Index(documents)
-    unused = np.ones(len(documents), bool)
-    document = start = sequence = offset = 0
-    while True:
-        if offset == 0:
-            seed, scores = document, None
-        unused[document] = False
-        length = min(len(documents[document]) - start, sequence_length - offset)
-        yield Piece(document, start, length, sequence, offset)
-        start, offset = start + length, (offset + length) % sequence_length
-        sequence += offset == 0
-        if start == len(documents[document]):
-            if not unused.any():
-                return
-            if scores is None:
-                scores = index.similarities(seed)
-            scores[contents == contents[document]] = _LAST_RESORT
-            document, start = int(np.where(unused, scores, -np.inf).argmax()), 0
-
-
-def _token_ids(texts: pa.Array, encoder: TextEncoder, end_id: int, id_type: np.dtype) -> pa.Array:
-    ids, bounds = encoder.encode(texts)
-    ids, end = ids.astype(id_type), id_type.type(end_id).tobytes()
-    return pa.array([ids[a:b].tobytes() + end for a, b in zip(bounds, bounds[1:])], pa.binary())
-
-
-def _drawn(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """Add hashes of text (`content`) and row (`draw`), mark `crowded` rows, and count shards."""
-    content = F.xxhash64(text_or_empty())
-    draw = F.xxhash64("doc_id", content)
-    drawn = docs.select("doc_id", content.alias("content"), draw.alias("draw"), "text")
-    sizes = settle(drawn.select("draw", row_bytes().alias("size")))
-    repeats = sizes.groupBy("draw").agg((F.sum("size") - F.max("size")).alias("size"))
-    crowded = repeats.where(F.col("size") > _CROWDED_SHARE * shard_bytes)
-    marked = drawn.join(lookup_table(crowded, width=2), "draw", "left")
-    rows = marked.select(*drawn.columns, F.isnotnull("size").alias("crowded"))
-    return rows, shard_count(sizes, shard_bytes, "size")
+def _tokenized(docs: DataFrame, definition: str, end_id: np.integer) -> DataFrame:
+    """Each row's doc_id, a hash of its `content`, its token `ids`, and the columns of its Terms."""
+    share_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    docs = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("content"), "text")
 
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = worker_encoder(shared.value)
+        for batch in batches:
+            for part in text_slices(batch["text"], _BATCH_BYTES):
+                doc_ids, contents, texts = batch[part].columns
+                ids, terms = _token_ids(texts, encoder, end_id), Terms.of_texts(texts).columns()
+                yield pa.record_batch({"doc_id": doc_ids, "content": contents, "ids": ids, **terms})
 
-def _choose_shards(rows: pa.RecordBatch, shards: int, seen: Counter) -> pa.Array:
-    """Choose by hash. A `crowded` row moves on by one for each repeat and for each task."""
-    draws, task = rows["draw"].to_numpy(), TaskContext.get().partitionId()
-    chosen = draws % shards
-    for place in np.flatnonzero(rows["crowded"]):
-        chosen[place] += task + seen[draws[place]]
-        seen[draws[place]] += 1
-    return pa.array(chosen % shards)
+    doc_id = f"doc_id {docs.schema[0].dataType.simpleString()}"
+    layout = f"{doc_id}, content long, ids binary, terms binary, counts binary"
+    return docs.mapInArrow(tokenize, layout)
 
 
-def _addressed(shard: pa.Table) -> pa.Table:
-    """Give each row an `address`: its shard, and in the lower 32 bits its place there."""
-    number = shard["shard"][0].as_py()
-    rows = shard.sort_by("draw").drop_columns(["draw", "shard"])
-    rows = rows.append_column("shard", pa.array(np.full(len(rows), number, np.int32)))
-    return rows.append_column("address", pa.array(number << 32 | np.arange(len(rows))))
+def _token_ids(texts: pa.Array, encoder: TextEncoder, end_id: np.integer) -> pa.Array:
+    ids, bounds = encoder.encode(texts)
+    ids, end = ids.astype(end_id.dtype), end_id.tobytes()
+    return pa.array([ids[a:b].tobytes() + end for a, b in zip(bounds, bounds[1:])], pa.binary())
 
 
-def _cut_out(
-    rows: DataFrame, addresses: np.ndarray, pieces: Iterator[Piece], id_type: np.dtype
-) -> DataFrame:
-    """Hand the pieces to Spark as they come, and give each its part of its document's ids."""
-    tables = []
-    for batch in itertools.batched(pieces, _PIECES_PER_TABLE):
-        numbers, *fields = np.array(batch).T
-        names = ["address", "start", "length", "sequence_id", "offset"]
-        table = pa.table([addresses[numbers], *fields], names)
-        tables.append(settle(rows.sparkSession.createDataFrame(table)))
+def _cut_out(stored: DataFrame, pieces: DataFrame, id_type: np.dtype) -> DataFrame:
+    """Give each piece its part of its document's ids."""
 
     def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [part.astype("<u4").tobytes() for part in id_arrays(batch, id_type)]
-            yield batch.drop_columns("ids").append_column("ids", pa.array(ids, pa.binary()))
+            for part in text_slices(batch["ids"], _BATCH_BYTES):
+                narrow = (np.frombuffer(ids, id_type) for ids in batch["ids"][part].to_pylist())
+                wide = pa.array([ids.astype("<u4").tobytes() for ids in narrow], pa.binary())
+                yield batch[part].drop_columns("ids").append_column("ids", wide)
 
     width = id_type.itemsize
     doc_tokens = (F.length("ids") / width).cast("long").alias("doc_tokens")
     ids = F.substring("ids", F.col("start") * width + 1, F.col("length") * width).alias("ids")
-    placed = rows.join(reduce(DataFrame.union, tables), "address")
+    placed = stored.join(pieces, "slot")
     placed = placed.select("doc_id", "start", "length", doc_tokens, "sequence_id", "offset", ids)
     return placed.mapInArrow(widen, placed.schema.toNullable())
-
-
-def _piece_rows(shard: pa.Table, documents: list[np.ndarray], pieces: list[Piece]) -> pa.Table:
-    numbers, starts, lengths, sequences, offsets = np.array(pieces).T
-    ids = [documents[piece.document][piece.start :][: piece.length] for piece in pieces]
-    return pa.table(
-        {
-            "doc_id": shard["doc_id"].take(numbers),
-            "start": starts,
-            "length": lengths,
-            "doc_tokens": [len(documents[number]) for number in numbers],
-            "sequence_id": shard["shard"][0].as_py() << 32 | sequences,
-            "offset": offsets,
-            "ids": pa.array([part.astype("<u4").tobytes() for part in ids], pa.binary()),
-        }
-    )

@@ -7,6 +7,9 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from leadoff.llm.tokens import tokenizer_file
 
 LAYOUT = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
@@ -47,6 +50,23 @@ def lower_ascii(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
+def token_ids(name: str, texts: Iterable[str | None]) -> list[list[int]]:
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
+def reshared(sizes: dict, weights: dict, volume: float, max_epochs: float) -> dict:
+    """Each source's target, with the excess over its limit shared out again and again."""
+    rate = volume * sum(sizes.values()) / sum(weights.values())
+    targets = {source: rate * weight for source, weight in weights.items()}
+    while excess := sum(max(targets[s] - max_epochs * sizes[s], 0) for s in sizes):
+        targets = {s: min(targets[s], max_epochs * sizes[s]) for s in sizes}
+        unfilled = [s for s in sizes if targets[s] < max_epochs * sizes[s]]
+        for source in unfilled:
+            targets[source] += excess * weights[source] / sum(weights[s] for s in unfilled)
+    return targets
+
+
 def document_table(rows: Iterable[Sequence]) -> pa.Table:
     """Rows of doc_id and text, and optionally lang and source."""
     return pa.Table.from_pylist([dict(zip(LAYOUT.names, row)) for row in rows], LAYOUT)

@@ -2,7 +2,10 @@
 
 import zlib
 from collections import Counter
+from dataclasses import replace
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -10,9 +13,18 @@ import pytest
 
 import corpus_pipeline
 from leadoff.llm import queries
+from leadoff.llm.mixing import cyclic_weights
 from leadoff.llm.simhash import fingerprint
 from leadoff.llm.statements import corpus_statement
-from tests.llm.corpus import CLASHING, ODD_ROWS, document_table, lower_ascii, words_of
+from tests.llm.corpus import (
+    CLASHING,
+    ODD_ROWS,
+    document_table,
+    lower_ascii,
+    reshared,
+    token_ids,
+    words_of,
+)
 from tests.support import assert_same_rows, run_sql
 
 TABLES = ("documents", "labels", "embeddings")
@@ -68,6 +80,22 @@ def test_the_trigram_model_beats_unigrams_on_held_out_texts(spark, rough):
     rows = held_out(queries.perplexity_scores(spark, rough), rough, "documents", "lang")
     assert rows.base_score.sum() < rows.score.sum() < 0
     assert rows.n_known.sum() < rows.n_tokens.sum()
+    assert {zlib.crc32(str(doc_id).encode()) % 7 for doc_id in rows.doc_id} == {2}
+
+
+def test_fingerprints_are_reported_in_hexadecimal(spark, tiny):
+    docs = pq.read_table(f"{tiny}/documents.parquet").to_pylist()
+    expected = {d["doc_id"]: f"{fingerprint(d['text'].encode(), 4) % 2**64:016x}" for d in docs}
+    reported = queries.near_duplicates(spark, tiny).select("doc_id", "fingerprint")
+    assert dict(reported.collect()) == expected
+
+
+def test_the_training_mix_weighs_its_sources_five_two_one(spark, tiny):
+    plan = queries.source_mix(spark, tiny).collect()
+    sizes = {row.source: row.source_size for row in plan}
+    weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(sorted(sizes))}
+    targets = {row.source: row.target for row in plan}
+    assert targets == pytest.approx(reshared(sizes, weights, 1.5, 2))
 
 
 @pytest.mark.parametrize(
@@ -116,3 +144,37 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, rough, tmp_path):
     assert saved[-1]["n_chars"].to_pylist() == [len(text) for text in mixed]
     packed = Counter(piece.doc_id for piece in pieces if piece.start == 0)
     assert packed == Counter(saved[-1]["doc_id"].to_pylist())
+
+    spelled = {}
+    for doc_id, ids in zip(saved[-1]["doc_id"].to_pylist(), token_ids(queries.TOKENIZER, mixed)):
+        spelled.setdefault((doc_id, len(ids) + 1), []).append(np.array([*ids, 1], "<u4"))
+    sequences = Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        texts = spelled[piece.doc_id, piece.doc_tokens]
+        assert piece.ids_crc32 in [zlib.crc32(ids[piece.start :][: piece.length]) for ids in texts]
+        assert piece.offset == sequences[piece.sequence_id]
+        sequences[piece.sequence_id] += piece.length
+    assert set(sorted(sequences.values())[1:]) == {2048}
+
+
+def test_the_pipeline_resumes_unless_its_settings_change(spark, tiny, tmp_path, monkeypatch):
+    def run(stop_at: str | None = None) -> str:
+        ran = []
+
+        def stage(name: str, spark, docs, sf_dir):
+            if name == stop_at:
+                raise InterruptedError
+            ran.append(name)
+            return docs
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, partial(stage, n)) for n in "ab"])
+        corpus_pipeline.run(spark, tiny, str(tmp_path))
+        return "".join(ran)
+
+    with pytest.raises(InterruptedError):
+        run(stop_at="b")
+    assert (run(), run()) == ("b", "")
+    other_mix = replace(queries.TRAINING_MIX, weights=cyclic_weights([1, 2]))
+    for name, value in (("TOKENIZER", "byte_bpe_50k.json"), ("TRAINING_MIX", other_mix)):
+        monkeypatch.setattr(queries, name, value)
+        assert (run(), run()) == ("ab", "")

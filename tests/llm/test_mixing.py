@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadoff.llm.columns import document_key
 from leadoff.llm.mixing import Mix, cyclic_weights, mix_sources, named_weights, plan_mix
-from tests.llm.corpus import ODD_ROWS, documents, prose, rows_of, words_of
+from tests.llm.corpus import ODD_ROWS, documents, prose, reshared, rows_of, words_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -20,17 +20,6 @@ ROWS = [
 ]
 
 
-def reshared(sizes: dict, weights: dict, volume: float, max_epochs: float) -> dict:
-    rate = volume * sum(sizes.values()) / sum(weights.values())
-    targets = {source: rate * weight for source, weight in weights.items()}
-    while excess := sum(max(targets[s] - max_epochs * sizes[s], 0) for s in sizes):
-        targets = {s: min(targets[s], max_epochs * sizes[s]) for s in sizes}
-        unfilled = [s for s in sizes if targets[s] < max_epochs * sizes[s]]
-        for source in unfilled:
-            targets[source] += excess * weights[source] / sum(weights[s] for s in unfilled)
-    return targets
-
-
 @pytest.mark.parametrize(("volume", "max_epochs"), [(0.05, 2.5), (1.5, 2), (9, 3)])
 def test_each_source_gives_exactly_its_target(spark, volume, max_epochs):
     sizes = Counter()
