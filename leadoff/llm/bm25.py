@@ -17,7 +17,7 @@ from leadoff.llm.words import Words, utf8
 
 # The holders of terms are counted under this many leading bits, so that the table is bounded.
 COUNTED_BITS = 22
-WEIGHT_STEPS = 64
+WEIGHT_STEPS, _WEIGHT_BITS = 64, 12
 # The usual term saturation and length normalisation.
 _K1, _B = 1.2, 0.75
 _TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -25,7 +25,7 @@ _POSTING = np.dtype([("document", np.int32), ("weight", np.float32)], align=True
 # About so many cells of a matrix product cost as much as following one posting.
 _CELLS_PER_POSTING = 160
 # Bounds on a worker's memory, which change no score.
-_MATRIX_CELLS, _STEP_CELLS = 2**23, 2**22
+_MATRIX_CELLS, _STEP_CELLS, _STEP_POSTINGS = 2**23, 2**21, 2**18
 
 
 class Terms(NamedTuple):
@@ -46,9 +46,13 @@ class Terms(NamedTuple):
         return cls(keys.astype(np.uint32), counts.astype(np.uint16), bounds)
 
     @classmethod
-    def of_rows(cls, rows: pa.Table | pa.RecordBatch) -> "Terms":
-        hashes, counts = (b"".join(rows[name].to_pylist()) for name in ("terms", "counts"))
-        bounds = bounds_of(pc.binary_length(rows["terms"]).to_numpy() // 4)
+    def of_rows(cls, rows: pa.Table | pa.RecordBatch, places: np.ndarray) -> "Terms":
+        """The terms of the rows at these places, in that order."""
+        hashes, counts = (
+            b"".join([column[place].as_buffer() for place in places.tolist()])
+            for column in (rows["terms"], rows["counts"])
+        )
+        bounds = bounds_of(pc.binary_length(rows["terms"]).to_numpy()[places] // 4)
         return cls(np.frombuffer(hashes, np.uint32), np.frombuffer(counts, np.uint16), bounds)
 
     def columns(self) -> dict[str, pa.Array]:
@@ -77,25 +81,23 @@ class Bm25Index:
 
     def __init__(self, documents: Terms, corpus: Statistics):
         self.size = len(documents.bounds) - 1
-        lengths = run_sums(documents.counts, documents.bounds)
-        damping = (_K1 * (1 - _B + _B * lengths / corpus.mean_length)).astype(np.float32)
+        if self.size > 2 ** (32 - _WEIGHT_BITS):
+            raise ValueError(f"{self.size} documents are too many for one shard")
         keys = np.empty((len(documents.hashes), 2), "<u4")
-        keys[:, 0], keys[:, 1] = np.arange(len(keys), dtype=np.uint32), documents.hashes
-        keys.view("<u8").sort(axis=0)
-        order, hashes = keys.T
-
-        bounds = run_bounds(hashes)
-        self._terms = pa.array(hashes[bounds[:-1]])
-        owners = np.repeat(np.arange(self.size, dtype=np.int32), np.diff(documents.bounds))[order]
-        counts, peaks = documents.counts[order], corpus.rarity(hashes[bounds[:-1]]) * (_K1 + 1)
-        weights = np.repeat((WEIGHT_STEPS * peaks).astype(np.float32), np.diff(bounds))
-        weights *= counts / (counts + damping[owners])
+        for part in portions(np.diff(documents.bounds), _STEP_POSTINGS):
+            own = slice(documents.bounds[part.start], documents.bounds[part.stop])
+            keys[own, 0], keys[own, 1] = _weighted(documents, part, corpus), documents.hashes[own]
+        keys.view("<u8").ravel().sort()
+
+        bounds = run_bounds(keys[:, 1])
+        self._terms = pa.array(keys[bounds[:-1], 1])
         # A last, empty list stands for all terms that no document here holds.
         self._bounds = np.append(bounds, bounds[-1])
         self._holders = np.diff(self._bounds)
-        postings = np.empty(len(owners), _POSTING)
-        postings["document"], postings["weight"] = owners, np.maximum(np.rint(weights), 1)
-        self._lists = memoryview(postings.view(np.uint64))
+        # The postings take the place of their keys.
+        keys.view(np.float32)[:, 1] = keys[:, 0] & 2**_WEIGHT_BITS - 1
+        keys[:, 0] >>= _WEIGHT_BITS
+        self._lists = memoryview(keys.view(np.uint64).ravel())
 
     def search(self, queries: Terms, own: np.ndarray, depth: int) -> Iterator[np.ndarray]:
         """The rows query, document and score for each query's best `depth` documents.
@@ -122,8 +124,8 @@ class Bm25Index:
         rows = np.full(len(self._holders), -1, np.int32)
         rows[common] = np.arange(len(common))
         matrix = np.zeros((len(common), self.size), np.float32)
-        documents, weights = self._postings(common)
-        matrix[np.repeat(rows[common], self._holders[common]), documents] = weights
+        for row, term in zip(matrix, common[:, None]):
+            row.put(*self._postings(term))
 
         for part in portions(np.diff(queries.bounds) + self.size + len(common), _STEP_CELLS):
             own = np.split(terms, queries.bounds[part.start : part.stop + 1])[1:-1]
@@ -143,6 +145,18 @@ class Bm25Index:
         return joined["document"], joined["weight"]
 
 
+def _weighted(documents: Terms, part: slice, corpus: Statistics) -> np.ndarray:
+    """For each term of some documents, its document's number followed by the bits of its weight."""
+    bounds = documents.bounds[part.start : part.stop + 1]
+    own, sizes = slice(bounds[0], bounds[-1]), np.diff(bounds)
+    counts = documents.counts[own]
+    lengths = run_sums(counts, bounds - bounds[0])
+    damping = np.repeat(_K1 * (1 - _B + _B * lengths / corpus.mean_length), sizes)
+    weights = corpus.rarity(documents.hashes[own]) * counts * (_K1 + 1) / (counts + damping)
+    steps = np.clip(np.rint(weights * WEIGHT_STEPS), 1, 2**_WEIGHT_BITS - 1).astype(np.int64)
+    return np.repeat(np.arange(part.start, part.stop) << _WEIGHT_BITS, sizes) | steps
+
+
 def _best(scores: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The row and column of each row's `depth` highest positive scores."""
     least, groups = np.ones((len(scores), 1), np.float32), 16 * depth

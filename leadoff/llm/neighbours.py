@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from leadoff.llm.arrays import release_memory
 from leadoff.llm.bm25 import COUNTED_BITS, WEIGHT_STEPS, Bm25Index, Statistics, Terms
 from leadoff.llm.frames import settle, share_package
+from leadoff.llm.tokens import release_encoder
 from leadoff.operators.selection import top_rows
 
 # What a row counts for in a shard or a block, as SQL. Even one without terms takes some room.
@@ -72,7 +73,7 @@ def _statistics(corpus: DataFrame) -> Statistics:
         # The last two slots count the documents and their words.
         totals = np.zeros(2**COUNTED_BITS + 2, np.int64)
         for batch in batches:
-            terms = Terms.of_rows(batch)
+            terms = Terms.of_rows(batch, np.arange(len(batch)))
             np.add.at(totals, terms.hashes >> 32 - COUNTED_BITS, 1)
             totals[-2:] += len(batch), int(terms.counts.sum())
         slots = np.flatnonzero(totals)
@@ -89,14 +90,16 @@ def _statistics(corpus: DataFrame) -> Statistics:
 
 
 def _search_shard(rows: pa.Table, corpus: Statistics, depth: int) -> pa.Table:
+    release_encoder()
     release_memory()
-    held = rows.filter(pc.field("home") == pc.field("shard")).sort_by("number")
-    seeds, found = rows.filter(rows["asks"]), [np.empty((len(_FOUND), 0), np.int64)]
-    askers, holders = seeds["number"], held["number"]
-    if len(holders):
-        index, queries = Bm25Index(Terms.of_rows(held), corpus), Terms.of_rows(seeds)
-        del held, seeds
-        found += index.search(queries, pc.index_in(askers, holders).fill_null(-1).to_numpy(), depth)
+    numbers, found = rows["number"].to_numpy(), [np.empty((len(_FOUND), 0), np.int64)]
+    held, asks = np.flatnonzero(pc.equal(rows["home"], rows["shard"])), np.flatnonzero(rows["asks"])
+    held = held[np.argsort(numbers[held])]
+    if len(held):
+        own = pc.index_in(numbers[asks], pa.array(numbers[held])).fill_null(-1).to_numpy()
+        index = Bm25Index(Terms.of_rows(rows, held), corpus)
+        found += index.search(Terms.of_rows(rows, asks), own, depth)
+        del index
     asking, documents, scores = np.hstack(found)
     release_memory()
-    return pa.table([askers.take(asking), holders.take(documents), scores], _FOUND)
+    return pa.table([numbers[asks][asking], numbers[held][documents], scores], _FOUND)

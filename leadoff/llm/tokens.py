@@ -4,6 +4,7 @@ If the tokenizer drops white space and encodes every word by itself, a worker as
 distinct word only once and remembers the answer.
 """
 
+import gc
 import itertools
 import os
 from collections.abc import Sequence
@@ -79,3 +80,10 @@ class TextEncoder:
 def worker_encoder(definition: str) -> TextEncoder:
     """The process's encoder, which keeps its words from one task to the next."""
     return TextEncoder(definition)
+
+
+def release_encoder() -> None:
+    """Free the process's encoder and its words, for a later step that needs the room."""
+    if worker_encoder.cache_info().currsize:
+        worker_encoder.cache_clear()
+        gc.collect()
