@@ -6,7 +6,7 @@ times that of the documents.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadoff.llm.arrays import release_memory
-from leadoff.llm.bm25 import COUNTED_BITS, WEIGHT_STEPS, Bm25Index, Statistics, Terms
+from leadoff.llm.arrays import ranges, release_memory, run_bounds
+from leadoff.llm.bm25 import COUNTED_BITS, Bm25Index, Statistics, Terms
 from leadoff.llm.frames import settle, share_package
 from leadoff.llm.tokens import release_encoder
 from leadoff.operators.selection import top_rows
@@ -24,48 +24,55 @@ from leadoff.operators.selection import top_rows
 # What a row counts for in a shard or a block, as SQL. Even one without terms takes some room.
 INDEX_BYTES = "length(terms) + length(counts) + 256"
 SHARD_BYTES = 24 * 2**20
-_SMALLEST_SHARD = 2**20
-_FOUND = ("seed", "neighbour", "score")
+_LEAST_SHARDS, _SMALLEST_SHARD = 12, 2**20
+# `is_seed` is the neighbour's. `score` is in steps of weight, and `rank` counts from 1 within the
+# shard. `lead` is the score in thousandths of the lowest that the shard offers to this seed.
+_OFFER = "seed long, neighbour long, is_seed boolean, score long, rank long, lead long"
 
 
 class NeighbourSearch:
     """Searches among any rows of a `corpus` that has the binary columns of `Terms`.
 
-    A shard of documents and a block of seeds hold about `shard_bytes`, which affects no result.
+    A shard of documents and a block of seeds each hold about `shard_bytes` at most.
     """
 
-    def __init__(self, corpus: DataFrame, shard_bytes: int = SHARD_BYTES):
+    def __init__(self, corpus: DataFrame, depth: int, shard_bytes: int = SHARD_BYTES):
         share_package(corpus.sparkSession)
-        self._context, self._shard_bytes = corpus.sparkSession.sparkContext, shard_bytes
-        self._statistics = self._context.broadcast(_statistics(corpus))
+        self._depth, self._shard_bytes = depth, shard_bytes
+        self._statistics = corpus.sparkSession.sparkContext.broadcast(_statistics(corpus))
 
-    def rank(self, rows: DataFrame, depth: int, all_bytes: int, seed_bytes: int) -> DataFrame:
-        """For each row that `is_seed`, the best `depth` others: seed, neighbour, score and rank.
+    def offers(self, rows: DataFrame, all_bytes: int, seed_bytes: int) -> DataFrame:
+        """For each row that `is_seed`, its best others in every shard, as rows of _OFFER.
 
-        Rows are known by their `number`, and the smaller wins a tie. A neighbour shares
-        at least one term with its seed. The two sizes are sums of INDEX_BYTES.
+        A shard offers a hundredth of its documents but at least `depth`, so the seed's best `depth`
+        in the corpus are always among them. Rows are known by their `number`, and the smaller wins
+        a tie. A neighbour shares a term with its seed. The two sizes are sums of INDEX_BYTES.
         """
-        busy = min(self._context.defaultParallelism, all_bytes // _SMALLEST_SHARD)
+        return self._visit(rows, all_bytes, seed_bytes, lambda offers: offers)
+
+    def claims(self, rows: DataFrame, all_bytes: int, seed_bytes: int) -> DataFrame:
+        """Of the `offers` of each neighbour, that with the lowest rank, then the greatest lead."""
+        strongest = self._visit(rows, all_bytes, seed_bytes, _strongest)
+        return top_rows(strongest, ["neighbour"], ["rank", F.desc("lead"), "seed"], 1)
+
+    def _visit(self, rows: DataFrame, all_bytes: int, seed_bytes: int, keep: Callable) -> DataFrame:
+        statistics, depth = self._statistics, self._depth
+        busy = min(_LEAST_SHARDS, all_bytes // _SMALLEST_SHARD)
         shards = max(math.ceil(all_bytes / self._shard_bytes), busy, 1)
         blocks = max(math.ceil(seed_bytes / self._shard_bytes), 1)
-        # One block after the other, so that the shuffle files of only one lie on disk at a time.
-        found = [settle(self._rank_block(rows, depth, shards, blocks, n)) for n in range(blocks)]
-        return reduce(DataFrame.union, found).withColumn("score", F.col("score") / WEIGHT_STEPS)
-
-    def _rank_block(
-        self, rows: DataFrame, depth: int, shards: int, blocks: int, block: int
-    ) -> DataFrame:
-        statistics = self._statistics
-        asks = F.col("is_seed") & (F.pmod(F.xxhash64("number"), blocks) == block)
         home = F.pmod("number", shards).cast("int")
-        visited = F.when(asks, F.sequence(F.lit(0), F.lit(shards - 1))).otherwise(F.array(home))
-        roles = asks.alias("asks"), home.alias("home"), F.explode(visited).alias("shard")
-        dealt = rows.select("number", "terms", "counts", *roles).repartitionById(shards, "shard")
-        found = dealt.groupBy("shard").applyInArrow(
-            lambda shard: _search_shard(shard, statistics.value, depth),
-            ", ".join(f"{name} long" for name in _FOUND),
-        )
-        return top_rows(found, ["seed"], [F.desc("score"), "neighbour"], depth, "rank")
+
+        def visit(block: int) -> DataFrame:
+            asks = F.col("is_seed") & (F.pmod(F.xxhash64("number"), blocks) == block)
+            visited = F.when(asks, F.sequence(F.lit(0), F.lit(shards - 1))).otherwise(F.array(home))
+            roles = asks.alias("asks"), home.alias("home"), F.explode(visited).alias("shard")
+            dealt = rows.select("number", "is_seed", "terms", "counts", *roles)
+            return dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(
+                lambda shard: _search_shard(shard, statistics.value, depth, keep), _OFFER
+            )
+
+        # One block after the other, so that the shuffle files of only one lie on disk at a time.
+        return reduce(DataFrame.union, [*map(settle, map(visit, range(1, blocks))), visit(0)])
 
 
 def _statistics(corpus: DataFrame) -> Statistics:
@@ -89,17 +96,38 @@ def _statistics(corpus: DataFrame) -> Statistics:
     return Statistics(int(size), words / size if words else 1.0, totals[:-2])
 
 
-def _search_shard(rows: pa.Table, corpus: Statistics, depth: int) -> pa.Table:
+def _search_shard(rows: pa.Table, corpus: Statistics, depth: int, keep: Callable) -> pa.Table:
     release_encoder()
     release_memory()
-    numbers, found = rows["number"].to_numpy(), [np.empty((len(_FOUND), 0), np.int64)]
-    held, asks = np.flatnonzero(pc.equal(rows["home"], rows["shard"])), np.flatnonzero(rows["asks"])
-    held = held[np.argsort(numbers[held])]
+    numbers = rows["number"].to_numpy()
+    order, offers = np.argsort(numbers), np.empty((5, 0), np.int64)
+    held = order[pc.equal(rows["home"], rows["shard"]).to_numpy()[order]]
+    asks = order[rows["asks"].to_numpy()[order]]
     if len(held):
-        own = pc.index_in(numbers[asks], pa.array(numbers[held])).fill_null(-1).to_numpy()
+        own = pc.index_in(asks, pa.array(held)).fill_null(-1).to_numpy()
         index = Bm25Index(Terms.of_rows(rows, held), corpus)
-        found += index.search(Terms.of_rows(rows, asks), own, depth)
+        for found in index.search(Terms.of_rows(rows, asks), own, max(depth, len(held) // 100)):
+            offers = keep(np.hstack([offers, _ranked(found)]))
         del index
-    asking, documents, scores = np.hstack(found)
+    asking, documents, *figures = offers
     release_memory()
-    return pa.table([numbers[asks][asking], numbers[held][documents], scores], _FOUND)
+    named = numbers[asks[asking]], numbers[held[documents]], rows["is_seed"].take(held[documents])
+    return pa.table([*named, *figures], ["seed", "neighbour", "is_seed", "score", "rank", "lead"])
+
+
+def _ranked(found: np.ndarray) -> np.ndarray:
+    """Add each match's rank and lead to the matches of some queries, each query's best first."""
+    asking, _, scores = found
+    bounds = run_bounds(asking)
+    sizes = np.diff(bounds)
+    leads = 1000 * scores // np.repeat(scores[bounds[1:] - 1], sizes)
+    return np.vstack([found, ranges(np.ones_like(sizes), sizes), leads])
+
+
+def _strongest(offers: np.ndarray) -> np.ndarray:
+    asking, documents, _, ranks, leads = offers
+    lowest = np.full(documents.max(initial=0) + 1, ranks.max(initial=0))
+    np.minimum.at(lowest, documents, ranks)
+    tied = np.flatnonzero(ranks == lowest[documents])
+    order = tied[np.lexsort([asking[tied], -leads[tied], documents[tied]])]
+    return offers[:, order[run_bounds(documents[order])[:-1]]]

@@ -44,10 +44,10 @@ def pack_documents(
     sequence. Sequence ids are unique but not consecutive, and at most one sequence is short.
 
     A seed's query is made of all its words, and every unused document is a candidate, so the work
-    grows with the square of the corpus. A search returns `depth` neighbours, and a seed that loses
-    them to others asks again. Searches end when the unfinished sequences are down to the share
-    `left_over` of the texts; `fill_sequences` has the details. The sequences depend on the rows
-    alone, not on their order, partitioning or `shard_bytes`.
+    grows with the square of the corpus. Each shard offers a seed at least `depth` neighbours, and a
+    seed that loses them to others asks again. Searches end when the unfinished sequences are down
+    to the share `left_over` of the texts; `fill_sequences` has the details. The sequences depend on
+    the rows and these settings alone, not on the rows' order or partitioning, or on the cluster.
 
     A null or empty text is the end id alone, and a very long one spans many sequences. Every row is
     a document, whatever its id; a hash of id and text breaks ties. A seed is never offered a copy
@@ -57,10 +57,10 @@ def pack_documents(
     id_type = np.min_scalar_type(max(Tokenizer.from_str(definition).get_vocab_size(), end_id))
     stored = _tokenized(docs, definition, id_type.type(end_id))
     stored = settle(stored.withColumn("slot", F.monotonically_increasing_id()))
-    neighbours = NeighbourSearch(stored, shard_bytes)
+    neighbours = NeighbourSearch(stored, depth, shard_bytes)
 
     def search(roles: DataFrame, *index_bytes: int) -> DataFrame:
-        return neighbours.rank(stored.join(roles, "slot"), depth, *index_bytes)
+        return neighbours.claims(stored.join(roles, "slot"), *index_bytes)
 
     tokens = f"length(ids) div {id_type.itemsize} AS tokens"
     draw = "xxhash64(doc_id, content) AS draw"
