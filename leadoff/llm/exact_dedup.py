@@ -4,9 +4,10 @@ The first pass hashes every text and builds a filter of the bits that at least t
 second pass probes it: a row with a bit outside the filter is certainly unique and goes straight
 through, and only the others are grouped by their digest.
 
-The filter is built as a table that grows with the corpus, and then folded to a fixed largest size
-for broadcast. By then it holds little but the repeated texts, and stays sharp up to some 20 million
-of those. Beyond that more rows take the exact path, and the result stays the same.
+Each task sums its rows into three numbers per block of the filter. That table grows with the
+corpus, and is then folded to a fixed largest size for broadcast. By then it holds little but the
+repeated texts, and stays sharp up to some 20 million of those. Beyond that more rows take the exact
+path, and the result stays the same.
 
 Texts are equal if they are identical after lower-casing A-Z; a null text is empty. A null id is
 smaller than any other. An empty table gives an empty result. Texts of any length are compared
@@ -15,6 +16,7 @@ whole, and other columns play no part, whatever their names.
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,10 +44,12 @@ class RepeatFilter:
         n_rows = digests.count() or 1
         size = min(n_rows, max_blocks)
         block = _block(_DIGEST, size * math.ceil(n_rows / size)).alias("block")
-        bits = digests.select(block, F.explode(F.array(*_bits(_DIGEST))).alias("bit"))
-        set_twice = bits.groupBy("block", "bit").count().where(F.col("count") > 1)
-        blocks = set_twice.groupBy("block").agg(F.bit_or("bit").alias("bits"))
-        matchable = blocks.where(F.bit_count("bits") >= _BITS_PER_ROW)
+        bits = digests.select(block, reduce(Column.bitwiseOR, _bits(_DIGEST)).alias("bits"))
+        sums = F.count("*"), F.bit_or("bits"), F.bit_xor("bits")
+        blocks = bits.groupBy("block").agg(*sums).toDF("block", "rows", "seen", "odd")
+        parts = [_set_twice(part) for part in range(_BITS_PER_ROW)]
+        matchable = blocks.where(~F.array_contains(F.array(*parts), 0))
+        matchable = matchable.withColumn("bits", reduce(Column.bitwiseOR, parts))
         folded = matchable.groupBy((F.col("block") % size).alias("key"))
         return cls(settle(folded.agg(F.bit_or("bits").alias("bits"))), size)
 
@@ -109,3 +113,15 @@ def _bits(digest: str) -> list[Column]:
         F.expr(f"shiftleft(1L, {part * width} + int(pmod(xxhash64({digest}, {part}), {width})))")
         for part in range(_BITS_PER_ROW)
     ]
+
+
+def _set_twice(part: int) -> Column:
+    """The bits in one part of a block that several rows may have set.
+
+    Every row sets one. If the bits that were set an even number of times account for all rows
+    beyond one for each bit, they are the only ones. Otherwise any bit that was seen may be.
+    """
+    width = 64 // _BITS_PER_ROW
+    seen = f"(seen & shiftleft({2**width - 1}L, {part * width}))"
+    even = f"({seen} & ~odd)"
+    return F.expr(f"if(rows = bit_count({seen}) + bit_count({even}), {even}, {seen})")
