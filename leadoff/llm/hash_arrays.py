@@ -12,6 +12,7 @@ that each keep to a few shards.
 
 import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from uuid import uuid4
@@ -51,9 +52,8 @@ class HashArrays:
         counts = np.zeros((len(hashes), self.width), np.int64)
         for number, asked in places_by_value(shard_of(hashes, self.shards)):
             if shard := self._shard(number):
-                found, entries = shard.find(hashes[asked], self.shards)
-                stored = shard.counts.reshape(-1, self.width)
-                counts[asked[found]] = stored.take(_unpacked(shard.rows, entries), axis=0)
+                found, stored = shard.look_up(hashes[asked], self.shards, self.width)
+                counts[asked[found]] = stored
         return counts.take(kinds, axis=0).T
 
     def _shard(self, number: int) -> "_Shard | None":
@@ -68,27 +68,34 @@ class HashArrays:
 
 @dataclass(frozen=True)
 class _Shard:
+    """An entry is its hash's tail, and a packed *ending*: its tip, then its row of `counts`."""
+
     directory: np.ndarray
     tails: np.ndarray
-    tips: np.ndarray
-    rows: np.ndarray
+    endings: np.ndarray
     counts: np.ndarray
 
-    def find(self, hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-        """Which hashes are present, and the entries of those, by binary search in their buckets."""
-        bits = (len(self.directory) - 1).bit_length() - 1
+    def look_up(self, hashes: np.ndarray, shards: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are present, and the counts of those, by binary search in their buckets."""
+        counts = self.counts.reshape(-1, width)
+        bits, row_bits = (len(self.directory) - 1).bit_length() - 1, _row_bits(len(counts))
         buckets, tails, tips = _divide(hashes, bits, shards)
-        entries = self.directory[buckets].astype(np.int64)
-        ends = self.directory[buckets + 1].astype(np.int64)
-        for power in reversed(range(int((ends - entries).max()).bit_length())):
-            ahead = entries + 2**power
-            met = self.tails.take(ahead, mode="clip")
-            reached, tied = met < tails, np.flatnonzero(met == tails)
-            reached[tied] = _unpacked(self.tips, ahead[tied]) <= tips[tied]
-            entries += (reached & (ahead < ends)) * 2**power
-        found = (entries < ends) & (self.tails.take(entries, mode="clip") == tails)
-        found &= _unpacked(self.tips, entries) == tips
-        return found, entries[found]
+        starts, ends = (self.directory[at].astype(np.int64) for at in (buckets, buckets + 1))
+        entries = _last_that(lambda at: self.tails.take(at, mode="clip") <= tails, starts, ends)
+        found = (starts < ends) & (self.tails.take(entries, mode="clip") == tails)
+        endings = _unpacked(self.endings, entries)
+        # Hashes seldom share a bucket and a tail, and only then is there a search among the tips.
+        if len(passed := np.flatnonzero(found & (endings >> row_bits > tips))):
+
+            def is_reached(at: np.ndarray) -> np.ndarray:
+                by_tip = _unpacked(self.endings, at) >> row_bits <= tips[passed]
+                return by_tip | (self.tails[at] < tails[passed])
+
+            earlier = _last_that(is_reached, starts[passed], entries[passed] + 1)
+            found[passed] = self.tails[earlier] == tails[passed]
+            endings[passed] = _unpacked(self.endings, earlier)
+        found &= endings >> row_bits == tips
+        return found, counts.take(endings[found] & 2**row_bits - 1, axis=0)
 
 
 def write_shard(uri: str, number: int, hashes: np.ndarray, counts: np.ndarray, shards: int) -> None:
@@ -103,8 +110,7 @@ def write_shard(uri: str, number: int, hashes: np.ndarray, counts: np.ndarray, s
     shard = _Shard(
         directory=bounds_of(np.bincount(buckets, minlength=2**bits)).astype(np.uint32),
         tails=tails,
-        tips=_packed(tips),
-        rows=_packed(rows[order]),
+        endings=_packed(tips << _row_bits(len(places)) | rows[order]),
         counts=counts[:, places].T.ravel(),
     )
     lists = {name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in vars(shard).items()}
@@ -128,10 +134,25 @@ def _divide(hashes: np.ndarray, bits: int, shards: int) -> tuple[np.ndarray, ...
     return (hashes >> (64 - bits)).view(np.int64), tails, tips
 
 
+def _last_that(
+    holds: Callable[[np.ndarray], np.ndarray], starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """In each range, the last place at which a condition still holds, or else the range's start."""
+    places, lasts = starts, np.maximum(ends - 1, starts)
+    for power in reversed(range(int((lasts - starts).max()).bit_length())):
+        ahead = np.minimum(places + 2**power, lasts)
+        places = places + (ahead - places) * holds(ahead)
+    return places
+
+
+def _row_bits(n_rows: int) -> int:
+    return (n_rows - 1).bit_length()
+
+
 def _packed(values: np.ndarray) -> np.ndarray:
-    """Integers below 2^32 end to end in as few bits as the largest has, and last that width."""
+    """Integers below 2^56 end to end in as few bits as the largest has, and last that width."""
     width = int(values.max(initial=0)).bit_length()
-    octets = values.astype("<u4").view(np.uint8).reshape(-1, 4)
+    octets = values.astype("<u8").view(np.uint8).reshape(-1, 8)
     bits = np.unpackbits(octets, axis=1, count=width, bitorder="little")
     return np.append(np.packbits(bits, bitorder="little"), np.uint8([0] * 7 + [width]))
 
