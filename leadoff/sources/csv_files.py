@@ -1,18 +1,22 @@
 """CSV with a header, in a dialect that returns any text exactly as it was written."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from leadoff.sources.files import literal_path
-from leadoff.sources.schemas import Table, ddl
+from leadoff.operators.columns import quoted
+from leadoff.sources.csv_records import RECORD, leaves_quotes_open, whole_records
+from leadoff.sources.files import literal_path, task_bytes
+from leadoff.sources.schemas import SchemaError, Table, ddl
+from leadoff.workspace import new_run_dir
 
 log = logging.getLogger(__name__)
 
-# Quoted line breaks make a file unsplittable, so files are kept small enough for one task.
+# Quoted line breaks make a file costly to split, so files are kept small enough for one task.
 ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {
@@ -28,9 +32,7 @@ _WRITE_OPTIONS = {
     "maxRecordsPerFile": ROWS_PER_FILE,
 }
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-# A line that ends outside of quotes.
-_WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+_COMPRESSED = r"\.(deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -61,32 +63,76 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
 def files_by_header(spark: SparkSession, paths: Sequence[str]) -> list[tuple[list[str], bool]]:
     """The files that agree in their header and in whether any of their records spans lines.
 
-    Only a file with such a record must be parsed by one task. This test reads plain lines, so many
+    Spark's parser can split only a file without such a record. This test reads plain lines, so many
     tasks share even a single file.
     """
     line, is_first_split = F.col("value"), F.col("_metadata.file_block_start") == 0
     header = F.first(F.when(is_first_split & (line != ""), F.xxhash64(line)), ignorenulls=True)
-    is_open = F.when(line.contains('"'), ~line.rlike(_WHOLE_RECORD)).otherwise(False)
+    is_open = leaves_quotes_open(line)
     by_file = spark.read.text(list(paths)).groupBy("_metadata.file_path")
     described = by_file.agg(header.alias("header"), F.max(is_open).alias("spans_lines"))
     groups = described.groupBy("header", "spans_lines").agg(F.collect_list("file_path")).collect()
     return sorted((sorted(map(literal_path, uris)), spans_lines) for _, spans_lines, uris in groups)
 
 
+def load_csv(
+    spark: SparkSession, paths: Sequence[str], layout: Mapping[str, str], **options
+) -> DataFrame:
+    """Files with one header, whose columns `layout` lists in order, before those of their folders.
+
+    No file is parsed by one task if it is larger than a task should read and not compressed. The
+    option `multiLine` says whether records may span lines. Every row has its `_metadata`.
+    """
+    if not (options["multiLine"] and _has_large_file(spark, paths)):
+        rows = csv_reader(spark).load(list(paths), "csv", ddl(layout), **options)
+        return rows.select("*", "_metadata")
+    in_folders = spark.read.load(list(paths), "text", **options).columns[1:]
+    folders = {name: layout[name] for name in in_folders}
+    fields = {name: kind for name, kind in layout.items() if name not in folders}
+    parsed = F.from_csv(RECORD, ddl(fields), {**_DIALECT, "mode": "FAILFAST"})
+    records = whole_records(spark, paths, folders, **options).withColumn(RECORD, parsed)
+    return records.select(f"{RECORD}.*", *map(quoted, folders), "_metadata")
+
+
 def read_csv(
     spark: SparkSession, path: str, table: Table | None = None, line_end: str | None = None
 ) -> DataFrame:
     """Read CSV files by the names in their header. Types are inferred only without a `table`.
 
     Line ends are detected unless `line_end` is given; giving it keeps carriage returns inside
-    quoted text as they are. Unless a record spans lines, large files are split among tasks.
+    quoted text as they are. Large files are split among tasks, also if their records span lines.
     """
-    multi_line = any(spans_lines for _, spans_lines in files_by_header(spark, [path]))
-    reader = csv_reader(spark).option("multiLine", multi_line)
+    groups = files_by_header(spark, [path])
+    options = {"multiLine": any(spans_lines for _, spans_lines in groups)}
     if line_end:
-        reader = reader.option("lineSep", line_end)
-    if table is None:
-        return reader.csv(path, inferSchema=True)
+        options["lineSep"] = line_end
+    reader = csv_reader(spark).options(**options)
     header = reader.csv(path).columns
-    table.check_names(header)
-    return reader.csv(path, ddl({name: table.columns.get(name, "string") for name in header}))
+    is_joined = options["multiLine"] and _has_large_file(spark, [path])
+    if is_joined and len({tuple(reader.csv(own[0]).columns) for own, _ in groups}) > 1:
+        raise SchemaError(f"the files of {path} differ in their header")
+    if table is not None:
+        table.check_names(header)
+        layout = {name: table.columns.get(name, "string") for name in header}
+    elif is_joined:
+        texts = load_csv(spark, [path], dict.fromkeys(header, "string"), **options)
+        layout = _inferred_layout(texts.drop("_metadata"))
+    else:
+        return reader.csv(path, inferSchema=True)
+    return load_csv(spark, [path], layout, **options).drop("_metadata")
+
+
+def _has_large_file(spark: SparkSession, paths: Sequence[str]) -> bool:
+    """Whether a file could be split, and should be. Only the listing is read."""
+    listed = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    is_large = (F.col("length") > task_bytes(spark)) & ~F.col("path").rlike(_COMPRESSED)
+    return not listed.where(is_large).isEmpty()
+
+
+def _inferred_layout(texts: DataFrame) -> dict[str, str]:
+    """The types that Spark infers for these fields, from a copy without line breaks."""
+    path = new_run_dir(texts.sparkSession)
+    flat = [F.translate(quoted(name), "\r\n", "__").alias(name) for name in texts.columns]
+    write_csv(texts.select(*flat), path)
+    reader = csv_reader(texts.sparkSession)
+    return dict(reader.csv(path, inferSchema=True, multiLine=False).dtypes)

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadoff.sources.csv_files import csv_reader, files_by_header
+from leadoff.sources.csv_files import csv_reader, files_by_header, load_csv
 from leadoff.sources.files import literal_path
 from leadoff.sources.schemas import ddl
 
@@ -30,8 +30,9 @@ class FileGroup(NamedTuple):
     options: Mapping[str, object]
 
     def read(self, spark: SparkSession, layout: Mapping[str, str]) -> DataFrame:
-        reader = csv_reader(spark) if self.format == "csv" else spark.read
-        return reader.load(list(self.paths), self.format, ddl(layout), **self.options)
+        if self.format == "csv":
+            return load_csv(spark, self.paths, layout, **self.options)
+        return spark.read.load(list(self.paths), self.format, ddl(layout), **self.options)
 
 
 def csv_groups(spark: SparkSession, paths: Sequence[str], **options) -> list[FileGroup]:

@@ -23,6 +23,12 @@ def literal_path(file_uri: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(file_uri))
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """The most that the session lets one task read of files that can be split."""
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, located = _locate(spark, path)
     return system.exists(located)
