@@ -3,10 +3,13 @@
 Terms are weighted by the statistics of the whole corpus, so that the shards' best documents can be
 merged by score. No term, shard or document is skipped, and the work grows with the number of seeds
 times that of the documents.
+
+A search shuffles every document once and writes every seed once. Each shard builds its index one
+time, and streams the seeds past it from the shared folder.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from leadoff.llm.arrays import ranges, release_memory, run_bounds
 from leadoff.llm.bm25 import COUNTED_BITS, Bm25Index, Statistics, Terms
 from leadoff.llm.frames import settle, share_package
+from leadoff.llm.posted import PostedTable, tasks_can_read_shared_folder
 from leadoff.llm.tokens import release_encoder
 from leadoff.operators.selection import top_rows
 
@@ -29,17 +33,22 @@ _LEAST_SHARDS, _SMALLEST_SHARD = 12, 2**20
 # shard. `lead` is the score in thousandths of the lowest that the shard offers to this seed.
 _OFFER = "seed long, neighbour long, is_seed boolean, score long, rank long, lead long"
 
+# Takes a shard's documents and blocks of seeds, and returns rows of _OFFER.
+type _ShardSearch = Callable[[pa.Table, Iterable[pa.Table]], pa.Table]
+
 
 class NeighbourSearch:
     """Searches among any rows of a `corpus` that has the binary columns of `Terms`.
 
-    A shard of documents and a block of seeds each hold about `shard_bytes` at most.
+    A shard of documents and a block of seeds each hold about `shard_bytes` at most. Where only
+    Spark can open the shared folder, the blocks are shuffled to the shards, with the same results.
     """
 
     def __init__(self, corpus: DataFrame, depth: int, shard_bytes: int = SHARD_BYTES):
         share_package(corpus.sparkSession)
         self._depth, self._shard_bytes = depth, shard_bytes
         self._statistics = corpus.sparkSession.sparkContext.broadcast(_statistics(corpus))
+        self._posts_seeds = tasks_can_read_shared_folder(corpus.sparkSession)
 
     def offers(self, rows: DataFrame, all_bytes: int, seed_bytes: int) -> DataFrame:
         """For each row that `is_seed`, its best others in every shard, as rows of _OFFER.
@@ -59,20 +68,42 @@ class NeighbourSearch:
         statistics, depth = self._statistics, self._depth
         busy = min(_LEAST_SHARDS, all_bytes // _SMALLEST_SHARD)
         shards = max(math.ceil(all_bytes / self._shard_bytes), busy, 1)
+        home = F.pmod("number", shards).cast("int").alias("home")
+        rows = rows.select("number", "is_seed", "terms", "counts", home)
+
+        def search(held: pa.Table, blocks: Iterable[pa.Table]) -> pa.Table:
+            return _search_shard(held, blocks, statistics.value, depth, keep)
+
+        if self._posts_seeds:
+            return _with_posted_seeds(rows, shards, self._shard_bytes, search)
         blocks = max(math.ceil(seed_bytes / self._shard_bytes), 1)
-        home = F.pmod("number", shards).cast("int")
+        return _with_shuffled_seeds(rows, shards, blocks, search)
+
+
+def _with_posted_seeds(
+    rows: DataFrame, shards: int, block_bytes: int, search: _ShardSearch
+) -> DataFrame:
+    seeds = PostedTable.of(rows.where("is_seed").select("number", "terms", "counts"))
+    by_shard = rows.repartitionById(shards, "home").groupBy("home")
+    return by_shard.applyInArrow(lambda held: search(held, seeds.blocks(block_bytes)), _OFFER)
+
+
+def _with_shuffled_seeds(
+    rows: DataFrame, shards: int, blocks: int, search: _ShardSearch
+) -> DataFrame:
+    def search_among(dealt: pa.Table) -> pa.Table:
+        held = dealt.filter(pc.equal(dealt["home"], dealt["shard"]))
+        return search(held, [dealt.filter(dealt["asks"])])
 
-        def visit(block: int) -> DataFrame:
-            asks = F.col("is_seed") & (F.pmod(F.xxhash64("number"), blocks) == block)
-            visited = F.when(asks, F.sequence(F.lit(0), F.lit(shards - 1))).otherwise(F.array(home))
-            roles = asks.alias("asks"), home.alias("home"), F.explode(visited).alias("shard")
-            dealt = rows.select("number", "is_seed", "terms", "counts", *roles)
-            return dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(
-                lambda shard: _search_shard(shard, statistics.value, depth, keep), _OFFER
-            )
+    def visit(block: int) -> DataFrame:
+        asks = F.col("is_seed") & (F.pmod(F.xxhash64("number"), blocks) == block)
+        visited = F.when(asks, F.sequence(F.lit(0), F.lit(shards - 1))).otherwise(F.array("home"))
+        dealt = rows.select("*", asks.alias("asks"), F.explode(visited).alias("shard"))
+        by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
+        return by_shard.applyInArrow(search_among, _OFFER)
 
-        # One block after the other, so that the shuffle files of only one lie on disk at a time.
-        return reduce(DataFrame.union, [*map(settle, map(visit, range(1, blocks))), visit(0)])
+    # One block after the other, so that the shuffle files of only one lie on disk at a time.
+    return reduce(DataFrame.union, [*map(settle, map(visit, range(1, blocks))), visit(0)])
 
 
 def _statistics(corpus: DataFrame) -> Statistics:
@@ -96,22 +127,26 @@ def _statistics(corpus: DataFrame) -> Statistics:
     return Statistics(int(size), words / size if words else 1.0, totals[:-2])
 
 
-def _search_shard(rows: pa.Table, corpus: Statistics, depth: int, keep: Callable) -> pa.Table:
+def _search_shard(
+    held: pa.Table, blocks: Iterable[pa.Table], corpus: Statistics, depth: int, keep: Callable
+) -> pa.Table:
     release_encoder()
     release_memory()
-    numbers = rows["number"].to_numpy()
-    order, offers = np.argsort(numbers), np.empty((5, 0), np.int64)
-    held = order[pc.equal(rows["home"], rows["shard"]).to_numpy()[order]]
-    asks = order[rows["asks"].to_numpy()[order]]
+    order = np.argsort(held["number"].to_numpy())
+    numbers, offers = held["number"].to_numpy()[order], np.empty((5, 0), np.int64)
     if len(held):
-        own = pc.index_in(asks, pa.array(held)).fill_null(-1).to_numpy()
-        index = Bm25Index(Terms.of_rows(rows, held), corpus)
-        for found in index.search(Terms.of_rows(rows, asks), own, max(depth, len(held) // 100)):
-            offers = keep(np.hstack([offers, _ranked(found)]))
+        index = Bm25Index(Terms.of_rows(held, order), corpus)
+        for seeds in blocks:
+            asking = seeds["number"].to_numpy()
+            own = pc.index_in(asking, pa.array(numbers)).fill_null(-1).to_numpy()
+            queries = Terms.of_rows(seeds, np.arange(len(seeds)))
+            for found in index.search(queries, own, max(depth, len(held) // 100)):
+                found[0] = asking[found[0]]
+                offers = keep(np.hstack([offers, _ranked(found)]))
         del index
     asking, documents, *figures = offers
     release_memory()
-    named = numbers[asks[asking]], numbers[held[documents]], rows["is_seed"].take(held[documents])
+    named = asking, numbers[documents], held["is_seed"].take(order[documents])
     return pa.table([*named, *figures], ["seed", "neighbour", "is_seed", "score", "rank", "lead"])
 
 
