@@ -5,8 +5,9 @@ its own windows and sends each hash on only once, so a passage that a third of a
 costs its shard one record per batch. The shards find the hashes that arrive twice. Those windows
 are brought together by batch again and merged into maximal intervals, which are cut from the texts.
 
-Windows are compared by hash alone: among n windows, one is wrongly removed with a chance of about
-n / 2**64.
+A second, independent hash confirms each repeat. It picks the window's shard, and 16 more of its bits
+travel with the first hash. As a shard is bounded, the chance that a given window is wrongly removed
+stays near 2**-59 at the default size, however large the corpus.
 """
 
 from collections.abc import Iterator
@@ -32,8 +33,9 @@ from leadoff.llm.words import Words, text_function, text_slices
 
 # Odd, so that it has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
-# A record is its kind, its batch, a word position there, and a window's hash and 0 or the two
-# halves of a document's key.
+_CHECK_BITS = 16
+# A record is its kind, its batch, a word position there, and a window's hash and check bits or the
+# two halves of a document's key.
 _DOCUMENT, _SINGLE, _REPEATED = range(3)
 _INTERVALS = "array<struct<start: long, end: long>>"
 _MERGED = f"key struct<id: long, content: long>, intervals {_INTERVALS}"
@@ -82,6 +84,24 @@ def window_hashes(word_hashes: np.ndarray, starts: np.ndarray, window: int) -> n
     return (prefixes[starts + window] - prefixes[starts]) * inverse_powers[starts]
 
 
+def confirmed_repeats(hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mark the pairs of hash and check that occur more than once, and all but one of each."""
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    is_suspect = np.zeros(len(hashes), bool)
+    is_suspect[1:] = ordered[1:] == ordered[:-1]
+    is_suspect[:-1] |= is_suspect[1:]
+    suspects = order[is_suspect]
+    suspects = suspects[np.lexsort([checks[suspects], hashes[suspects]])]
+    earlier, later = suspects[:-1], suspects[1:]
+    same = (hashes[earlier] == hashes[later]) & (checks[earlier] == checks[later])
+    surplus = np.zeros(len(hashes), bool)
+    surplus[later[same]] = True
+    repeated = surplus.copy()
+    repeated[earlier[same]] = True
+    return repeated, surplus
+
+
 def _send_windows(
     batches: Iterator[pa.RecordBatch], window: int, exchange: Exchange
 ) -> Iterator[pa.RecordBatch]:
@@ -94,33 +114,24 @@ def _send_windows(
         yield exchange.send(records, hash_fields(records[1:2]))
 
         starts = ranges(firsts, np.maximum(words.counts - window + 1, 0))
-        hashes = mix_bits(window_hashes(words.hashes(), starts, window))
-        repeated, surplus = _count(hashes)
-        # Surplus occurrences are settled. They go without their hash, to any shard.
-        kinds, values = np.where(repeated, _REPEATED, _SINGLE), hashes.view(np.int64) * ~surplus
-        records = np.stack(np.broadcast_arrays(kinds, number, starts, values, 0))
-        hashes[surplus] = hash_fields(records[1:3, surplus])
-        yield exchange.send(records, hashes)
-
-
-def _count(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mark the hashes that occur more than once, and all but one occurrence of each."""
-    order = np.argsort(hashes)
-    ordered = hashes[order]
-    pairs = np.flatnonzero(ordered[1:] == ordered[:-1])
-    surplus = np.zeros(len(hashes), bool)
-    surplus[order[pairs + 1]] = True
-    repeated = surplus.copy()
-    repeated[order[pairs]] = True
-    return repeated, surplus
+        spelled = words.hashes()
+        hashes = mix_bits(window_hashes(spelled, starts, window))
+        seconds = mix_bits(window_hashes(hash_fields([spelled]), starts, window))
+        repeated, surplus = confirmed_repeats(hashes, seconds)
+        # Surplus occurrences are settled. They go without their hashes, to any shard.
+        kinds = np.where(repeated, _REPEATED, _SINGLE)
+        values = [each.view(np.int64) * ~surplus for each in (hashes, seconds >> 64 - _CHECK_BITS)]
+        records = np.stack(np.broadcast_arrays(kinds, number, starts, *values))
+        seconds[surplus] = hash_fields(records[1:3, surplus])
+        yield exchange.send(records, seconds)
 
 
 def _return_repeated(records: np.ndarray, exchange: Exchange) -> pa.Table:
     """Count one shard's windows, and send the repeated ones and the documents on by batch."""
-    kinds, _, _, values, _ = records
+    kinds, _, _, hashes, checks = records
     windows = np.flatnonzero(kinds != _DOCUMENT)
-    kinds[windows[_count(values[windows])[0]]] = _REPEATED
-    values[windows] = 0
+    kinds[windows[confirmed_repeats(hashes[windows], checks[windows])[0]]] = _REPEATED
+    hashes[windows] = checks[windows] = 0
     records = records.compress(kinds != _SINGLE, axis=1)
     return pa.table(exchange.send(records, hash_fields(records[1:2])))
 

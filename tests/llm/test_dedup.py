@@ -4,14 +4,17 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from leadoff.llm import frames
 from leadoff.llm.columns import BLANKS
 from leadoff.llm.exact_dedup import RepeatFilter, drop_exact_duplicates, find_exact_duplicates
 from leadoff.llm.line_dedup import drop_repeated_lines
-from leadoff.llm.substring_dedup import remove_repeated_passages
+from leadoff.llm.substring_dedup import confirmed_repeats, remove_repeated_passages
 from tests.llm.corpus import ODD_ROWS, documents, in_order, lower_ascii, prose, rows_of, words_of
 
 
@@ -106,6 +109,14 @@ def test_every_word_in_a_repeated_window_is_removed(spark, either_join, window):
     assert in_order((*row[:-1], words_of(row[-1])) for row in found) == expected
 
 
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 2))))
+def test_windows_whose_first_hashes_collide_are_told_apart_by_the_second(pairs):
+    repeated, surplus = confirmed_repeats(*np.array(pairs, np.uint64).reshape(-1, 2).T)
+    counts = Counter(pairs)
+    assert repeated.tolist() == [counts[pair] > 1 for pair in pairs]
+    assert sorted(pairs[place] for place in np.flatnonzero(~surplus)) == sorted(counts)
+
+
 def test_what_stays_of_a_text_keeps_its_spacing(spark):
     rows = [(1, " Title\n\nx y z\nrest,\tof it\n"), (2, "intro\nx  y z"), (3, "left\n alone ")]
     result = remove_repeated_passages(documents(spark, rows), window=3)
