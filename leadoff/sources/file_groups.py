@@ -6,7 +6,7 @@ executors therefore look at every file, and each group is then read with its own
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -51,17 +51,10 @@ def parquet_groups(spark: SparkSession, paths: Sequence[str], **options) -> list
 
     A damaged file joins the first group, so that only the jobs that need its rows fail.
     """
-    try:
-        return [FileGroup("parquet", paths, _stored_columns(spark, paths, options), options)]
-    except (Py4JJavaError, PySparkException) as error:
-        if "CANNOT_MERGE" not in str(error):
-            raise
+    if (columns := _stored_columns(spark, paths, options)) is not None:
+        return [FileGroup("parquet", paths, columns, options)]
     groups: list[FileGroup] = []
-    for alike in _files_by_footer(spark, paths):
-        try:
-            columns = _stored_columns(spark, alike[:1], options)
-        except AnalysisException:
-            columns = {}
+    for alike, columns in _agreeing_files(spark, paths, options):
         group = next((each for each in groups if _agree(each.columns, columns)), None)
         if group is None:
             groups.append(group := FileGroup("parquet", [], {}, options))
@@ -70,9 +63,43 @@ def parquet_groups(spark: SparkSession, paths: Sequence[str], **options) -> list
     return groups
 
 
-def _stored_columns(spark: SparkSession, paths: Sequence[str], options: Mapping) -> dict[str, str]:
+def _agreeing_files(
+    spark: SparkSession, paths: Sequence[str], options: Mapping
+) -> Iterator[tuple[list[str], dict[str, str]]]:
+    """All files, in sets whose types agree, each with its columns.
+
+    Those that only Spark can open are halved, in the order of their names, until their footers
+    merge. The number of jobs thus follows the changes of type rather than the number of files.
+    """
+
+    def columns_of(files: list[str]) -> dict[str, str] | None:
+        try:
+            return _stored_columns(spark, files, options)
+        except AnalysisException:
+            return {}
+
+    def halved(files: list[str]) -> Iterator[tuple[list[str], dict[str, str]]]:
+        if (columns := columns_of(files)) is not None or len(files) == 1:
+            yield files, columns or {}
+        else:
+            yield from halved(files[: len(files) // 2])
+            yield from halved(files[len(files) // 2 :])
+
+    for files, are_alike in _files_by_footer(spark, paths):
+        yield from [(files, columns_of(files[:1]))] if are_alike else halved(files)
+
+
+def _stored_columns(
+    spark: SparkSession, paths: Sequence[str], options: Mapping
+) -> dict[str, str] | None:
+    """The columns of all the files together, or None if their types conflict."""
     reader = spark.read.options(mergeSchema=True, ignoreCorruptFiles=True, **options)
-    return dict(reader.parquet(*paths).dtypes)
+    try:
+        return dict(reader.parquet(*paths).dtypes)
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        return None
 
 
 def _agree(first: Mapping[str, str], second: Mapping[str, str]) -> bool:
@@ -80,14 +107,14 @@ def _agree(first: Mapping[str, str], second: Mapping[str, str]) -> bool:
     return len(columns) == len({name.lower() for name, _ in columns})
 
 
-def _files_by_footer(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
-    """The files that declare the same schema. One that Arrow cannot open stands alone."""
+def _files_by_footer(spark: SparkSession, paths: Sequence[str]) -> list[tuple[list[str], bool]]:
+    """The files of each declared schema with True, and those that Arrow cannot open with False."""
 
-    def schema_text(uri: str) -> str:
+    def schema_text(uri: str) -> str | None:
         try:
             fields = pq.read_metadata(re.sub("^s3a:", "s3:", uri)).schema
         except (OSError, pa.ArrowException):
-            return uri
+            return None
         return repr([(each.path, each.physical_type, str(each.logical_type)) for each in fields])
 
     def schema_texts(uris: pa.Array) -> pa.Array:
@@ -96,4 +123,4 @@ def _files_by_footer(spark: SparkSession, paths: Sequence[str]) -> list[list[str
     listed = spark.read.load(list(paths), "binaryFile").select("_metadata.file_path")
     alike = listed.groupBy(F.arrow_udf(schema_texts, "string")("file_path"))
     found = alike.agg(F.collect_list("file_path")).collect()
-    return sorted(sorted(map(literal_path, uris)) for _, uris in found)
+    return sorted((sorted(map(literal_path, uris)), text is not None) for text, uris in found)

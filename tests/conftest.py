@@ -1,6 +1,7 @@
 import os
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -53,6 +54,15 @@ def many_partitions(configured):
         yield
 
 
+@pytest.fixture
+def spark_only_path(spark, tmp_path) -> str:
+    """An address of `tmp_path` in a file system that Spark can open and Arrow cannot."""
+    name = f"m{uuid4().hex}"
+    settings = spark._jsc.hadoopConfiguration()
+    settings.set(f"fs.viewfs.mounttable.{name}.link./data", tmp_path.as_uri())
+    return f"viewfs://{name}/data"
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:
