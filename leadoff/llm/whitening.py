@@ -5,18 +5,20 @@ dense blocks. Each step is one pass over the blocks without a shuffle, and retur
 per task, so no covariance matrix is formed and nothing grows with the number of rows.
 """
 
+import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from leadoff.llm.frames import settle, share_package
 from leadoff.llm.lanczos import leading_directions
+from leadoff.sources import files
 
 # A variance below this share of the largest is rounding, and cannot be scaled to 1.
 _NEGLIGIBLE = 1e-11
@@ -68,6 +70,23 @@ class Whitener:
         error = np.abs(covariance - np.eye(len(variances))).max()
         return cls(size, sums, components, variances, float(total / size), float(error))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file, so that later vectors and queries can be whitened exactly alike.
+
+        Vectors whitened by two fits cannot be compared, so an existing file is never replaced.
+        """
+        files.publish_text(spark, path, json.dumps(vars(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitener":
+        if (text := files.read_text(spark, path)) is None:
+            raise FileNotFoundError(f"no whitener at {path}")
+        stored = json.loads(text)
+        variances = np.array(stored["variances"])
+        components = np.reshape(stored["components"], (len(variances), len(stored["sums"])))
+        arrays = {"sums": tuple(stored["sums"]), "components": components, "variances": variances}
+        return cls(**stored | arrays)
+
     @property
     def mean(self) -> np.ndarray:
         return np.array([total / self.size for total in self.sums])
