@@ -72,7 +72,12 @@ def domain_of(url: Column) -> Column:
     return F.coalesce(F.nullif(registered, F.lit("")), host)
 
 
-def judge_hosts(docs: DataFrame, host: Column, rules: QualityRules = QualityRules()) -> Verdicts:
+def judge_hosts(
+    docs: DataFrame,
+    host: Column,
+    rules: QualityRules = QualityRules(),
+    earlier: DataFrame | None = None,
+) -> Verdicts:
     """Judge every row by the base rules and by its `host`, such as `domain_of` its URL.
 
     A row is kept unless it fails a base rule or its host is rejected, which takes a shrunk rate of
@@ -80,10 +85,13 @@ def judge_hosts(docs: DataFrame, host: Column, rules: QualityRules = QualityRule
     answer only for themselves. A null or empty text has no words, and so is short. A very long text
     is counted whole, and a repeated row each time. Other columns are ignored, and an empty table
     gives empty results.
+
+    A crawl may come in batches. Given the `hosts` of the `earlier` ones under the same rules, a
+    batch is judged as if all had come together, without reading their texts again.
     """
     counted = with_counts(docs.select("doc_id", host.cast("string").alias("host"), "text"))
     counted = settle(counted.drop("text"))
-    hosts, priors = _rated_hosts(counted, rules)
+    hosts, priors = _rated_hosts(counted, rules, earlier)
     judged = _with_host_verdict(counted, F.col("host"), hosts, "host_rejected")
     base_failed = fails_any(rules.base)
     kept = (~base_failed & ~F.col("host_rejected")).alias("kept")
@@ -91,9 +99,14 @@ def judge_hosts(docs: DataFrame, host: Column, rules: QualityRules = QualityRule
     return Verdicts(judged.select(*columns), hosts, priors)
 
 
-def keep_passing(docs: DataFrame, host: Column, rules: QualityRules = QualityRules()) -> DataFrame:
+def keep_passing(
+    docs: DataFrame,
+    host: Column,
+    rules: QualityRules = QualityRules(),
+    earlier: DataFrame | None = None,
+) -> DataFrame:
     """The rows that `judge_hosts` keeps, with all their columns unchanged."""
-    hosts, name = judge_hosts(docs, host, rules).hosts, spare_name(docs, "rejected")
+    hosts, name = judge_hosts(docs, host, rules, earlier).hosts, spare_name(docs, "rejected")
     judged = _with_host_verdict(docs, host.cast("string"), hosts, name)
     packed = judged.where(~F.col(name)).drop(name).select(F.struct("*").alias("row"), "text")
     return with_counts(packed).where(~fails_any(rules.base)).select("row.*")
@@ -128,11 +141,17 @@ def fit_priors(hosts: DataFrame, names: list[str]) -> dict[str, BetaPrior]:
     return priors
 
 
-def _rated_hosts(counted: DataFrame, rules: QualityRules) -> tuple[DataFrame, dict[str, BetaPrior]]:
+def _rated_hosts(
+    counted: DataFrame, rules: QualityRules, earlier: DataFrame | None
+) -> tuple[DataFrame, dict[str, BetaPrior]]:
     failures = rules.failures()
     totals = [F.count_if(failed).alias(f"n_{name}") for name, failed in failures.items()]
     hosts = counted.dropna(subset="host").groupBy("host")
-    hosts = settle(hosts.agg(F.count("*").alias("n_documents"), *totals))
+    hosts = hosts.agg(F.count("*").alias("n_documents"), *totals)
+    if earlier is not None:
+        sums = [F.sum(name).alias(name) for name in hosts.columns[1:]]
+        hosts = hosts.union(earlier.select(*hosts.columns)).groupBy("host").agg(*sums)
+    hosts = settle(hosts)
     priors = fit_priors(hosts, list(failures))
     rates = {
         f"{name}_rate": prior.shrunk_rate(F.col(f"n_{name}"), F.col("n_documents"))

@@ -85,6 +85,21 @@ def test_a_host_rule_rejects_hosts_but_no_single_document(spark, web):
     assert lenient.documents.where("host = 'shop' AND kept").count() == 40
 
 
+def test_a_later_batch_is_judged_as_if_the_whole_crawl_had_come_at_once(spark, web):
+    # The later batch holds only one page of the farm, and a passable one.
+    later = [row for row in web if row[0] % 100 == 0]
+    first = judge_hosts(documents(spark, [row for row in web if row not in later]), F.col("source"))
+    batch = judge_hosts(documents(spark, later), F.col("source"), earlier=first.hosts)
+    whole = judge_hosts(documents(spark, web), F.col("source"))
+
+    totals = "host", "n_documents", "n_any", "rejected"
+    assert rows_of(batch.hosts, *totals) == rows_of(whole.hosts, *totals)
+    assert batch.priors["any"] == pytest.approx(whole.priors["any"])
+    verdicts = rows_of(batch.documents, "host", "kept")
+    assert verdicts == rows_of(whole.documents.where("doc_id % 100 = 0"), "host", "kept")
+    assert ("farm", False) in verdicts
+
+
 def test_keeping_returns_whole_rows_and_repeats(spark, web):
     docs = documents(spark, [*web, *ODD_ROWS]).withColumn("n_words", F.lit("extra"))
     kept = keep_passing(docs, F.col("source"))
