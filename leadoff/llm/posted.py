@@ -45,7 +45,7 @@ class PostedTable:
             yield pa.Table.from_batches(held)
 
     def _batches(self) -> Iterator[pa.RecordBatch]:
-        system, folder = locate(self.uri)
+        system, folder = _locate(self.uri)
         entries = system.get_file_info(fs.FileSelector(folder))
         for path in sorted(entry.path for entry in entries if entry.extension == "parquet"):
             with system.open_input_file(path) as source:
@@ -61,20 +61,20 @@ def tasks_can_read_shared_folder(spark: SparkSession) -> bool:
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _ in batches:
-            yield pa.record_batch({"found": [is_readable(uri)]})
+            yield pa.record_batch({"found": [_is_readable(uri)]})
 
     return spark.range(1, numPartitions=1).mapInArrow(probe, "found boolean").collect()[0].found
 
 
-def is_readable(uri: str) -> bool:
+def _is_readable(uri: str) -> bool:
     try:
-        system, path = locate(uri)
+        system, path = _locate(uri)
         system.open_input_file(path).close()
     except (OSError, pa.ArrowException):
         return False
     return True
 
 
-def locate(uri: str) -> tuple[fs.FileSystem, str]:
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for an address as Spark writes it."""
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
