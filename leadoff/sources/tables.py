@@ -146,6 +146,9 @@ class _Columns:
             return stored
         if self._group.format == "parquet":
             return declared if is_read_as(stored, declared) else stored
+        if self._group.format == "csv" and declared == "double":
+            # Other tools write nan and inf, which the CSV parser refuses.
+            return "string"
         return "string" if declared in INTEGERS else declared
 
 

@@ -122,6 +122,19 @@ def test_csv_is_read_by_header_names_with_any_line_ends(spark, tmp_path):
     assert dict(read_csv(spark, str(path)).dtypes)["team_id"] == "int"
 
 
+def test_csv_doubles_may_be_spelled_as_other_tools_write_them(spark, tmp_path):
+    def read(*speeds: str):
+        rows = arrow_table(PITCHES, [pitch(pitch_seq=n) for n in range(len(speeds))])
+        rows = rows.drop_columns("release_speed").append_column("release_speed", pa.array(speeds))
+        pv.write_csv(rows, tmp_path / "pitches.csv")
+        return values(read_table(spark, str(tmp_path), PITCHES), "pitch_seq", "release_speed")
+
+    expected = [None, None, None, float("-inf"), 0.1 + 0.2]
+    assert read("nan", "NaN", "", "-inf", "0.30000000000000004") == list(enumerate(expected))
+    with pytest.raises(Exception, match="fast in column release_speed"):
+        read("fast")
+
+
 def test_a_csv_header_without_a_required_column_fails(spark, tmp_path):
     (tmp_path / "clubs.csv").write_text("team_id,team\n3,Owls\n")
     with pytest.raises(SchemaError, match="team_abbr, park_id"):
