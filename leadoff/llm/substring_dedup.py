@@ -5,7 +5,7 @@ its own windows and sends each hash on only once, so a passage that a third of a
 costs its shard one record per batch. The shards find the hashes that arrive twice. Those windows
 are brought together by batch again and merged into maximal intervals, which are cut from the texts.
 
-A second, independent hash confirms each repeat. It picks the window's shard, and 16 more of its bits
+A second, independent hash confirms each repeat. It picks the window's shard, and 16 of its bits
 travel with the first hash. As a shard is bounded, the chance that a given window is wrongly removed
 stays near 2**-59 at the default size, however large the corpus.
 """
