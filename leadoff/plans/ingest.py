@@ -20,7 +20,7 @@ from leadoff.operators.joins import broadcast_if_small, lookup
 from leadoff.operators.profile import worst_gaps
 from leadoff.plans.backfill import with_month
 from leadoff.plans.defaults import DELIVERY_CUTS, HISTORY_END, HISTORY_START
-from leadoff.sources.csv_files import read_csv, save_csv, write_csv
+from leadoff.sources.csv_files import export_csv, read_csv, save_csv, write_csv
 from leadoff.sources.editions import new_edition
 from leadoff.sources.feeds import Feeds, Source
 from leadoff.sources.merged import MergedTable, by_month
@@ -83,6 +83,7 @@ def wide_feed_ingest(
     column that a delivery lacks is null in its rows, and so is NaN; one whose types differ gets a
     type that holds them all. Returns the accepted rows and, with their `reasons`, the quarantined
     ones. A run's outputs are one edition, which replaces the last only once it is complete.
+    The CSV files are gzipped if over a million rows are accepted.
     """
     output_dir, feeds = output_dir or new_run_dir(spark), Feeds.of(data_dir)
     if park_table:
@@ -101,7 +102,7 @@ def wide_feed_ingest(
         stored = spark.read.schema(in_span.schema).parquet(path).drop("month")
         placed = lookup(making_way_for(stored, parks.columns, "feed_"), clubs, ["home_team"])
         accepted, quarantined = _divide(placed, folder)
-        write_csv(_flattened(accepted), f"{folder}/accepted_pitches.csv")
+        export_csv(_flattened(accepted), f"{folder}/accepted_pitches.csv")
     return union_batches([accepted, quarantined])
 
 

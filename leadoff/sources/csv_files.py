@@ -32,21 +32,30 @@ _WRITE_OPTIONS = {
     "maxRecordsPerFile": ROWS_PER_FILE,
 }
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+_QUICK_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _COMPRESSED = r"\.(deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_csv(rows: DataFrame, path: str, partition_by: str | None = None, **options) -> None:
     """Write a CSV folder in place of an earlier one.
 
     With `partition_by`, each value gets a subfolder and only the values written are replaced.
     """
-    writer = rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
+    writer = rows.write.mode("overwrite").options(**_WRITE_OPTIONS, **options)
     if partition_by:
         writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
     writer.csv(path)
     log.info("wrote %s", path)
 
 
+def export_csv(rows: DataFrame, path: str) -> None:
+    """`write_csv` for a stored table of any size. Beyond ROWS_PER_FILE rows, files are gzipped.
+
+    As plain text, a feed takes some thirty times the room of its Parquet files.
+    """
+    write_csv(rows, path, **(_QUICK_GZIP if rows.count() > ROWS_PER_FILE else {}))
+
+
 def save_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` and return the saved copy, so that using them again does not recompute them."""
     write_csv(rows, path)
