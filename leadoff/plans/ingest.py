@@ -52,10 +52,11 @@ def pitch_csv_roundtrip(
     """Export all pitches as CSV and return what reading the export gives.
 
     Other tools cannot tell null, NaN and empty text apart in CSV, so all three are left empty.
+    The files are gzipped if there are over a million pitches.
     """
     path = f"{output_dir or new_run_dir(spark)}/pitch_export.csv"
     pitches = _flattened(_without_nan(read_table(spark, data_dir, PITCHES, extras=True)))
-    write_csv(pitches, path)
+    export_csv(pitches, path)
     return read_csv(spark, path, replace(PITCHES, columns=dict(pitches.dtypes)), line_end="\n")
 
 
