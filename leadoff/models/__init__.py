@@ -1 +1 @@
-"""Fitting, storing and applying models. Every fit is a distributed MLlib job."""
+"""Fitting, storing and applying models. Every fit runs as Spark jobs."""
