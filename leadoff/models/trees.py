@@ -15,15 +15,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadoff.models.fitting import fit, training_matrix
+from leadoff.models.fitting import MAX_ROWS_PER_TASK, fit, fit_slots, training_matrix
 from leadoff.models.inputs import Feature, ModelInputs
+from leadoff.models.large_forest import LargeForest
 from leadoff.models.residuals import means, variances
 from leadoff.operators.splits import SEED
 from leadoff.sources import files
 from leadoff.sources.tables import small_table
 from leadoff.workspace import new_run_dir
 
-_KINDS = {"boosted": GBTClassificationModel, "forest": RandomForestClassificationModel}
+_KINDS = {
+    "boosted": GBTClassificationModel,
+    "forest": RandomForestClassificationModel,
+    "large_forest": LargeForest,
+}
 
 
 # After each fit PySpark evaluates a model's cached properties, and `trees` builds a Python twin of
@@ -94,10 +99,12 @@ class TreeModel:
     """A model without an `ensemble` had nothing to learn from, and scores every row as null."""
 
     inputs: ModelInputs
-    ensemble: GBTClassificationModel | RandomForestClassificationModel | None
+    ensemble: GBTClassificationModel | RandomForestClassificationModel | LargeForest | None
 
     @property
     def n_trees(self) -> int:
+        if isinstance(self.ensemble, LargeForest):
+            return len(self.ensemble.trees)
         return len(self.ensemble.treeWeights) if self.ensemble else 0
 
     def renamed(self, names: Mapping[str, str]) -> "TreeModel":
@@ -107,6 +114,9 @@ class TreeModel:
         """Add the probability of label 1."""
         if self.ensemble is None:
             return rows.withColumn(output, F.lit(None).cast("double"))
+        if isinstance(self.ensemble, LargeForest):
+            vector = self.inputs.vector(rows)
+            return rows.withColumn(output, self.ensemble.probability(rows.sparkSession, vector))
         # The caller's columns travel packed, so that none can collide with one of MLlib's.
         packed = rows.select(F.struct("*").alias("row"), self.inputs.vector(rows))
         scored = self.ensemble.transform(packed)
@@ -117,14 +127,17 @@ class TreeModel:
         names = self.inputs.names
         if self.ensemble is None:
             return dict.fromkeys(names, 0.0)
-        shares = self.ensemble.featureImportances.toArray().reshape(len(names), -1).sum(axis=1)
-        return dict(zip(names, shares.tolist()))
+        is_large = isinstance(self.ensemble, LargeForest)
+        shares = self.ensemble.shares if is_large else self.ensemble.featureImportances.toArray()
+        return dict(zip(names, shares.reshape(len(names), -1).sum(axis=1).tolist()))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the model at `path`. Its description comes last and marks it as complete."""
         files.write_text(spark, f"{path}/model.json", "")
         kind = next((name for name, t in _KINDS.items() if isinstance(self.ensemble, t)), None)
-        if kind:
+        if kind == "large_forest":
+            self.ensemble.save(spark, f"{path}/trees")
+        elif kind:
             self.ensemble.write().overwrite().save(f"{path}/trees")
         description = {"kind": kind, **asdict(self.inputs)}
         files.write_text(spark, f"{path}/model.json", json.dumps(description, indent=2))
@@ -137,6 +150,8 @@ class TreeModel:
         description = json.loads(text)
         kind, features = description.pop("kind"), description.pop("features")
         inputs = ModelInputs(tuple(Feature(**feature) for feature in features), **description)
+        if kind == "large_forest":
+            return cls(inputs, LargeForest.load(spark, f"{path}/trees"))
         return cls(inputs, kind and _KINDS[kind].load(f"{path}/trees"))
 
 
@@ -145,7 +160,8 @@ class Forest:
     """Random forest settings. The depth limit keeps the model's size independent of the data's.
 
     Depth and leaf size were chosen by held-out log loss. A depth of 30, the most that MLlib allows,
-    with leaves of one row grows the trees in full.
+    with leaves of one row grows the trees in full. MLlib fits up to MAX_ROWS_PER_TASK rows; more
+    give a LargeForest, which follows the same rules with random draws of its own.
     """
 
     trees: int = 200
@@ -154,6 +170,11 @@ class Forest:
     seed: int = SEED
 
     def fit(self, rows: DataFrame, inputs: ModelInputs, key: Sequence[str]) -> TreeModel:
+        n_rows = rows.count()
+        matrix = training_matrix(rows, inputs, key, n_rows)
+        if n_rows > MAX_ROWS_PER_TASK:
+            with fit_slots:
+                return TreeModel(inputs, LargeForest.fit(matrix, n_rows, **asdict(self)))
         estimator = ForestEstimator(
             numTrees=self.trees,
             maxDepth=self.depth,
@@ -161,4 +182,4 @@ class Forest:
             featureSubsetStrategy="sqrt",
             seed=self.seed,
         )
-        return TreeModel(inputs, fit(estimator, training_matrix(rows, inputs, key, rows.count())))
+        return TreeModel(inputs, fit(estimator, matrix))
