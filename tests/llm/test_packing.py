@@ -208,3 +208,31 @@ def test_a_mass_of_short_junk_does_not_keep_other_texts_from_their_search(spark)
     rows = [(n, prose(n, 40) if n < 30 else f"w{n}") for n in range(100)]
     pieces = pack_documents(documents(spark, rows), tokenizer_file(BY_WORD), 1, 200, left_over=0.9)
     assert pieces.where("sequence_id % 2 = 0").count() > 4
+
+
+def test_no_text_goes_without_a_search_while_it_has_a_neighbour(spark):
+    # Made-up texts: a few pairs that fill a sequence, among many that share no word.
+    words = [a + b for a in "abcdeimnost" for b in "adelnrst"]
+    words = [word for word, ids in zip(words, token_ids(BY_WORD, words)) if len(ids) == 1][:4]
+    texts = [f"{word} " * 30 + end for word in words for end in ".!"]
+    docs = documents(spark, enumerate([*texts, *[f"w{n}" for n in range(200)]]))
+    sequences = assemble_sequences(pack_documents(docs, tokenizer_file(BY_WORD), 1, 64)).collect()
+    searched = sorted(sorted(row.doc_ids) for row in sequences if row.sequence_id % 2 == 0)
+    assert searched == [[n, n + 1] for n in range(0, 8, 2)]
+
+
+def test_large_groups_of_copies_are_filled_by_search_in_a_few_rounds(spark, caplog):
+    rows = [(n, "the " * 30 + ("and", "of")[n % 2]) for n in range(1_000)]
+    with caplog.at_level("INFO", "leadoff.llm.filling"):
+        pieces = pack_documents(documents(spark, rows), tokenizer_file(BY_WORD), 1, 64)
+    sequences = assemble_sequences(pieces).collect()
+    assert [sorted(n % 2 for n in row.doc_ids) for row in sequences] == [[0, 1]] * 500
+    assert len(caplog.records) < 10
+
+
+def test_seeds_that_rank_all_documents_alike_share_them_by_looking_further(spark):
+    numbers, texts = np.arange(400), pa.array([f"shared w{n}" for n in range(400)])
+    columns = {"number": numbers, "is_seed": numbers % 5 == 0}
+    rows = spark.createDataFrame(pa.table(columns | Terms.of_texts(texts).columns()))
+    claims = NeighbourSearch(rows, depth=4).claims(rows, 1, 1, reach=100).collect()
+    assert len(claims) == 400 and len({row.seed for row in claims}) > 70
