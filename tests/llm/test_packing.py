@@ -3,6 +3,7 @@
 import math
 import re
 import string
+import tracemalloc
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from leadoff.llm import bm25, neighbours, posted
 from leadoff.llm.bm25 import WEIGHT_STEPS, Bm25Index, Statistics, Terms
@@ -20,6 +22,7 @@ from leadoff.llm.posted import PostedTable, tasks_can_read_shared_folder
 from leadoff.llm.tokens import TextEncoder, tokenizer_file
 from leadoff.operators.ordering import Numbered
 from leadoff.sources.tables import small_table
+from leadoff.workspace import share_package
 from tests.llm.corpus import ODD_ROWS, documents, lower_ascii, prose, token_ids, words_of
 
 BY_WORD, BY_BYTE = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -69,6 +72,28 @@ def test_the_index_gives_the_bm25_formula_however_it_sums(monkeypatch, cells_per
     ]
 
 
+def test_counting_millions_of_terms_takes_little_more_room_than_their_table(spark):
+    hashes = np.arange(0, 2**32, 2**11, dtype=np.uint32)
+    terms = Terms(hashes, np.ones(len(hashes), np.uint16), np.arange(0, len(hashes) + 1, 2**16))
+    corpus = spark.createDataFrame(pa.table(terms.columns()))
+    share_package(spark)
+    tracemalloc.start()
+    try:
+        found = neighbours._statistics(corpus)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (found.size, found.mean_length) == (32, 2**16)
+    np.testing.assert_array_equal(found.holders, np.resize([1, 0], 2**bm25.COUNTED_BITS))
+    assert peak < 1.5 * found.holders.nbytes
+
+
+def test_only_the_workers_load_the_tokenizer(spark, monkeypatch):
+    monkeypatch.delattr(Tokenizer, "from_str")
+    pieces = pack_documents(documents(spark, [(0, "the")]), tokenizer_file(BY_WORD), 1).collect()
+    assert [piece.length for piece in pieces] == [2]
+
+
 def test_a_posted_table_comes_back_whole_in_bounded_blocks(spark):
     rows = spark.range(5_000, numPartitions=7)
     blocks = list(PostedTable.of(rows).blocks(4_000))
