@@ -255,6 +255,23 @@ def test_large_groups_of_copies_are_filled_by_search_in_a_few_rounds(spark, capl
     assert len(caplog.records) < 10
 
 
+def test_the_planners_size_estimates_stay_short_over_many_rounds_of_copies(spark, capsys):
+    def search(roles, *_):
+        """One seed wins one neighbour, so that five texts take four rounds."""
+        seed, other, *_ = sorted(roles.collect(), key=lambda row: not row.is_seed)
+        layout = {"seed": "long", "neighbour": "long", "is_seed": "boolean", "score": "double"}
+        return small_table(spark, [(seed.number, other.number, False, 1.0)], layout)
+
+    columns = dict.fromkeys(["slot", "number", "content", "bytes", "tokens"], "long")
+    rows = small_table(spark, [(n, n, n % 5, 1, 1) for n in range(1, 16)], columns)
+    pieces = fill_sequences(Numbered(rows, 15), search, 5)
+    sequences = pieces.groupBy("sequence_id").agg(F.collect_list(F.col("slot") % 5)).collect()
+    assert [(number % 2, sorted(texts)) for number, texts in sequences] == [(0, [*range(5)])] * 3
+    pieces.explain("cost")
+    powers = re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", capsys.readouterr().out)
+    assert max(map(int, powers), default=0) < 500
+
+
 def test_seeds_that_rank_all_documents_alike_share_them_by_looking_further(spark):
     numbers, texts = np.arange(400), pa.array([f"shared w{n}" for n in range(400)])
     columns = {"number": numbers, "is_seed": numbers % 5 == 0}
