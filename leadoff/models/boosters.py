@@ -19,7 +19,7 @@ from leadoff.concurrency import concurrently
 from leadoff.models.bins import binned_blocks, cut_points, read_blocks
 from leadoff.models.draws import row_samples
 from leadoff.models.fitting import MAX_ROWS_PER_TASK
-from leadoff.models.residuals import Block, Learner, Residuals, Sapling
+from leadoff.models.residuals import Block, Learner, OwnBins, Residuals, Sapling, paired_bins
 from leadoff.models.trees import boosted_ensemble
 
 # Margins are cached anew every few rounds. Once a stretch they are made from the saved blocks and
@@ -98,7 +98,7 @@ class Boosters:
         def grow(learner: Learner, trees: list, blocks: Iterator[Block]) -> Iterator[tuple]:
             rows, added = Block.joined(blocks), []
             block = rows.after([learner], [trees], rounds)
-            own_bins = partial(learner.own_bins(rows.bins).take, axis=1)
+            own_bins = OwnBins(learner, rows.bins)
             while block.rounds < rounds:
                 sapling = Sapling(learner, block.rounds)
                 residuals = Residuals(block, learner, *block.margins, own_bins)
@@ -145,7 +145,11 @@ class Boosters:
 
         def histograms(questions: list[tuple], block: Block) -> np.ndarray:
             block = block.after(learners, pending, number + 1)
-            models = (Residuals(block, *model) for model in zip(learners, block.margins))
+            paired = paired_bins(block.bins, learners[0].own_bin.shape[1])
+            models = (
+                Residuals(block, learner, margins, OwnBins(learner, block.bins, paired))
+                for learner, margins in zip(learners, block.margins)
+            )
             return np.concatenate([own.histograms(*asked) for own, asked in zip(models, questions)])
 
         while any(sizes := [len(sapling.wanted) for sapling in saplings]):

@@ -5,7 +5,7 @@ residuals. Histograms of blocks add up to that of the table.
 """
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +20,7 @@ NODE = np.dtype(
 # From this many rows on, shortcuts to a node's histogram pay.
 _LARGE_NODE = 4096
 # So many rows are tallied at a time, which keeps them in the processor's cache.
-_PORTION = 2**14
+_PORTION = 2**15
 
 
 class Learner(NamedTuple):
@@ -88,15 +88,38 @@ class Block(NamedTuple):
         return losses[since:]
 
 
+class OwnBins:
+    """A block's `bins` as one learner sees them.
+
+    All rows are converted at once, unless the same bins also come `paired`. Learners can share
+    those, and each then converts only the rows that it asks for, two features at a time.
+    """
+
+    def __init__(self, learner: Learner, bins: np.ndarray, paired: list | None = None):
+        self.width = int(learner.own_bin.max()) + 1
+        self._learner, self._bins, self._paired, self._tables = learner, bins, paired, None
+        if paired is None:
+            self._bins = learner.own_bins(bins)
+            self._paired = paired_bins(self._bins, self.width)
+        else:
+            firsts, seconds = (learner.own_bin[features] for features in _partners(len(bins)))
+            self._tables = firsts[:, :, None] * np.uint16(self.width) + seconds[:, None]
+
+    def singly(self, rows: np.ndarray) -> np.ndarray:
+        bins = self._bins.take(rows, axis=1)
+        return bins if self._tables is None else self._learner.own_bins(bins)
+
+    def in_pairs(self, rows: np.ndarray) -> Iterable[np.ndarray]:
+        pairs = (column.take(rows) for column in self._paired)
+        return pairs if self._tables is None else map(np.ndarray.take, self._tables, pairs)
+
+
 class Residuals:
     """Those of a block's rows that a learner's next tree is fitted to."""
 
-    def __init__(
-        self, block: Block, learner: Learner, margins: np.ndarray, own_bins: Callable | None = None
-    ):
-        self._block, self._margins = block, margins
-        self._own_bins = own_bins or (lambda rows: learner.own_bins(block.bins.take(rows, axis=1)))
-        self._shape = len(block.bins), int(learner.own_bin.max()) + 1, 3
+    def __init__(self, block: Block, learner: Learner, margins: np.ndarray, own_bins: OwnBins):
+        self._block, self._margins, self._own_bins = block, margins, own_bins
+        self._shape = len(block.bins), own_bins.width, 3
         self._is_drawn = block.folds != learner.fold
         bounds, lots = np.cumsum(block.sizes)[:-1], block.draws[0] & 1 << block.rounds % 8 > 0
         for trains, own in zip(np.split(self._is_drawn, bounds), np.split(lots, bounds)):
@@ -105,21 +128,51 @@ class Residuals:
 
     def histograms(self, tree: np.ndarray, wanted: Sequence[int]) -> np.ndarray:
         found, leaves = np.empty((len(wanted), *self._shape)), _leaves(tree, self._block.bins)
-        for histogram, node in zip(found, wanted):
-            rows = np.flatnonzero((leaves == node) & self._is_drawn)
-            if len(rows) < _LARGE_NODE:
-                _tally(histogram, *self._of(rows))
+        large, in_large = [], np.zeros(len(leaves), bool)
+        for place, node in enumerate(wanted):
+            in_node = (leaves == node) & self._is_drawn
+            if np.count_nonzero(in_node) < _LARGE_NODE:
+                rows = np.flatnonzero(in_node)
+                _tally(found[place], self._own_bins.singly(rows), self._of(rows))
             else:
-                portions = np.array_split(rows, math.ceil(len(rows) / _PORTION))
-                _tally_in_pairs(histogram, map(self._of, portions))
+                large.append(place)
+                in_large |= in_node
+        if large:
+            found[large] = self._in_pairs(np.flatnonzero(in_large), leaves, np.take(wanted, large))
         return found
 
-    def _of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows' bins and residuals. The first tree is fitted to the labels, as -1 and 1."""
-        residuals = signs = self._block.signs.take(rows).astype(float)
-        if self._block.rounds:
-            residuals = 4 * signs / (1 + np.exp(2 * signs * self._margins.take(rows)))
-        return self._own_bins(rows), residuals
+    def _in_pairs(self, rows: np.ndarray, leaves: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The histograms of the `nodes` that these rows are in, from one pass over all of them.
+
+        Two features share a table, and both sums a complex number, so that few additions do.
+        """
+        n_features, width, _ = self._shape
+        firsts, seconds = _partners(n_features)
+        starts, size = np.zeros(nodes.max() + 1, np.intp), len(nodes) * width**2
+        starts[nodes] = range(0, size, width**2)
+        counts, sums = (np.zeros((len(firsts), size), kind) for kind in (int, complex))
+        for portion in np.array_split(rows, math.ceil(len(rows) / _PORTION)):
+            residuals, own_starts = self._of(portion), starts.take(leaves.take(portion))
+            amounts = residuals.astype(complex)
+            amounts.imag = residuals * residuals
+            for pair, count, total in zip(self._own_bins.in_pairs(portion), counts, sums):
+                cells = own_starts + pair
+                count += np.bincount(cells, minlength=size)
+                np.add.at(total, cells, amounts)
+
+        counts, sums = (own.reshape(-1, len(nodes), width, width) for own in (counts, sums))
+        found = np.empty((n_features, len(nodes), width, 3))
+        for features, axis in ((firsts, 3), (seconds, 2)):
+            both = sums.sum(axis)
+            found[features] = np.stack([counts.sum(axis), both.real, both.imag], axis=-1)
+        return found.swapaxes(0, 1)
+
+    def _of(self, rows: np.ndarray) -> np.ndarray:
+        """The rows' residuals. The first tree is fitted to the labels, as -1 and 1."""
+        signs = self._block.signs.take(rows).astype(float)
+        if not self._block.rounds:
+            return signs
+        return 4 * signs / (1 + np.exp(2 * signs * self._margins.take(rows)))
 
 
 class Sapling:
@@ -185,15 +238,36 @@ def variances(totals: np.ndarray) -> np.ndarray:
     return (totals[..., 2] - totals[..., 1] ** 2 / count) / count
 
 
+def paired_bins(bins: np.ndarray, width: int) -> list[np.ndarray] | None:
+    """Every two features' bins as one 16-bit number, or None if `width` bins are too many."""
+    if width > 2**8:
+        return None
+    return [bins[a] * np.uint16(width) + bins[b] for a, b in zip(*_partners(len(bins)))]
+
+
+def _partners(n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the second feature of each pair. One that is left over is its own partner."""
+    firsts = np.arange(0, n_features, 2)
+    return firsts, np.minimum(firsts + 1, n_features - 1)
+
+
 def _leaves(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """Each row's leaf. For shallow trees, comparing whole columns of bytes beats looking up."""
-    at = np.zeros(bins.shape[1], np.min_scalar_type(len(tree)))
-    splits = zip(*(tree[name].tolist() for name in ("feature", "cut", "left")))
-    for node, (feature, cut, left) in enumerate(splits):
-        if left:
-            step = (bins[feature] > cut).view(np.uint8) + at.dtype.type(left - node)
-            step *= (at == node).view(np.uint8)
-            at += step
+    splits = list(zip(*(tree[name].tolist() for name in ("feature", "cut", "left"))))
+    return _leaves_below(0, splits, bins, np.min_scalar_type(len(tree)).type)
+
+
+def _leaves_below(node: int, splits: list[tuple], bins: np.ndarray, kind: type) -> np.ndarray:
+    feature, cut, left = splits[node]
+    if not left:
+        return np.full(bins.shape[1], node, kind)
+    goes_right = (bins[feature] > cut).view(np.uint8)
+    if not (splits[left][-1] or splits[left + 1][-1]):
+        return goes_right + kind(left)
+    on_left, at = (_leaves_below(child, splits, bins, kind) for child in (left, left + 1))
+    at ^= on_left
+    at *= goes_right
+    at ^= on_left
     return at
 
 
@@ -203,21 +277,3 @@ def _tally(histogram: np.ndarray, bins: np.ndarray, residuals: np.ndarray) -> No
     amounts = np.tile(residuals, len(bins))
     for place, weights in enumerate((None, amounts, amounts * amounts)):
         flat[:, place] = np.bincount(cells, weights, len(flat))
-
-
-def _tally_in_pairs(histogram: np.ndarray, portions: Iterable[tuple]) -> None:
-    """Two features share a table, and both sums a complex number, so that few passes do."""
-    n_features, width, _ = histogram.shape
-    firsts = np.arange(0, n_features, 2)
-    seconds = np.minimum(firsts + 1, n_features - 1)
-    counts, sums = (np.zeros((len(firsts), width, width), kind) for kind in (int, complex))
-    for bins, residuals in portions:
-        amounts = residuals.astype(complex)
-        amounts.imag = residuals * residuals
-        for pair, count, total in zip(bins[firsts] * np.int16(width) + bins[seconds], counts, sums):
-            cells = pair.astype(np.intp)
-            np.add.at(count.ravel(), cells, 1)
-            np.add.at(total.ravel(), cells, amounts)
-    for features, axis in ((firsts, 2), (seconds, 1)):
-        both = sums.sum(axis)
-        histogram[features] = np.stack([counts.sum(axis), both.real, both.imag], axis=-1)
