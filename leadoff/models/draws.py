@@ -3,23 +3,38 @@
 They are the ones that MLlib picks, so a seed gives the same model here as with `GBTClassifier`.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import numpy as np
 
+# About so many generators step side by side, which keeps their states in the processor's cache.
+_GENERATORS = 2**14
+
 
 def sample_seed(seed: int) -> int:
     """The seed of the sample that cut points are taken from."""
-    return int(next(_states([seed])).astype(np.int32)[0])
+    return int(_stepped(_seeded([seed])).astype(np.int32)[0])
 
 
 def row_samples(seed: int, partition: int, n_rows: int, rounds: int, share: float) -> np.ndarray:
-    """Bit `r % 8` of `[r // 8, i]` says whether round `r` takes a partition's training row `i`."""
-    first, bits = seed + partition + 1, np.empty((n_rows, (rounds + 7) // 8), np.uint8)
-    for own, lots in zip(bits, _uniforms(range(first, first + rounds))):
-        own[:] = np.packbits(lots < share, bitorder="little")
-    return np.ascontiguousarray(bits.T)
+    """Bit `r % 8` of `[r // 8, i]` says whether round `r` takes a partition's training row `i`.
+
+    The rows are cut into runs that are drawn side by side, each from the state at its first row.
+    """
+    first, doublings = seed + partition + 1, (n_rows * rounds // _GENERATORS).bit_length()
+    run = 2**doublings
+    bits = np.empty((math.ceil(n_rows / run), run, (rounds + 7) // 8), np.uint8)
+    leap = _stepped(_stepped(1 << np.arange(64, dtype=np.uint64)))
+    for _ in range(doublings):
+        leap = _leapt(leap, leap)
+    starts = _seeded(range(first, first + rounds))[None]
+    while len(starts) < len(bits):
+        starts, leap = np.vstack([starts, _leapt(starts, leap)]), _leapt(leap, leap)
+    for place, lots in zip(range(run), _uniforms(starts[: len(bits)])):
+        bits[:, place] = np.packbits(lots < share, axis=1, bitorder="little")
+    return np.ascontiguousarray(bits.reshape(-1, bits.shape[2])[:n_rows].T)
 
 
 class FeatureSamples:
@@ -33,7 +48,7 @@ class FeatureSamples:
     def take(self, n_nodes: int) -> np.ndarray:
         chosen = np.tile(np.arange(self._size + 1), (n_nodes, 1))
         later = range(self._size, self._n_features)
-        for feature, lots in zip(later, _uniforms(islice(self._node_seeds, n_nodes))):
+        for feature, lots in zip(later, _uniforms(_seeded(islice(self._node_seeds, n_nodes)))):
             # The last column takes the features that replace none.
             places = np.minimum((lots * (feature + 1)).astype(int), self._size)
             chosen[np.arange(n_nodes), places] = feature
@@ -48,22 +63,33 @@ def _integers(seed: int) -> Iterator[int]:
         yield (state >> 16 ^ 2**31) - 2**31
 
 
-def _uniforms(seeds: Iterable[int]) -> Iterator[np.ndarray]:
-    """The numbers of SQL's `rand(seed)`, for many seeds at once."""
-    states = _states(seeds)
-    for high, low in zip(states, states):
-        yield ((high & 2**26 - 1) << 27 | low & 2**27 - 1).view(np.int64) * 2.0**-53
+def _uniforms(states: np.ndarray) -> Iterator[np.ndarray]:
+    """The numbers of SQL's `rand`, from many states of its generator at once."""
+    while True:
+        high = _stepped(states)
+        states = _stepped(high)
+        yield ((high & 2**26 - 1) << 27 | states & 2**27 - 1).view(np.int64) * 2.0**-53
 
 
-def _states(seeds: Iterable[int]) -> Iterator[np.ndarray]:
+def _seeded(seeds: Iterable[int]) -> np.ndarray:
     words = np.array([seed % 2**64 for seed in seeds], ">u8").view("<u4").reshape(-1, 2).T
     low = _murmur3(words, 0x3C074A61)
-    state = _murmur3(words, low).astype(np.uint64) << 32 | low
-    while True:
-        state = state ^ state << 21
-        state ^= state >> 35
-        state ^= state << 4
-        yield state
+    return _murmur3(words, low).astype(np.uint64) << 32 | low
+
+
+def _stepped(states: np.ndarray) -> np.ndarray:
+    states = states ^ states << 21
+    states ^= states >> 35
+    states ^= states << 4
+    return states
+
+
+def _leapt(states: np.ndarray, leap: np.ndarray) -> np.ndarray:
+    """Take many steps at once. They only shift and xor, so `leap[i]` can stand for bit `i`."""
+    landed = np.zeros_like(states)
+    for bit, image in enumerate(leap):
+        landed ^= (states >> bit & 1) * image
+    return landed
 
 
 def _murmur3(words: np.ndarray, mixed: np.ndarray | int) -> np.ndarray:

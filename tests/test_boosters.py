@@ -1,6 +1,7 @@
 """Boosting over binned blocks: the same trees as MLlib's, in far fewer Spark jobs."""
 
 from dataclasses import replace
+from unittest import mock
 from uuid import uuid4
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.ml.classification import GBTClassifier
 
 from leadoff.models import boosters
 from leadoff.models.boosting import Boosting
+from leadoff.models.draws import row_samples
 from leadoff.models.fitting import training_matrix
 from leadoff.models.inputs import ModelInputs
 from leadoff.models.trees import TreeModel
@@ -64,6 +66,15 @@ def test_losses_and_trees_are_those_of_mllib(spark, monkeypatch, n_rows, per_tas
     assert model.importances() == pytest.approx(expected.importances(), rel=1e-9)
 
 
+def test_row_samples_are_sparks_own_and_are_drawn_for_many_rows_at_a_time(spark):
+    lots = ", ".join(f"rand({42 + 3 + 1 + number}) < 0.8" for number in range(11))
+    expected = spark.range(5_001, numPartitions=1).selectExpr(f"array({lots})").toArrow()[0]
+    with mock.patch.object(np, "packbits", wraps=np.packbits) as packing:
+        drawn = row_samples(42, 3, 5_001, 11, 0.8)
+    assert np.unpackbits(drawn, 0, 11, "little").T.tolist() == expected.to_pylist()
+    assert packing.call_count < 10
+
+
 def test_spread_folds_share_their_jobs_and_grow_the_same_trees(spark, monkeypatch):
     rows, boosting = made_up_rows(spark, 12_000), Boosting(rounds=22, depth=2, patience=3)
     dealt = deal_folds(rows, ["id"], 5)
