@@ -74,9 +74,11 @@ def text_sql(value: str, stored: str) -> str:
         return f"string({value})"
     number = f"nanvl(double({value}), NULL)"
     whole = f"string({_round_trip_sql(number, 'double', 'bigint')})"
+    # In this range a double is written without an exponent, and needs no detour by a decimal.
+    usual = f"if(abs({number}) >= 1e-3 AND abs({number}) < 1e7, string({number}), NULL)"
     digits = f"trim(TRAILING '0' FROM string(try_cast({number} AS decimal(38, 22))))"
     plain = f"if(try_cast({digits} AS double) = {number}, {digits}, NULL)"
-    return f"coalesce({whole}, {plain}, string({number}))"
+    return f"coalesce({whole}, {usual}, {plain}, string({number}))"
 
 
 def narrowest_type_sql(text: str) -> str:

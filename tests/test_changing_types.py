@@ -69,6 +69,12 @@ def test_the_common_type_does_not_depend_on_the_order():
         assert len({reduce(common_type, order) for order in itertools.permutations(three)}) == 1
 
 
+def test_fractions_have_no_exponent_on_either_side_of_the_usual_range(spark):
+    texts = ["0.000999", "0.001", "0.0010001", "0.002", "9999999.999", "10000000.001"]
+    texts += [f"-{text}" for text in texts]
+    assert converted(spark, [float(text) for text in texts], "string") == texts
+
+
 def test_numbers_read_alike_as_text_whatever_their_type(spark):
     numbers = [7.0, -0.25, 1e-4, 12345678.5, 1e15, 0.1 + 0.2, 1e300, 1e-30, NAN, None]
     assert converted(spark, numbers, "string") == [
