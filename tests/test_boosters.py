@@ -93,6 +93,23 @@ def test_spread_folds_share_their_jobs_and_grow_the_same_trees(spark, monkeypatc
     np.testing.assert_allclose(scores(spread, rows), scores(model, rows), rtol=1e-10)
 
 
+def test_levels_find_the_margins_ready_and_their_lineage_stays_short(spark, monkeypatch):
+    rows = made_up_rows(spark, 900).selectExpr("*", "int(id % 2) AS fold")
+    matrix = training_matrix(rows, INPUTS, ["id"], 900, keep=["fold"])
+    boosting, cached = Boosting(rounds=11, depth=1), spark._jsc.getPersistentRDDs
+    with boosting._boosters(matrix, 2) as whole:
+        expected, cached_before = whole.mean_losses(11), set(cached())
+
+    monkeypatch.setattr(boosters, "MAX_ROWS_PER_TASK", 800)
+    monkeypatch.setattr(boosters, "_ROUNDS_PER_STRETCH", 3)
+    monkeypatch.setattr(boosters, "_STRETCHES_PER_ERA", 2)
+    with boosting._boosters(matrix, 2) as spread:
+        np.testing.assert_allclose(spread.mean_losses(11), expected, rtol=1e-10)
+        assert set(spread._latest.map(lambda block: block.rounds).collect()) == {10}
+        assert spread._latest.toDebugString().count(b"PythonRDD[") < 8
+    assert set(cached()) <= cached_before
+
+
 @pytest.mark.parametrize(
     ("a", "label", "complaint"), [("double('inf')", "1", "finite"), ("1", "2", "0 or 1")]
 )
