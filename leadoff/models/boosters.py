@@ -6,6 +6,7 @@ that are no more than one task's share need no sums across tasks, so there each
 of its own, which grows many rounds at a time. The trees are the same either way.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -27,6 +28,8 @@ from leadoff.models.trees import boosted_ensemble
 _ROUNDS_PER_STRETCH, _STRETCHES_PER_ERA = 16, 16
 # The sums of more tasks than this are combined on the executors first.
 _DIRECT_SUMS = 32
+# The least and the most that a task takes, in times MAX_ROWS_PER_TASK.
+_LEAST_SHARE, _MOST_SHARE = 1 / 8, 4
 _NO_FOLD = -1
 
 
@@ -56,13 +59,20 @@ class Boosters:
         self._trees, self._losses = [[] for _ in folds], np.empty((len(folds), 0))
 
         def block(partition: int, bins: np.ndarray, labels: np.ndarray, fold: np.ndarray) -> Block:
-            draws = row_samples(seed, partition, len(labels), max_rounds, row_share)
+            """`fold` also covers the rows of the partition that come before the block's."""
             fold = fold.astype(np.min_scalar_type(-n_folds - 1))
-            return Block(bins, 2 * labels - 1, fold, draws, np.array([len(labels)]))
+            before, own = np.split(fold, [len(fold) - len(labels)])
+            used = np.array([np.count_nonzero(before != each) for each in folds])
+            draws = row_samples(seed, partition, len(fold), max_rounds, row_share)[:, used.min() :]
+            skipped = dict(zip(folds, (used - used.min()).tolist()))
+            return Block(bins, 2 * labels - 1, own, draws, np.array([len(own)]), skipped=skipped)
 
-        saved = binned_blocks(matrix, self._cuts, block)
         self._is_spread = n_rows > MAX_ROWS_PER_TASK
-        self._blocks = _cached(read_blocks(saved)) if self._is_spread else read_blocks(saved, 1)
+        if self._is_spread:
+            shares = _even_shares(matrix, n_rows, self._cuts)
+            self._blocks = _cached(shares.map(lambda share: block(*share)))
+        else:
+            self._blocks = read_blocks(binned_blocks(matrix, self._cuts, block), 1)
         self._latest = self._stretch = self._blocks
         self._max_rounds = max_rounds
 
@@ -167,6 +177,28 @@ class Boosters:
         self._trees = [[*trees, sapling.tree] for trees, sapling in zip(self._trees, saplings)]
 
 
+def _even_shares(matrix: DataFrame, n_rows: int, cuts: list[np.ndarray]) -> RDD:
+    """Runs of binned rows, dealt so that all cores get as many. A level waits for its slowest task.
+
+    A run is its partition's number, its bins and labels, and the partition's folds up to its end.
+    """
+    n_parts, cores = matrix.rdd.getNumPartitions(), matrix.rdd.context.defaultParallelism
+    load = n_rows / MAX_ROWS_PER_TASK
+    tasks = min(cores * math.ceil(load / _MOST_SHARE / cores), math.floor(load / _LEAST_SHARE))
+
+    def runs(partition: int, bins: np.ndarray, labels: np.ndarray, fold: np.ndarray) -> list:
+        steps = np.clip(np.arange(tasks + 1) * n_parts - partition * tasks, 0, tasks)
+        bounds = (steps * len(labels) // tasks).tolist()
+        return [
+            ((task, partition), (partition, bins[:, start:end], labels[start:end], fold[:end]))
+            for task, (start, end) in enumerate(zip(bounds, bounds[1:]))
+            if start < end
+        ]
+
+    keyed = read_blocks(binned_blocks(matrix, cuts, runs)).flatMap(iter)
+    return keyed.repartitionAndSortWithinPartitions(tasks, lambda key: key[0]).values()
+
+
 def _cached(blocks: RDD) -> RDD:
     return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 

@@ -5,7 +5,7 @@ residuals. Histograms of blocks add up to that of the table.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -51,7 +51,8 @@ class Learner(NamedTuple):
 class Block(NamedTuple):
     """The rows of partitions of these `sizes`, with each learner's margins after `rounds` rounds.
 
-    `draws` are their row samples, from the byte that holds the next round's.
+    `draws` are their row samples, from the byte that holds the next round's. If the block begins
+    within a partition, the learner of each fold has `skipped` so many of them for earlier rows.
     """
 
     bins: np.ndarray
@@ -61,6 +62,7 @@ class Block(NamedTuple):
     sizes: np.ndarray
     margins: Sequence[np.ndarray] = ()
     rounds: int = 0
+    skipped: Mapping[int, int] = {}
 
     @classmethod
     def joined(cls, blocks: Iterable["Block"]) -> "Block":
@@ -122,6 +124,7 @@ class Residuals:
         self._shape = len(block.bins), own_bins.width, 3
         self._is_drawn = block.folds != learner.fold
         bounds, lots = np.cumsum(block.sizes)[:-1], block.draws[0] & 1 << block.rounds % 8 > 0
+        lots = lots[block.skipped.get(learner.fold, 0) :]
         for trains, own in zip(np.split(self._is_drawn, bounds), np.split(lots, bounds)):
             rows = np.flatnonzero(trains)
             trains[rows] = own[: len(rows)]

@@ -110,6 +110,16 @@ def test_levels_find_the_margins_ready_and_their_lineage_stays_short(spark, monk
     assert set(cached()) <= cached_before
 
 
+def test_all_cores_get_equal_shares_of_fewer_partitions(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(boosters, "MAX_ROWS_PER_TASK", 20_000 // cores)
+    rows = made_up_rows(spark, 26_000).selectExpr("*", "0 AS fold")
+    matrix = training_matrix(rows, INPUTS, ["id"], 26_000, keep=["fold"])
+    with Boosting(rounds=1)._boosters(matrix, 0) as spread:
+        sizes = spread._blocks.map(lambda block: len(block.signs)).glom().map(sum).collect()
+    assert sum(sizes) == 26_000 and sizes == pytest.approx([26_000 / cores] * cores, rel=0.05)
+
+
 @pytest.mark.parametrize(
     ("a", "label", "complaint"), [("double('inf')", "1", "finite"), ("1", "2", "0 or 1")]
 )
