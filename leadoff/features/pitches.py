@@ -21,6 +21,8 @@ from leadoff.sources.tables import read_table
 from leadoff.workspace import materialize
 
 PITCH_KEY = ("game_pk", "pitch_seq")
+# A pitch's bit within its run of 64, as SQL.
+_BIT = "shiftleft(1L, pitch_seq & 63)"
 
 
 def first_inning(pitches: DataFrame) -> DataFrame:
@@ -33,8 +35,9 @@ def latest_versions(pitches: DataFrame, max_broadcast: int = BROADCAST_ROWS) ->
     Two pulls of one version may differ in undeclared columns. Those then decide, as text and in the
     order of their names, so that a value beats a gap and the order of the pulls plays no part.
 
-    Few pitches have a second version. One bit per pitch finds the runs of 64 that hold any. While
-    those can be broadcast, only they are shuffled and ranked, and the others pass straight through.
+    Few pitches have a second version. One bit per pitch marks them within runs of 64. While the
+    runs with a mark can be broadcast, only marked pitches are shuffled and ranked, and the others
+    pass straight through.
     """
     extras = sorted((n.lower(), kind) for n, kind in pitches.dtypes if n not in PITCHES.columns)
     deciding = ["landed_at", *[text_sql(quoted(name), kind) for name, kind in extras]]
@@ -44,13 +47,25 @@ def latest_versions(pitches: DataFrame, max_broadcast: int = BROADCAST_ROWS) ->
 
     run = ["game_pk", spare_name(pitches, "_run")]
     tagged = pitches.withColumn(run[1], F.shiftright("pitch_seq", 6))
-    has_repeats = F.expr("count(1) > bit_count(bit_or(shiftleft(1L, pitch_seq & 63)))")
-    runs = tagged.groupBy(*run).agg(has_repeats.alias("has_repeats"))
-    contested = materialize(runs.where("has_repeats").select(*run))
+    contested = materialize(_repeat_marks(tagged, run))
     if contested.count() > max_broadcast:
         return newest(pitches)
-    winners = newest(tagged.join(F.broadcast(contested), run, "left_semi"))
-    return tagged.join(F.broadcast(contested), run, "left_anti").union(winners).drop(run[1])
+    game, number, marks = (spare_name(pitches, name) for name in ("_game", "_number", "_marks"))
+    contested = F.broadcast(contested.toDF(game, number, marks))
+    is_marked = F.expr(f"game_pk = {game} AND {run[1]} = {number} AND {marks} & {_BIT} != 0")
+    winners = newest(tagged.join(contested, is_marked, "left_semi"))
+    return tagged.join(contested, is_marked, "left_anti").union(winners).drop(run[1])
+
+
+def _repeat_marks(pitches: DataFrame, run: Sequence[str]) -> DataFrame:
+    """Each `run` that holds repeats, with the bits of at least the repeated pitches.
+
+    A pitch that comes twice cancels its own bit. If those do not explain all rows, all are marked.
+    """
+    sums = "count(1) AS n", f"bit_or({_BIT}) AS seen", f"bit_xor({_BIT}) AS odd"
+    runs = pitches.groupBy(*run).agg(*map(F.expr, sums)).where("n > bit_count(seen)")
+    marks = "if(n = bit_count(seen) + bit_count(seen ^ odd), seen ^ odd, seen) AS marks"
+    return runs.selectExpr(*run, marks)
 
 
 def merge_pitches(table: MergedTable, batch: DataFrame, **progress) -> DataFrame:

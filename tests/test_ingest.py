@@ -1,5 +1,7 @@
 """Loading, checking and merging pitches, including stops and repeated runs."""
 
+from unittest import mock
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from leadoff.features.pitches import latest_versions, merge_pitches
+from leadoff.operators.selection import top_rows
 from leadoff.plain_sql import statement
 from leadoff.plans.backfill import month_ranges, pitch_backfill
 from leadoff.plans.ingest import (
@@ -162,6 +165,16 @@ def test_latest_versions_tell_apart_pitches_that_share_a_bit(spark, max_broadcas
     assert_same_rows(current, arrow_table(PITCHES, [*expected, corrected]))
 
 
+def test_pitches_beside_a_corrected_one_are_not_ranked(spark):
+    plain = [pitch(pitch_seq=place) for place in range(66)]
+    newer = {place: pitch(pitch_seq=place, runs=1, landed_at=LATE) for place in (5, 63, 64, 65)}
+    landed = pitches(spark, *plain, *newer.values(), plain[64], plain[65], plain[65])
+    with mock.patch("leadoff.features.pitches.top_rows", wraps=top_rows) as ranking:
+        current = latest_versions(landed)
+    assert {row.pitch_seq for row in ranking.call_args.args[0].collect()} == set(newer)
+    assert_same_rows(current, arrow_table(PITCHES, [*(dict(enumerate(plain)) | newer).values()]))
+
+
 @pytest.fixture
 def open_table(spark, tmp_path):
     return lambda: MergedTable(spark, str(tmp_path), PITCHES.columns, by_month("game_date"))
