@@ -6,6 +6,7 @@ import string
 import tracemalloc
 from collections import Counter, defaultdict
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from leadoff.llm import bm25, neighbours, posted
+from leadoff.llm import bm25, filling, frames, neighbours, posted
 from leadoff.llm.bm25 import WEIGHT_STEPS, Bm25Index, Statistics, Terms
 from leadoff.llm.filling import fill_sequences
 from leadoff.llm.neighbours import NeighbourSearch
@@ -278,3 +279,59 @@ def test_seeds_that_rank_all_documents_alike_share_them_by_looking_further(spark
     rows = spark.createDataFrame(pa.table(columns | Terms.of_texts(texts).columns()))
     claims = NeighbourSearch(rows, depth=4).claims(rows, 1, 1, reach=100).collect()
     assert len(claims) == 400 and len({row.seed for row in claims}) > 70
+
+
+def test_token_ids_are_not_shuffled_however_many_pieces_there_are(spark, monkeypatch, configured):
+    def packed():
+        docs = documents(spark, [*ODD_ROWS, *[(7, prose(1, 90))] * 2]).repartition(3)
+        return pack_documents(docs, tokenizer_file(BY_WORD), 1, 256, left_over=1)
+
+    monkeypatch.setattr(frames, "BROADCAST_VALUES", 0)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        in_place = packed()
+        assert "Exchange" not in in_place._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(neighbours, "tasks_can_read_shared_folder", lambda _: False)
+    joined = packed()
+    assert in_place.schema == joined.schema
+    assert Counter(in_place.collect()) == Counter(joined.collect())
+
+
+def paired_off(roles, *_):
+    """A stand-in for the search, in which the seeds take turns to win the other documents."""
+    rows = sorted(roles.collect())
+    seeds, others = ([row.number for row in rows if row.is_seed == flag] for flag in (True, False))
+    claims = [(seeds[place % len(seeds)], own, False, 1.0) for place, own in enumerate(others)]
+    layout = {"seed": "long", "neighbour": "long", "is_seed": "boolean", "score": "double"}
+    return frames.settle(small_table(roles.sparkSession, claims, layout))
+
+
+def made_up_lengths(spark, n_documents: int, n_texts: int) -> Numbered:
+    columns = "id AS slot", "id AS number", f"id % {n_texts} AS content", "1L AS bytes"
+    rows = spark.range(1, n_documents + 1, numPartitions=2)
+    return Numbered(rows.selectExpr(*columns, "3 + id % 4 AS tokens"), n_documents)
+
+
+def test_rounds_of_few_sequences_fill_alike_without_shuffles(spark, monkeypatch, many_partitions):
+    context, end_to_end = spark.sparkContext, filling._end_to_end
+
+    def after_the_rounds(*arguments):
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return end_to_end(*arguments)
+
+    def filled() -> tuple[list, int]:
+        context.setLocalProperty("spark.jobGroup.id", group := uuid4().hex)
+        try:
+            pieces = fill_sequences(made_up_lengths(spark, 60, 20), paired_off, 20, 0.9)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        tracker = context.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = filter(None, [tracker.getStageInfo(n) for job in jobs for n in job.stageIds])
+        return sorted(pieces.collect()), max(stage.numTasks for stage in stages)
+
+    monkeypatch.setattr(filling, "_end_to_end", after_the_rounds)
+    pieces, most_tasks = filled()
+    assert most_tasks == 1
+    monkeypatch.setattr(filling, "FEW_SEQUENCES", 0)
+    shuffled, most_tasks = filled()
+    assert shuffled == pieces and most_tasks > 1
