@@ -335,3 +335,21 @@ def test_rounds_of_few_sequences_fill_alike_without_shuffles(spark, monkeypatch,
     monkeypatch.setattr(filling, "FEW_SEQUENCES", 0)
     shuffled, most_tasks = filled()
     assert shuffled == pieces and most_tasks > 1
+
+
+def test_later_searches_read_only_the_documents_that_are_left(spark, monkeypatch):
+    def packed() -> list:
+        docs = documents(spark, [(n, prose(n, 30 + n % 9)) for n in range(40)])
+        pieces = pack_documents(docs, tokenizer_file(BY_WORD), 1, 256, left_over=0.3)
+        return sorted(pieces.collect())
+
+    def counting(rows):
+        sizes.append((settled := frames.settle(rows)).count())
+        return settled
+
+    expected, sizes = packed(), []
+    monkeypatch.setattr(filling, "FEW_SEQUENCES", 0)
+    monkeypatch.setattr(filling, "NARROWING", 1.1)
+    monkeypatch.setattr("leadoff.llm.packing.settle", counting)
+    assert packed() == expected
+    assert sizes[0] == 40 > sizes[-1]
