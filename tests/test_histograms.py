@@ -5,7 +5,15 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from leadoff.models.residuals import NODE, Block, Learner, OwnBins, Residuals, paired_bins
+from leadoff.models.residuals import (
+    NODE,
+    Block,
+    Learner,
+    OwnBins,
+    Residuals,
+    level_histograms,
+    paired_bins,
+)
 
 
 @pytest.mark.parametrize(("n_bins", "shares_pairs"), [(150, False), (256, True), (400, True)])
@@ -32,3 +40,30 @@ def test_one_pass_over_all_large_nodes_gives_the_plain_sums(n_bins, shares_pairs
         for sums, table, column in zip(histogram, own_bin, bins[:, rows], strict=True):
             plain = [np.bincount(table[column], residuals[rows] ** n, len(sums)) for n in range(3)]
             np.testing.assert_allclose(sums.T, plain, rtol=0, atol=1e-10)
+
+
+@pytest.mark.parametrize("n_bins", [150, 400])
+def test_small_slices_add_up_to_the_histograms_of_their_block(n_bins):
+    chance, n_rows = np.random.default_rng(5), 140_000
+    bins = chance.integers(n_bins, size=(3, n_rows)).astype(np.min_scalar_type(n_bins - 1))
+    signs, folds = chance.choice([-1, 1], n_rows), chance.integers(2, size=n_rows)
+    draws, margins = chance.integers(256, size=(2, n_rows + 9)), chance.normal(size=(3, n_rows))
+    skipped = {0: 0, 1: 4, -1: 9}
+    block = Block(bins, signs, folds, draws, np.array([n_rows]), margins, 7, skipped)
+    learners = [
+        Learner(fold, np.sort(chance.integers(32, size=(3, n_bins), dtype=np.uint8)), 1, 3, 1, 1, 0)
+        for fold in skipped
+    ]
+    slices = list(block.slices(learners))
+    assert [len(own.signs) for own in slices] == [46_667, 46_667, 46_666]
+
+    tree = np.zeros(3, NODE)
+    tree[0], tree["totals"][1:] = (1, n_bins // 3, 1, 0, 0), [[2, 1, 1], [4, -1, 1]]
+    block, *slices = (own.after(learners, [[tree, tree]] * 3, 16) for own in (block, *slices))
+    questions = [(tree, [2, 1]), (tree, []), (tree, [1])]
+    expected = [
+        Residuals(block, learner, margins, OwnBins(learner, bins)).histograms(*asked)
+        for learner, margins, asked in zip(learners, block.margins, questions, strict=True)
+    ]
+    found = level_histograms(learners, questions, iter(slices))
+    np.testing.assert_array_equal(found, np.concatenate(expected))
