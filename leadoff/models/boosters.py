@@ -22,6 +22,7 @@ from leadoff.models.draws import row_samples
 from leadoff.models.fitting import MAX_ROWS_PER_TASK
 from leadoff.models.residuals import Block, Learner, OwnBins, Residuals, Sapling, level_histograms
 from leadoff.models.trees import boosted_ensemble
+from leadoff.workers import freeze_loaded_objects
 
 # Margins are cached anew every round. Those that begin a stretch come from the beginning of the one
 # before, and once an era from the saved blocks. That keeps lineage short without writing anything.
@@ -161,6 +162,7 @@ class Boosters:
         learners, saplings = self._learners, [Sapling(own, number) for own in self._learners]
 
         def histograms(questions: list[tuple], blocks: Iterator[Block]) -> list[np.ndarray]:
+            freeze_loaded_objects()
             return [level_histograms(learners, questions, blocks)]
 
         while any(sizes := [len(sapling.wanted) for sapling in saplings]):

@@ -1,5 +1,6 @@
 """Boosting over binned blocks: the same trees as MLlib's, in far fewer Spark jobs."""
 
+import gc
 from dataclasses import replace
 from unittest import mock
 from uuid import uuid4
@@ -120,6 +121,17 @@ def test_all_cores_get_equal_shares_of_fewer_partitions(spark, monkeypatch):
     assert sum(sizes) == 26_000 and sizes == pytest.approx([26_000 / cores] * cores, rel=0.05)
 
 
+def test_workers_stop_searching_their_libraries_for_garbage_after_every_level(spark, monkeypatch):
+    monkeypatch.setattr(boosters, "MAX_ROWS_PER_TASK", 800)
+    # An environment of its own gives the fit workers that no other test has used.
+    monkeypatch.setitem(spark.sparkContext.environment, "WORKER_POOL", uuid4().hex)
+    rows = made_up_rows(spark, 900).selectExpr("*", "0 AS fold")
+    matrix = training_matrix(rows, INPUTS, ["id"], 900, keep=["fold"])
+    with Boosting(rounds=1)._boosters(matrix, 0) as spread:
+        spread._grow(1)
+        assert spread._latest.map(lambda _: gc.get_freeze_count()).max() > 10_000
+
+
 @pytest.mark.parametrize(
     ("a", "label", "complaint"), [("double('inf')", "1", "finite"), ("1", "2", "0 or 1")]
 )
