@@ -9,11 +9,12 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from leadoff.models import boosters
+from leadoff.models import boosters, validation
 from leadoff.models.boosting import Boosting
 from leadoff.models.draws import row_samples
 from leadoff.models.fitting import training_matrix
 from leadoff.models.inputs import ModelInputs
+from leadoff.models.targets import HALF
 from leadoff.models.trees import TreeModel
 from leadoff.operators.splits import deal_folds
 
@@ -121,6 +122,23 @@ def test_all_cores_get_equal_shares_of_fewer_partitions(spark, monkeypatch):
     assert sum(sizes) == 26_000 and sizes == pytest.approx([26_000 / cores] * cores, rel=0.05)
 
 
+def test_folds_that_run_side_by_side_divide_the_cores_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(boosters, "MAX_ROWS_PER_TASK", 150)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    rows, tasks = made_up_rows(spark, 800).selectExpr("*", "id % 9 AS pitcher"), {}
+    deal = boosters._even_shares
+
+    def recording(matrix, n_rows, *others):
+        shares = deal(matrix, n_rows, *others)
+        tasks[n_rows] = shares.getNumPartitions()
+        return shares
+
+    monkeypatch.setattr(boosters, "_even_shares", recording)
+    target, boosting = HALF.learning_from(["few"]), Boosting(rounds=1, depth=1)
+    assert validation.out_of_time_scores(rows, target, ["id"], boosting, 3).rows.count() == 600
+    assert tasks == {200: 2, 400: 4, 600: 6}
+
+
 def test_workers_stop_searching_their_libraries_for_garbage_after_every_level(spark, monkeypatch):
     monkeypatch.setattr(boosters, "MAX_ROWS_PER_TASK", 800)
     # An environment of its own gives the fit workers that no other test has used.
