@@ -11,8 +11,9 @@ import pyarrow.csv as pv
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from leadoff.functions.conversions import common_type
+from leadoff.functions.conversions import common_type, narrowest_type_sql
 from leadoff.operators.columns import conformed, union_batches
 from leadoff.plans.backfill import pitch_backfill
 from leadoff.plans.form import half_inning_labels
@@ -234,3 +235,18 @@ def test_merged_files_are_never_opened_again_and_the_manifest_stays_small(
     ledger = Ledger(spark, landing, PITCHES, f"{table.path}/ledger", table.progress["ledger"])
     assert ledger.entries().count() == table.read().count() == 32
     assert table.version == 3 and len(json.dumps(table.progress)) < 100
+
+
+def test_the_type_of_a_text_column_is_found_without_casting_fractions_to_integers(spark):
+    kinds = {
+        "-0": "bigint",
+        str(-(2**63)): "bigint",
+        **dict.fromkeys(["0.25", "7.0", "1e3", "NaN"], "double"),
+        **dict.fromkeys(["007", "+7", "1" * 20], "string"),
+    }
+    texts = spark.createDataFrame(pa.table({"text": [*kinds, str(2**63)]}))
+    kind = narrowest_type_sql("text")
+    found = texts.groupBy("text").agg(F.expr(kind))
+    assert dict(found.collect()) == kinds | {str(2**63): "string"}
+    strict = F.expr(kind.replace("try_cast", "cast"))
+    assert dict(texts.where(texts.text.isin(*kinds)).groupBy("text").agg(strict).collect()) == kinds
