@@ -55,3 +55,9 @@ def test_a_large_forest_agrees_with_mllib_and_loads_unchanged(spark, monkeypatch
     model.save(spark, str(tmp_path))
     loaded = TreeModel.load(spark, str(tmp_path))
     assert (scores(loaded, rows) == found).all() and loaded.importances() == model.importances()
+
+
+def test_a_table_of_middling_size_already_gets_the_forest_over_bins(spark):
+    model = Forest(trees=3, depth=2).fit(made_up_rows(spark, 50_001), INPUTS, ["id"])
+    assert isinstance(model.ensemble, LargeForest)
+    assert [len(tree.level_starts()) for tree in model.ensemble.trees] == [3, 3, 3]
