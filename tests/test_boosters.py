@@ -1,6 +1,7 @@
 """Boosting over binned blocks: the same trees as MLlib's, in far fewer Spark jobs."""
 
 import gc
+import threading
 from dataclasses import replace
 from unittest import mock
 from uuid import uuid4
@@ -139,6 +140,14 @@ def test_folds_that_run_side_by_side_divide_the_cores_by_their_rows(spark, monke
     assert tasks == {200: 2, 400: 4, 600: 6}
 
 
+def test_a_fit_makes_way_for_the_next_as_soon_as_its_trees_are_grown(spark, monkeypatch):
+    slot, rows, boosting = threading.Lock(), made_up_rows(spark, 90), Boosting(rounds=1, depth=1)
+    monkeypatch.setattr("leadoff.models.boosting.fit_slots", slot)
+    monkeypatch.setattr(boosters, "boosted_ensemble", lambda *_: slot.locked())
+    assert boosting.fit(rows, INPUTS, ["id"]).ensemble is False
+    assert boosting.fit_cross_validated(rows, INPUTS, ["id"], 2)[0].ensemble is False
+
+
 def test_workers_stop_searching_their_libraries_for_garbage_after_every_level(spark, monkeypatch):
     monkeypatch.setattr(boosters, "MAX_ROWS_PER_TASK", 800)
     # An environment of its own gives the fit workers that no other test has used.
@@ -146,7 +155,7 @@ def test_workers_stop_searching_their_libraries_for_garbage_after_every_level(sp
     rows = made_up_rows(spark, 900).selectExpr("*", "0 AS fold")
     matrix = training_matrix(rows, INPUTS, ["id"], 900, keep=["fold"])
     with Boosting(rounds=1)._boosters(matrix, 0) as spread:
-        spread._grow(1)
+        spread.grow(1)
         assert spread._latest.map(lambda _: gc.get_freeze_count()).max() > 10_000
 
 
