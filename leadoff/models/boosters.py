@@ -75,8 +75,8 @@ class Boosters:
             skipped = dict(zip(folds, (used - used.min()).tolist()))
             return Block(bins, 2 * labels - 1, own, draws, np.array([len(own)]), skipped=skipped)
 
-        self._is_spread = n_rows > MAX_ROWS_PER_TASK
-        if self._is_spread:
+        self.is_spread = n_rows > MAX_ROWS_PER_TASK
+        if self.is_spread:
             cores = math.ceil(core_share * self._spark.sparkContext.defaultParallelism)
             shares = _even_shares(matrix, n_rows, self._cuts, cores)
             self._blocks = _cached(shares.map(lambda share: block(*share)))
@@ -95,7 +95,7 @@ class Boosters:
     def grow(self, rounds: int) -> None:
         """Give every model at least so many trees."""
         if rounds > len(self._trees[0]):
-            grow = self._grow_by_levels if self._is_spread else self._grow_by_models
+            grow = self._grow_by_levels if self.is_spread else self._grow_by_models
             self._losses = np.hstack([self._losses, grow(rounds)])
 
     def mean_losses(self, rounds: int) -> list[float]:

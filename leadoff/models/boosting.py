@@ -35,14 +35,18 @@ class RoundSearch:
 
 
 def search_rounds(
-    losses_up_to: Callable[[int], Sequence[float]], first_try: int, max_rounds: int, patience: int
+    losses_up_to: Callable[[int], Sequence[float]],
+    first_try: int,
+    max_rounds: int,
+    patience: int,
+    rounds_are_dear: bool = False,
 ) -> RoundSearch:
     """Follow the loss until `patience` rounds in a row bring no lower one.
 
-    A try that proves too short is continued as far as patience asks, but by a quarter at least.
-    The lengths tried affect only the cost.
+    A try that proves too short is continued as far as patience asks, but by a quarter at least, or
+    by a sixteenth if `rounds_are_dear` beside the cost of a try. The lengths affect only the cost.
     """
-    rounds = min(first_try, max_rounds)
+    rounds, parts = min(first_try, max_rounds), 16 if rounds_are_dear else 4
     while True:
         losses, best = tuple(losses_up_to(rounds)), 0
         for place, loss in enumerate(losses):
@@ -52,7 +56,7 @@ def search_rounds(
                 return RoundSearch(losses[: place + 1])
         if rounds == max_rounds:
             return RoundSearch(losses)
-        rounds = min(max(best + 1 + patience, rounds + rounds // 4), max_rounds)
+        rounds = min(max(best + 1 + patience, rounds + rounds // parts), max_rounds)
 
 
 @dataclass(frozen=True)
@@ -125,8 +129,8 @@ class Boosting:
     ) -> tuple[TreeModel, RoundSearch]:
         """Hold out each `fold` below `n_folds`, and end the model of all rows at the best round."""
         with fit_slots, self._boosters(matrix, n_folds, core_share) as boosters:
-            first_try = 2 * self.patience + 1
-            search = search_rounds(boosters.mean_losses, first_try, self.rounds, self.patience)
+            lengths = 2 * self.patience + 1, self.rounds, self.patience
+            search = search_rounds(boosters.mean_losses, *lengths, boosters.is_spread)
         log.info("lowest held-out loss after round %d", search.best_round)
         return TreeModel(inputs, boosters.final_model(search.best_round)), search
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 
 from leadoff.models import boosters, validation
-from leadoff.models.boosting import Boosting
+from leadoff.models.boosting import Boosting, search_rounds
 from leadoff.models.draws import row_samples
 from leadoff.models.fitting import training_matrix
 from leadoff.models.inputs import ModelInputs
@@ -148,6 +148,14 @@ def test_a_fit_makes_way_for_the_next_as_soon_as_its_trees_are_grown(spark, monk
     assert boosting.fit_cross_validated(rows, INPUTS, ["id"], 2)[0].ensemble is False
 
 
+@pytest.mark.parametrize("best", [30, 143, 245, 310, 390])
+def test_a_search_over_dear_rounds_grows_few_beyond_its_patience(best):
+    losses_up_to = mock.Mock(side_effect=lambda n: [abs(each - best) for each in range(1, n + 1)])
+    search = search_rounds(losses_up_to, 41, 500, 20, rounds_are_dear=True)
+    assert losses_up_to.call_args.args[0] <= search.last_round * 17 / 16
+    assert search == search_rounds(losses_up_to, 41, 500, 20) and search.best_round == best
+
+
 def test_workers_stop_searching_their_libraries_for_garbage_after_every_level(spark, monkeypatch):
     monkeypatch.setattr(boosters, "MAX_ROWS_PER_TASK", 800)
     # An environment of its own gives the fit workers that no other test has used.
