@@ -229,12 +229,24 @@ class MergedTable:
         writer = placed.write.partitionBy(part).option("maxRecordsPerFile", self._rows_per_file)
         writer.parquet(f"{self.path}/{folder}")
         leading = self._scan([folder], {self._leading: self.columns[self._leading]})
-        contents = leading.groupBy(_file()).agg(
-            F.count("*"), F.min(self._leading), F.max(self._leading)
-        )
+        contents = _file_totals(leading, self._leading)
         return {_relative(path): Contents(*held, layout) for path, *held in contents.collect()}
 
 
+def _file_totals(rows: DataFrame, column: str) -> DataFrame:
+    """The path of each scanned file, its number of rows, and the least and greatest `column`.
+
+    Rows are grouped by a hash of the path, which is too long for a quick key. Only the first of a
+    file carries the path itself.
+    """
+    path, is_first = F.col("_metadata.file_path"), F.col("_metadata.row_index") == 0
+    parts = rows.groupBy(F.xxhash64(path).alias("file"), F.when(is_first, path).alias("path")).agg(
+        F.count("*").alias("size"), F.min(column).alias("low"), F.max(column).alias("high")
+    )
+    totals = F.max("path"), F.sum("size"), F.min("low"), F.max("high")
+    return parts.groupBy("file").agg(*totals).drop("file")
+
+
 def _file() -> Column:
     return F.col("_metadata.file_path").alias("file")
 

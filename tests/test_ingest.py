@@ -22,7 +22,7 @@ from leadoff.plans.ingest import (
 from leadoff.plans.team_refresh import incremental_team_form_refresh
 from leadoff.sources.editions import current_edition
 from leadoff.sources.feeds import Feeds
-from leadoff.sources.merged import MergedTable, by_month
+from leadoff.sources.merged import MergedTable, _file_totals, by_month
 from leadoff.sources.schemas import PITCHES
 from leadoff.sources.tables import small_table
 from tests.support import (
@@ -202,6 +202,15 @@ def test_one_corrected_pitch_leaves_the_months_other_files_untouched(spark, tmp_
     assert_same_rows(table.read(), arrow_table(PITCHES, month))
 
 
+def test_a_file_that_several_tasks_read_is_totalled_under_its_path(spark, configured, tmp_path):
+    for name, keys in {"long": range(900, 0, -1), "short": [7]}.items():
+        pq.write_table(pa.table({"key": keys}), tmp_path / name, row_group_size=100)
+    with configured({"spark.sql.files.maxPartitionBytes": "2k"}):
+        totals = _file_totals(spark.read.parquet(str(tmp_path)), "key").collect()
+    found = sorted((path.rpartition("/")[2], *held) for path, *held in totals)
+    assert found == [("long", 900, 1, 900), ("short", 1, 7, 7)]
+
+
 def test_small_files_are_joined_once_they_are_many(spark, open_table, monkeypatch):
     monkeypatch.setattr("leadoff.sources.merged._SMALL_FILES", 2)
     for game, n_files in enumerate([1, 2, 1]):
